@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ripplecast.operators.small_tables import collect_bounded, small_frame
 
 BINS_PER_E_FOLD = 256
+BELOW_ANY_LOGARITHM = -750
 FINE_BINS = 2**14
 MAX_HISTOGRAM_ROWS = 2**22
 
@@ -49,7 +50,8 @@ def order_statistics(
     and a numeric column ``value``. Nulls and NaN are ignored; a series without values is left out.
     """
     values = values.where("value IS NOT NULL AND NOT isnan(value)")
-    coarse_bin = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {BINS_PER_E_FOLD})")
+    magnitude = f"coalesce(ln(abs(double(value))) - {BELOW_ANY_LOGARITHM}, 0)"
+    coarse_bin = F.expr(f"floor(signum(value) * {magnitude} * {BINS_PER_E_FOLD})")
     found, brackets = {}, []
     for series, bins in _histograms(values, "series", coarse_bin).items():
         found[series] = OrderStatistics(int(bins["n"].to_numpy().sum()))

@@ -6,7 +6,7 @@ with no header or quoting. *Lines* are rows ``(file_name, line_no, line)``, from
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,18 +38,25 @@ def file_number() -> Column:
     return F.expr("try_cast(substring(file_name, 6, 5) AS INT)")
 
 
+def requested_files(present: Collection[str], file_numbers: Sequence[int] | None, place: str) -> list[str]:
+    """The names of the numbered files, or of all log files; an error that names those not ``present``."""
+    if file_numbers is None:
+        return sorted(name for name in present if re.fullmatch(FILE_NAME_PATTERN, name))
+    names = [f"part-{number:05d}" for number in file_numbers]
+    if missing := sorted(set(names) - set(present)):
+        raise FileNotFoundError(f"Log files missing from {place}: {', '.join(missing)}")
+    return names
+
+
 def read_lines(spark: SparkSession, folder: str, file_numbers: Sequence[int] | None = None) -> DataFrame:
     """The lines of the numbered log files in ``folder``, or of all of them.
 
     A file that is requested twice is read twice; ``reading`` tells the two apart. Files are read in
     parallel splits, so a line's number is its place in its split plus the lines of the splits before.
     """
-    present = set(filter(re.compile(FILE_NAME_PATTERN).fullmatch, filesystem.list_names(spark, folder)))
-    wanted = Counter(sorted(present) if file_numbers is None else (f"part-{number:05d}" for number in file_numbers))
-    if missing := sorted(set(wanted) - present):
-        raise FileNotFoundError(f"Log files missing from {folder}: {', '.join(missing)}")
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
+    wanted = Counter(requested_files(filesystem.list_names(spark, folder), file_numbers, folder))
 
     # Spark's ids rise by one within a split, but depend on how a scan was planned, hence the checkpoint.
     scanned = checkpoint(

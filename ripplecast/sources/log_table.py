@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from ripplecast.operators.small_tables import collect_bounded, small_frame
 from ripplecast.session import concurrently
-from ripplecast.sources.log_files import MAX_FILES, ParsedLines, delivered_lines, is_log_file, read_lines
-from ripplecast.sources.versions import Version, VersionedFolder, read_together
+from ripplecast.sources.log_files import (
+    MAX_FILES,
+    ParsedLines,
+    delivered_lines,
+    is_log_file,
+    read_lines,
+    requested_files,
+)
+from ripplecast.sources.versions import VersionedFolder, read_together
 
 POSITION = ["file_name", "line_no"]
 
@@ -25,8 +32,12 @@ class LogTable:
     def at(cls, spark: SparkSession, path: str) -> "LogTable":
         return cls(VersionedFolder(spark, path))
 
-    def rows(self) -> DataFrame:
-        return self.folder.read_appended("rows")
+    def rows(self, file_numbers: Sequence[int] | None = None) -> DataFrame:
+        """The typed log, or the part of it that came from the numbered files."""
+        rows = self.folder.read_appended("rows")
+        if file_numbers is None:
+            return rows
+        return rows.where(F.col("file_name").isin(requested_files(self._first_loads(), file_numbers, self.folder.path)))
 
     def quarantine(self) -> DataFrame:
         return self.folder.read_appended("quarantine")
@@ -56,17 +67,17 @@ class LogTable:
 
     def loaded_files(self) -> DataFrame:
         """For each file, the load that first brought it, counted from 1, and its stored and bad lines."""
-        first_load: dict[str, int] = {}
-        for number, version in enumerate(self.folder.history(), 1):
-            first_load = dict.fromkeys(version.details["files"], number) | first_load
         stored = self.rows().groupBy("file_name").agg(F.count("*").alias("n_rows"), F.count("like_ts").alias("n_liked"))
         bad = self.quarantine().groupBy("file_name").agg(F.count("*").alias("n_bad"))
-        files = small_frame(self.folder.spark, first_load.items(), "file_name string, loaded_in int")
+        files = small_frame(self.folder.spark, self._first_loads().items(), "file_name string, loaded_in int")
         return files.join(stored, "file_name", "left").join(bad, "file_name", "left").fillna(0)
 
+    def _first_loads(self) -> dict[str, int]:
+        newest_first = reversed(list(enumerate(self.folder.history(), 1)))
+        return {name: number for number, version in newest_first for name in version.details["files"]}
+
     def _add_new_files(self, lines: DataFrame, strict: bool, repeats: bool) -> None:
-        loaded = {name for version in self.folder.history() for name in version.details["files"]}
-        files = _file_names(lines) - loaded
+        files = _file_names(lines) - set(self._first_loads())
         lines = self._only(lines, files)
         parsed = ParsedLines(delivered_lines(lines) if repeats else lines)
         if strict:
@@ -78,14 +89,13 @@ class LogTable:
         names = small_frame(self.folder.spark, zip(files), "file_name string")
         return lines.join(F.broadcast(names), "file_name", "left_semi")
 
-    def _append(self, parsed: ParsedLines, files: set[str], **details: Any) -> Version:
+    def _append(self, parsed: ParsedLines, files: set[str], **details: Any) -> None:
         with self.folder.new_version(files=sorted(files), **details) as version:
             concurrently(
                 self.folder.spark,
                 lambda: version.write("rows", parsed.good),
                 lambda: version.write("quarantine", parsed.bad),
             )
-        return version
 
 
 def _file_names(lines: DataFrame) -> set[str]:
