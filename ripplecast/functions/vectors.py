@@ -1,10 +1,11 @@
 """Fixed-width vectors held in array columns.
 
-Arithmetic is spelled out per dimension, because Spark compiles such expressions but interprets
-higher-order array functions. They are built as SQL text to keep wide projections cheap to construct.
+Light arithmetic is spelled out per dimension, because Spark compiles such expressions but interprets
+higher-order array functions. Matrix arithmetic goes through ``map_vectors``: spelled out, it would
+grow into methods too large for the JVM to compile.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +33,34 @@ def numbered(prefix: str, width: int) -> list[str]:
 
 def widen(vector: str, names: Sequence[str]) -> list[Column]:
     """One scalar column for each of ``names``, taken in order from the array column ``vector``."""
-    return [F.expr(f"{vector}[{i}] AS {name}") for i, name in enumerate(names)]
+    return [F.expr(f"get({vector}, {i}) AS {name}") for i, name in enumerate(names)]
 
 
 def dot(left: str, right: str, width: int) -> Column:
-    return total([f"{left}[{i}] * {right}[{i}]" for i in range(width)])
+    return _total([f"get({left}, {i}) * get({right}, {i})" for i in range(width)])
 
 
 def mean_squared_error(left: str, right: str, width: int) -> Column:
-    return total([f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width)]) / width
+    return _total([f"pow(get({left}, {i}) - get({right}, {i}), 2)" for i in range(width)]) / width
 
 
-def total(terms: list[str]) -> Column:
+def _total(terms: list[str]) -> Column:
     """A balanced sum, so that the expression stays shallow however wide the vector is."""
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
-    return F.expr(terms[0] if terms else "0D")
+    return F.expr(terms[0])
+
+
+def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column | str) -> Column:
+    """Apply a function from matrix to matrix to a vector column, one Arrow batch at a time.
+
+    Spark fuses nested calls, so a chain of them crosses into Python only once.
+    """
+
+    def mapped_vectors(batch: pa.Array) -> pa.Array:
+        return to_vectors(function(to_matrix(batch)))
+
+    return F.arrow_udf(mapped_vectors, "array<double>")(vectors)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -64,7 +64,7 @@ def fit_word_vectors(log: DataFrame, settings: GloveSettings = GloveSettings())
         F.coalesce("vector", _starting_vector(settings)).alias("vector"),
         F.coalesce("bias", F.lit(0.0)).alias("bias"),
     )
-    return WordVectors.of(checkpoint(table))
+    return WordVectors.of(checkpoint(table), settings.dimensions)
 
 
 def factorise(pairs: DataFrame, settings: GloveSettings = GloveSettings()) -> DataFrame:

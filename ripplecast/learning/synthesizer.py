@@ -64,7 +64,11 @@ def fit_synthesizer(
     discriminator rests, the synthesizer would drift toward whatever fools it; matching the means,
     spreads and correlations of the real rows as well (Salimans et al., 2016) holds it in place.
     """
-    schedule = replace(schedule, batch_size=min(max(int(n_positives * BATCH_SHARE), MIN_BATCH_SIZE), schedule.batch_size))
+    if not n_positives:
+        logger.warning("There are no positive rows to imitate")
+        return
+    batch_size = max(int(n_positives * BATCH_SHARE), MIN_BATCH_SIZE)
+    schedule = replace(schedule, batch_size=min(batch_size, schedule.batch_size))
     clipped = F.expr("transform(features, value -> float(least(greatest(value, -1), 1))) AS features")
     with cached_shards(positives, [clipped], n_positives, schedule.seed) as shards:
         game = _Game.imitating(Moments.of(shards), schedule.learning_rate)

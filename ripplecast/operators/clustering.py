@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.functions.vectors import double_literal, to_matrix, to_vectors, total, vector_of
+from ripplecast.functions.vectors import double_literal, map_vectors, to_matrix, to_vectors, vector_of
 from ripplecast.operators.networks import Network
 from ripplecast.operators.scaling import MinMaxScaler
 from ripplecast.operators.small_tables import collect_bounded
@@ -20,6 +20,24 @@ from ripplecast.sources.versions import Version
 MAX_CENTRES = 1_024
 
 
+def closeness(squared_distances: np.ndarray, alpha: float = 1.0) -> np.ndarray:
+    """The Student-t kernel with ``alpha`` degrees of freedom."""
+    return (1 + squared_distances / alpha) ** (-(alpha + 1) / 2)
+
+
+def shares(values: np.ndarray) -> np.ndarray:
+    return values / values.sum(axis=-1, keepdims=True)
+
+
+def sharpen(q: np.ndarray, masses: Sequence[float]) -> np.ndarray:
+    """Squaring favours confident memberships; dividing by the masses keeps large clusters from taking over."""
+    return shares(q**2 / masses)
+
+
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return np.maximum((p * np.log(p / q)).sum(axis=1), 0)
+
+
 @dataclass(frozen=True)
 class ScaledMeans:
     """The input of clustering: the plain mean word vector, with each dimension scaled to [0, 1]."""
@@ -46,7 +64,7 @@ class ScaledMeans:
 
 @dataclass(frozen=True)
 class Centres:
-    """Cluster centres in ascending order of id. ``alpha`` is the Student-t kernel's degrees of freedom."""
+    """Cluster centres in ascending order of id. ``alpha`` shapes their ``closeness``."""
 
     ids: list[int]
     points: np.ndarray
@@ -74,31 +92,28 @@ class Centres:
         """Add ``squared_distances`` and soft memberships ``q``, each an array with one entry per centre,
         the nearest ``cluster_id``, the lowest on ties, and its membership as ``confidence``.
         """
-        points, centres = self.points, range(len(self.ids))
 
-        def squared_distances(codes: pa.Array) -> pa.Array:
-            offsets = (to_matrix(codes) - point for point in points)
-            return to_vectors(np.stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets], axis=1))
+        def assignment(codes: pa.Array) -> pa.Array:
+            offsets = (to_matrix(codes) - point for point in self.points)
+            distances = np.column_stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
+            q = shares(closeness(distances, self.alpha))
+            columns = [to_vectors(distances), to_vectors(q), np.take(self.ids, distances.argmin(axis=1)), q.max(axis=1)]
+            return pa.StructArray.from_arrays(columns, ["squared_distances", "q", "cluster_id", "confidence"])
 
-        alpha, power = double_literal(self.alpha), double_literal((self.alpha + 1) / 2)
-        closeness = [f"1 / pow(1 + squared_distances[{j}] / {alpha}, {power})" for j in centres]
-        nearest = "int(array_position(squared_distances, array_min(squared_distances)))"
-        ids = ", ".join(f"{cluster_id}L" for cluster_id in self.ids)
-        measured = rows.withColumn("squared_distances", F.arrow_udf(squared_distances, "array<double>")(code))
-        return _with_shares(measured, "q", closeness).withColumns(
-            {"cluster_id": F.expr(f"element_at(array({ids}), {nearest})"), "confidence": F.array_max("q")}
-        )
+        fields = "squared_distances array<double>, q array<double>, cluster_id bigint, confidence double"
+        return rows.withColumn("_found", F.arrow_udf(assignment, fields)(code)).select(*rows.columns, "_found.*")
 
     def with_targets(self, assigned: DataFrame) -> DataFrame:
-        """Add ``masses``, the sum of ``q`` over the whole table, the sharpened targets ``p``, which are
-        proportional to q^2 / mass, and ``divergence``, KL(p || q). Reads ``assigned`` twice.
+        """Add ``masses``, the sum of ``q`` over the whole table, the sharpened targets ``p``, and
+        ``divergence``, KL(p || q). Reads ``assigned`` twice.
         """
-        centres = range(len(self.ids))
-        masses = assigned.select(vector_of(f"coalesce(sum(q[{j}]), 0)" for j in centres)).first()[0]
-        weighed = assigned.withColumn("masses", vector_of(map(double_literal, masses)))
-        divergence = total([f"p[{j}] * ln(p[{j}] / q[{j}])" for j in centres])
-        return _with_shares(weighed, "p", [f"q[{j}] * q[{j}] / masses[{j}]" for j in centres]).withColumn(
-            "divergence", F.greatest(divergence, F.lit(0.0))
+        masses = assigned.select(vector_of(f"coalesce(sum(q[{j}]), 0)" for j in range(len(self.ids)))).first()[0]
+        return assigned.withColumns(
+            {
+                "masses": vector_of(map(double_literal, masses)),
+                "p": map_vectors(lambda q: sharpen(q, masses), "q"),
+                "divergence": map_vectors(lambda q: divergence(sharpen(q, masses), q)[:, None], "q")[0],
+            }
         )
 
     def per_centre(self, **arrays: str) -> Column:
@@ -127,14 +142,3 @@ class ClusterModel:
     def load(cls, version: Version, vectors: WordVectors) -> "ClusterModel":
         inputs = ScaledMeans(vectors, MinMaxScaler(**version.details["input_ranges"]))
         return cls(inputs, Network.load(version, "cluster_encoder"), Centres.load(version))
-
-
-def _with_shares(rows: DataFrame, name: str, terms: list[str]) -> DataFrame:
-    """Add the array of ``terms`` divided by their sum."""
-    entries = [f"_terms[{j}]" for j in range(len(terms))]
-    return (
-        rows.withColumn("_terms", vector_of(terms))
-        .withColumn("_sum", total(entries))
-        .withColumn(name, vector_of(f"{entry} / _sum" for entry in entries))
-        .drop("_terms", "_sum")
-    )

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.functions.vectors import dot, double_literal, to_matrix, vector_of
+from ripplecast.functions.vectors import map_vectors, to_matrix
 
 MODES = ("project", "remove")
 
@@ -30,20 +30,11 @@ class CommonComponent(NamedTuple):
         direction = direction * np.sign(direction[np.abs(direction).round(12).argmax()])
         return cls(direction.tolist(), float(np.sqrt(energies[-1])), float(energies[-1] / np.trace(gram)))
 
-    def with_parts(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``project``, each vector's part along the direction, and ``remove``, what is left of it."""
-        dimensions = range(len(self.direction))
-        return (
-            rows.withColumn("_direction", vector_of(map(double_literal, self.direction)))
-            .withColumn("_length", dot(column, "_direction", len(dimensions)))
-            .withColumns(
-                {
-                    "project": vector_of(f"_length * _direction[{i}]" for i in dimensions),
-                    "remove": vector_of(f"{column}[{i}] - _length * _direction[{i}]" for i in dimensions),
-                }
-            )
-            .drop("_direction", "_length")
-        )
+    def part(self, vectors: Column | str, mode: str) -> Column:
+        """Each vector's part along the direction (mode ``project``), or what is left of it (``remove``)."""
+        along = np.outer(self.direction, self.direction)
+        projection = {"project": along, "remove": np.eye(len(along)) - along}[mode]
+        return map_vectors(lambda matrix: matrix @ projection, vectors)
 
 
 def _gram_matrix(rows: DataFrame, column: str, width: int) -> np.ndarray:

@@ -1,7 +1,5 @@
 """The token co-occurrence matrix, kept as an edge table with one row per unordered pair."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +18,14 @@ SKETCH_PRECISION = 14
 SKETCH_MERGE_GROUPS = 256
 
 
-def _check_window(window: int) -> None:
-    if window < 1:
-        raise ValueError(f"The window must be at least 1, not {window}")
-
-
-def count_cooccurrences(log: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """``(token_a, token_b, weight)``: different tokens d <= ``window`` apart in a row add 1/d.
+def _position_pairs(log: DataFrame, window: int) -> DataFrame:
+    """``(token_a, token_b, distance, copies)`` for every two different tokens at most ``window`` apart.
 
-    A tweet is logged once per reader, so equal texts are counted first and expanded into pairs only
-    once. Pairs come from laying a row against itself shifted by d, which is linear in its length.
+    A tweet is logged once per reader, so equal texts are counted first and expanded only once. Pairs
+    come from laying a text against itself shifted by each distance, which is linear in its length.
     """
-    _check_window(window)
+    if window < 1:
+        raise ValueError(f"The window must be at least 1, not {window}")
     texts = (
         distinct_texts(log)
         # Adaptive execution would size the next tasks by the texts, not by the pairs they expand to.
@@ -42,53 +36,43 @@ def count_cooccurrences(log: DataFrame, window: int = DEFAULT_WINDOW) -> DataFra
     return (
         texts.selectExpr("*", f"explode(sequence(1, {window})) AS distance")
         .where("distance < size(tokens)")
-        .selectExpr("copies / distance AS weight", f"inline({shifted}) AS (earlier, later)")
+        .selectExpr("distance", "copies", f"inline({shifted}) AS (earlier, later)")
         .where("earlier <> later")
-        .groupBy(F.least("earlier", "later").alias("token_a"), F.greatest("earlier", "later").alias("token_b"))
-        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("least(earlier, later) AS token_a", "greatest(earlier, later) AS token_b", "distance", "copies")
     )
 
 
+def count_cooccurrences(log: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """``(token_a, token_b, weight)``: different tokens d <= ``window`` apart in a log row add 1/d."""
+    return _position_pairs(log, window).groupBy("token_a", "token_b").agg(F.expr("sum(copies / distance) AS weight"))
+
+
 def estimate_matrix_size(log: DataFrame, max_window: int = DEFAULT_WINDOW) -> DataFrame:
     """For each window up to ``max_window``, how large the matrix would be, without building it.
 
-    One scan fills a HyperLogLog sketch per distance, and a window's sketch is the union of those of its
-    distances. Only sketches are shuffled, and they are merged in two steps so that no task gets them all.
+    Every distance gets a HyperLogLog sketch of its pairs, with single tokens filed under distance 0,
+    and a window's sketch is the union over its distances. No pair is shuffled, and sketches are merged
+    in two steps so that no task gets them all.
     """
-    _check_window(max_window)
-    distances = range(1, max_window + 1)
-    positions = log.select(token_array(log).alias("tokens")).selectExpr(
-        "tokens", "posexplode_outer(tokens) AS (position, token)"
-    )
-    pair_hashes = positions.selectExpr(
-        f"spark_partition_id() % {SKETCH_MERGE_GROUPS} AS merge_group",
-        "token",
-        *(
-            f"if(token <> get(tokens, position + {d}), xxhash64(token) ^ xxhash64(get(tokens, position + {d})), NULL)"
-            f" AS pair_{d}"
-            for d in distances
-        ),
+    pairs = _position_pairs(log, max_window).selectExpr("distance", "xxhash64(token_a, token_b) AS item", "copies")
+    tokens = log.select(F.explode(token_array(log)).alias("token")).selectExpr("0", "xxhash64(token)", "0")
+    every_distance = log.sparkSession.range(max_window + 1, numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    sketches = (
+        pairs.union(tokens)
+        .union(every_distance)
+        .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .groupBy("distance", "merge_group")
+        .agg(F.hll_sketch_agg("item", SKETCH_PRECISION).alias("sketch"), F.sum("copies").alias("n_pairs"))
+        .groupBy("distance")
+        .agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("n_pairs").alias("n_pairs"))
     )
-    sketched = ["token", *(f"pair_{d}" for d in distances)]
-    summary = (
-        pair_hashes.groupBy("merge_group")
-        .agg(
-            *(F.expr(f"hll_sketch_agg({name}, {SKETCH_PRECISION}) AS {name}") for name in sketched),
-            *(F.expr(f"count(pair_{d}) AS n_{d}") for d in distances),
-        )
-        .selectExpr(
-            *(f"hll_union_agg({name}) AS {name}" for name in sketched),
-            *(f"coalesce(sum(n_{d}), 0) AS n_{d}" for d in distances),
-        )
-    )
-
-    def window_row(size: int) -> str:
-        count = " + ".join(f"n_{d}" for d in distances[:size])
-        union = reduce("hll_union({}, {})".format, (f"pair_{d}" for d in distances[:size]))
-        return f"struct({size} AS window_size, {count} AS n_position_pairs, hll_sketch_estimate({union}) AS approx_pairs)"
-
-    return summary.selectExpr(
-        f"inline(array({', '.join(map(window_row, distances))}))", "hll_sketch_estimate(token) AS approx_tokens"
+    summary = sketches.selectExpr("array_sort(collect_list(struct(distance, n_pairs, sketch))) AS by_distance")
+    union = "aggregate(slice(by_distance.sketch, 2, window_size), by_distance[1].sketch, (a, b) -> hll_union(a, b))"
+    return summary.selectExpr("*", f"explode(sequence(1, {max_window})) AS window_size").selectExpr(
+        "window_size",
+        "aggregate(slice(by_distance.n_pairs, 2, window_size), 0L, (a, b) -> a + b) AS n_position_pairs",
+        f"hll_sketch_estimate({union}) AS approx_pairs",
+        "hll_sketch_estimate(by_distance[0].sketch) AS approx_tokens",
     )
 
 

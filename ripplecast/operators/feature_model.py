@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplecast.functions.tabular import INDICATOR_FEATURES, NUMERIC_FEATURES, tabular_features
 from ripplecast.functions.vectors import numbered, vector_of
@@ -52,13 +53,12 @@ class FeatureModel:
 
     def transform(self, log: DataFrame) -> DataFrame:
         """Add ``features``, an array in the order of ``names``. A missing value becomes 0."""
-        values = [
-            *(f"coalesce({self.scaler.scaled_sql(name, f'_raw_{name}')}, 0)" for name in NUMERIC_FEATURES),
-            *(f"coalesce(_raw_{name}, 0)" for name in INDICATOR_FEATURES),
-            *(f"text_vector[{i}]" for i in range(self.text.width)),
-        ]
-        raw = {f"_raw_{name}": value for name, value in tabular_features(log, self.language_ranks, self.zone).items()}
-        return self.text.transform(log).withColumns(raw).select(*log.columns, vector_of(values).alias("features"))
+        raw = {f"_{name}": value for name, value in tabular_features(log, self.language_ranks, self.zone).items()}
+        scaled = [self.scaler.scaled_sql(name, f"_{name}") for name in NUMERIC_FEATURES]
+        tabular = vector_of(f"coalesce({value}, 0)" for value in scaled + [f"_{name}" for name in INDICATOR_FEATURES])
+        # The generator keeps this step apart from later ones; fused, they are too large for the JVM to compile.
+        rows = log.withColumns(raw).select(*log.columns, F.explode(F.array(tabular)).alias("_tabular"))
+        return self.text.transform(rows).select(*log.columns, F.concat("_tabular", "text_vector").alias("features"))
 
     def save(self, version: Version) -> None:
         self.text.save(version)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplecast.operators.small_tables import first_rows
 from ripplecast.session import checkpoint
 
 BROADCAST_SETTING = "spark.ripplecast.maxBroadcastBytes"
@@ -23,7 +24,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -
     """
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), key)
-    most_frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    most_frequent = first_rows(rows.groupBy(key).count(), HOT_KEYS, F.desc("count"), key)
     hot_entries = checkpoint(table.join(F.broadcast(most_frequent), key, "left_semi"))
     hot = rows.join(F.broadcast(hot_entries), key)
     cold = rows.join(F.broadcast(hot_entries.select(key)), key, "left_anti").join(table, key)

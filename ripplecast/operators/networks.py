@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.functions.vectors import to_matrix, to_vectors
+from ripplecast.functions.vectors import map_vectors, to_matrix, to_vectors
 from ripplecast.operators.small_tables import collect_bounded
 from ripplecast.sources.versions import MissingStateError, Version
 
@@ -92,11 +92,7 @@ class Network:
 
     def apply(self, vectors: Column | str) -> Column:
         """The outputs for each vector of an array column."""
-
-        def network_outputs(batch: pa.Array) -> pa.Array:
-            return to_vectors(self(to_matrix(batch)))
-
-        return F.arrow_udf(network_outputs, "array<double>")(vectors)
+        return map_vectors(self, vectors)
 
     def save(self, version: Version, name: str) -> None:
         version.write_small(name, pa.concat_tables(_unit_rows(name, *entry) for entry in enumerate(self.layers, 1)))
@@ -108,12 +104,7 @@ class Network:
 
 def probabilities(networks: Sequence[Network], vectors: Column | str) -> Column:
     """An array with each network's last output, which is its probability of engagement."""
-
-    def network_probabilities(batch: pa.Array) -> pa.Array:
-        inputs = to_matrix(batch)
-        return to_vectors(np.stack([network(inputs)[:, -1] for network in networks], axis=1))
-
-    return F.arrow_udf(network_probabilities, "array<double>")(vectors)
+    return map_vectors(lambda inputs: np.column_stack([network(inputs)[:, -1] for network in networks]), vectors)
 
 
 def read_networks(table: DataFrame, names: Sequence[str]) -> list[Network]:

@@ -3,10 +3,17 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_PARTIAL_RANKINGS = 1_024
+
+
+def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows in ``order``. One task merges every partition's best, so partitions are limited."""
+    return rows.coalesce(MAX_PARTIAL_RANKINGS).orderBy(*order).limit(count)
+
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Collect a table that must be small by its nature; an error, never a cut, if it is not."""

@@ -4,17 +4,17 @@ Each model's ``transform`` adds ``n_known`` and ``text_vector`` to a log. It use
 beforehand, so a row's vector does not depend on the rows that come with it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ripplecast.operators.common_component import MODES, CommonComponent
 from ripplecast.operators.networks import Network
 from ripplecast.operators.vocabulary import TermStatistics
-from ripplecast.operators.word_vectors import WeightedVectors, WordVectors
+from ripplecast.operators.word_vectors import ROW_KEY, WeightedVectors, WordVectors
 from ripplecast.session import concurrently
 from ripplecast.sources.versions import Version
 
@@ -37,10 +37,15 @@ class TfIdfText:
 
     @cached_property
     def _weighted(self) -> WeightedVectors:
-        return self.vectors.weighted(self.terms.table.selectExpr("token", "idf AS weight"), self.terms.unseen_idf)
+        idf = self.terms.table.selectExpr("token", "idf AS weight")
+        return self.vectors.weighted(idf, self.terms.unseen_idf, as_tfidf=True)
+
+    def term_weights(self, log: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
+        """``(keys, token, tf, idf, weight)`` for each row's known tokens; a row's weights have unit length."""
+        return self._weighted.terms(log, keys).withColumnRenamed("token_weight", "idf")
 
     def transform(self, log: DataFrame) -> DataFrame:
-        return self._weighted.pool(log, as_tfidf=True)
+        return self._weighted.pool(log)
 
     def save(self, version: Version) -> None:
         concurrently(version.spark, lambda: self.vectors.save(version), lambda: self.terms.save(version))
@@ -89,12 +94,8 @@ class SifText:
     def width(self) -> int:
         return self.means.vectors.width
 
-    def with_parts(self, log: DataFrame) -> DataFrame:
-        """Add the SIF mean as ``text_vector``, and a column for each of the two modes."""
-        return self.component.with_parts(self.means.transform(log), "text_vector")
-
     def transform(self, log: DataFrame) -> DataFrame:
-        return self.with_parts(log).withColumn("text_vector", F.col(self.mode)).drop(*MODES)
+        return self.means.transform(log).withColumn("text_vector", self.component.part("text_vector", self.mode))
 
     def save(self, version: Version) -> None:
         concurrently(version.spark, lambda: self.means.vectors.save(version), lambda: self.means.terms.save(version))

@@ -2,18 +2,20 @@
 
 A token is *known* if the table holds it; unknown tokens are skipped. While the table is small enough
 to broadcast, as a word-piece vocabulary is, lookups run inside the scan and the log is not shuffled at
-all. A larger table is joined to the exploded tokens instead. Both ways give the same result.
+all. A larger table is joined to the exploded tokens instead, and ``keys`` then identify a log row.
+Both ways give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, list_text, token_array
@@ -22,6 +24,7 @@ from ripplecast.operators.lookup import fits_broadcast, lookup_join
 from ripplecast.sources.versions import Version
 
 ROW_KEY = ("row_id",)
+DEFAULT_WIDTH = 20
 _ENTRY_OVERHEAD_BYTES = 32
 
 
@@ -34,13 +37,11 @@ class WordVectors:
     n_bytes: int
 
     @classmethod
-    def of(cls, table: DataFrame) -> "WordVectors":
+    def of(cls, table: DataFrame, width_if_empty: int = DEFAULT_WIDTH) -> "WordVectors":
         width, n_bytes = table.selectExpr(
             "max(size(vector))", f"sum(octet_length(token) + 8 * size(vector) + {_ENTRY_OVERHEAD_BYTES})"
         ).first()
-        if width is None:
-            raise ValueError("The word vector table is empty")
-        return cls(table, width, n_bytes)
+        return cls(table, width or width_if_empty, n_bytes or 0)
 
     def save(self, version: Version) -> None:
         version.write("word_vectors", self.table)
@@ -66,103 +67,135 @@ class WordVectors:
         """Add ``n_known`` and ``text_vector``, the plain mean over the known occurrences."""
         return self._unweighted.pool(log, keys)
 
-    def weighted(self, weights: DataFrame, default: float) -> "WeightedVectors":
+    def weighted(self, weights: DataFrame, default: float, as_tfidf: bool = False) -> "WeightedVectors":
         """Attach ``weights``, a table ``(token, weight)``; tokens that it lacks get ``default``."""
         table = self.table.join(weights, "token", "left").select(
-            "token", "vector", F.coalesce("weight", F.lit(default)).alias("weight")
+            "token", "vector", F.coalesce("weight", F.lit(default)).alias("token_weight")
         )
-        return WeightedVectors(table, self.width, self.n_bytes)
+        return WeightedVectors(self, table, as_tfidf)
 
     @cached_property
     def _unweighted(self) -> "WeightedVectors":
-        return WeightedVectors(self.table.selectExpr("token", "vector", "1D AS weight"), self.width, self.n_bytes)
+        return WeightedVectors(self, self.table.selectExpr("token", "vector", "1D AS token_weight"), as_tfidf=False)
 
     def _with_known(self, log: DataFrame, field: str, name: str, keys: Sequence[str]) -> DataFrame:
         entries = self.table.select("token", F.col(field).alias("item"))
-        if self.is_small:
-            shared = log.sparkSession.sparkContext.broadcast(entries.toArrow())
+        if not self.is_small:
+            occurrences = log.select(*keys, F.posexplode(token_array(log)).alias("position", "token"))
+            lists = (
+                lookup_join(occurrences, entries, "token", self.n_bytes)
+                .groupBy(*keys)
+                .agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias(name))
+            )
+            return log.join(lists, list(keys), "left").withColumn(name, F.coalesce(name, F.array()))
 
-            def known_items(texts: pa.Array) -> pa.Array:
-                rows, found = _find_tokens(texts, shared.value["token"])
-                starts = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-                return pa.ListArray.from_arrays(starts, shared.value["item"].take(found).combine_chunks())
+        shared = log.sparkSession.sparkContext.broadcast(entries.toArrow())
 
-            item_type = entries.schema["item"].dataType.simpleString()
-            return log.withColumn(name, F.arrow_udf(known_items, f"array<{item_type}>")(list_text(log, TEXT_COLUMN)))
+        def known_items(texts: pa.Array) -> pa.Array:
+            rows, found = _find_tokens(texts, shared.value["token"])
+            starts = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(starts, shared.value["item"].take(found).combine_chunks())
 
-        occurrences = log.select(*keys, F.posexplode(token_array(log)).alias("position", "token"))
-        lists = (
-            lookup_join(occurrences, entries, "token", self.n_bytes)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias(name))
-        )
-        return log.join(lists, list(keys), "left").withColumn(name, F.coalesce(name, F.array()))
+        list_type = f"array<{entries.schema['item'].dataType.simpleString()}>"
+        return log.withColumn(name, F.arrow_udf(known_items, list_type)(list_text(log, TEXT_COLUMN)))
 
 
 @dataclass(frozen=True)
 class WeightedVectors:
-    """Word vectors with a weight each: a table ``(token, vector, weight)``."""
+    """The ``vectors`` with a weight each, as a table ``(token, vector, token_weight)``.
 
-    table: DataFrame
-    width: int
-    n_bytes: int
-
-    def pool(self, log: DataFrame, keys: Sequence[str] = ROW_KEY, as_tfidf: bool = False) -> DataFrame:
-        """Add ``n_known`` and ``text_vector``, the mean of weight * vector over the known occurrences.
+    A token weighs the same in every row, unless ``as_tfidf``: then its weight is multiplied by its
+    count in the row, and each row's weights are scaled to unit length.
+    """
 
-        With ``as_tfidf``, a token's weight is first multiplied by its count in the row, and the row's
-        weights are scaled to unit length. A row without known tokens gets zeros. ``keys`` identify a row.
-        """
-        if fits_broadcast(log.sparkSession, self.n_bytes):
-            return self._pool_in_place(log, as_tfidf)
-        return self._pool_by_join(log, keys, as_tfidf)
+    vectors: WordVectors
+    table: DataFrame
+    as_tfidf: bool
+
+    def terms(self, log: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
+        """``keys``, ``token``, its count ``tf``, ``token_weight`` and ``weight`` for each row's known tokens."""
+        if not self.vectors.is_small:
+            return self._joined_terms(log, keys).select(*keys, "token", "tf", "token_weight", "weight")
+        shared, as_tfidf = self._shared, self.as_tfidf
+
+        def weighted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, token_weights, _ = shared.value
+            for batch in batches:
+                rows, found, tf, weight = _weigh_terms(batch[TEXT_COLUMN], vocabulary, token_weights, as_tfidf)
+                terms = {"token": vocabulary.take(found), "tf": tf, "token_weight": token_weights[found]}
+                yield pa.record_batch({key: batch[key].take(rows) for key in keys} | terms | {"weight": weight})
+
+        schema = f"{log.select(*keys).schema.toDDL()}, token string, tf int, token_weight double, weight double"
+        return log.select(*keys, list_text(log, TEXT_COLUMN).alias(TEXT_COLUMN)).mapInArrow(weighted_terms, schema)
+
+    def pool(self, log: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
+        """Add ``n_known`` and ``text_vector``, the mean of weight * vector over known occurrences, or zeros."""
+        if not self.vectors.is_small:
+            return self._pool_by_join(log, keys)
+        shared, as_tfidf, text = self._shared, self.as_tfidf, list_text(log, TEXT_COLUMN)
+
+        # A tweet's readers are logged close together, so each distinct text of a batch is handled once.
+        def known_count(batch: pa.Array) -> pa.Array:
+            texts = batch.fill_null("").dictionary_encode()
+            rows, _ = _find_tokens(texts.dictionary, shared.value[0])
+            return pa.array(np.bincount(rows, minlength=len(texts.dictionary)), pa.int32()).take(texts.indices)
+
+        def pooled_vector(batch: pa.Array) -> pa.Array:
+            texts = batch.fill_null("").dictionary_encode()
+            return to_vectors(_weighted_means(texts.dictionary, *shared.value, as_tfidf)[texts.indices.to_numpy()])
+
+        return log.withColumns(
+            {
+                "n_known": F.arrow_udf(known_count, "int")(text),
+                "text_vector": F.arrow_udf(pooled_vector, "array<double>")(text),
+            }
+        )
 
     @cached_property
     def _shared(self) -> Broadcast:
+        """The sorted tokens, their weights, and a matrix with one row per dimension."""
         entries = self.table.toArrow().sort_by("token")
-        dimensions = np.ascontiguousarray(to_matrix(entries["vector"]).reshape(-1, self.width).T)
-        parts = (entries["token"].combine_chunks(), entries["weight"].to_numpy(), dimensions)
+        dimensions = np.ascontiguousarray(to_matrix(entries["vector"]).reshape(-1, self.vectors.width).T)
+        parts = (entries["token"].combine_chunks(), entries["token_weight"].to_numpy(), dimensions)
         return self.table.sparkSession.sparkContext.broadcast(parts)
 
-    def _pool_in_place(self, log: DataFrame, as_tfidf: bool) -> DataFrame:
-        shared = self._shared
-
-        def pooled(texts: pa.Array) -> pa.Array:
-            return _pool_batch(texts, *shared.value, as_tfidf)
-
-        result = F.arrow_udf(pooled, "n_known int, text_vector array<double>")(list_text(log, TEXT_COLUMN))
-        return log.withColumn("_pooled", result).select(*log.columns, "_pooled.*")
-
-    def _pool_by_join(self, log: DataFrame, keys: Sequence[str], as_tfidf: bool) -> DataFrame:
-        factor = "tf * weight * tf" if as_tfidf else "tf * weight"
-        divisor = "sum(tf) * sqrt(sum(pow(tf * weight, 2)))" if as_tfidf else "sum(tf)"
-        means = vector_of(f"sum({factor} * vector[{i}]) / ({divisor})" for i in range(self.width))
+    def _joined_terms(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Partitioning the texts before they are exploded spares the count a shuffle of the longer table.
+        counted = (
+            log.select(*keys, TEXT_COLUMN)
+            .repartition(*keys)
+            .select(*keys, F.explode(token_array(log)).alias("token"))
+            .groupBy(*keys, "token")
+            .agg(F.count("*").cast("int").alias("tf"))
+        )
+        weight = F.col("token_weight")
+        if self.as_tfidf:
+            raw = F.col("tf") * weight
+            weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
+        return lookup_join(counted, self.table, "token", self.vectors.n_bytes).withColumn("weight", weight)
+
+    def _pool_by_join(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+        means = vector_of(f"sum(tf * weight * vector[{i}]) / sum(tf)" for i in range(self.vectors.width))
         pooled = (
-            lookup_join(term_frequencies(log, keys), self.table, "token", self.n_bytes)
+            self._joined_terms(log, keys)
             .groupBy(*keys)
             .agg(F.sum("tf").cast("int").alias("n_known"), means.alias("text_vector"))
         )
         return log.join(pooled, list(keys), "left").withColumns(
             {
                 "n_known": F.coalesce("n_known", F.lit(0)),
-                "text_vector": F.coalesce("text_vector", F.array_repeat(F.lit(0.0), self.width)),
+                "text_vector": F.coalesce("text_vector", F.array_repeat(F.lit(0.0), self.vectors.width)),
             }
         )
 
 
-def term_frequencies(log: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
-    """One row per log row and distinct token in it, with its count ``tf``.
+class _Terms(NamedTuple):
+    """One entry per text and distinct known token: the positions of both, the token's count and its weight."""
 
-    The texts are partitioned by key before they are exploded, so this and any later step per log row
-    need no shuffle of the much longer token table.
-    """
-    return (
-        log.select(*keys, TEXT_COLUMN)
-        .repartition(*keys)
-        .select(*keys, F.explode(token_array(log)).alias("token"))
-        .groupBy(*keys, "token")
-        .agg(F.count("*").cast("int").alias("tf"))
-    )
+    rows: np.ndarray
+    found: np.ndarray
+    tf: np.ndarray
+    weight: np.ndarray
 
 
 def _find_tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -173,21 +206,24 @@ def _find_tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     return pc.list_parent_indices(pieces).to_numpy()[known], found[known]
 
 
-def _pool_batch(
-    texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray, dimensions: np.ndarray, as_tfidf: bool
-) -> pa.StructArray:
-    """Terms are added in vocabulary order, so the order of a text does not even change the last bit."""
-    n_texts = len(texts)
+def _weigh_terms(texts: pa.Array, vocabulary: pa.Array, token_weights: np.ndarray, as_tfidf: bool) -> _Terms:
+    """Terms come in vocabulary order, so the order of a text does not even change the last bit of a sum."""
     rows, found = _find_tokens(texts, vocabulary)
-    n_known = np.bincount(rows, minlength=n_texts)
     cells, tf = np.unique(rows << 32 | found, return_counts=True)
     rows, found = cells >> 32, cells & 0xFFFFFFFF
-
-    weight = weights[found]
+    weight = token_weights[found]
     if as_tfidf:
         weight = weight * tf
-        weight /= np.sqrt(np.bincount(rows, weight**2, n_texts))[rows]
-    weight = weight * (tf / n_known[rows])
-    means = np.stack([np.bincount(rows, weight * values[found], n_texts) for values in dimensions], axis=1)
-    columns = [pa.array(n_known, pa.int32()), to_vectors(means.astype(np.float64, copy=False))]
-    return pa.StructArray.from_arrays(columns, ["n_known", "text_vector"])
+        weight /= np.sqrt(np.bincount(rows, weight**2))[rows]
+    return _Terms(rows, found, tf.astype(np.int32), weight)
+
+
+def _weighted_means(
+    texts: pa.Array, vocabulary: pa.Array, token_weights: np.ndarray, dimensions: np.ndarray, as_tfidf: bool
+) -> np.ndarray:
+    rows, found, tf, weight = _weigh_terms(texts, vocabulary, token_weights, as_tfidf)
+    share = weight * (tf / np.bincount(rows, tf)[rows])
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    means = np.zeros((len(texts), len(dimensions)))
+    means[rows[starts]] = np.column_stack([np.add.reduceat(share * values[found], starts) for values in dimensions])
+    return means

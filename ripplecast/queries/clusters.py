@@ -15,7 +15,8 @@ from ripplecast.operators.clustering import ClusterModel, ScaledMeans
 from ripplecast.operators.matching import contingency, match_clusters
 from ripplecast.operators.networks import Network
 from ripplecast.operators.shards import Shards, cached_shards
-from ripplecast.operators.vocabulary import TermStatistics, distinct_texts, tfidf_weights
+from ripplecast.operators.text_models import TfIdfText
+from ripplecast.operators.vocabulary import distinct_texts
 from ripplecast.queries.tables import Tables
 from ripplecast.queries.text import text_columns
 from ripplecast.schema import ENGAGEMENT_CLASSES
@@ -141,12 +142,12 @@ def cluster_top_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each cluster by the ten tokens that carry the most TF-IDF weight in it."""
     tables = Tables(spark, folder)
     keys, vectors = ["row_id", "copies", "cluster_id"], tables.word_vectors
-    texts, terms = concurrently(
+    texts, tfidf = concurrently(
         spark,
         lambda: _assigned(tables, ["row_id", "copies", TEXT_COLUMN], distinct_texts(tables.read("train_log"))),
-        lambda: TermStatistics.fit(tables.spread("train_log"), vectors),
+        lambda: TfIdfText.fit(tables.spread("train_log"), vectors),
     )
-    totals = tfidf_weights(texts, vectors, terms, keys).groupBy("cluster_id", "token").agg(
+    totals = tfidf.term_weights(texts, keys).groupBy("cluster_id", "token").agg(
         F.sum("copies").alias("n_rows"), F.expr("sum(copies * weight) AS total_weight")
     )
     # Spark applies the limit on the rank in every task before the shuffle, so no task gets a whole cluster.

@@ -19,7 +19,7 @@ def stored_predictor(
     """The stored classifiers, with feature statistics fitted on the log named ``fit_on``."""
     vectors, ranks = concurrently(tables.spark, lambda: tables.word_vectors, lambda: tables.language_ranks)
     networks = tables.read("network_weights")
-    return Predictor.from_network_table(networks, tables.read(fit_on), vectors, ranks, targets, text_model, variant)
+    return Predictor.from_network_table(networks, tables.spread(fit_on), vectors, ranks, targets, text_model, variant)
 
 
 def predict_to_csv(

@@ -47,14 +47,14 @@ class Tables:
     def spread(self, name: str) -> DataFrame:
         """A log for work that is heavy per row.
 
-        A log in one modest file may be a single row group, which one task would have to process alone,
-        so it is dealt out over the cores. Anything larger already scans in parallel and is left as it is.
+        A row group is read by one task, so a modest file with few of them is dealt out over the cores.
+        Anything larger already scans in parallel and is not shuffled.
         """
         size = filesystem.file_size(self.spark, self.path(name)) or 0
         tasks = min(size // MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        if tasks > 1 and size <= MAX_BYTES_TO_SPREAD:
-            return self.read(name).repartition(tasks, "row_id")
-        return self.read(name)
+        if tasks < 2 or size > MAX_BYTES_TO_SPREAD or 2 * filesystem.count_row_groups(self.spark, self.path(name), size) > tasks:
+            return self.read(name)
+        return self.read(name).repartition(tasks, "row_id")
 
     @cached_property
     def word_vectors(self) -> WordVectors:

@@ -9,7 +9,7 @@ from ripplecast.operators.common_component import MODES
 from ripplecast.operators.cooccurrence import count_cooccurrences, estimate_matrix_size, loss_by_token
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.operators.text_models import EncodedText, SifMeans, SifText, TfIdfText
-from ripplecast.operators.vocabulary import TermStatistics, build_vocabulary, measure_coverage, tfidf_weights
+from ripplecast.operators.vocabulary import TermStatistics, build_vocabulary, measure_coverage
 from ripplecast.queries.tables import Tables
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
@@ -75,8 +75,8 @@ def word_vector_loss(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The normalised TF-IDF weight of every known token in every training row."""
     tables = Tables(spark, folder)
-    terms = TermStatistics.fit(tables.spread("train_log"), tables.word_vectors)
-    return tfidf_weights(tables.read("train_log"), tables.word_vectors, terms)
+    log = tables.spread("train_log")
+    return TfIdfText.fit(log, tables.word_vectors).term_weights(log)
 
 
 def tfidf_sentence_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +109,9 @@ def sif_sentence_vectors(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     log = tables.spread("train_log")
     model = SifText.fit(log, tables.word_vectors)
-    parts = model.with_parts(log).unpivot("row_id", list(MODES), "sif_mode", "text_vector")
-    return parts.select("row_id", "sif_mode", *text_columns(model.width))
+    parts = {mode: model.component.part("text_vector", mode) for mode in MODES}
+    rows = model.means.transform(log).withColumns(parts).unpivot("row_id", list(MODES), "sif_mode", "text_vector")
+    return rows.select("row_id", "sif_mode", *text_columns(model.width))
 
 
 def text_encoder_vectors(spark: SparkSession, folder: str) -> DataFrame:

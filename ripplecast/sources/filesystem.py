@@ -1,5 +1,7 @@
 """Listings and small files on any file system that Spark can read: local, HDFS or an object store."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,17 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
+def count_row_groups(spark: SparkSession, path: str, size: int) -> int:
+    """Of a Parquet file of that ``size``. Its last eight bytes begin with the length of the footer."""
+    footer_length = int.from_bytes(read_bytes(spark, path, size - 8)[:4], "little")
+    return pq.read_metadata(pa.BufferReader(read_bytes(spark, path, size - 8 - footer_length))).num_row_groups
+
+
+def read_bytes(spark: SparkSession, path: str, start: int = 0) -> bytes:
     system, target = _resolve(spark, path)
     stream = system.open(target)
     try:
+        stream.seek(start)
         return bytes(stream.readAllBytes())
     finally:
         stream.close()

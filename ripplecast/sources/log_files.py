@@ -6,7 +6,7 @@ with no header or quoting. *Lines* are rows ``(file_name, line_no, line)``, from
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +24,12 @@ MAX_FILES = 100_000
 MAX_LINES_PER_FILE = 2**36
 FIELD_SEPARATOR = "\x01"
 UNLABELLED_FIELDS = len(LOG_FIELDS) - len(TARGETS)
+# What fields must look like, under the reason that is given when one does not. Any 18 digits fit a bigint.
+FIELD_RULES = {
+    "missing_id": {name: f"[^{FIELD_SEPARATOR}]++" for name in ("tweet_id", "reader_id")},
+    "bad_number": {name: "(?:-?[0-9]{1,18})?" for name, kind in LOG_FIELDS.items() if kind == NUMBER},
+    "bad_flag": {name: "(?:true|false)?" for name, kind in LOG_FIELDS.items() if kind == FLAG},
+}
 
 
 class BadLinesError(ValueError):
@@ -97,15 +103,20 @@ class ParsedLines:
         """Typed log rows. ``row_id`` follows from file and line number, so loading again gives the same."""
         reading = F.col("reading") if "reading" in self.lines.columns else F.lit(0)
         row_id = (reading.cast("bigint") * MAX_LINES_PER_FILE + F.col("line_no")) * MAX_FILES + file_number()
-        fields = [_typed(F.col("fields")[i], name).alias(name) for i, name in enumerate(self._names)]
-        return self._checked.where("reason IS NULL").select(row_id.alias("row_id"), "file_name", "line_no", *fields)
+        typed = [_typed(F.get("fields", i), name).alias(name) for i, name in enumerate(self._names)]
+        return self._split(is_good=True).select(row_id.alias("row_id"), "file_name", "line_no", *typed)
 
     @property
     def bad(self) -> DataFrame:
         """The other lines, unchanged, with ``n_fields`` and the first ``reason`` that applies."""
-        return self._checked.where("reason IS NOT NULL").selectExpr(
-            "file_name", "line_no", "line", "size(fields) AS n_fields", "reason"
+        n_fields = F.size("fields")
+        reason = F.coalesce(
+            F.when(_stripped_line() == "", "blank"),
+            F.when(n_fields < len(self._names), F.when(n_fields == UNLABELLED_FIELDS, "unlabelled").otherwise("short")),
+            *(F.when(~self._matches(patterns), fault) for fault, patterns in FIELD_RULES.items()),
         )
+        lines = self._split(is_good=False)
+        return lines.select("file_name", "line_no", "line", n_fields.alias("n_fields"), reason.alias("reason"))
 
     def require_all_good(self) -> None:
         if examples := self.bad.selectExpr("concat(file_name, ' line ', line_no, ': ', reason)").take(5):
@@ -115,23 +126,19 @@ class ParsedLines:
     def _names(self) -> list[str]:
         return list(LOG_FIELDS)[: None if self.labelled else UNLABELLED_FIELDS]
 
-    @property
-    def _checked(self) -> DataFrame:
-        def any_field(kind: str, fault: str) -> str:
-            return " OR ".join(f"fields[{i}] {fault}" for i, name in enumerate(self._names) if LOG_FIELDS[name] == kind)
-
-        ids = ", ".join(f"fields[{self._names.index(name)}]" for name in ("tweet_id", "reader_id"))
-        not_a_number = r"NOT RLIKE r'\A(-?[0-9]{1,18})?\z'"
-        reason = f"""CASE
-            WHEN size(fields) = 1 AND fields[0] = '' THEN 'blank'
-            WHEN size(fields) < {len(self._names)} THEN if(size(fields) = {UNLABELLED_FIELDS}, 'unlabelled', 'short')
-            WHEN '' IN ({ids}) THEN 'missing_id'
-            WHEN {any_field(NUMBER, not_a_number)} THEN 'bad_number'
-            WHEN {any_field(FLAG, "NOT IN ('', 'true', 'false')")} THEN 'bad_flag'
-        END"""
-        fields = F.split(F.btrim("line", F.lit(" \t\r")), FIELD_SEPARATOR)
-        # Behind a generator the line is split once; a plain column would be inlined into every check.
-        return self.lines.withColumn("fields", F.explode(F.array(fields))).withColumn("reason", F.expr(reason))
+    def _matches(self, patterns: Mapping[str, str]) -> Column:
+        """Whether the line has all needed fields, and those named in ``patterns`` look as they should."""
+        fields = FIELD_SEPARATOR.join(patterns.get(name, f"[^{FIELD_SEPARATOR}]*+") for name in self._names)
+        return _stripped_line().rlike(rf"\A{fields}(?:{FIELD_SEPARATOR}|\z)")
+
+    def _split(self, is_good: bool) -> DataFrame:
+        all_rules = {name: pattern for patterns in FIELD_RULES.values() for name, pattern in patterns.items()}
+        lines = self.lines.where(self._matches(all_rules) == is_good)
+        return lines.withColumn("fields", F.split(_stripped_line(), FIELD_SEPARATOR))
+
+
+def _stripped_line() -> Column:
+    return F.btrim("line", F.lit(" \t\r"))
 
 
 def _typed(field: Column, name: str) -> Column:

@@ -21,7 +21,7 @@ from ripplecast.session import scratch_folder
 from ripplecast.sources import filesystem
 
 MANIFEST = "manifest.json"
-_VERSION_NAME = re.compile(r"v([0-9]+)")
+_VERSION_NAME = re.compile(r"v[0-9]+")
 
 
 class MissingStateError(FileNotFoundError):
@@ -42,7 +42,7 @@ class Version:
         return self.path.rsplit("/", 1)[-1]
 
     def write(self, name: str, rows: DataFrame) -> None:
-        path = f"{self.path}/{name}"
+        path = f"{self.path}/{name}.parquet"
         rows.write.parquet(path)
         self.tables[name] = {
             "schema": rows.schema.jsonValue(),
@@ -65,7 +65,7 @@ class Version:
         return pq.read_table(pa.BufferReader(filesystem.read_bytes(self.spark, path)))
 
     def table_path(self, name: str) -> str:
-        path = f"{self.path}/{name}"
+        path = f"{self.path}/{name}.parquet"
         if name not in self.tables or filesystem.count_entries(self.spark, path) < self.tables[name]["files"]:
             raise MissingStateError(f"{self.path} is incomplete: files of {name} are missing")
         return path
@@ -82,6 +82,7 @@ def read_together(versions: Sequence[Version], name: str) -> DataFrame:
 class VersionedFolder:
     spark: SparkSession
     path: str
+    _listed: list[str] = field(default_factory=list, repr=False, compare=False)
     _finished: dict[str, Version] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
@@ -120,13 +121,21 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, **details: Any) -> Iterator[Version]:
         """A version to write into. It becomes visible if the block ends without an error."""
-        number = max((int(name[1:]) for name in self._names()), default=0) + 1
-        draft = Version(self.spark, f"{self.path}/v{number:06d}", details)
+        draft = Version(self.spark, f"{self.path}/{_following(self._names())}", details)
         yield draft
         manifest = json.dumps({"details": draft.details, "tables": draft.tables}, indent=1)
         filesystem.write_bytes(self.spark, f"{draft.path}/_{MANIFEST}", manifest.encode())
         filesystem.move(self.spark, f"{draft.path}/_{MANIFEST}", f"{draft.path}/{MANIFEST}")
 
     def _names(self) -> list[str]:
-        names = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return sorted(names, key=lambda name: int(name[1:]))
+        """The folder is listed once and then only probed, so a stream does not slow down as versions pile up."""
+        if not self._listed:
+            names = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+            self._listed.extend(sorted(names, key=lambda name: int(name[1:])))
+        while filesystem.exists(self.spark, f"{self.path}/{_following(self._listed)}"):
+            self._listed.append(_following(self._listed))
+        return self._listed
+
+
+def _following(names: list[str]) -> str:
+    return f"v{int(names[-1][1:]) + 1 if names else 1:06d}"

@@ -45,7 +45,7 @@ def test_missing_and_incomplete_state_are_clear_errors(folder):
         folder.require()
     with folder.new_version() as version:
         version.write("rows", pairs(folder.spark, ("a", 1.0)))
-    next(Path(version.path, "rows").glob("*.parquet")).unlink()
+    next(Path(version.path, "rows.parquet").glob("*.parquet")).unlink()
     with pytest.raises(MissingStateError, match="files of rows"):
         folder.require().read("rows")
     with pytest.raises(MissingStateError, match="network is missing"):
