@@ -29,6 +29,10 @@ class Schedule:
         if self.epochs < 1 or self.batch_size < 2 or self.learning_rate <= 0 or min(self.patience, self.seed) < 0:
             raise ValueError(f"Cannot train with {self}")
 
+    def declining_rate(self, epoch: int) -> float:
+        """The learning rate of an epoch, counted from 1, if it falls linearly toward zero."""
+        return self.learning_rate * (1 - (epoch - 1) / self.epochs)
+
 
 class Epoch(NamedTuple):
     """The averaged state, and the sum of what the steps reported over ``n_rows`` rows."""

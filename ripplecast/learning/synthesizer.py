@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
@@ -162,10 +162,10 @@ def synthesize(spark: SparkSession, synthesizer: Network, n_rows: int, seed: int
 
 def measure_losses(real: DataFrame, synthetic: DataFrame, discriminator: Network) -> DataFrame:
     """One row with ``n_real``, the ``AdversarialLosses`` and their ``discriminator_loss``."""
-    rows = real.selectExpr("features", "true AS is_real").union(synthetic.selectExpr("features", "false"))
     is_real, score = F.col("is_real"), F.col("score")
     return (
-        rows.select(is_real, discriminator.apply("features")[0].alias("score"))
+        _together(real, synthetic)
+        .select(is_real, discriminator.apply("features")[0].alias("score"))
         .select(
             F.count_if(is_real).alias("n_real"),
             F.avg(F.when(is_real, score)).alias("real_score"),
@@ -176,3 +176,20 @@ def measure_losses(real: DataFrame, synthetic: DataFrame, discriminator: Network
         )
         .withColumn("discriminator_loss", F.expr("real_loss + synthetic_loss"))
     )
+
+
+def measure_fidelity(real: DataFrame, synthetic: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per feature: mean and deviation of both kinds of row, and the share of real values beyond [-1, 1]."""
+    values = _together(real, synthetic).select("is_real", F.posexplode("features").alias("feature_index", "value"))
+    summary = values.groupBy("feature_index").agg(
+        F.expr("avg(value) FILTER (WHERE is_real) AS real_mean"),
+        F.expr("stddev_pop(value) FILTER (WHERE is_real) AS real_deviation"),
+        F.expr("avg(int(abs(value) > 1)) FILTER (WHERE is_real) AS unreachable_share"),
+        F.expr("avg(value) FILTER (WHERE NOT is_real) AS synthetic_mean"),
+        F.expr("stddev_pop(value) FILTER (WHERE NOT is_real) AS synthetic_deviation"),
+    )
+    return summary.select(F.lit(list(names))[F.col("feature_index")].alias("feature"), "*")
+
+
+def _together(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+    return real.selectExpr("features", "true AS is_real").union(synthetic.selectExpr("features", "false"))

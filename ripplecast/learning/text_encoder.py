@@ -18,7 +18,7 @@ from ripplecast.operators.shards import Shards, cached_shards, deal
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.session import checkpoint
 
-TEXT_ENCODER_SCHEDULE = Schedule(epochs=10, batch_size=128, learning_rate=3e-3, patience=5)
+TEXT_ENCODER_SCHEDULE = Schedule(epochs=10, batch_size=256, learning_rate=0.01, patience=5)
 UNIT_DROPOUT = 0.2
 # Likes are common enough to learn from as they are.
 TARGETS_LEFT_UNBALANCED = ("like",)
@@ -35,24 +35,29 @@ def fit_text_encoder(
     """Train on frozen ``vectors`` and keep the epoch with the best validation average precision.
 
     Only training rows are rebalanced and lose words; validation sees whole texts at their true rate.
+    The output is corrected for the rebalancing, so its probabilities hold for the real log.
     """
     split = split_by_class(log, label(target), train_ratio, schedule.seed)
     labelled = log.withColumn("label", label(target))
     train = labelled.where(split.is_train).select("row_id", "label", token_array(log).alias("tokens"))
     if target in TARGETS_LEFT_UNBALANCED:
-        train = train.withColumn("copy", F.lit(0))
+        train, log_odds_added = train.withColumn("copy", F.lit(0)), 0.0
     else:
-        train = ClassBalancer({name: n for name, n in split.class_train_rows.items() if n}).resample(train, schedule.seed)
+        balancer = ClassBalancer({name: n for name, n in split.class_train_rows.items() if n})
+        train, log_odds_added = balancer.resample(train, schedule.seed), balancer.log_odds_added
 
     validation = None
     if split.n_validation:
         means = vectors.with_mean(labelled.where(~split.is_train))
         validation = checkpoint(means.selectExpr("text_vector AS inputs", "label"))
     with cached_shards(train, train.columns, split.n_train, schedule.seed, _DRAW_KEY) as texts:
-        return select_epoch(_epochs(texts, vectors, schedule), validation, ("ap",), "log_loss", schedule.patience)
+        epochs = _epochs(texts, vectors, schedule, log_odds_added)
+        return select_epoch(epochs, validation, ("ap",), "log_loss", schedule.patience)
 
 
-def _epochs(texts: Shards, vectors: WordVectors, schedule: Schedule) -> Iterator[tuple[Network, float]]:
+def _epochs(
+    texts: Shards, vectors: WordVectors, schedule: Schedule, log_odds_added: float
+) -> Iterator[tuple[Network, float]]:
     layers = stack("layer", [vectors.width] * 3 + [2], "relu", "softmax", dropout=UNIT_DROPOUT)
     state = initial_state(layers, np.random.default_rng(schedule.seed))
     optimiser = Adam(schedule.learning_rate)
@@ -65,8 +70,8 @@ def _epochs(texts: Shards, vectors: WordVectors, schedule: Schedule) -> Iterator
 
     for number in range(1, schedule.epochs + 1):
         epoch = run_epoch(_noisy_means(texts, vectors, schedule.seed, number), state, step, schedule, number)
-        state = epoch.state
-        yield to_network(layers, state), float(epoch.mean_losses)
+        state, bias = epoch.state, f"{layers[-1].name}.bias"
+        yield to_network(layers, state | {bias: state[bias] - [0, log_odds_added]}), float(epoch.mean_losses)
 
 
 def _noisy_means(texts: Shards, vectors: WordVectors, seed: int, epoch: int) -> Shards:

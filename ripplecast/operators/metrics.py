@@ -74,6 +74,13 @@ def precision_and_recall(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
+def calibration(outcomes: DataFrame, by: Sequence[str] = (), n_bands: int = 10) -> DataFrame:
+    """``mean_score`` against ``positive_rate`` in equally wide bands of score, numbered from 0."""
+    banded = outcomes.withColumn("score_band", F.expr(f"int(least(floor(score * {n_bands}), {n_bands - 1}))"))
+    metrics = with_loss_metrics(sum_losses(banded, [*by, "score_band"]))
+    return metrics.select(*by, "score_band", "n_rows", "n_positives", "mean_score", "positive_rate")
+
+
 def _from_the_top(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the rows (``n_selected``) and positives (``n_hits``) that score at least each ``threshold``."""
     summed = with_running_totals(steps, by, F.desc("threshold"), ["n_rows", "n_positives"])

@@ -117,6 +117,11 @@ class ClassBalancer:
     def rows_per_class(self) -> float:
         return sum(self.class_rows.values()) / max(len(self.class_rows), 1)
 
+    @property
+    def log_odds_added(self) -> float:
+        """By how much a model trained on the resampled rows overstates the log odds of label 1."""
+        return math.log(self.class_rows[0] / self.class_rows[1]) if len(self.class_rows) == 2 else 0.0
+
     def with_copies(self, rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         """Add ``expected_copies`` and ``copies``, how often the row is drawn."""
         expected = self.rows_per_class / value_by_class(F.col("label"), self.class_rows)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ripplecast.operators.bands import fit_bands
 from ripplecast.operators.metrics import (
     as_outcomes,
+    calibration,
     estimate_average_precision,
     evaluate,
     precision_and_recall,
@@ -81,6 +82,11 @@ def precision_recall_curve(spark: SparkSession, folder: str) -> DataFrame:
     return precision_and_recall(_past_outcomes(Tables(spark, folder)), MODEL_AND_TARGET)
 
 
+def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed rates in ten bands of score; shows where oversampling inflated a model."""
+    return calibration(_past_outcomes(Tables(spark, folder)), MODEL_AND_TARGET)
+
+
 def metrics_by_author_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """RCE and average precision in five bands of follower count: are small authors served as well?"""
     tables = Tables(spark, folder)

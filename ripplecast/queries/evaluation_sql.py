@@ -89,6 +89,12 @@ PRECISION_RECALL_CURVE = f"""
            n_hits / nullif(sum(label) OVER (PARTITION BY model_name, target), 0) AS recall_at
     FROM {scored_rows()} WINDOW above AS (PARTITION BY model_name, target ORDER BY score DESC)"""
 
+PREDICTION_CALIBRATION = metrics(
+    f"(SELECT *, least(floor(score * 10), 9)::INT AS score_band FROM {scored_rows()})",
+    "model_name, target, score_band",
+    "mean_score, positive_rate",
+)
+
 METRICS_BY_AUTHOR_POPULARITY = metrics(scored_rows(_BANDED_LOG), "model_name, target, band", "rce, ap")
 
 METRICS_BY_LANGUAGE = metrics(scored_rows(), "model_name, target, language_id", "rce, ap")

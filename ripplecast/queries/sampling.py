@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplecast.functions.labels import engagement_class, label
-from ripplecast.learning.synthesizer import measure_losses, synthesize, synthetic_count
+from ripplecast.learning.synthesizer import measure_fidelity, measure_losses, synthesize, synthetic_count
 from ripplecast.learning.text_encoder import TARGETS_LEFT_UNBALANCED
 from ripplecast.operators.sampling import (
     ClassBalancer,
@@ -95,5 +95,12 @@ def adversarial_losses(spark: SparkSession, folder: str) -> DataFrame:
     return measure_losses(features.transform(replies), synthesize(spark, synthesizer, n_replies), discriminator)
 
 
+def synthetic_feature_fidelity(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature by feature, how closely the stored synthesizer's rows resemble real replies."""
+    tables = Tables(spark, folder)
+    features, synthetic = concurrently(spark, lambda: fit_features(tables), lambda: synthesize_positives(spark, folder))
+    return measure_fidelity(features.transform(_replies(tables)), synthetic, features.names)
+
+
 def _replies(tables: Tables) -> DataFrame:
     return tables.read("train_log").where("reply_ts IS NOT NULL")

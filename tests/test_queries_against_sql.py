@@ -58,6 +58,7 @@ STATEMENTS = {
     evaluation.relative_cross_entropy: evaluation_sql.RELATIVE_CROSS_ENTROPY,
     evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_CURVE,
+    evaluation.prediction_calibration: evaluation_sql.PREDICTION_CALIBRATION,
     evaluation.metrics_by_author_popularity: evaluation_sql.METRICS_BY_AUTHOR_POPULARITY,
     evaluation.metrics_by_language: evaluation_sql.METRICS_BY_LANGUAGE,
     evaluation.metrics_by_author: evaluation_sql.METRICS_BY_AUTHOR,

@@ -145,3 +145,12 @@ def test_adversarial_losses(spark, awkward):
 
     nothing = synthesize(spark, synthesizer, 0)
     assert measure_losses(nothing, nothing, discriminator).collect() == [(0, *[None] * 6)]
+
+
+def test_fidelity_describes_the_real_and_the_synthetic_rows(spark, awkward):
+    real = run_sql(awkward, features_sql.POSITIVE_FEATURE_ROWS).to_pandas().drop(columns="row_id")
+    made = np.array(column(sampling.synthesize_positives(spark, awkward), "features", "synthetic_id"))
+    report = sampling.synthetic_feature_fidelity(spark, awkward).toPandas().sort_values("feature_index")
+    expected = [real.mean(), real.std(ddof=0), (real.abs() > 1).mean(), made.mean(axis=0), made.std(axis=0)]
+    assert list(report["feature"]) == list(real.columns)
+    np.testing.assert_allclose(report.iloc[:, 2:].T, expected, atol=1e-9)

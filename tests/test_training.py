@@ -102,6 +102,13 @@ def test_text_models_are_compared_by_the_metrics_of_their_own_scores(spark, smal
         assert lift(labels, scores) >= 1.25
 
 
+def test_oversampling_raises_the_scores_and_keeps_the_ranking_useful(spark, small):
+    with_synthetic, without = sorted(training.compare_oversampling(spark, small).collect())
+    assert (with_synthetic.variant, without.variant) == ("gan", "not_gan")
+    assert with_synthetic.mean_score > without.mean_score
+    assert all(row.n_rows == 1_250 and row.ap >= 1.25 * row.n_positives / 1_250 for row in (with_synthetic, without))
+
+
 def test_all_four_targets_get_a_model_and_a_file(spark, small, tmp_path):
     rows = training.train_and_predict_all_targets(spark, small, output=str(tmp_path)).toPandas()
     labels = held_out_labels(small).loc[rows["row_id"]]
