@@ -28,7 +28,7 @@ from ripplecast.plans.pretraining import (
 from ripplecast.plans.training import Oversampling, TrainingSet, train_classifiers, train_synthesizer
 from ripplecast.schema import TARGETS
 from ripplecast.session import build_session
-from ripplecast.sources.log_files import read_lines
+from ripplecast.sources.log_files import find_files, read_lines
 from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.prediction_files import VARIANTS
 
@@ -99,7 +99,8 @@ def classifier(spark: SparkSession, args: Namespace) -> None:
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score log files, with or without labels, and write the prediction file."""
     predictor = Predictor.load(ModelFolder.at(spark, args.models), [args.target], args.text_model, args.variant)
-    predictor.score_lines(read_lines(spark, args.source, args.files), args.output)
+    lines = read_lines(spark, args.source, find_files(spark, args.source, args.files))
+    predictor.score_lines(lines, args.output)
 
 
 _LEARNING = ("log", "files", "models", "epochs", "learning-rate", "seed")

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED, random_bits, uniform
@@ -29,9 +29,8 @@ INITIAL_SQUARED_GRADIENT = 0.01
 EPOCHS_PER_CHECKPOINT = 5
 
 # `slot` is a token's position in its shard's `tokens`, and `mass` the importance of its pairs there.
-_PACKED_SCHEMA = (
-    "shard int, tokens array<string>, masses array<float>, slots array<int>, importance array<float>, goal array<float>"
-)
+_PACKED_SCHEMA = "shard int, tokens array<string>, masses array<float>, pairs binary"
+_PACKED_PAIR = np.dtype([("slots", "<i4", 2), ("importance", "<f4"), ("goal", "<f4")])
 # `parameters` holds the vector, the bias, and the summed squared gradients of those two.
 _REPLICA_SCHEMA = "shard int, slot int, token string, mass float, parameters array<float>"
 
@@ -72,26 +71,23 @@ def factorise(pairs: DataFrame, settings: GloveSettings = GloveSettings()) -> Da
     pairs = checkpoint(pairs)
     n_shards = shard_count(pairs.count(), MIN_SHARD_PAIRS, MAX_SHARD_PAIRS)
 
-    def by(rows: DataFrame, column: str):
+    def dealt_by(rows: DataFrame, column: str) -> GroupedData:
         return rows.repartitionById(n_shards, column).groupBy(column)
 
     def hashed(*keys: str) -> Column:
         return F.pmod(random_bits("glove shard", settings.seed, *keys), n_shards).cast("int")
 
-    dealt = pairs.withColumns({"shard": hashed("token_a", "token_b"), "importance": pair_importance(F.col("weight"))})
-    packed = checkpoint(by(dealt, "shard").applyInArrow(_pack, _PACKED_SCHEMA))
-    start = F.concat(_starting_vector(settings), F.lit([0.0, INITIAL_SQUARED_GRADIENT, INITIAL_SQUARED_GRADIENT]))
-    replicas = packed.selectExpr("shard", "posexplode(arrays_zip(tokens, masses)) AS (slot, entry)").selectExpr(
-        "shard", "slot", "entry.tokens AS token", "entry.masses AS mass"
-    ).withColumn("parameters", start.cast("array<float>"))
-
-    resident = packed.drop("tokens", "masses").repartitionById(n_shards, "shard").sortWithinPartitions("shard").persist()
+    pairs = pairs.withColumns({"shard": hashed("token_a", "token_b"), "importance": pair_importance(F.col("weight"))})
+    packed = checkpoint(dealt_by(pairs, "shard").applyInArrow(_pack, _PACKED_SCHEMA))
+    replicas = _starting_replicas(packed, settings)
+    resident = packed.select("shard", "pairs").repartitionById(n_shards, "shard").sortWithinPartitions("shard")
     try:
-        resident.count()
+        resident.persist().count()
         for epoch in range(1, settings.epochs + 1):
-            train = partial(_train_shard, settings, epoch)
-            trained = resident.groupBy("shard").cogroup(by(replicas, "shard")).applyInArrow(train, _REPLICA_SCHEMA)
-            replicas = by(trained.withColumn("home", hashed("token")), "home").applyInArrow(_average, _REPLICA_SCHEMA)
+            shards = resident.groupBy("shard").cogroup(dealt_by(replicas, "shard"))
+            trained = shards.applyInArrow(partial(_train_shard, settings, epoch), _REPLICA_SCHEMA)
+            homes = dealt_by(trained.withColumn("home", hashed("token")), "home")
+            replicas = homes.applyInArrow(_average, _REPLICA_SCHEMA)
             if epoch % EPOCHS_PER_CHECKPOINT == 0 or epoch == settings.epochs:
                 replicas = checkpoint(replicas)
     finally:
@@ -103,6 +99,15 @@ def factorise(pairs: DataFrame, settings: GloveSettings = GloveSettings()) -> Da
     )
 
 
+def _starting_replicas(packed: DataFrame, settings: GloveSettings) -> DataFrame:
+    rest = F.lit([0.0, INITIAL_SQUARED_GRADIENT, INITIAL_SQUARED_GRADIENT])
+    return (
+        packed.selectExpr("shard", "posexplode(arrays_zip(tokens, masses)) AS (slot, entry)")
+        .selectExpr("shard", "slot", "entry.tokens AS token", "entry.masses AS mass")
+        .withColumn("parameters", F.concat(_starting_vector(settings), rest).cast("array<float>"))
+    )
+
+
 def _starting_vector(settings: GloveSettings) -> Column:
     return F.transform(
         F.sequence(F.lit(1), F.lit(settings.dimensions)),
@@ -111,44 +116,37 @@ def _starting_vector(settings: GloveSettings) -> Column:
 
 
 def _pack(pairs: pa.Table) -> pa.Table:
-    """A shard's pairs as one row of arrays, in which slots stand for the tokens."""
+    """A shard's pairs as one row, in a fixed order and with slots standing for the tokens."""
     ends = pa.chunked_array(pairs["token_a"].chunks + pairs["token_b"].chunks)
     tokens = pc.unique(ends).sort()
-    slots = pc.index_in(ends, value_set=tokens).to_numpy().reshape(2, -1)
-    order = np.lexsort(slots)
-    slots, importance = slots[:, order], pairs["importance"].to_numpy()[order]
-    arrays = {
-        "tokens": tokens,
-        "masses": np.bincount(slots.ravel(), np.tile(importance, 2)).astype(np.float32),
-        "slots": slots.ravel(),
-        "importance": importance.astype(np.float32),
-        "goal": np.log(pairs["weight"].to_numpy()[order]).astype(np.float32),
-    }
-    cells = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-    return pa.table({"shard": pairs["shard"][:1], **cells})
+    packed = np.empty(len(pairs), _PACKED_PAIR)
+    packed["slots"] = pc.index_in(ends, value_set=tokens).to_numpy().reshape(2, -1).T
+    packed["importance"], packed["goal"] = pairs["importance"].to_numpy(), np.log(pairs["weight"].to_numpy())
+    packed = packed[np.lexsort(packed["slots"].T)]
+    masses = np.bincount(packed["slots"].ravel(), packed["importance"].repeat(2)).astype(np.float32)
+    lists = (pa.ListArray.from_arrays([0, len(tokens)], values) for values in (tokens, masses))
+    return pa.table([pairs["shard"][:1], *lists, [packed.tobytes()]], ["shard", "tokens", "masses", "pairs"])
 
 
 def _train_shard(settings: GloveSettings, epoch: int, packed: pa.Table, replicas: pa.Table) -> pa.Table:
-    slots, importance, goal = (to_matrix(packed[name]).ravel() for name in ("slots", "importance", "goal"))
+    pairs = np.frombuffer(packed["pairs"][0].as_buffer(), _PACKED_PAIR)
     replicas = replicas.sort_by("slot")
     parameters = to_matrix(replicas["parameters"]).copy()
-    order = np.random.default_rng([settings.seed, epoch, packed["shard"][0].as_py()]).permutation(len(goal))
-    for picked in np.array_split(order, max(1, len(order) // PAIRS_PER_STEP)):
-        _adagrad_step(parameters, slots.reshape(2, -1)[:, picked], importance[picked], goal[picked], settings.learning_rate)
+    rng = np.random.default_rng([settings.seed, epoch, packed["shard"][0].as_py()])
+    for picked in np.array_split(rng.permutation(len(pairs)), max(1, len(pairs) // PAIRS_PER_STEP)):
+        _adagrad_step(parameters, pairs.take(picked), settings.learning_rate)
     return replicas.drop_columns("parameters").append_column("parameters", to_vectors(parameters))
 
 
-def _adagrad_step(
-    parameters: np.ndarray, slots: np.ndarray, importance: np.ndarray, goal: np.ndarray, learning_rate: float
-) -> None:
-    width = parameters.shape[1] - 3
-    first, second = parameters[slots, : width + 1]
-    errors = np.einsum("ij,ij->i", first[:, :width], second[:, :width]) + first[:, width] + second[:, width] - goal
+def _adagrad_step(parameters: np.ndarray, pairs: np.ndarray, learning_rate: float) -> None:
+    slots, width = pairs["slots"].T, parameters.shape[1] - 3
+    first, second = parameters.take(slots, axis=0)[:, :, : width + 1]
+    predicted = np.einsum("ij,ij->i", first[:, :width], second[:, :width]) + first[:, width] + second[:, width]
 
     # A token's gradient from one pair is the weighted error times (the other token's vector, 1).
     others = np.concatenate([second, first])
     others[:, width] = 1
-    others *= np.tile(importance * errors, 2)[:, None]
+    others *= np.tile(pairs["importance"] * (predicted - pairs["goal"]), 2)[:, None]
     touched, positions = np.unique(slots.ravel(), return_inverse=True)
     gradients = np.stack([np.bincount(positions, column) for column in others.T], axis=1)
 

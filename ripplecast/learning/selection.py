@@ -27,7 +27,7 @@ class EarlyStopping:
     n_misses: int = 0
 
     def keeps(self, *metrics: float | None) -> bool:
-        """Judge the next epoch. A metric that is None, then or now, is no gain."""
+        """Decide on the next epoch. A metric that is None, then or now, is no gain."""
         is_kept = self.kept_metrics is None or all(
             None not in (new, old) and new > old for new, old in zip(metrics, self.kept_metrics, strict=True)
         )
@@ -74,14 +74,14 @@ def select_epoch(
     metrics: Sequence[str],
     loss: str,
     patience: int,
-    on_kept: Callable[[Network, EpochReport], None] | None = None,
+    on_kept: Callable[[Selected], None] | None = None,
 ) -> Selected:
     """Pull trained networks and their losses from ``epochs`` until it ends or patience runs out.
 
-    Each network is judged by ``metrics`` on all rows ``(inputs, label)`` of ``validation``, where its
+    Each network is compared by ``metrics`` on all rows ``(inputs, label)`` of ``validation``, where its
     ``loss`` is reported too; both name columns of ``evaluate``. Without validation every epoch is kept,
     so the last one is selected. Epochs that are certain to run are trained first and then validated in
-    one job, which decides exactly as judging them one by one would.
+    one job, which decides exactly as validating them one by one would.
     """
     stopping, history, kept = EarlyStopping(patience), [], None
     while trained := list(islice(epochs, min(stopping.epochs_certain_to_run, MAX_EPOCHS_PER_VALIDATION))):
@@ -94,7 +94,7 @@ def select_epoch(
             if is_kept:
                 kept = network
                 if on_kept:
-                    on_kept(network, history[-1])
+                    on_kept(Selected(network, history))
     return Selected(kept, history)
 
 

@@ -137,7 +137,8 @@ class _Game:
         standard = (made - self.mean) / self.deviation
         mean, spread = standard.mean(axis=0), standard.std(axis=0) + MIN_DEVIATION
         halves = np.array_split(standard, 2)
-        by_correlation = [own @ (other.T @ other / len(other) - self.correlation) for own, other in (halves, halves[::-1])]
+        misfits = [half.T @ half / len(half) - self.correlation for half in halves]
+        by_correlation = [half @ misfit for half, misfit in zip(halves, reversed(misfits))]
         slope = mean + (standard - mean) * (1 - 1 / spread) + CORRELATION_WEIGHT * np.concatenate(by_correlation)
         return slope / self.deviation
 

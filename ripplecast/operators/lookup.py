@@ -7,7 +7,7 @@ from ripplecast.operators.small_tables import first_rows
 from ripplecast.session import checkpoint
 
 BROADCAST_SETTING = "spark.ripplecast.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 5_000
 
 

@@ -76,7 +76,8 @@ class RobustScaler:
             *(f"abs({self.scaled_sql(name)} - {other.scaled_sql(name)}) AS {name}" for name in self.quartiles)
         )
         summaries = ", ".join(
-            f"struct('{name}' AS feature, count({name}) AS n_values, avg({name}) AS mean_shift, max({name}) AS max_shift)"
+            f"struct('{name}' AS feature, count({name}) AS n_values,"
+            f" avg({name}) AS mean_shift, max({name}) AS max_shift)"
             for name in self.quartiles
         )
         return shifts.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")

@@ -41,7 +41,8 @@ class ModelFolder:
         return self.root.child("synthesizer", target_named(target).name, _lower(text_model))
 
     def classifier(self, target: str, text_model: str, variant: str) -> VersionedFolder:
-        return self.root.child("classifier", target_named(target).name, f"{_lower(text_model)}_{check_variant(variant)}")
+        name = f"{_lower(text_model)}_{check_variant(variant)}"
+        return self.root.child("classifier", target_named(target).name, name)
 
     def link_to(self, version: Version) -> str:
         """How one model names another that it was built on. It stays valid if the folder is moved."""

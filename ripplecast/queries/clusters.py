@@ -92,13 +92,15 @@ def refine_cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
     with _weighted_codes(tables) as codes:
         refined = refine_centres(codes, tables.centres)
     centre = widen("centre", numbered("centre", refined.centres.points.shape[1]))
-    return refined.to_frame(spark).select("cluster_id", *centre, "n_rows", "cost", F.lit(refined.n_iterations).alias("n_rounds"))
+    n_iterations = F.lit(refined.n_iterations).alias("n_rounds")
+    return refined.to_frame(spark).select("cluster_id", *centre, "n_rows", "cost", n_iterations)
 
 
 def soft_cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every tweet's distance from, and soft membership in, each stored cluster."""
     tables = Tables(spark, folder)
-    return _assigned(tables, ["row_id"]).select("row_id", tables.centres.per_centre(squared_distance="squared_distances", q="q"))
+    assigned = _assigned(tables, ["row_id"])
+    return assigned.select("row_id", tables.centres.per_centre(squared_distance="squared_distances", q="q"))
 
 
 def sharpened_cluster_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,8 @@ def sharpened_cluster_targets(spark: SparkSession, folder: str) -> DataFrame:
 def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each test tweet's cluster, and its membership in it."""
     tables = Tables(spark, folder)
-    return stored_cluster_model(tables).transform(tables.spread("test_log")).select("row_id", "cluster_id", "confidence")
+    assigned = stored_cluster_model(tables).transform(tables.spread("test_log"))
+    return assigned.select("row_id", "cluster_id", "confidence")
 
 
 def cluster_class_contingency(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,4 +156,5 @@ def cluster_top_tokens(spark: SparkSession, folder: str) -> DataFrame:
     # Spark applies the limit on the rank in every task before the shuffle, so no task gets a whole cluster.
     heaviest_first = Window.partitionBy("cluster_id").orderBy(F.round("total_weight", 6).desc(), "token")
     ranked = totals.withColumn("token_rank", F.row_number().over(heaviest_first))
-    return ranked.where(F.col("token_rank") <= TOP_TOKENS).select("cluster_id", "token_rank", "token", "n_rows", "total_weight")
+    top = ranked.where(F.col("token_rank") <= TOP_TOKENS)
+    return top.select("cluster_id", "token_rank", "token", "n_rows", "total_weight")

@@ -7,7 +7,8 @@ def checked_lines(n_needed: int = 24) -> str:
     """Each line of a log file with its ``fields``, and a ``reason`` if the first ``n_needed`` are not in order."""
 
     def fields_of(kind: str) -> str:
-        return ", ".join(f"fields[{i}]" for i, its in enumerate(LOG_FIELDS.values(), 1) if its == kind and i <= n_needed)
+        kinds = list(LOG_FIELDS.values())[:n_needed]
+        return ", ".join(f"fields[{i}]" for i, its_kind in enumerate(kinds, 1) if its_kind == kind)
 
     return f"""(
         SELECT *, CASE

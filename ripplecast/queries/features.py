@@ -135,5 +135,6 @@ def save_and_reload_feature_state(spark: SparkSession, folder: str) -> DataFrame
         *(("scale", name, quartiles.scale) for name, quartiles in model.scaler.quartiles.items()),
         *(("sif_direction", str(dim), loading) for dim, loading in enumerate(model.text.component.direction)),
     ]
-    by_token = model.text.means.terms.table.unpivot(F.col("token").alias("item"), ["idf", "frequency"], "kind", "stored_value")
+    terms = model.text.means.terms.table.withColumnRenamed("token", "item")
+    by_token = terms.unpivot("item", ["idf", "frequency"], "kind", "stored_value")
     return small_frame(spark, numbers, "kind string, item string, stored_value double").unionByName(by_token)

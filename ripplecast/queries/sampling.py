@@ -62,7 +62,8 @@ def word_dropout_vectors(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     vectors = tables.word_vectors
     noisy = with_dropout_mean(vectors.with_known_tokens(tables.spread("train_log")), "known_tokens", vectors)
-    return noisy.select("row_id", F.size("known_tokens").alias("n_known"), "kept_positions", *text_columns(vectors.width))
+    n_known = F.size("known_tokens").alias("n_known")
+    return noisy.select("row_id", n_known, "kept_positions", *text_columns(vectors.width))
 
 
 def synthesize_positives(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.schema import LIST, LOG_FIELDS, TEXT
 from ripplecast.sources import filesystem
 
-LOG_SCHEMA = "row_id bigint, " + ", ".join(f"{name} {TEXT if kind == LIST else kind}" for name, kind in LOG_FIELDS.items())
+LOG_SCHEMA = ", ".join(
+    ["row_id bigint", *(f"{name} {TEXT if kind == LIST else kind}" for name, kind in LOG_FIELDS.items())]
+)
 SCHEMAS = {
     "train_log": LOG_SCHEMA,
     "test_log": LOG_SCHEMA,
@@ -50,11 +52,13 @@ class Tables:
         A row group is read by one task, so a modest file with few of them is dealt out over the cores.
         Anything larger already scans in parallel and is not shuffled.
         """
-        size = filesystem.file_size(self.spark, self.path(name)) or 0
+        log, path = self.read(name), self.path(name)
+        size = filesystem.file_size(self.spark, path)
+        if size is None or size > MAX_BYTES_TO_SPREAD:
+            return log
         tasks = min(size // MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        if tasks < 2 or size > MAX_BYTES_TO_SPREAD or 2 * filesystem.count_row_groups(self.spark, self.path(name), size) > tasks:
-            return self.read(name)
-        return self.read(name).repartition(tasks, "row_id")
+        has_few_groups = 2 * filesystem.count_row_groups(self.spark, path, size) < tasks
+        return log.repartition(tasks, "row_id") if has_few_groups else log
 
     @cached_property
     def word_vectors(self) -> WordVectors:

@@ -44,7 +44,8 @@ def padded_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     encoded = tables.word_vectors.with_token_ids(tables.spread("test_log"))
     width = encoded.selectExpr("coalesce(max(size(token_ids)), 0)").first()[0]
-    return encoded.select("row_id", F.size("token_ids").alias("n_known"), pad_ids(F.col("token_ids"), width).alias("padded_ids"))
+    ids = F.col("token_ids")
+    return encoded.select("row_id", F.size(ids).alias("n_known"), pad_ids(ids, width).alias("padded_ids"))
 
 
 def token_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,4 +119,5 @@ def text_encoder_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each tweet's sentence vector and text-only like probability from the stored like encoder."""
     tables = Tables(spark, folder)
     model = EncodedText(tables.word_vectors, tables.network("text_encoder_like"))
-    return model.with_probability(tables.spread("train_log")).select("row_id", "probability", *text_columns(model.width))
+    encoded = model.with_probability(tables.spread("train_log"))
+    return encoded.select("row_id", "probability", *text_columns(model.width))

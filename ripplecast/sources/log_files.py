@@ -54,20 +54,27 @@ def requested_files(present: Collection[str], file_numbers: Sequence[int] | None
     return names
 
 
-def read_lines(spark: SparkSession, folder: str, file_numbers: Sequence[int] | None = None) -> DataFrame:
-    """The lines of the numbered log files in ``folder``, or of all of them.
-
-    A file that is requested twice is read twice; ``reading`` tells the two apart. Files are read in
-    parallel splits, so a line's number is its place in its split plus the lines of the splits before.
-    """
+def find_files(spark: SparkSession, folder: str, file_numbers: Sequence[int] | None = None) -> list[str]:
+    """The names of the numbered log files in ``folder``, or of all of them."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
-    wanted = Counter(requested_files(filesystem.list_names(spark, folder), file_numbers, folder))
+    return requested_files(filesystem.list_names(spark, folder), file_numbers, folder)
+
 
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The lines of the named files. A file named twice is read twice; ``reading`` tells the two apart.
+
+    Files are read in parallel splits, so a line's number is its place in its split plus the lines of the
+    splits before.
+    """
+    wanted = Counter(names)
     # Spark's ids rise by one within a split, but depend on how a scan was planned, hence the checkpoint.
     scanned = checkpoint(
         spark.read.text([f"{folder}/{name}" for name in wanted], lineSep="\n").selectExpr(
-            "_metadata.file_name", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS id", "value AS line"
+            "_metadata.file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            "value AS line",
         )
     )
     through_split = Window.partitionBy("file_name").orderBy("split")
@@ -84,8 +91,8 @@ def read_lines(spark: SparkSession, folder: str, file_numbers: Sequence[int] | N
 
 
 def delivered_lines(lines: DataFrame) -> DataFrame:
-    """The lines of a table that belong to log files, each position once however often it was sent."""
-    return lines.where(is_log_file()).dropDuplicates(["file_name", "line_no"])
+    """The lines of a table that belong to log files, without the copies of lines that were sent again."""
+    return lines.where(is_log_file()).select("file_name", "line_no", "line").distinct()
 
 
 @dataclass(frozen=True)

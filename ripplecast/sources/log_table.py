@@ -13,6 +13,7 @@ from ripplecast.sources.log_files import (
     MAX_FILES,
     ParsedLines,
     delivered_lines,
+    find_files,
     is_log_file,
     read_lines,
     requested_files,
@@ -43,15 +44,18 @@ class LogTable:
         return self.folder.read_appended("quarantine")
 
     def load_files(self, source: str, file_numbers: Sequence[int] | None = None, strict: bool = False) -> None:
-        """Add the log files in folder ``source`` that are not loaded yet; see ``read_lines``.
+        """Add the numbered log files in folder ``source``, or all of them, unless they are loaded already.
 
         Bad lines are set aside, or with ``strict`` stop the load before anything is stored.
         """
-        self._add_new_files(read_lines(self.folder.spark, source, file_numbers), strict, repeats=False)
+        spark, loaded = self.folder.spark, self._first_loads()
+        names = [name for name in find_files(spark, source, file_numbers) if name not in loaded]
+        self._append(read_lines(spark, source, names), set(names), strict)
 
     def merge_files(self, lines: DataFrame, strict: bool = False) -> None:
         """Add the files in a table of lines that are not loaded yet. Lines that were sent again count once."""
-        self._add_new_files(lines, strict, repeats=True)
+        files = _file_names(lines) - set(self._first_loads())
+        self._append(delivered_lines(self._only(lines, files)), files, strict)
 
     def merge_lines(self, lines: DataFrame, **details: Any) -> None:
         """Add the lines that are not stored yet, for files that arrive in pieces.
@@ -63,7 +67,7 @@ class LogTable:
         if related := [version for version in self.folder.history() if files & set(version.details["files"])]:
             good, bad = (read_together(related, name).select(POSITION) for name in ("rows", "quarantine"))
             lines = lines.join(self._only(good.union(bad), files), POSITION, "left_anti")
-        self._append(ParsedLines(lines), files, **details)
+        self._append(lines, files, **details)
 
     def loaded_files(self) -> DataFrame:
         """For each file, the load that first brought it, counted from 1, and its stored and bad lines."""
@@ -76,20 +80,15 @@ class LogTable:
         newest_first = reversed(list(enumerate(self.folder.history(), 1)))
         return {name: number for number, version in newest_first for name in version.details["files"]}
 
-    def _add_new_files(self, lines: DataFrame, strict: bool, repeats: bool) -> None:
-        files = _file_names(lines) - set(self._first_loads())
-        lines = self._only(lines, files)
-        parsed = ParsedLines(delivered_lines(lines) if repeats else lines)
-        if strict:
-            parsed.require_all_good()
-        self._append(parsed, files)
-
     def _only(self, lines: DataFrame, files: set[str]) -> DataFrame:
         """There are at most ``MAX_FILES`` names, so they can be broadcast."""
         names = small_frame(self.folder.spark, zip(files), "file_name string")
         return lines.join(F.broadcast(names), "file_name", "left_semi")
 
-    def _append(self, parsed: ParsedLines, files: set[str], **details: Any) -> None:
+    def _append(self, lines: DataFrame, files: set[str], strict: bool = False, **details: Any) -> None:
+        parsed = ParsedLines(lines)
+        if strict:
+            parsed.require_all_good()
         with self.folder.new_version(files=sorted(files), **details) as version:
             concurrently(
                 self.folder.spark,

@@ -12,8 +12,12 @@ VARIANTS = ("gan", "not_gan")
 SUPERSEDED_FOLDER = "_superseded"
 
 
-def check_variant(variant: str) -> str:
+def variant_name(oversampled: bool) -> str:
     """A classifier is of variant ``gan`` if it was trained with synthetic positives."""
+    return "gan" if oversampled else "not_gan"
+
+
+def check_variant(variant: str) -> str:
     if variant not in VARIANTS:
         raise ValueError(f"Unknown variant {variant!r}; choose from {VARIANTS}")
     return variant

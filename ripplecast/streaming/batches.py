@@ -31,7 +31,8 @@ def commit_each_batch(
         else:
             commit(batch, delivery)
 
-    return stream.writeStream.option("checkpointLocation", f"{folder.path}/{CHECKPOINT_FOLDER}").foreachBatch(commit_once)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder.path}/{CHECKPOINT_FOLDER}")
+    return writer.foreachBatch(commit_once)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -47,7 +47,10 @@ class HourlyRates(_Monitor):
     keys = ("hour_start",)
 
     def follow(self, log: DataFrame) -> DataStreamWriter:
-        """The counts are Spark's own state, one entry per hour; hours that changed are upserted."""
+        """The counts are Spark's own state, one entry per hour; hours that changed are upserted.
+
+        Spark fixes the state's partitions at ``spark.sql.shuffle.partitions`` of the first start. A few suffice.
+        """
         dated = log.where("tweet_ts IS NOT NULL")
         counts = dated.groupBy(period_start("tweet_ts", HOUR).alias("hour_start")).agg(*engagement_counts())
         return commit_each_batch(counts, self.folder, self._table.upsert).outputMode("update")
@@ -80,7 +83,11 @@ class DailyPredictionQuality(_Monitor):
     def follow(self, log: DataFrame, predictions: DataFrame) -> DataStreamWriter:
         scores = checkpoint(best_scores(predictions))
         dated = log.where("tweet_ts IS NOT NULL").withColumn("day_start", period_start("tweet_ts", DAY))
-        return self._accumulate(dated, lambda batch: sum_losses(match_outcomes(batch, scores, ["day_start"]), self.keys))
+
+        def summarise(batch: DataFrame) -> DataFrame:
+            return sum_losses(match_outcomes(batch, scores, ["day_start"]), self.keys)
+
+        return self._accumulate(dated, summarise)
 
     def result(self) -> DataFrame:
         return with_loss_metrics(self._table.read()).select(*self.keys, "n_rows", "n_positives", "log_loss", "rce")

@@ -37,7 +37,8 @@ ORDINARY_ROW = dict.fromkeys(LOG_FIELDS) | {
 
 def make_log(spark: SparkSession, *changes: dict) -> DataFrame:
     """A log with one row per dictionary, each an ``ORDINARY_ROW`` with those changes."""
-    return small_frame(spark, [({"row_id": i} | ORDINARY_ROW | row).values() for i, row in enumerate(changes)], LOG_SCHEMA)
+    rows = [{"row_id": i} | ORDINARY_ROW | change for i, change in enumerate(changes)]
+    return small_frame(spark, [row.values() for row in rows], LOG_SCHEMA)
 
 
 def text_log(spark: SparkSession, *texts: str | None) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.support import column, run_sql
 
 
 def codes_frame(spark, *codes):
-    return small_frame(spark, [(i, list(map(float, code))) for i, code in enumerate(codes)], "row_id int, code array<double>")
+    return small_frame(spark, enumerate(np.array(codes, float).tolist()), "row_id int, code array<double>")
 
 
 def code_shards(spark, *codes):
@@ -62,7 +62,7 @@ def test_matching_is_neither_greedy_nor_purity():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=6), elements=st.integers(0, 9), fill=st.nothing()))
+@given(arrays(int, array_shapes(min_dims=2, max_dims=2, max_side=6), elements=st.integers(0, 9), fill=st.nothing()))
 def test_no_permutation_beats_the_matching(counts):
     matches = best_matching(counts)
     wide = counts if counts.shape[0] <= counts.shape[1] else counts.T

@@ -7,7 +7,7 @@ import pytest
 from ripplecast.functions.tabular import tabular_features
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.queries.tables import SCHEMAS
-from ripplecast.sources.log_files import BadLinesError, ParsedLines, check_delivery, read_lines
+from ripplecast.sources.log_files import BadLinesError, ParsedLines, check_delivery, find_files, read_lines
 from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.versions import MissingStateError, Version
 from tests.support import column, configured, make_line, make_log, make_vectors
@@ -25,7 +25,8 @@ def first_fields(line, count):
 def delivery(tmp_path) -> Path:
     folder = tmp_path / "delivery"
     folder.mkdir()
-    (folder / "part-00000").write_text(f"{make_line(tweet_id='A')}\r\n\n{make_line(tweet_id='B', like_ts=5)}", newline="")
+    first, last = make_line(tweet_id="A"), make_line(tweet_id="B", like_ts=5)
+    (folder / "part-00000").write_text(f"{first}\r\n\n{last}", newline="")
     (folder / "part-00002").write_text(f"{make_line(tweet_id='C')}\n")
     (folder / "part-00001.lzo").write_text("packed")
     (folder / "part-00002.tmp").write_text(f"{make_line(tweet_id='stray')}\n")
@@ -79,7 +80,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     for name in ("part-00000", "part-00001"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
-        lines = read_lines(spark, str(tmp_path))
+        lines = read_lines(spark, str(tmp_path), find_files(spark, str(tmp_path)))
         assert lines.rdd.getNumPartitions() > 10
         assert lines.where("line_no = bigint(line)").count() == lines.count() == 4000
 

@@ -54,7 +54,8 @@ def test_groups_with_one_class_or_a_constant_score(spark):
 
 def test_metrics_are_exact_when_groups_span_tasks(spark, score_shapes):
     labels, shapes = score_shapes
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 23}):
+    many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 23}
+    with configured(spark, many_slices):
         rows = evaluate(outcomes(spark, **{name: zip(s, labels) for name, s in shapes.items()}), ["name"]).collect()
     assert len(rows) == len(shapes)
     for row in rows:
@@ -74,6 +75,7 @@ def test_estimates_keep_their_tolerance_whatever_the_scores_look_like(spark, sco
 def test_estimates_for_stored_predictions(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = sorted(zip(*run_sql(folder, evaluation_sql.AVERAGE_PRECISION).to_pydict().values()))
-    for estimate, truth in zip(sorted(evaluation.approx_average_precision(spark, folder).collect()), exact, strict=True):
+    estimates = sorted(evaluation.approx_average_precision(spark, folder).collect())
+    for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:4] == truth[:4]
         assert estimate.approx_ap == pytest.approx(truth[4], abs=max(0.005, 0.5 / max(estimate.n_positives, 1)))

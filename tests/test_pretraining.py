@@ -50,7 +50,8 @@ def test_word_vectors_explain_the_cooccurrences(spark, small, tmp_path):
 def test_tokens_without_pairs_get_vectors_too_and_a_seed_repeats(spark, texts):
     def vectors(seed, partitions):
         settings = GloveSettings(dimensions=3, epochs=2, seed=seed)
-        return np.array(column(fit_word_vectors(text_log(spark, *texts).repartition(partitions), settings).table, "vector", "token"))
+        learned = fit_word_vectors(text_log(spark, *texts).repartition(partitions), settings)
+        return np.array(column(learned.table, "vector", "token"))
 
     first = vectors(seed=1, partitions=1)
     assert first.shape == (4, 3) and np.isfinite(first).all()
@@ -119,7 +120,8 @@ def test_only_missing_or_differently_configured_stages_are_trained(spark, tiny,
     tables = Tables(spark, tiny)
 
     def train(settings):
-        job = ClusterPretraining(tables.read("train_log"), tables.word_vectors, ModelFolder.at(spark, str(tmp_path)), settings)
+        models = ModelFolder.at(spark, str(tmp_path))
+        job = ClusterPretraining(tables.read("train_log"), tables.word_vectors, models, settings)
         return {stage: Path(version.path) for stage, version in job.train_autoencoder().items()}
 
     def written(folder):
@@ -144,7 +146,8 @@ def test_synthetic_rows_resemble_the_real_positives(spark, small, tmp_path):
     assert Network.load(versions[0], "discriminator").widths == [44, 256, 128, 64, 1]
 
     synthesizer = Network.load(versions[-1], "synthesizer")
-    prepared = TrainingSet.reopen(Tables(spark, small).read("train_log"), models, models.follow(versions[-1].details["features"]))
+    features = models.follow(versions[-1].details["features"])
+    prepared = TrainingSet.reopen(Tables(spark, small).read("train_log"), models, features)
     real = np.clip(column(prepared.features.transform(prepared.positives("reply")), "features"), -1, 1)
     made = synthesizer(np.random.default_rng(0).standard_normal((5_000, 100)))
     spread = real.std(axis=0) + 1e-3

@@ -56,7 +56,8 @@ def test_bands_follow_the_share_of_smaller_values(spark, values):
 
 
 def test_running_totals_cross_slices_and_keep_null_groups_apart(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, NULL, if(id % 3 = 1, -1, id % 200)) AS team", "id % 7 AS n")
+    team = "if(id % 3 = 0, NULL, if(id % 3 = 1, -1, id % 200))"
+    rows = spark.range(3000).selectExpr("id", f"{team} AS team", "id % 7 AS n")
     with configured(spark, MANY_SLICES):
         result = with_running_totals(rows, ["team"], F.desc("id"), ["n"]).toPandas().sort_values("id", ascending=False)
     teams = result.groupby("team", dropna=False)["n"]
@@ -76,7 +77,8 @@ def test_a_hot_key_stays_spread_when_the_table_cannot_be_broadcast(spark, monkey
     rows = spark.range(9000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 1, if(id % 3 = 1, -1, id)) AS key")
     table = spark.range(9000).selectExpr("id AS key", "2 * id AS value")
     with configured(spark, {lookup.BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1, **MANY_SLICES}):
-        joined = lookup.lookup_join(rows, table, "key", table_bytes=1).withColumn("task", F.spark_partition_id()).toPandas()
+        joined = lookup.lookup_join(rows, table, "key", table_bytes=1)
+        joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(joined["id"]) == [i for i in range(9000) if i % 3 != 1]
     assert (joined["value"] == 2 * joined["key"]).all()
     assert joined.groupby("task").size().max() < 1000
@@ -87,7 +89,8 @@ def test_shard_sums_are_the_same_through_a_deep_tree(spark, monkeypatch):
     rows = spark.createDataFrame(pa.table({"row_id": np.arange(500), "vector": values.tolist()}))
     dealt = shards.Shards(shards.deal(rows, ["row_id"], 11, seed=0).select("vector"), 11)
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    assert dealt.sum_batches(lambda vectors: {"sum": vectors.sum(axis=0)})["sum"].tolist() == values.sum(axis=0).tolist()
+    totals = dealt.sum_batches(lambda vectors: {"sum": vectors.sum(axis=0)})
+    np.testing.assert_array_equal(totals["sum"], values.sum(axis=0))
 
 
 @pytest.mark.parametrize("n_rows", [0, 5_000, 10**6, 10**8 + 1, 10**12])

@@ -19,7 +19,9 @@ def ids(spark, n, step=1):
     return spark.range(0, n * step, step).toDF("row_id")
 
 
-@pytest.mark.parametrize(("n", "ratio", "n_train"), [(0, 0.8, 0), (1, 0.8, 0), (100, 0.29, 29), (7, 1, 7), (60_001, 0.8, 48_000)])
+@pytest.mark.parametrize(
+    ("n", "ratio", "n_train"), [(0, 0.8, 0), (1, 0.8, 0), (100, 0.29, 29), (7, 1, 7), (60_001, 0.8, 48_000)]
+)
 def test_a_split_has_the_exact_size(spark, n, ratio, n_train):
     split = split_at_random(ids(spark, n), ratio)
     assert (split.n_train, split.n_validation) == (n_train, n - n_train)
@@ -79,7 +81,8 @@ def test_a_single_class_is_left_as_it_is(spark):
 def test_the_copies_of_a_lone_positive_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(operators, "COPIES_PER_CHUNK", 64)
     rows = ids(spark, 10_000).withColumn("label", F.expr("int(row_id = 7)"))
-    copies = ClassBalancer.fit(rows).resample(rows).withColumn("task", F.spark_partition_id()).where("label = 1").toPandas()
+    resampled = ClassBalancer.fit(rows).resample(rows).withColumn("task", F.spark_partition_id())
+    copies = resampled.where("label = 1").toPandas()
     assert sorted(copies["copy"]) == list(range(5_000))
     assert copies.groupby("task").size().max() < 1_500
 
@@ -109,7 +112,8 @@ def test_synthetic_rows_follow_the_network_however_the_work_is_divided(spark, ti
     network = Tables(spark, tiny).network("synthesizer")
     made = np.array(column(synthesize(spark, network, 7_000), "features", "synthetic_id"))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        np.testing.assert_allclose(column(synthesize(spark, network, 50), "features", "synthetic_id"), made[:50], atol=1e-12)
+        fewer = column(synthesize(spark, network, 50), "features", "synthetic_id")
+    np.testing.assert_allclose(fewer, made[:50], atol=1e-12)
     expected = network(np.random.default_rng(0).standard_normal((50_000, 100)))
     assert len(np.unique(made, axis=0)) == 7_000 and np.abs(made).max() <= 1
     assert (np.abs(made.mean(axis=0) - expected.mean(axis=0)) < 5 * expected.std(axis=0) / math.sqrt(7_000)).all()

@@ -15,11 +15,13 @@ HISTORY = [(1, 0.1), (2, 0.2), (3, 0.2), (1, 0.3), (4, 0.4), (0, 0.0)]
 @pytest.fixture
 def select(monkeypatch):
     """Selection among made-up epochs, each "network" being its own pair of metrics."""
-    monkeypatch.setattr(selection, "_validate", lambda networks, _: [dict(zip(("rce", "ap"), pair)) for pair in networks])
+    monkeypatch.setattr(selection, "_validate", lambda networks, _: [{"rce": rce, "ap": ap} for rce, ap in networks])
 
     def run(patience, validation="rows"):
         epochs, saved = ((metrics, 0.0) for metrics in HISTORY), []
-        selected = select_epoch(epochs, validation, ("rce", "ap"), "log_loss", patience, lambda _, r: saved.append(r.epoch))
+        selected = select_epoch(
+            epochs, validation, ("rce", "ap"), "log_loss", patience, lambda kept: saved.append(len(kept.history))
+        )
         return selected, saved, len(HISTORY) - len(list(epochs))
 
     return run

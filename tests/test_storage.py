@@ -78,7 +78,8 @@ def test_a_failed_merge_leaves_the_table_readable_and_can_be_repeated(spark, fol
 
 def test_a_prediction_file_is_named_by_its_model_and_replaced_without_loss(spark, tmp_path):
     def write(score):
-        scored = small_frame(spark, [(' a,"b"', "U1", score)], "tweet_id string, reader_id string, prediction_quote double")
+        schema = "tweet_id string, reader_id string, prediction_quote double"
+        scored = small_frame(spark, [(' a,"b"', "U1", score)], schema)
         return write_predictions(scored, str(tmp_path), "retweet_c", "SIF", "not_gan")
 
     assert write(0.25) == write(0.5) == str(tmp_path / "prediction_quote_sif_not_gan.csv")

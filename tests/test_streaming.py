@@ -96,7 +96,8 @@ def test_late_rows_correct_their_hour(tables, run_with_stops):
 
 def test_token_counts_equal_one_pass(tables, run_with_stops):
     folder = run_with_stops("train_log", lambda log, output: TokenCounts(output).follow(log, tables.word_vectors))
-    assert_matches(TokenCounts(folder).result(), TermStatistics.fit(tables.read("train_log"), tables.word_vectors).table)
+    expected = TermStatistics.fit(tables.read("train_log"), tables.word_vectors).table
+    assert_matches(TokenCounts(folder).result(), expected)
 
 
 def test_daily_quality_equals_one_pass(tables, run_with_stops):

@@ -53,7 +53,8 @@ class TestSentenceVectors:
 
     def test_ids_keep_their_order_and_unknown_tokens_leave_no_gap(self, spark, vectors):
         encoded = vectors.with_token_ids(text_log(spark, "c x a a", None, "b"))
-        assert column(encoded.withColumn("ids", pad_ids(F.col("token_ids"), 3)), "ids") == [[3, 1, 1], [0, 0, 0], [2, 0, 0]]
+        padded = encoded.withColumn("ids", pad_ids(F.col("token_ids"), 3))
+        assert column(padded, "ids") == [[3, 1, 1], [0, 0, 0], [2, 0, 0]]
 
 
 def test_token_order_does_not_change_a_single_bit(spark):

@@ -1,6 +1,5 @@
 """Training and prediction from end to end, judged on the held-out week."""
 
-import json
 from pathlib import Path
 
 import pandas as pd
@@ -88,7 +87,8 @@ def test_the_saved_model_reproduces_the_selected_epoch(spark, small, tmp_path):
     predictor = Predictor.load(ModelFolder.at(spark, str(tmp_path)), ["retweet"])
     scored = predictor.transform(log.where(~split_at_random(log).is_train)).select(label("retweet"), *predictor.columns)
     labels, scores = zip(*scored.collect())
-    assert (selected.rce, selected.ap) == pytest.approx((plain_rce(labels, scores), plain_average_precision(labels, scores)))
+    assert selected.rce == pytest.approx(plain_rce(labels, scores))
+    assert selected.ap == pytest.approx(plain_average_precision(labels, scores))
     assert lift(labels, scores) >= 1.25
 
 
@@ -128,7 +128,8 @@ def test_the_whole_recipe_keeps_finished_stages_after_a_stop(spark, small, tmp_p
         patch.setattr(jobs, "fit_classifier", stop)
         training.train_from_scratch_and_predict(spark, small, str(models), str(output))
     finished = set(models.rglob(MANIFEST))
-    assert {path.relative_to(models).parts[0] for path in finished} == {"word_vectors", "text_encoder", "features", "synthesizer"}
+    stages = {path.relative_to(models).parts[0] for path in finished}
+    assert stages == {"word_vectors", "text_encoder", "features", "synthesizer"}
 
     rows = training.train_from_scratch_and_predict(spark, small, str(models), str(output)).toPandas()
     assert {path.relative_to(models).parts[0] for path in set(models.rglob(MANIFEST)) - finished} == {"classifier"}
@@ -154,8 +155,10 @@ def test_a_few_rows_of_one_class_can_be_trained_on(spark):
     log, models = make_log(spark, {}, {}, {"text_tokens": None}), ModelFolder.at(spark)
     prepared = TrainingSet.prepare(log, {}, models, ["reply"], vectors=make_vectors(spark, a=(1, 2)))
     (selected,) = train_classifiers(prepared, ["reply"], BRIEF)
-    assert [(epoch.rce, epoch.ap, epoch.is_kept) for epoch in selected.history] == [(None, None, True), (None, None, False)]
-    assert all(0 <= score < 0.5 for score in column(Predictor.load(models, ["reply"]).transform(log), "prediction_reply"))
+    assert [epoch.is_kept for epoch in selected.history] == [True, False]
+    assert {(epoch.rce, epoch.ap) for epoch in selected.history} == {(None, None)}
+    scored = Predictor.load(models, ["reply"]).transform(log)
+    assert all(0 <= score < 0.5 for score in column(scored, "prediction_reply"))
 
 
 def test_prediction_rejects_unknown_names(spark, tiny):
@@ -182,9 +185,9 @@ def test_the_command_line_goes_from_log_files_to_a_prediction_file(spark, tiny,
         f"clusters {places} --code-widths 4 --untied",
         f"synthesizer {places} {model}",
         f"classifier {places} {model} --synthetic-ratio 0.5 --languages en fr --zone Asia/Seoul",
-        f"predict --source {tmp_path} --files 1 --models {tmp_path}/models {model} --variant gan --output {tmp_path}/out",
+        f"predict --source {tmp_path} --files 1 --models {tmp_path}/models {model} --variant gan --output {tmp_path}",
     ):
         cli.main(command.split())
-    assert len(read_csv(tmp_path / "out" / "prediction_retweet_dan_gan.csv")) == 100
-    features = json.loads(max(tmp_path.glob(f"models/features/retweet/dan/*/{MANIFEST}")).read_text())["details"]["features"]
-    assert (features["language_ranks"], features["zone"]) == ({"en": 2, "fr": 1}, "Asia/Seoul")
+    assert len(read_csv(tmp_path / "prediction_retweet_dan_gan.csv")) == 100
+    features = Predictor.load(ModelFolder.at(spark, f"{tmp_path}/models"), ["retweet"], "DAN", "gan").features
+    assert (features.language_ranks, features.zone) == ({"en": 2, "fr": 1}, "Asia/Seoul")
