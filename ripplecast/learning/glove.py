@@ -20,10 +20,10 @@ from ripplecast.functions.vectors import to_matrix, to_vectors
 from ripplecast.operators.cooccurrence import DEFAULT_WINDOW, count_cooccurrences, pair_importance
 from ripplecast.operators.shards import shard_count
 from ripplecast.operators.vocabulary import build_vocabulary
-from ripplecast.operators.word_vectors import WordVectors
+from ripplecast.operators.word_vectors import DEFAULT_WIDTH, WordVectors
 from ripplecast.session import checkpoint, concurrently
 
-MIN_SHARD_PAIRS, MAX_SHARD_PAIRS = 20_000, 2_000_000
+MIN_SHARD_PAIRS, FULL_SHARD_PAIRS = 20_000, 2_000_000
 PAIRS_PER_STEP = 8_192
 INITIAL_SQUARED_GRADIENT = 0.01
 EPOCHS_PER_CHECKPOINT = 5
@@ -38,7 +38,7 @@ _REPLICA_SCHEMA = "shard int, slot int, token string, mass float, parameters arr
 @dataclass(frozen=True)
 class GloveSettings:
     window: int = DEFAULT_WINDOW
-    dimensions: int = 20
+    dimensions: int = DEFAULT_WIDTH
     epochs: int = 10
     learning_rate: float = 0.2
     seed: int = DEFAULT_SEED
@@ -69,7 +69,7 @@ def fit_word_vectors(log: DataFrame, settings: GloveSettings = GloveSettings())
 def factorise(pairs: DataFrame, settings: GloveSettings = GloveSettings()) -> DataFrame:
     """``(token, vector, bias)`` such that dot(vectors) + biases approaches ln(weight) for each pair."""
     pairs = checkpoint(pairs)
-    n_shards = shard_count(pairs.count(), MIN_SHARD_PAIRS, MAX_SHARD_PAIRS)
+    n_shards = shard_count(pairs.count(), MIN_SHARD_PAIRS, FULL_SHARD_PAIRS)
 
     def dealt_by(rows: DataFrame, column: str) -> GroupedData:
         return rows.repartitionById(n_shards, column).groupBy(column)

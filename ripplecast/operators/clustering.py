@@ -134,11 +134,14 @@ class ClusterModel:
 
     def save(self, version: Version) -> None:
         """Word vectors are shared between models, so they are saved apart and named again on loading."""
+        version.details["vector_fingerprint"] = self.inputs.vectors.fingerprint
         version.details["input_ranges"] = self.inputs.ranges._asdict()
         self.encoder.save(version, "cluster_encoder")
         self.centres.save(version)
 
     @classmethod
     def load(cls, version: Version, vectors: WordVectors) -> "ClusterModel":
+        if vectors.fingerprint != version.details["vector_fingerprint"]:
+            raise ValueError(f"The clusters in {version.path} were learned from other word vectors")
         inputs = ScaledMeans(vectors, MinMaxScaler(**version.details["input_ranges"]))
         return cls(inputs, Network.load(version, "cluster_encoder"), Centres.load(version))

@@ -32,9 +32,12 @@ class CommonComponent(NamedTuple):
 
     def part(self, vectors: Column | str, mode: str) -> Column:
         """Each vector's part along the direction (mode ``project``), or what is left of it (``remove``)."""
-        along = np.outer(self.direction, self.direction)
-        projection = {"project": along, "remove": np.eye(len(along)) - along}[mode]
-        return map_vectors(lambda matrix: matrix @ projection, vectors)
+        direction = np.array(self.direction)
+
+        def along(matrix: np.ndarray) -> np.ndarray:
+            return np.outer((matrix * direction).sum(axis=1), direction)
+
+        return map_vectors({"project": along, "remove": lambda matrix: matrix - along(matrix)}[mode], vectors)
 
 
 def _gram_matrix(rows: DataFrame, column: str, width: int) -> np.ndarray:

@@ -79,16 +79,18 @@ class Network:
         return Network(self.layers + following.layers)
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
+        """All products have the same shape, so equal rows tie exactly wherever they stand in a batch."""
         steps = [(*layer.as_affine(), layer.activation) for layer in self.layers]
-        outputs = np.empty((len(inputs), self.widths[-1]))
-        for start in range(0, len(inputs), ROWS_PER_PRODUCT):
-            values = inputs[start : start + ROWS_PER_PRODUCT]
+        padded = np.pad(inputs, ((0, -len(inputs) % ROWS_PER_PRODUCT), (0, 0)))
+        outputs = np.empty((len(padded), self.widths[-1]))
+        for start in range(0, len(padded), ROWS_PER_PRODUCT):
+            values = padded[start : start + ROWS_PER_PRODUCT]
             for matrix, offset, activation in steps:
                 values = values @ matrix
                 values += offset
                 values = activate(activation, values)
             outputs[start : start + ROWS_PER_PRODUCT] = values
-        return outputs
+        return outputs[: len(inputs)]
 
     def apply(self, vectors: Column | str) -> Column:
         """The outputs for each vector of an array column."""

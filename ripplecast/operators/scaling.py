@@ -72,15 +72,13 @@ class RobustScaler:
 
     def shift_from(self, other: "RobustScaler", rows: DataFrame) -> DataFrame:
         """Per feature, the mean and largest distance between the two scalers' outputs on ``rows``."""
-        shifts = rows.selectExpr(
-            *(f"abs({self.scaled_sql(name)} - {other.scaled_sql(name)}) AS {name}" for name in self.quartiles)
-        )
-        summaries = ", ".join(
-            f"struct('{name}' AS feature, count({name}) AS n_values,"
-            f" avg({name}) AS mean_shift, max({name}) AS max_shift)"
-            for name in self.quartiles
-        )
-        return shifts.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
+
+        def summary(name: str) -> str:
+            shift = f"abs({self.scaled_sql(name)} - {other.scaled_sql(name)})"
+            return f"struct('{name}', count({name}), avg({shift}), max({shift}))"
+
+        summaries = rows.selectExpr(f"array({', '.join(map(summary, self.quartiles))}) AS summaries")
+        return summaries.selectExpr("inline(summaries) AS (feature, n_values, mean_shift, max_shift)")
 
 
 def _quartile_ranks(n_values: int) -> list[int]:

@@ -19,17 +19,19 @@ from ripplecast.session import checkpoint
 Totals = dict[str, np.ndarray]
 Batch = list[np.ndarray]
 
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2_000, 250_000
+MIN_SHARD_ROWS, FULL_SHARD_ROWS = 2_000, 250_000
 SHARD_MULTIPLE = 8
+# Tasks stream their shard, so beyond this many it is cheaper to let shards grow than to shuffle into more.
+MAX_CACHED_SHARDS = 2**15
 FAN_IN = 64
 _PARTIAL_SCHEMA = "shard bigint, totals binary"
 
 
-def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS, max_rows: int = MAX_SHARD_ROWS) -> int:
-    """It depends on the data alone, so a fit gives the same model on any cluster."""
+def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS, full_rows: int = FULL_SHARD_ROWS) -> int:
+    """Enough to stay within ``full_rows``. The cluster plays no part, so a fit is the same on any."""
     if n_rows < SHARD_MULTIPLE * min_rows:
         return max(2, n_rows // min_rows)
-    return SHARD_MULTIPLE * math.ceil(n_rows / (SHARD_MULTIPLE * max_rows))
+    return SHARD_MULTIPLE * math.ceil(n_rows / (SHARD_MULTIPLE * full_rows))
 
 
 def deal(rows: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
@@ -82,7 +84,7 @@ def cached_shards(
 
     The cache sits on a checkpoint, so losing an executor costs a read and not the pipeline upstream.
     """
-    count = shard_count(n_rows)
+    count = min(shard_count(n_rows), MAX_CACHED_SHARDS)
     cached = checkpoint(deal(rows, keys, count, seed).select(*columns)).persist()
     try:
         yield Shards(cached, count)

@@ -30,27 +30,39 @@ _ENTRY_OVERHEAD_BYTES = 32
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A table ``(token, token_id, vector, bias)`` with one row per token, and its measured size."""
+    """A table ``(token, token_id, vector, bias)`` with one row per token, and its measured size.
+
+    A model that is built on the vectors records their ``fingerprint``, since it is useless with any others.
+    """
 
     table: DataFrame
     width: int
     n_bytes: int
+    fingerprint: int
 
     @classmethod
     def of(cls, table: DataFrame, width_if_empty: int = DEFAULT_WIDTH) -> "WordVectors":
-        width, n_bytes = table.selectExpr(
-            "max(size(vector))", f"sum(octet_length(token) + 8 * size(vector) + {_ENTRY_OVERHEAD_BYTES})"
+        width, n_bytes, fingerprint = table.selectExpr(
+            "max(size(vector))",
+            f"sum(octet_length(token) + 8 * size(vector) + {_ENTRY_OVERHEAD_BYTES})",
+            "bit_xor(xxhash64(token, vector))",
         ).first()
-        return cls(table, width or width_if_empty, n_bytes or 0)
+        return cls(table, width or width_if_empty, n_bytes or 0, fingerprint or 0)
 
     def save(self, version: Version) -> None:
         version.write("word_vectors", self.table)
-        version.details["word_vectors"] = {"width": self.width, "n_bytes": self.n_bytes}
+        measured = {"width": self.width, "n_bytes": self.n_bytes, "fingerprint": self.fingerprint}
+        version.details["word_vectors"] = measured
 
     @classmethod
     def load(cls, version: Version) -> "WordVectors":
         return cls(version.read("word_vectors"), **version.details["word_vectors"])
 
+    @staticmethod
+    def fingerprint_in(version: Version) -> int:
+        """Of the vectors that were saved in ``version``."""
+        return version.details["word_vectors"]["fingerprint"]
+
     @property
     def is_small(self) -> bool:
         return fits_broadcast(self.table.sparkSession, self.n_bytes)

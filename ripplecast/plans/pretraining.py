@@ -1,6 +1,6 @@
 """Jobs that learn from text alone. Each saves its model and returns it as read back from the folder."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -52,6 +52,16 @@ def train_text_encoder(
     return EncodedText.load(folder.require())
 
 
+def saved_or_trained_encoder(
+    log: DataFrame, vectors: WordVectors, models: ModelFolder, target: str, train_ratio: float, seed: int
+) -> EncodedText:
+    """The target's saved encoder if it was trained on ``vectors``, or else a new one."""
+    saved = models.text_encoder(target).latest()
+    if saved and WordVectors.fingerprint_in(saved) == vectors.fingerprint:
+        return EncodedText.load(saved)
+    return train_text_encoder(log, vectors, models, target, train_ratio, replace(TEXT_ENCODER_SCHEDULE, seed=seed))
+
+
 class ClusterPretraining:
     """The autoencoder and the deep clusters of one log. Inputs are prepared once, and only if needed."""
 
@@ -72,7 +82,7 @@ class ClusterPretraining:
     def train_autoencoder(self, stop_after: str = WHOLE_STAGE) -> dict[str, Version]:
         """Train the stages that have no checkpoint yet, and return the checkpoints by stage."""
         folder = self.models.autoencoder(self.settings.tied)
-        return fit_autoencoder(lambda: self._prepared[1:], self.vectors.width, folder, self.settings, stop_after)
+        return fit_autoencoder(lambda: self._prepared[1:], self.vectors, folder, self.settings, stop_after)
 
     def train_clusters(self, k: int = DEFAULT_CLUSTERS, schedule: Schedule = CLUSTER_SCHEDULE) -> ClusterModel:
         encoder = Network.load(self.train_autoencoder()[WHOLE_STAGE], "encoder")

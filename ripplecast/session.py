@@ -19,6 +19,8 @@ def build_session(name: str = "ripplecast", local_cores: int | None = None) -> S
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Training alternates between more distinct plans than the default cache of compiled code holds.
+        .config("spark.sql.codegen.cache.maxEntries", 1_000)
     )
     if local_cores:
         builder = (

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, split_list, tokenize
+from ripplecast.operators.lookup import fits_broadcast
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.schema import FLAG, LIST, LOG_FIELDS, NUMBER, TARGETS
 from ripplecast.session import checkpoint
@@ -22,6 +23,7 @@ FILE_NAME_PATTERN = "part-[0-9]{5}"
 PACKED_SUFFIX = ".lzo"
 MAX_FILES = 100_000
 MAX_LINES_PER_FILE = 2**36
+_BYTES_PER_SPLIT = 64
 FIELD_SEPARATOR = "\x01"
 UNLABELLED_FIELDS = len(LOG_FIELDS) - len(TARGETS)
 # What fields must look like, under the reason that is given when one does not. Any 18 digits fit a bigint.
@@ -78,14 +80,15 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
         )
     )
     through_split = Window.partitionBy("file_name").orderBy("split")
-    splits = (
+    splits = checkpoint(
         scanned.groupBy("file_name", "split")
         .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
         .select("file_name", "split", (F.sum("n_lines").over(through_split) - F.col("last_id")).alias("shift"))
         .join(small_frame(spark, wanted.items(), "file_name string, readings int"), "file_name")
     )
-    # One row per split, which is no more than Spark itself holds in order to plan the scan.
-    return scanned.join(F.broadcast(splits), ["file_name", "split"]).selectExpr(
+    if fits_broadcast(spark, splits.count() * _BYTES_PER_SPLIT):
+        splits = F.broadcast(splits)
+    return scanned.join(splits, ["file_name", "split"]).selectExpr(
         "file_name", "id + shift AS line_no", "line", "explode(sequence(0, readings - 1)) AS reading"
     )
 

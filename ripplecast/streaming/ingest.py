@@ -1,11 +1,8 @@
 """Streams that append a row for every row that arrives."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ripplecast.operators.feature_model import FeatureModel
 from ripplecast.operators.stored_predictions import PAIR
 from ripplecast.plans.prediction import Predictor
 from ripplecast.sources.log_table import LogTable
@@ -23,14 +20,14 @@ def load_lines(lines: DataFrame, table: LogTable) -> DataStreamWriter:
 def score_rows(log: DataFrame, predictor: Predictor, output: VersionedFolder) -> DataStreamWriter:
     """Append the predictions for arriving log rows to ``PREDICTIONS_TABLE`` in ``output``.
 
-    The feature statistics are saved with the output at the first start and read from there ever after,
-    so that a restart cannot change what a score means.
+    The predictor, with its feature statistics, is saved beside the output at the first start and read
+    from there ever after, so that all scores in one output come from one model.
     """
-    pinned = output.child("features")
+    pinned = output.child("predictor")
     if not pinned.latest():
         with pinned.new_version() as version:
-            predictor.features.save(version)
-    predictor = replace(predictor, features=FeatureModel.load(pinned.require()))
+            predictor.save(version)
+    predictor = Predictor.from_version(pinned.require())
 
     def append(batch: DataFrame, delivery: str) -> None:
         with output.new_version(delivery=delivery) as version:

@@ -41,6 +41,6 @@ def awkward(tiny: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["broadcast", "join"])
 def either_lookup(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Runs a test twice: as usual, and as if the vocabulary were too large to broadcast."""
+    """Runs a test twice: as usual, and as if lookup tables were too large to broadcast."""
     with configured(spark, {BROADCAST_SETTING: 0} if request.param == "join" else {}):
         yield

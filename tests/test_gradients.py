@@ -96,6 +96,15 @@ def test_an_exported_network_computes_what_training_did():
     np.testing.assert_allclose(to_network(layers, from_network(layers, network))(inputs), outputs, atol=1e-5)
 
 
+@pytest.mark.parametrize("widths", [[44, 256, 128, 64, 1], [20, 20, 20, 2], [20, 64, 256, 16]])
+def test_a_row_gives_the_same_bits_wherever_it_stands_in_a_batch(widths):
+    layers = stack("layer", widths, "leaky_0.01", "tanh")
+    row = np.random.default_rng(1).normal(size=widths[0])
+    network = to_network(layers, initial_state(layers, np.random.default_rng(0)))
+    outputs = np.concatenate([network(np.tile(row, (n_rows, 1))) for n_rows in (1, 2, 7, 255, 257, 1_003)])
+    assert len(np.unique(outputs, axis=0)) == 1
+
+
 def test_a_saved_network_is_a_network_table(spark, tmp_path):
     layers = tied_autoencoder()
     network, inputs = to_network(layers, exact_state(layers)), np.random.default_rng(1).random((5, 4))

@@ -76,12 +76,13 @@ def test_loaded_rows_give_the_same_features_as_rows_with_lists_in_text(spark):
     assert features(ParsedLines(lines_of(spark, make_line(**changes))).good) == features(make_log(spark, changes))
 
 
+@pytest.mark.usefixtures("either_lookup")
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     for name in ("part-00000", "part-00001"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
         lines = read_lines(spark, str(tmp_path), find_files(spark, str(tmp_path)))
-        assert lines.rdd.getNumPartitions() > 10
         assert lines.where("line_no = bigint(line)").count() == lines.count() == 4000
 
 

@@ -10,11 +10,12 @@ from ripplecast.learning import autoencoder
 from ripplecast.learning.autoencoder import WHOLE_STAGE, AutoencoderSettings
 from ripplecast.learning.epochs import Schedule
 from ripplecast.learning.glove import GloveSettings, fit_word_vectors
+from ripplecast.operators.clustering import ClusterModel
 from ripplecast.operators.networks import Network
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.plans.model_folder import ModelFolder
 from ripplecast.plans.pretraining import ClusterPretraining, train_text_encoder
-from ripplecast.plans.training import TrainingSet
+from ripplecast.plans.training import Oversampling, TrainingSet, train_synthesizer
 from ripplecast.queries import clusters_sql, pretraining, sampling, text_sql
 from ripplecast.queries.tables import Tables
 from ripplecast.sources.versions import MANIFEST
@@ -119,9 +120,9 @@ def test_pretraining_goes_on_where_it_stopped(spark, awkward):
 def test_only_missing_or_differently_configured_stages_are_trained(spark, tiny, tmp_path):
     tables = Tables(spark, tiny)
 
-    def train(settings):
+    def train(settings, vectors=tables.word_vectors):
         models = ModelFolder.at(spark, str(tmp_path))
-        job = ClusterPretraining(tables.read("train_log"), tables.word_vectors, models, settings)
+        job = ClusterPretraining(tables.read("train_log"), vectors, models, settings)
         return {stage: Path(version.path) for stage, version in job.train_autoencoder().items()}
 
     def written(folder):
@@ -135,6 +136,7 @@ def test_only_missing_or_differently_configured_stages_are_trained(spark, tiny,
     assert written(first["layer_1"]) == before
     assert not set(train(replace(BRIEF, tied=False)).values()) & set(second.values())
     assert train(BRIEF) == second
+    assert train(BRIEF, WordVectors.of(tables.read("word_vectors").where("token <> '101'"))) != second
     assert train(replace(BRIEF, code_widths=(8, 3)))["layer_2"] != second["layer_2"]
 
 
@@ -154,3 +156,20 @@ def test_synthetic_rows_resemble_the_real_positives(spark, small, tmp_path):
     assert synthesizer.widths == [100, 256, 256, 256, 44]
     assert np.abs((made.mean(axis=0) - real.mean(axis=0)) / spread).mean() < 0.25
     assert np.abs(np.log(made.std(axis=0) / spread)).mean() < 0.25
+
+
+def test_models_are_not_combined_with_word_vectors_they_were_not_built_on(spark, tmp_path):
+    log = make_log(spark, *[{"text_tokens": "a b", "reply_ts": 1}, {"text_tokens": "b"}, {"text_tokens": "a"}] * 8)
+    old, new = make_vectors(spark, a=(1, 0), b=(0, 1)), make_vectors(spark, a=(0, 1), b=(1, 0))
+    models = ModelFolder.at(spark, str(tmp_path))
+
+    ClusterPretraining(log, old, models, replace(BRIEF, code_widths=(4,))).train_clusters(2, BRIEF.schedule)
+    with pytest.raises(ValueError, match="other word vectors"):
+        ClusterModel.load(models.clusters(tied=True).require(), new)
+
+    train_text_encoder(log, old, models, "reply", schedule=BRIEF.schedule)
+    train_synthesizer(TrainingSet.prepare(log, {}, models, ["reply"], "DAN", old), "reply", BRIEF.schedule)
+    assert len(models.text_encoder("reply").history()) == 1
+    with pytest.raises(ValueError, match="other word vectors"):
+        Oversampling.plan(TrainingSet.prepare(log, {}, models, ["reply"], "DAN", new), "reply")
+    assert len(models.text_encoder("reply").history()) == 2

@@ -95,4 +95,4 @@ def test_shard_sums_are_the_same_through_a_deep_tree(spark, monkeypatch):
 
 @pytest.mark.parametrize("n_rows", [0, 5_000, 10**6, 10**8 + 1, 10**12])
 def test_shards_are_several_and_of_bounded_size(n_rows):
-    assert shards.shard_count(n_rows) >= max(2, n_rows / shards.MAX_SHARD_ROWS)
+    assert shards.shard_count(n_rows) >= max(2, n_rows / shards.FULL_SHARD_ROWS)

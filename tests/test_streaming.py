@@ -79,11 +79,11 @@ def test_lines_are_stored_once_however_late_they_come_again(tables, run_with_sto
     assert_matches(table.quarantine(), parsed.bad)
 
 
-def test_every_row_is_scored_once(tables, run_with_stops):
-    predictor = stored_predictor(tables, ["reply", "like"])
-    folder = run_with_stops("test_log", lambda log, output: score_rows(log, predictor, output))
-    assert_matches(folder.read_appended(PREDICTIONS_TABLE), predictor.transform(tables.read("test_log")))
-    assert len(folder.child("features").history()) == 1
+def test_every_row_is_scored_once_and_by_the_model_that_the_stream_began_with(tables, run_with_stops):
+    first, other = stored_predictor(tables, ["reply", "like"]), stored_predictor(tables, ["like"], "test_log")
+    predictors = iter([first, other, other])
+    folder = run_with_stops("test_log", lambda log, output: score_rows(log, next(predictors), output))
+    assert_matches(folder.read_appended(PREDICTIONS_TABLE), first.transform(tables.read("test_log")))
 
 
 def test_late_rows_correct_their_hour(tables, run_with_stops):

@@ -9,7 +9,8 @@ import pytest
 from ripplecast import cli
 from ripplecast.functions.labels import label
 from ripplecast.functions.tabular import NUMERIC_FEATURES
-from ripplecast.learning.epochs import Schedule
+from ripplecast.learning import classifier
+from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.plans import training as jobs
 from ripplecast.plans.model_folder import ModelFolder
@@ -137,7 +138,7 @@ def test_the_whole_recipe_keeps_finished_stages_after_a_stop(spark, small, tmp_p
     assert len(read_csv(output / "prediction_reply_dan_gan.csv")) == 1_250
 
 
-def test_training_repeats_exactly_on_any_layout_and_survives_extreme_values(spark, awkward):
+def test_training_repeats_exactly_on_any_layout_and_survives_lost_caches(spark, awkward, monkeypatch):
     tables = Tables(spark, awkward)
 
     def scores(log):
@@ -148,6 +149,12 @@ def test_training_repeats_exactly_on_any_layout_and_survives_extreme_values(spar
 
     first = scores(tables.read("train_log"))
     assert all(0 <= score <= 1 for score in first)
+
+    def run_without_cache(*arguments):
+        spark.catalog.clearCache()
+        return run_epoch(*arguments)
+
+    monkeypatch.setattr(classifier, "run_epoch", run_without_cache)
     assert scores(tables.read("train_log").repartition(5)) == first
 
 
