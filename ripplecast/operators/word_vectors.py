@@ -127,7 +127,7 @@ class WeightedVectors:
     def terms(self, log: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
         """``keys``, ``token``, its count ``tf``, ``token_weight`` and ``weight`` for each row's known tokens."""
         if not self.vectors.is_small:
-            return self._joined_terms(log, keys).select(*keys, "token", "tf", "token_weight", "weight")
+            return self._terms_by_join(log, keys)
         shared, as_tfidf = self._shared, self.as_tfidf
 
         def weighted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,14 +180,20 @@ class WeightedVectors:
             .groupBy(*keys, "token")
             .agg(F.count("*").cast("int").alias("tf"))
         )
+        return lookup_join(counted, self.table, "token", self.vectors.n_bytes)
+
+    def _terms_by_join(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
         weight = F.col("token_weight")
         if self.as_tfidf:
             raw = F.col("tf") * weight
             weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
-        return lookup_join(counted, self.table, "token", self.vectors.n_bytes).withColumn("weight", weight)
+        return self._joined_terms(log, keys).select(*keys, "token", "tf", "token_weight", weight.alias("weight"))
 
     def _pool_by_join(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
-        means = vector_of(f"sum(tf * weight * vector[{i}]) / sum(tf)" for i in range(self.vectors.width))
+        # Scaling to unit length comes after the sums, so tasks combine vectors before they are shuffled.
+        weight = "tf * token_weight" if self.as_tfidf else "token_weight"
+        divisor = f"sum(tf) * sqrt(sum(pow({weight}, 2)))" if self.as_tfidf else "sum(tf)"
+        means = vector_of(f"sum(tf * {weight} * vector[{i}]) / ({divisor})" for i in range(self.vectors.width))
         pooled = (
             self._joined_terms(log, keys)
             .groupBy(*keys)
