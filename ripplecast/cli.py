@@ -50,7 +50,7 @@ OPTIONS = {
     "dimensions": dict(type=int, help="values per word vector"),
     "code-widths": dict(type=int, nargs="+", default=AutoencoderSettings.code_widths, help="encoder layer widths"),
     "untied": dict(action="store_true", help="give the decoder weights of its own"),
-    "epochs": dict(type=int, help="most passes over the training rows"),
+    "epochs": dict(type=int, help="most passes over the training rows (default: fewer for larger logs)"),
     "batch-size": dict(type=int, help="rows per update within a shard"),
     "learning-rate": dict(type=float),
     "patience": dict(type=int, help="epochs without gain before stopping; 0 never stops early"),
@@ -147,4 +147,6 @@ def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
 def _overridden[Settings](defaults: Settings, args: Namespace) -> Settings:
     """``defaults`` with the fields that were given on the command line."""
     given = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
+    if args.epochs and "enough_updates" in given:
+        defaults = replace(defaults, enough_updates=None)
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})

@@ -68,7 +68,7 @@ def fit_synthesizer(
         logger.warning("There are no positive rows to imitate")
         return
     batch_size = max(int(n_positives * BATCH_SHARE), MIN_BATCH_SIZE)
-    schedule = replace(schedule, batch_size=min(batch_size, schedule.batch_size))
+    schedule = replace(schedule, batch_size=min(batch_size, schedule.batch_size)).for_rows(n_positives)
     clipped = F.expr("transform(features, value -> float(least(greatest(value, -1), 1))) AS features")
     with cached_shards(positives, [clipped], n_positives, schedule.seed) as shards:
         game = _Game.imitating(Moments.of(shards), schedule.learning_rate)

@@ -18,7 +18,7 @@ from ripplecast.operators.shards import Shards, cached_shards, deal
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.session import checkpoint
 
-TEXT_ENCODER_SCHEDULE = Schedule(epochs=10, batch_size=256, learning_rate=0.01, patience=5)
+TEXT_ENCODER_SCHEDULE = Schedule(epochs=10, batch_size=256, learning_rate=0.01, patience=5, enough_updates=1_000)
 UNIT_DROPOUT = 0.2
 # Likes are common enough to learn from as they are.
 TARGETS_LEFT_UNBALANCED = ("like",)
@@ -51,7 +51,7 @@ def fit_text_encoder(
         means = vectors.with_mean(labelled.where(~split.is_train))
         validation = checkpoint(means.selectExpr("text_vector AS inputs", "label"))
     with cached_shards(train, train.columns, split.n_train, schedule.seed, _DRAW_KEY) as texts:
-        epochs = _epochs(texts, vectors, schedule, log_odds_added)
+        epochs = _epochs(texts, vectors, schedule.for_rows(split.n_train), log_odds_added)
         return select_epoch(epochs, validation, ("ap",), "log_loss", schedule.patience)
 
 

@@ -52,5 +52,6 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Column, colum
 
 def with_dense_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows from 0 in the order of their unique ``key``."""
-    counted = with_running_totals(rows.withColumn("ones", F.lit(1)), [], F.asc(key), ["ones"])
+    one_group = rows.withColumns({"_group": F.lit(0), "ones": F.lit(1)})
+    counted = with_running_totals(one_group, ["_group"], F.asc(key), ["ones"])
     return counted.select(*rows.columns, (F.col("running_ones") - 1).alias(name))

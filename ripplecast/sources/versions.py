@@ -80,6 +80,8 @@ def read_together(versions: Sequence[Version], name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class VersionedFolder:
+    """The versions under one path. Other threads and processes may read while one writes."""
+
     spark: SparkSession
     path: str
     _listed: list[str] = field(default_factory=list, repr=False, compare=False)
@@ -129,13 +131,18 @@ class VersionedFolder:
 
     def _names(self) -> list[str]:
         """The folder is listed once and then only probed, so a stream does not slow down as versions pile up."""
-        if not self._listed:
-            names = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-            self._listed.extend(sorted(names, key=lambda name: int(name[1:])))
-        while filesystem.exists(self.spark, f"{self.path}/{_following(self._listed)}"):
-            self._listed.append(_following(self._listed))
-        return self._listed
+        names = list(self._listed) or sorted(
+            filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path)), key=_number
+        )
+        while filesystem.exists(self.spark, f"{self.path}/{_following(names)}"):
+            names.append(_following(names))
+        self._listed[:] = names
+        return names
+
+
+def _number(name: str) -> int:
+    return int(name.removeprefix("v"))
 
 
 def _following(names: list[str]) -> str:
-    return f"v{int(names[-1][1:]) + 1 if names else 1:06d}"
+    return f"v{_number(names[-1]) + 1 if names else 1:06d}"

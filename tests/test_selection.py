@@ -55,6 +55,12 @@ def test_impossible_schedules_are_rejected(settings):
         Schedule(*settings)
 
 
+def test_larger_logs_get_fewer_epochs_only_if_updates_are_budgeted():
+    budgeted = Schedule(12, 256, 0.1, enough_updates=2_000)
+    assert [budgeted.for_rows(n_rows).epochs for n_rows in (0, 40_000, 800_000, 10**11)] == [12, 12, 6, 3]
+    assert Schedule(12, 256, 0.1).for_rows(10**11).epochs == 12
+
+
 def test_an_epoch_sees_every_row_once_and_averages_shards_by_size(spark):
     def step(state, _, values):
         assert len(values) > 5
