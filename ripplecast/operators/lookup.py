@@ -15,6 +15,11 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Settle a join's strategy by the measured size. Spark's own guess, from compressed files, can be far too low."""
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, n_bytes) else "merge")
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
     """Inner join on ``key``, which is unique in ``table`` but may be very frequent in ``rows``.
 
@@ -27,5 +32,5 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -
     most_frequent = first_rows(rows.groupBy(key).count(), HOT_KEYS, F.desc("count"), key)
     hot_entries = checkpoint(table.join(F.broadcast(most_frequent), key, "left_semi"))
     hot = rows.join(F.broadcast(hot_entries), key)
-    cold = rows.join(F.broadcast(hot_entries.select(key)), key, "left_anti").join(table, key)
+    cold = rows.join(F.broadcast(hot_entries.select(key)), key, "left_anti").join(table.hint("merge"), key)
     return hot.unionByName(cold)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, list_text, token_array
+from ripplecast.operators.lookup import broadcast_if_small
 from ripplecast.operators.running_totals import with_dense_ids
 from ripplecast.operators.word_vectors import ROW_KEY, WordVectors
 from ripplecast.session import checkpoint
@@ -44,8 +45,13 @@ def build_vocabulary(log: DataFrame) -> DataFrame:
 def count_terms(log: DataFrame, vectors: WordVectors) -> DataFrame:
     """``(token, n_occurrences, df)`` of the known tokens and of ``ROW_MARKER``. Counts of two logs add up."""
     counts = _count_tokens(log, F.array_append(token_array(log), ROW_MARKER))
-    known = vectors.table.select("token", F.lit(True).alias("known"))
-    return counts.join(known, "token", "left").where(F.col("known") | (F.col("token") == ROW_MARKER)).drop("known")
+    return _with_known_flag(counts, vectors).where(F.col("is_known") | (F.col("token") == ROW_MARKER)).drop("is_known")
+
+
+def _with_known_flag(counts: DataFrame, vectors: WordVectors) -> DataFrame:
+    """Add ``is_known`` to rows that are already aggregated by token, so that no token is hot any more."""
+    known = broadcast_if_small(vectors.table.selectExpr("token", "true AS is_known"), vectors.n_bytes)
+    return counts.join(known, "token", "left").fillna({"is_known": False})
 
 
 @dataclass(frozen=True)
@@ -102,14 +108,8 @@ def measure_coverage(
     per_row = vectors.with_token_ids(log, keys).select(
         *by, F.size(token_array(log)).alias("length"), F.size("token_ids").alias("known")
     )
-    unknown = (
-        log.select(*by, F.explode(token_array(log)).alias("token"))
-        .groupBy(*by, "token")
-        .agg(F.count("*").alias("n_unknown"))
-        .join(vectors.table.select("token", "token_id"), "token", "left")
-        .where("token_id IS NULL")
-        .select(*by, "n_unknown")
-    )
+    distinct = log.select(*by, F.explode(token_array(log)).alias("token")).distinct()
+    unknown = _with_known_flag(distinct, vectors).where("NOT is_known").select(*by, "token")
     return (
         per_row.unionByName(unknown, allowMissingColumns=True)
         .groupBy(*by)
@@ -118,7 +118,7 @@ def measure_coverage(
             F.count_if(F.col("known") == 0).alias("n_rows_without_known"),
             F.sum("length").alias("n_tokens"),
             F.sum("known").alias("n_known"),
-            F.count("n_unknown").alias("n_distinct_unknown"),
+            F.count("token").alias("n_distinct_unknown"),
         )
         .withColumn("known_share", F.try_divide("n_known", "n_tokens"))
     )

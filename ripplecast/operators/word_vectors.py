@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, list_text, token_array
 from ripplecast.functions.vectors import to_matrix, to_vectors, vector_of
-from ripplecast.operators.lookup import fits_broadcast, lookup_join
+from ripplecast.operators.lookup import broadcast_if_small, fits_broadcast, lookup_join
 from ripplecast.sources.versions import Version
 
 ROW_KEY = ("row_id",)
@@ -80,8 +80,8 @@ class WordVectors:
         return self._unweighted.pool(log, keys)
 
     def weighted(self, weights: DataFrame, default: float, as_tfidf: bool = False) -> "WeightedVectors":
-        """Attach ``weights``, a table ``(token, weight)``; tokens that it lacks get ``default``."""
-        table = self.table.join(weights, "token", "left").select(
+        """Attach ``weights``, a table ``(token, weight)`` of known tokens; those it lacks get ``default``."""
+        table = self.table.join(broadcast_if_small(weights, self.n_bytes), "token", "left").select(
             "token", "vector", F.coalesce("weight", F.lit(default)).alias("token_weight")
         )
         return WeightedVectors(self, table, as_tfidf)

@@ -8,13 +8,13 @@ from ripplecast.operators.bands import fit_bands
 from ripplecast.operators.metrics import (
     as_outcomes,
     calibration,
-    estimate_average_precision,
     evaluate,
     precision_and_recall,
     sum_losses,
     with_loss_metrics,
 )
 from ripplecast.operators.networks import Network, probabilities
+from ripplecast.operators.precision_estimate import estimate_average_precision
 from ripplecast.operators.rates import rates_by_each
 from ripplecast.operators.stored_predictions import best_scores, check_coverage, match_outcomes
 from ripplecast.queries.features import fit_features

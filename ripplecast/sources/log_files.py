@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, split_list, tokenize
-from ripplecast.operators.lookup import fits_broadcast
+from ripplecast.operators.lookup import broadcast_if_small
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.schema import FLAG, LIST, LOG_FIELDS, NUMBER, TARGETS
 from ripplecast.session import checkpoint
@@ -86,8 +86,7 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
         .select("file_name", "split", (F.sum("n_lines").over(through_split) - F.col("last_id")).alias("shift"))
         .join(small_frame(spark, wanted.items(), "file_name string, readings int"), "file_name")
     )
-    if fits_broadcast(spark, splits.count() * _BYTES_PER_SPLIT):
-        splits = F.broadcast(splits)
+    splits = broadcast_if_small(splits, splits.count() * _BYTES_PER_SPLIT)
     return scanned.join(splits, ["file_name", "split"]).selectExpr(
         "file_name", "id + shift AS line_no", "line", "explode(sequence(0, readings - 1)) AS reading"
     )

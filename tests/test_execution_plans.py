@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.queries import clusters, evaluation, features, sampling, text
 from ripplecast.queries.prediction import stored_predictor
@@ -55,6 +56,12 @@ def test_predictions_and_log_are_both_aggregated_before_they_are_joined(spark, t
     assert "partial_count" in below_join and "partial_max" in below_join
 
 
+def test_a_table_measured_as_large_is_not_broadcast_on_sparks_own_estimate(spark):
+    rows, table = spark.range(100).toDF("key"), spark.range(10).selectExpr("id AS key", "id AS value")
+    assert "SortMergeJoin" in executed_plan(lookup_join(rows, table, "key", table_bytes=10**12))
+    assert "SortMergeJoin" not in executed_plan(lookup_join(rows, table, "key", table_bytes=160))
+
+
 def test_top_tokens_are_cut_before_the_shuffle(spark, tiny):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(clusters.cluster_top_tokens(spark, tiny)))
 

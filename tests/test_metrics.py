@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from ripplecast.operators.metrics import as_outcomes, estimate_average_precision, evaluate, precision_and_recall
+from ripplecast.operators.metrics import as_outcomes, evaluate, precision_and_recall
+from ripplecast.operators.precision_estimate import estimate_average_precision
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.queries import evaluation, evaluation_sql
 from tests.support import configured, plain_average_precision, plain_rce, run_sql
@@ -25,6 +26,8 @@ def score_shapes():
         "spread": chance,
         "tied": chance.round(1),
         "crowded": 0.3 + chance * 1e-9,
+        "tie_among_neighbours": np.where(rng.random(4_000) < 0.5, 0.3, 0.3 + (chance - 0.2) * 1e-4),
+        "neighbouring_doubles": np.where(chance > 0.3, np.nextafter(0.7, 1), 0.7),
         "tiny": chance * 1e-30,
         "certain": (chance > 0.3) * 1.0,
         "reversed": 1 - chance,
@@ -71,6 +74,17 @@ def test_estimates_keep_their_tolerance_whatever_the_scores_look_like(spark, sco
     assert estimates == pytest.approx(exact | {"empty": None}, abs=0.005)
 
 
+def test_estimates_keep_a_tight_tolerance_in_many_random_groups(spark):
+    rng, groups = np.random.default_rng(5), {}
+    for number in range(60):
+        steps = rng.zipf(1.5, rng.integers(1, 2_000)) % 1_000
+        groups[f"group {number}"] = 0.4 + steps * 10.0 ** -rng.integers(4, 14), (steps + number) % 3 == 0
+    rows = outcomes(spark, **{name: zip(*columns) for name, columns in groups.items()})
+    for row in estimate_average_precision(rows, ["name"], tolerance=0.001).where("n_positives > 0").collect():
+        scores, labels = groups[row.name]
+        assert abs(row.approx_ap - plain_average_precision(labels, scores)) <= max(0.001, 0.5 / row.n_positives)
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_estimates_for_stored_predictions(spark, request, tables):
     folder = request.getfixturevalue(tables)
