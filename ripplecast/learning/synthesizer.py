@@ -48,10 +48,10 @@ class AdversarialLosses(NamedTuple):
 
 
 class AdversarialEpoch(NamedTuple):
-    number: int
     synthesizer: Network
     discriminator: Network
     losses: AdversarialLosses
+    is_last: bool
 
 
 def fit_synthesizer(
@@ -78,7 +78,8 @@ def fit_synthesizer(
             epoch = run_epoch(shards, state, step, schedule, number)
             state, losses = epoch.state, AdversarialLosses(*epoch.mean_losses.tolist())
             logger.info("Epoch %d: %s", number, losses)
-            yield AdversarialEpoch(number, to_network(game.maker, state), to_network(game.critic, state), losses)
+            networks = to_network(game.maker, state), to_network(game.critic, state)
+            yield AdversarialEpoch(*networks, losses, is_last=number == schedule.epochs)
 
 
 @dataclass(frozen=True)

@@ -1,33 +1,34 @@
 """Codes and one-hot lists for a categorical column."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.operators.small_tables import collect_bounded
+from ripplecast.operators.lookup import lookup_join
+from ripplecast.operators.running_totals import with_dense_ids
+from ripplecast.session import checkpoint
 
-# Every encoded row holds one value per category, so a column with more is an id and not a category.
-MAX_CATEGORIES = 2**16
+_ENTRY_OVERHEAD_BYTES = 32
 
 
-class Categories(NamedTuple):
-    """The distinct non-null values of a column. A value's code is its position in code point order."""
+@dataclass(frozen=True)
+class Categories:
+    """A table ``(category)`` of the distinct non-null values of a text column."""
 
-    values: list[str]
+    table: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> "Categories":
-        distinct = collect_bounded(rows.select(column).dropna().distinct(), MAX_CATEGORIES, f"values of {column}")
-        return cls(sorted(distinct[column].to_pylist()))
-
-    def code(self, value: Column) -> Column:
-        """Null for a null or unseen value."""
-        return (F.nullif(F.array_position(self._array(), value), F.lit(0)) - 1).cast("int")
-
-    def one_hot(self, value: Column) -> Column:
-        """One 0 or 1 per category, none dropped; all zeros for a null or unseen value."""
-        return F.transform(self._array(), lambda category: category.eqNullSafe(value).cast("int"))
-
-    def _array(self) -> Column:
-        return F.lit(self.values).cast("array<string>")
+    def of(cls, rows: DataFrame, column: str) -> "Categories":
+        return cls(rows.select(F.col(column).alias("category")).dropna().distinct())
+
+    def codes(self) -> DataFrame:
+        """``(category, code)``, numbered from 0 in code point order."""
+        return with_dense_ids(self.table, "category", "code")
+
+    def encode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``code`` and ``one_hot``, with one 0 or 1 per category. A null or unseen value gets null and zeros."""
+        codes = checkpoint(self.codes().selectExpr(f"category AS {column}", "int(code) AS code"))
+        count, n_bytes = codes.selectExpr("count(*)", f"sum(octet_length({column}) + {_ENTRY_OVERHEAD_BYTES})").first()
+        one_hot = F.expr(f"transform(array_repeat(0, {count}), (zero, position) -> int(position <=> code))")
+        return lookup_join(rows, codes, column, n_bytes or 0, "left").withColumn("one_hot", one_hot)

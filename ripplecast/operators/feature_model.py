@@ -39,13 +39,12 @@ class FeatureModel:
         cls, log: DataFrame, language_ranks: Mapping[str, int], fit_text: Callable[[], TextModel], zone: str = "UTC"
     ) -> "FeatureModel":
         """Fit the tabular statistics on ``log`` while ``fit_text`` prepares the text model."""
-        fitted = concurrently(
+        scaler, text = concurrently(
             log.sparkSession,
             lambda: RobustScaler.fit(numeric_features(log, language_ranks, zone), NUMERIC_FEATURES),
-            lambda: Categories.fit(log, "tweet_type"),
             fit_text,
         )
-        return cls(language_ranks, zone, *fitted)
+        return cls(language_ranks, zone, scaler, Categories.of(log, "tweet_type"), text)
 
     @property
     def names(self) -> list[str]:
@@ -61,13 +60,14 @@ class FeatureModel:
         return self.text.transform(rows).select(*log.columns, F.concat("_tabular", "text_vector").alias("features"))
 
     def save(self, version: Version) -> None:
-        self.text.save(version)
+        concurrently(
+            version.spark, lambda: self.text.save(version), lambda: version.write("tweet_types", self.tweet_types.table)
+        )
         version.details["features"] = {
             "text_model": self.text.name,
             "language_ranks": dict(self.language_ranks),
             "zone": self.zone,
             "quartiles": {name: fitted._asdict() for name, fitted in self.scaler.quartiles.items()},
-            "tweet_types": self.tweet_types.values,
         }
 
     @classmethod
@@ -77,6 +77,6 @@ class FeatureModel:
             saved["language_ranks"],
             saved["zone"],
             RobustScaler({name: Quartiles(**fitted) for name, fitted in saved["quartiles"].items()}),
-            Categories(saved["tweet_types"]),
+            Categories(version.read("tweet_types")),
             text_model_named(saved["text_model"]).load(version),
         )

@@ -20,17 +20,18 @@ def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table.sparkSession, n_bytes) else "merge")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
-    """Inner join on ``key``, which is unique in ``table`` but may be very frequent in ``rows``.
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int, how: str = "inner") -> DataFrame:
+    """Inner or left join on ``key``, which is unique in ``table`` but may be very frequent in ``rows``.
 
     ``table`` is broadcast if its measured size allows. Otherwise only its entries for the ``HOT_KEYS``
-    most frequent keys are, and the remaining rows take a shuffle join in which no key can hold more
-    than 1/``HOT_KEYS`` of all rows.
+    most frequent keys are, and the remaining rows take a shuffle join in which no key, whether null,
+    missing from ``table`` or matched, can hold more than 1/``HOT_KEYS`` of all rows.
     """
     if fits_broadcast(rows.sparkSession, table_bytes):
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
     most_frequent = first_rows(rows.groupBy(key).count(), HOT_KEYS, F.desc("count"), key)
-    hot_entries = checkpoint(table.join(F.broadcast(most_frequent), key, "left_semi"))
-    hot = rows.join(F.broadcast(hot_entries), key)
-    cold = rows.join(F.broadcast(hot_entries.select(key)), key, "left_anti").join(table.hint("merge"), key)
+    hot_keys = F.broadcast(checkpoint(most_frequent.select(F.col(key).alias("_hot"))))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(table.join(hot_keys, is_hot, "semi")), key, how)
+    cold = rows.join(hot_keys, is_hot, "anti").join(table.hint("merge"), key, how)
     return hot.unionByName(cold)

@@ -53,5 +53,10 @@ class ModelFolder:
         return self.root.child(place).require(name)
 
 
+def best_available(folder: VersionedFolder) -> Version:
+    """The model of the last training that finished, so one in progress changes nothing; else its last save."""
+    return folder.latest(finished=True) or folder.require()
+
+
 def _lower(text_model: str) -> str:
     return text_model_named(text_model).name.lower()

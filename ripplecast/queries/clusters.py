@@ -37,27 +37,23 @@ def stored_cluster_model(tables: Tables) -> ClusterModel:
 
 
 def _encoded(tables: Tables, keep: Sequence[Column | str], log: DataFrame | None = None) -> DataFrame:
-    """``keep`` of the training log with each row's ``code`` and ``reconstruction_mse``."""
+    """``keep`` of the training log, with each row's scaled ``text_vector`` and its ``code``."""
     log = tables.spread("train_log") if log is None else log
-    (_, scaled), (encoder, decoder) = concurrently(
+    (_, scaled), encoder = concurrently(
         tables.spark,
         lambda: ScaledMeans.fit_transform(log, tables.word_vectors, keep),
-        lambda: tables.networks("cluster_encoder", "cluster_decoder"),
+        lambda: tables.network("cluster_encoder"),
     )
-    return _with_code_and_error(scaled, encoder, decoder)
+    return scaled.withColumn("code", encoder.apply("text_vector"))
 
 
-def _with_code_and_error(scaled: DataFrame, encoder: Network, decoder: Network) -> DataFrame:
-    return (
-        scaled.withColumn("code", encoder.apply("text_vector"))
-        .withColumn("reconstruction", decoder.apply("code"))
-        .withColumn("reconstruction_mse", mean_squared_error("text_vector", "reconstruction", decoder.widths[-1]))
-    )
+def _with_reconstruction_error(encoded: DataFrame, decoder: Network) -> DataFrame:
+    error = mean_squared_error("text_vector", "reconstruction", decoder.widths[-1])
+    return encoded.withColumn("reconstruction", decoder.apply("code")).withColumn("reconstruction_mse", error)
 
 
 def _assigned(tables: Tables, keep: Sequence[Column | str], log: DataFrame | None = None) -> DataFrame:
-    encoded, centres = concurrently(tables.spark, lambda: _encoded(tables, keep, log), lambda: tables.centres)
-    return centres.assign(encoded, F.col("code"))
+    return tables.centres.assign(_encoded(tables, keep, log), F.col("code"))
 
 
 def _weighted_codes(tables: Tables) -> AbstractContextManager[Shards]:
@@ -76,8 +72,9 @@ def scaled_mean_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def autoencoder_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each tweet's code under the stored autoencoder, and how well the code reconstructs it."""
     tables = Tables(spark, folder)
-    codes = widen("code", numbered("code", tables.network("cluster_encoder").widths[-1]))
-    return _encoded(tables, ["row_id"]).select("row_id", *codes, "reconstruction_mse")
+    decoder = tables.network("cluster_decoder")
+    rows = _with_reconstruction_error(_encoded(tables, ["row_id"]), decoder)
+    return rows.select("row_id", *widen("code", numbered("code", decoder.widths[0])), "reconstruction_mse")
 
 
 def initial_cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +130,8 @@ def cluster_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_model_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster, the mean clustering divergence and reconstruction error of the stored model."""
     tables = Tables(spark, folder)
-    assigned = checkpoint(_assigned(tables, []).select("cluster_id", "q", "reconstruction_mse"))
+    rows = _with_reconstruction_error(_assigned(tables, []), tables.network("cluster_decoder"))
+    assigned = checkpoint(rows.select("cluster_id", "q", "reconstruction_mse"))
     return tables.centres.with_targets(assigned).groupBy("cluster_id").agg(
         F.count("*").alias("n_rows"),
         F.avg("divergence").alias("mean_divergence"),

@@ -1,7 +1,6 @@
 """Labels, tabular features, their scaling, and the full feature matrix."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ripplecast.functions import tabular
 from ripplecast.functions.labels import engagement_class, label
@@ -54,11 +53,9 @@ def account_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def tweet_type_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Encode the test log's tweet types with the codes learned from the training log."""
-    tables, value = Tables(spark, folder), F.col("tweet_type")
-    types = Categories.fit(tables.read("train_log"), "tweet_type")
-    return tables.read("test_log").select(
-        "row_id", value, types.code(value).alias("type_code"), types.one_hot(value).alias("one_hot")
-    )
+    tables = Tables(spark, folder)
+    encoded = Categories.of(tables.read("train_log"), "tweet_type").encode(tables.read("test_log"), "tweet_type")
+    return encoded.selectExpr("row_id", "tweet_type", "code AS type_code", "one_hot")
 
 
 def robust_scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,11 +127,12 @@ def save_and_reload_feature_state(spark: SparkSession, folder: str) -> DataFrame
 
     model = FeatureModel.load(model_folder.require())
     numbers = [
-        *(("tweet_type_code", name, float(code)) for code, name in enumerate(model.tweet_types.values)),
         *(("median", name, quartiles.median) for name, quartiles in model.scaler.quartiles.items()),
         *(("scale", name, quartiles.scale) for name, quartiles in model.scaler.quartiles.items()),
         *(("sif_direction", str(dim), loading) for dim, loading in enumerate(model.text.component.direction)),
     ]
     terms = model.text.means.terms.table.withColumnRenamed("token", "item")
     by_token = terms.unpivot("item", ["idf", "frequency"], "kind", "stored_value")
-    return small_frame(spark, numbers, "kind string, item string, stored_value double").unionByName(by_token)
+    by_type = model.tweet_types.codes().selectExpr("'tweet_type_code'", "category", "double(code)")
+    listed = small_frame(spark, numbers, "kind string, item string, stored_value double")
+    return listed.union(by_type).unionByName(by_token)

@@ -106,8 +106,10 @@ class VersionedFolder:
         """All finished versions, oldest first."""
         return [version for version in map(self.version, self._names()) if version]
 
-    def latest(self) -> Version | None:
-        return next(filter(None, map(self.version, reversed(self._names()))), None)
+    def latest(self, **details: Any) -> Version | None:
+        """The newest version that has these details."""
+        versions = filter(None, map(self.version, reversed(self._names())))
+        return next((version for version in versions if details.items() <= version.details.items()), None)
 
     def require(self, name: str | None = None) -> Version:
         """The named version, or else the latest; an error if there is none."""

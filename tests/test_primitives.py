@@ -9,7 +9,7 @@ from ripplecast.operators import lookup, order_statistics as selection, shards
 from ripplecast.operators.bands import fit_bands
 from ripplecast.operators.running_totals import with_dense_ids, with_running_totals
 from ripplecast.operators.small_tables import small_frame
-from tests.support import column, configured
+from tests.support import assert_same_rows, column, configured
 
 RNG = np.random.default_rng(1)
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -72,16 +72,16 @@ def test_dense_ids_have_no_gaps(spark):
         assert column(numbered, "number", "key") == list(range(2000))
 
 
-def test_a_hot_key_stays_spread_when_the_table_cannot_be_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("hot_key", ["1", "-1", "NULL"], ids=["matched", "missing", "null"])
+def test_a_hot_key_stays_spread_when_the_table_cannot_be_broadcast(spark, monkeypatch, hot_key):
     monkeypatch.setattr(lookup, "HOT_KEYS", 3)
-    rows = spark.range(9000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 1, if(id % 3 = 1, -1, id)) AS key")
-    table = spark.range(9000).selectExpr("id AS key", "2 * id AS value")
-    with configured(spark, {lookup.BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1, **MANY_SLICES}):
-        joined = lookup.lookup_join(rows, table, "key", table_bytes=1)
-        joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
-    assert sorted(joined["id"]) == [i for i in range(9000) if i % 3 != 1]
-    assert (joined["value"] == 2 * joined["key"]).all()
-    assert joined.groupby("task").size().max() < 1000
+    rows = spark.range(9000, numPartitions=8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    table = spark.range(8000).selectExpr("id AS key", "2 * id AS value")
+    with configured(spark, MANY_SLICES):
+        for how in ("inner", "left"):
+            joined = lookup.lookup_join(rows, table, "key", 10**12, how)
+            assert_same_rows(joined.toArrow(), rows.join(table, "key", how).toArrow())
+            assert joined.select(F.spark_partition_id()).toPandas().value_counts().max() < 1000
 
 
 def test_shard_sums_are_the_same_through_a_deep_tree(spark, monkeypatch):

@@ -13,7 +13,7 @@ from ripplecast.learning import classifier
 from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.plans import training as jobs
-from ripplecast.plans.model_folder import ModelFolder
+from ripplecast.plans.model_folder import ModelFolder, best_available
 from ripplecast.plans.prediction import Predictor
 from ripplecast.plans.training import TrainingSet, train_classifiers
 from ripplecast.queries import features_sql, prediction, text_sql, training
@@ -168,6 +168,16 @@ def test_a_few_rows_of_one_class_can_be_trained_on(spark):
     assert all(0 <= score < 0.5 for score in column(scored, "prediction_reply"))
 
 
+def test_an_unfinished_retraining_does_not_replace_the_model_in_use(spark):
+    folder = ModelFolder.at(spark).classifier("like", "TFIDF", "gan")
+    in_use = []
+    for number, finished in enumerate((False, True, False, True)):
+        with folder.new_version(number=number, history=[], finished=finished):
+            pass
+        in_use.append(best_available(folder).details["number"])
+    assert in_use == [0, 1, 1, 3]
+
+
 def test_prediction_rejects_unknown_names(spark, tiny):
     for option in ({"target": "fav"}, {"text_model": "bag"}, {"variant": "maybe"}):
         with pytest.raises(ValueError, match="Unknown"):
