@@ -66,13 +66,11 @@ def estimate_matrix_size(log: DataFrame, max_window: int = DEFAULT_WINDOW) -> Da
         .groupBy("distance")
         .agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("n_pairs").alias("n_pairs"))
     )
-    summary = sketches.selectExpr("array_sort(collect_list(struct(distance, n_pairs, sketch))) AS by_distance")
-    union = "aggregate(slice(by_distance.sketch, 2, window_size), by_distance[1].sketch, (a, b) -> hll_union(a, b))"
-    return summary.selectExpr("*", f"explode(sequence(1, {max_window})) AS window_size").selectExpr(
-        "window_size",
-        "aggregate(slice(by_distance.n_pairs, 2, window_size), 0L, (a, b) -> a + b) AS n_position_pairs",
-        f"hll_sketch_estimate({union}) AS approx_pairs",
-        "hll_sketch_estimate(by_distance[0].sketch) AS approx_tokens",
+    windows = sketches.selectExpr("*", f"explode(sequence(greatest(distance, 1), {max_window})) AS window_size")
+    return windows.groupBy("window_size").agg(
+        F.expr("sum(n_pairs) AS n_position_pairs"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE distance > 0)) AS approx_pairs"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE distance = 0)) AS approx_tokens"),
     )
 
 

@@ -6,6 +6,7 @@ value. Tasks exchange nothing but histograms, a value held by most rows is simpl
 since a pass narrows a bin by a factor of ``FINE_BINS``, no 64-bit value takes more than six passes.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.operators.small_tables import collect_bounded, small_frame
+from ripplecast.operators.small_tables import collect_bounded
 
 BINS_PER_E_FOLD = 256
 BELOW_ANY_LOGARITHM = -750
@@ -47,7 +48,7 @@ def order_statistics(
     """For each series of size n, its values at the ranks ``ranks_for(n)``.
 
     ``values`` has an integer column ``series``, which tells a few series apart (features or classes),
-    and a numeric column ``value``. Nulls and NaN are ignored; a series without values is left out.
+    and an integer or floating-point ``value``. Nulls and NaN are ignored; an empty series is left out.
     """
     values = values.where("value IS NOT NULL AND NOT isnan(value)")
     magnitude = f"coalesce(ln(abs(double(value))) - {BELOW_ANY_LOGARITHM}, 0)"
@@ -81,12 +82,12 @@ def _histograms(values: DataFrame, key: str, bin_number: Column) -> dict[int, pa
 def _split(values: DataFrame, brackets: list[_Bracket]) -> dict[int, pa.Table]:
     """Linear histograms of the values inside the brackets, keyed by position in ``brackets``."""
     kind = values.schema["value"].dataType.simpleString()
-    ranges = small_frame(
-        values.sparkSession,
-        [(number, bracket.series, bracket.low, bracket.high) for number, bracket in enumerate(brackets)],
-        f"bracket int, series int, start {kind}, end {kind}",
-    )
-    inside = values.join(F.broadcast(ranges), "series").where("value BETWEEN start AND end")
+    by_series = defaultdict(list)
+    for number, bracket in enumerate(brackets):
+        by_series[bracket.series].append(f"struct({number}, {kind}('{bracket.low}'), {kind}('{bracket.high}'))")
+    ranges = ", ".join(f"{series}, array({', '.join(entries)})" for series, entries in by_series.items())
+    candidates = values.selectExpr("value", f"inline(try_element_at(map({ranges}), series)) AS (bracket, start, end)")
+    inside = candidates.where("value BETWEEN start AND end")
     return _histograms(inside, "bracket", F.expr(f"floor((value - start) / (end - start) * {FINE_BINS})"))
 
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from ripplecast.operators import order_statistics
 from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.sampling import split_at_random
+from ripplecast.operators.small_tables import collect_bounded
 from ripplecast.queries import clusters, evaluation, features, sampling, text
 from ripplecast.queries.prediction import stored_predictor
 from ripplecast.queries.tables import Tables
@@ -62,6 +64,18 @@ def test_a_table_measured_as_large_is_not_broadcast_on_sparks_own_estimate(spark
     assert "SortMergeJoin" not in executed_plan(lookup_join(rows, table, "key", table_bytes=160))
 
 
+def test_selecting_a_split_point_joins_and_sorts_nothing(spark, monkeypatch):
+    plans = []
+
+    def collect_and_record(rows, *arguments):
+        plans.append(executed_plan(rows))
+        return collect_bounded(rows, *arguments)
+
+    monkeypatch.setattr(order_statistics, "collect_bounded", collect_and_record)
+    split_at_random(spark.range(50_000).toDF("row_id"))
+    assert 2 <= len(plans) <= 3 and not re.search("Join|Sort", "".join(plans))
+
+
 def test_top_tokens_are_cut_before_the_shuffle(spark, tiny):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(clusters.cluster_top_tokens(spark, tiny)))
 
