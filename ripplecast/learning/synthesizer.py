@@ -27,7 +27,8 @@ SYNTHESIZER_WIDTHS, DISCRIMINATOR_WIDTHS = (256, 256, 256), (256, 128, 64)
 # A batch is this share of the positives, within MIN_BATCH_SIZE and the schedule's batch size.
 BATCH_SHARE, MIN_BATCH_SIZE = 0.0125, 32
 SYNTHESIZER_SCHEDULE = Schedule(epochs=10, batch_size=512, learning_rate=4e-4)
-# The discriminator has the easier task, so it learns in only one epoch out of this many.
+# The discriminator learns in one epoch out of this many, with steps as many times longer. In the others it
+# stands still, so that the synthesizer can catch up.
 DISCRIMINATOR_PERIOD = 5
 ADAM_MOMENTUM = 0.5
 MOMENT_WEIGHT, CORRELATION_WEIGHT = 3.0, 0.2
@@ -124,7 +125,7 @@ class _Game:
         if critic_learns:
             verdicts = ((real_traces, (real_scores - 1) / len(real)), (made_traces, made_scores / len(made)))
             gradients = add_totals(backward(traces, state, errors, from_logits=True)[0] for traces, errors in verdicts)
-            Adam(self.learning_rate, ADAM_MOMENTUM, name="critic").update(state, gradients)
+            Adam(self.learning_rate * DISCRIMINATOR_PERIOD, ADAM_MOMENTUM, name="critic").update(state, gradients)
 
         losses = (real_scores, _surprise(real_scores), made_scores, _surprise(1 - made_scores), _surprise(made_scores))
         return [values.mean() * len(real) for values in losses]
