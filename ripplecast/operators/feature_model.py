@@ -25,7 +25,8 @@ def numeric_features(log: DataFrame, language_ranks: Mapping[str, int], zone: st
 class FeatureModel:
     """Everything that is fitted before a classifier is. Labels and other rows never affect a row's features.
 
-    ``tweet_types`` records the types seen in training, for encoding and for noticing new ones.
+    ``tweet_types`` gives the codes of the types seen in training. The features do not need it, so it is
+    computed only when it is saved or used.
     """
 
     language_ranks: Mapping[str, int]

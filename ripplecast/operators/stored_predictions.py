@@ -5,12 +5,15 @@ pair of ids is unique in neither table, so both sides are reduced to one row per
 a pair that fills a third of the log then costs the join no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripplecast.operators.rates import engagement_counts
 from ripplecast.schema import TARGETS
+from ripplecast.session import checkpoint, shuffle_partitions
 
 PAIR = ["tweet_id", "reader_id"]
 
@@ -23,14 +26,24 @@ def best_scores(predictions: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def resident_scores(predictions: DataFrame) -> Iterator[DataFrame]:
+    """``best_scores``, cached for the block in join order, so that repeated matching shuffles only the log."""
+    scores = checkpoint(best_scores(predictions))
+    scores = scores.repartition(shuffle_partitions(scores.sparkSession), *PAIR).sortWithinPartitions(PAIR).persist()
+    try:
+        scores.count()
+        yield scores
+    finally:
+        scores.unpersist()
+
+
 def match_outcomes(log: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcomes by ``model_name``, ``target`` and the log's columns ``by``; unscored rows are left out.
 
     ``scores`` is a result of ``best_scores``.
     """
-    observed = log.groupBy(*PAIR, *by).agg(
-        F.count("*").alias("n_rows"), *(F.count(target.timestamp).alias(f"n_{target.name}") for target in TARGETS)
-    )
+    observed = log.groupBy(*PAIR, *by).agg(*engagement_counts())
     per_target = ", ".join(
         f"struct('{target.name}' AS target, {target.prediction} AS score, n_{target.name} AS n_positives)"
         for target in TARGETS

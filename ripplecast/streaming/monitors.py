@@ -18,10 +18,9 @@ from ripplecast.functions.tabular import DAY, HOUR, period_start
 from ripplecast.operators.clustering import ClusterModel
 from ripplecast.operators.metrics import sum_losses, with_loss_metrics
 from ripplecast.operators.rates import engagement_counts, engagement_shares
-from ripplecast.operators.stored_predictions import best_scores, match_outcomes
+from ripplecast.operators.stored_predictions import match_outcomes
 from ripplecast.operators.vocabulary import TermStatistics, count_terms
 from ripplecast.operators.word_vectors import WordVectors
-from ripplecast.session import checkpoint
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 from ripplecast.streaming.batches import commit_each_batch
@@ -80,8 +79,8 @@ class DailyPredictionQuality(_Monitor):
 
     keys = ("model_name", "target", "day_start")
 
-    def follow(self, log: DataFrame, predictions: DataFrame) -> DataStreamWriter:
-        scores = checkpoint(best_scores(predictions))
+    def follow(self, log: DataFrame, scores: DataFrame) -> DataStreamWriter:
+        """Every batch is matched to ``scores``, so run the stream inside ``resident_scores``."""
         dated = log.where("tweet_ts IS NOT NULL").withColumn("day_start", period_start("tweet_ts", DAY))
 
         def summarise(batch: DataFrame) -> DataFrame:

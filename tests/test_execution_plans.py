@@ -8,6 +8,7 @@ from ripplecast.operators import order_statistics
 from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.operators.small_tables import collect_bounded
+from ripplecast.operators.stored_predictions import match_outcomes, resident_scores
 from ripplecast.queries import clusters, evaluation, features, sampling, text
 from ripplecast.queries.prediction import stored_predictor
 from ripplecast.queries.tables import Tables
@@ -76,6 +77,15 @@ def test_selecting_a_split_point_joins_and_sorts_nothing(spark, monkeypatch):
     assert 2 <= len(plans) <= 3 and not re.search("Join|Sort", "".join(plans))
 
 
+def test_resident_scores_are_joined_where_they_lie(spark, tiny):
+    tables = Tables(spark, tiny)
+    with resident_scores(tables.read("past_predictions")) as scores:
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            plan = executed_plan(match_outcomes(tables.read("train_log"), scores, ["author_id"]))
+    scores_side = plan[plan.index("FileScan") : plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in plan and not re.search("Exchange|Sort ", scores_side)
+
+
 def test_top_tokens_are_cut_before_the_shuffle(spark, tiny):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(clusters.cluster_top_tokens(spark, tiny)))
 
