@@ -6,7 +6,7 @@ all. A larger table is joined to the exploded tokens instead, and ``keys`` then
 Both ways give the same result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, list_text, token_array
@@ -144,7 +144,13 @@ class WeightedVectors:
         """Add ``n_known`` and ``text_vector``, the mean of weight * vector over known occurrences, or zeros."""
         if not self.vectors.is_small:
             return self._pool_by_join(log, keys)
-        shared, as_tfidf, text = self._shared, self.as_tfidf, list_text(log, TEXT_COLUMN)
+        text = list_text(log, TEXT_COLUMN)
+        return log.withColumns({name: function(text) for name, function in self._pooling_functions.items()})
+
+    @cached_property
+    def _pooling_functions(self) -> dict[str, Callable[[Column], Column]]:
+        """Two separate functions, so that Spark can drop the count and fuse the vector with what follows."""
+        shared, as_tfidf = self._shared, self.as_tfidf
 
         # A tweet's readers are logged close together, so each distinct text of a batch is handled once.
         def known_count(batch: pa.Array) -> pa.Array:
@@ -156,12 +162,7 @@ class WeightedVectors:
             texts = batch.fill_null("").dictionary_encode()
             return to_vectors(_weighted_means(texts.dictionary, *shared.value, as_tfidf)[texts.indices.to_numpy()])
 
-        return log.withColumns(
-            {
-                "n_known": F.arrow_udf(known_count, "int")(text),
-                "text_vector": F.arrow_udf(pooled_vector, "array<double>")(text),
-            }
-        )
+        return {"n_known": F.arrow_udf(known_count, "int"), "text_vector": F.arrow_udf(pooled_vector, "array<double>")}
 
     @cached_property
     def _shared(self) -> Broadcast:
