@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED
-from ripplecast.llm.tables import store
+from ripplecast.llm.tables import Stored, store
 from ripplecast.session import checkpoint
 
 ROWS_PER_TASK = 25_000
@@ -54,9 +54,11 @@ class RuleEnsemble:
         if len(sizes) < 2:
             return constant
 
+        # Laid out by their values alone, the examples give the same trees however the input was partitioned.
+        dealt = examples.rows.repartition(_n_tasks(examples), "x").sortWithinPartitions("x", "label")
         forest = RandomForestClassifier(
             numTrees=n_trees, maxDepth=max_conditions, maxBins=SPLIT_CANDIDATES, weightCol="count", seed=seed
-        ).fit(_as_vectors(examples.rows, examples.n_rows))
+        ).fit(_as_vectors(checkpoint(dealt)))
         rules = tree_paths(forest.toDebugString)
         if not rules:
             return constant
@@ -67,7 +69,7 @@ class RuleEnsemble:
         patterns = store(examples.rows.groupBy(F.expr(f"array({indicators}) AS x"), "label").count())
         lasso = LogisticRegression(
             regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="count", tol=1e-5
-        ).fit(_as_vectors(patterns.rows, patterns.n_rows))
+        ).fit(_as_vectors(patterns.rows.coalesce(_n_tasks(patterns))))
         weights = zip(rules, lasso.coefficients.toArray().tolist())
         return cls(lasso.intercept, {rule.format(*features): weight for rule, weight in weights if weight})
 
@@ -92,7 +94,9 @@ def tree_paths(description: str) -> list[str]:
     return sorted(rules)
 
 
-def _as_vectors(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Laid out by their values alone, so that the trees do not depend on how the input was partitioned."""
-    dealt = examples.repartition(math.ceil(n_rows / ROWS_PER_TASK), "x").sortWithinPartitions("x", "label")
-    return checkpoint(dealt.withColumn("features", array_to_vector("x")).drop("x"))
+def _n_tasks(examples: Stored) -> int:
+    return math.ceil(examples.n_rows / ROWS_PER_TASK)
+
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("x")).drop("x")

@@ -2,24 +2,24 @@
 
 import json
 from collections.abc import Iterator
-from itertools import batched
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ripplecast.llm.arrays import chunks, flat_bytes, list_array, offsets_of, ranges
+from ripplecast.llm.arrays import chunks, offsets_of, ranges
 from ripplecast.llm.tables import whole_text
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES, CACHE_BYTES, WORDS_PER_CALL = 2**22, 2**24, 2_000
-# The first bytes, in UTF-8, of the white space characters outside ASCII.
-_WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
+# The pattern by which every byte-level pre-tokenizer splits a text, and the bytes that it writes as themselves.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -30,89 +30,84 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int, end
     or not its id is null or repeated, and other columns are ignored. ``tokenizer_file`` is a file of the
     ``tokenizers`` library; only the machine that submits the job needs it.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    vocabulary = documents.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in chunks(batches, CHUNK_BYTES):
-            encoder = encoder or CachedEncoder(definition.value)
-            ids, offsets = encoder.encode(chunk["text"])
-            yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
+        encoder, end = Encoder(*vocabulary.value), np.array([end_id], ID_TYPE)
+        for chunk in chunks(batches):
+            ids = [np.concatenate([encoder.encode(text), end]) for text in chunk["text"].to_pylist()]
+            yield _pieces(chunk["doc_id"], ids, max_length)
 
-    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    return texts.mapInArrow(cut, PIECE_SCHEMA)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, ids: list[np.ndarray], max_length: int) -> pa.RecordBatch:
+    sizes = np.array([len(document) for document in ids])
     n_pieces = -(-sizes // max_length)
     owner, piece = np.repeat(np.arange(len(sizes)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
     end = sizes[owner] - (n_pieces[owner] - 1 - piece) * max_length
     start = np.maximum(end - max_length, 0)
+    parts = np.split(np.concatenate(ids, dtype=ID_TYPE), offsets_of(end - start)[1:-1])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": _split_bytes(ids, offsets_of(end - start) * ID_TYPE.itemsize),
+            "ids": [part.tobytes() for part in parts],
         }
     )
 
 
-def _split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the tokenizer is plain byte-level BPE whose ids follow its merges."""
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    if splitter.get("type") != "ByteLevel" or "merges" not in model or settings["normalizer"] or any(options):
+        return None
+    if splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return None
 
+    invisible = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(256 + i): byte for i, byte in enumerate(invisible)}
+    ids, merged = model["vocab"], ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if not byte_of.keys() <= ids.keys() or (np.diff([ids[token] for token in merged]) <= 0).any():
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
 
-class CachedEncoder:
-    """Gives the ids that the tokenizer gives, but asks it only once for each word.
 
-    A plain byte-level tokenizer never merges across the space in front of a word, so a text can be cut there and
-    the parts encoded on their own. Any other tokenizer is given whole texts.
+class Encoder:
+    """Gives the ids that the ``tokenizers`` library gives for a text, without special tokens around it.
+
+    With ``ranks`` from ``merge_ranks``, ``tiktoken`` applies the same merges several times faster. It leaves to the
+    library the texts that spell out an added token, and those with runs too long for its pattern matcher.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._starts_word = _word_start_bytes(json.loads(definition))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts among them."""
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _split_bytes(data, cuts).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes > CACHE_BYTES:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask, batched(new.to_pylist(), WORDS_PER_CALL))])
-        return self._ids.take(places)
-
-    def _ask(self, words: tuple[bytes, ...]) -> pa.ListArray:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        return list_array(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
-
-
-def _word_start_bytes(settings: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut in front of a space that this byte follows."""
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not settings["normalizer"]
-    allowed = np.zeros(256, bool)
-    if is_plain and not any(token["rstrip"] or " " in token["content"] for token in added):
-        allowed[ord(" ") + 1 :] = True
-        allowed[[*_WIDE_SPACE_STARTS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
+        self._definition, self._ranks = definition, ranks
+
+    def encode(self, text: str) -> np.ndarray:
+        if self._ranks and not any(token in text for token in self._added_tokens):
+            try:
+                return self._fast.encode_to_numpy(text)
+            except ValueError:
+                pass
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token["content"] for token in json.loads(self._definition)["added_tokens"]]
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
