@@ -1,6 +1,6 @@
 """What tasks share: texts in chunks of bounded size, as flat arrays of bytes or words, and hashes of their grams."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2**21
-CACHE_BLOCK = 2**14
+CACHE_BLOCK = 2**13
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -75,23 +76,30 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers, with the increment and multipliers of SplitMix64."""
-    mixed = values + np.uint64(0x9E3779B97F4A7C15)
+    mixed = values + _GOLDEN
     for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
         mixed *= np.uint64(multiplier)
         mixed ^= mixed >> np.uint64(32)
     return mixed
 
 
-def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive unsigned values, built by doubling the width that it covers."""
-    hashes = np.empty(max(len(values) - width + 1, 0), np.uint64)
-    for start in range(0, len(hashes), CACHE_BLOCK):
-        block, covered = values[start : start + CACHE_BLOCK + width - 1].astype(np.uint64), 1
+def fold_windows(values: np.ndarray, width: int, combine: Callable, dtype: type) -> np.ndarray:
+    """Combine every ``width`` consecutive values, by doubling the width covered in blocks that stay in the cache."""
+    folded = np.empty(max(len(values) - width + 1, 0), dtype)
+    for start in range(0, len(folded), CACHE_BLOCK):
+        block, covered = values[start : start + CACHE_BLOCK + width - 1].astype(dtype, copy=False), 1
         while covered < width:
             step = min(covered, width - covered)
-            block, covered = scramble(block[:-step]) + block[step:], covered + step
-        hashes[start : start + CACHE_BLOCK] = scramble(block)
-    return hashes
+            block, covered = combine(block[:-step], block[step:]), covered + step
+        folded[start : start + CACHE_BLOCK] = block
+    return folded
+
+
+def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive unsigned values."""
+    if width == 1:
+        return scramble(values.astype(np.uint64))
+    return fold_windows(values, width, lambda left, right: scramble(left * _GOLDEN + right), np.uint64)
 
 
 @dataclass(frozen=True)

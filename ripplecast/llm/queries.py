@@ -17,6 +17,11 @@ from ripplecast.llm.minhash import BitMinHash
 from ripplecast.llm.mixing import Mixer
 from ripplecast.llm.near_duplicates import near_duplicate_groups
 from ripplecast.llm.packing import pack
+from ripplecast.llm.randomness import RandomnessModel, bootstrap_samples
+from ripplecast.llm.repeats import remove_repeats
+from ripplecast.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, find_secrets
+from ripplecast.llm.style_tree import extract_main_text
+from ripplecast.llm.suffix_tree import SuffixTree
 from ripplecast.llm.tables import read_table, training_sample
 from ripplecast.llm.tokenizing import token_pieces
 from ripplecast.session import scratch_folder
@@ -24,6 +29,7 @@ from ripplecast.session import scratch_folder
 SEQUENCE_LENGTH, END_ID, TOKENIZER_NAME = 2048, 0, "byte_bpe_50k.json"
 MAX_LANGUAGE_EXAMPLES = 20_000
 LANGUAGE_POWER = 0.5
+MIN_REPEAT_BYTES = 400
 
 
 def _in_fold(n_folds: int, fold: int) -> Column:
@@ -52,6 +58,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), BitMinHash(shingle_words=3, min_percent=85))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every text by a suffix tree that was learned without a held-out seventh, beside its word frequencies."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(7, 2)
+    tree = SuffixTree.fit(documents.where(~held_out))
+    train_tokens = F.lit(tree.n_tokens).cast("bigint").alias("train_tokens")
+    return tree.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "mean_depth"
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what its site puts around it."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality with rules that were learned without the labels of a held-out fifth."""
     held_out = _in_fold(5, 0)
@@ -68,6 +90,37 @@ def exact_duplicates(spark: SparkSession, folder: str, index_path: str | None =
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text lies in passages of 400 bytes that occur twice, with a digest of what is left."""
+    return remove_repeats(read_table(spark, folder, "documents"), MIN_REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text holds credentials: counts and a digest for the known shapes, and all spans without values."""
+    documents = read_table(spark, folder, "documents")
+    model = RandomnessModel.fit(bootstrap_samples(documents))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return documents.select("doc_id", find_secrets("text", model).alias("found")).select(
+        "doc_id",
+        *(count(shape.kind) for shape in KNOWN_SHAPES),
+        F.sha2(listed(F.filter("found", lambda span: span["kind"] != RANDOM_KIND)), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+        count(RANDOM_KIND),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, cutting only those that are longer."""
     return sequence_layout(read_table(spark, folder, "documents"))
