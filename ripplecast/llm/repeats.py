@@ -86,10 +86,10 @@ class _Search:
         folded = candidates.groupBy("anchor", "digest", "size").agg(
             F.sum("weight").alias("weight"), F.min(F.struct("key", "start")).alias("source")
         )
-        distinct = store(folded.select("anchor", "digest", "size", "weight", "source.*"))
-        sizes = distinct.rows.groupBy("anchor").agg(F.sum("size").alias("n_bytes"))
+        distinct = store(folded.select("anchor", "digest", "size", "weight", "source.*")).rows
+        sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("n_bytes"))
         crowded = store(sizes.where(F.col("n_bytes") > self.shard_bytes).select("anchor"))
-        contents = strings.select("key", "text").join(distinct.sized, "key")
+        contents = strings.select("key", "text").join(distinct.hint("merge"), "key")
         contents = contents.selectExpr("anchor", "digest AS key", "weight", "substring(text, start + 1, size) AS text")
 
         if crowded.n_rows and self.gram < self.window:
