@@ -1,27 +1,62 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
 Neither step adds links, and a node's neighbours are only ever reduced to their minimum, so a component or a
-single node may hold any share of the links.
+single node may hold any share of the links. Before each pair of steps, every task contracts the bounded block of
+links that it holds, which saves most of the shuffles.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.llm.tables import Stored, store
 
+LINKS_PER_BLOCK = 2**19
+
 
-def connected_components(links: DataFrame) -> Stored:
+def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> Stored:
     """From two columns of linked ids: ``doc_id`` and ``component_id``, the smallest id that it reaches.
 
     The smallest id of a component has no row of its own.
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = store(ends.selectExpr("greatest(one, other) AS doc_id", "least(one, other) AS component_id").distinct())
-    while not _are_stars(edges.rows):
+    while not _are_stars((edges := _contract_blocks(edges, links_per_block)).rows):
         edges = _small_star(_large_star(edges.rows).rows)
     return edges
 
 
+def _contract_blocks(edges: Stored, links_per_block: int) -> Stored:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= links_per_block:
+                yield _as_stars(pa.concat_batches(block))
+                block = []
+        if block:
+            yield _as_stars(pa.concat_batches(block))
+
+    blocks = edges.rows.coalesce(math.ceil(edges.n_rows / links_per_block) or 1)
+    return store(blocks.mapInArrow(contract, "doc_id bigint, component_id bigint"))
+
+
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The same connections as one star per component: hook roots under lower ones, and shorten the paths."""
+    ids, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    roots = np.arange(len(ids))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.record_batch({"doc_id": ids, "component_id": ids[roots]}).filter(ids != ids[roots])
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Every edge leads down to a smaller id. In stars, a node with such an edge has no other."""
     ends = edges.selectExpr("stack(2, doc_id, true, component_id, false) AS (node, leads_down)")
