@@ -26,11 +26,12 @@ _FIRST, _N_CODES = ord(min(ALPHABET)), ord(max(ALPHABET)) - ord(min(ALPHABET)) +
 _IDENTIFIER_STYLES = (
     "replace(phrase, ' ')",
     "replace(phrase, ' ', '_')",
-    "replace(phrase, ' ', '-')",
-    "replace(phrase, ' ', '/')",
+    "concat('--', replace(phrase, ' ', '-'))",
+    "concat('//', replace(phrase, ' ', '/'))",
     "replace(initcap(phrase), ' ')",
     "upper(replace(phrase, ' ', '_'))",
     "concat(replace(phrase, ' ', '_'), '_', crc32(noise))",
+    "concat('__', replace(phrase, ' ', '_'), '__')",
 )
 _RANDOM_STYLES = (
     "lower(hex(noise))",

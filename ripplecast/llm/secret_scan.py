@@ -13,6 +13,7 @@ from ripplecast.llm.randomness import SYMBOL, RandomnessModel
 from ripplecast.llm.tables import whole_text
 
 RANDOM_KIND = "random"
+SPAN_FIELDS = ("kind", "start", "end", "value")
 MIN_TOKEN_LENGTH, MIN_EVIDENCE = 16, 10.0
 
 
@@ -54,7 +55,7 @@ def find_secrets(
     finders = [(shape.kind, shape.pattern, shape.accepts) for shape in shapes]
     finders.append((RANDOM_KIND, tokens, lambda token: model.evidence(token) >= min_evidence))
     found = F.concat(*(_accepted(text, rank, *finder) for rank, finder in enumerate(finders)))
-    return F.transform(F.sort_array(found), lambda span: span.dropFields("rank"))
+    return F.transform(F.sort_array(found), lambda span: F.struct(*(span[name].alias(name) for name in SPAN_FIELDS)))
 
 
 def _accepted(text: Column, rank: int, kind: str, pattern: str, accepts: Callable[[Column], Column]) -> Column:
