@@ -10,6 +10,8 @@ from ripplecast.llm.tables import document_key, store, whole_text
 
 # The model has at most this many rows of this many doubles, 32 MiB, so it can always be broadcast.
 WORD_BUCKETS, MAX_DOMAINS = 2**16, 64
+# Each domain's word frequencies are smoothed with this share of those of all domains together.
+BACKGROUND_SHARE = 0.1
 
 
 def _words(documents: DataFrame, *columns: Column | str) -> DataFrame:
@@ -37,15 +39,12 @@ class DomainClassifier:
         if len(totals) > MAX_DOMAINS:
             raise ValueError(f"Expected at most {MAX_DOMAINS} domains")
 
-        # A domain's frequencies are smoothed toward those of all domains, so a rare word favours none for its size.
-        overall = F.sum("n") / max(sum(total.n for total in totals), 1)
-        columns = [
-            F.log(
-                (F.sum(F.when(F.col("domain") == total.domain, F.col("n")).otherwise(0)) + WORD_BUCKETS * overall)
-                / (total.n + WORD_BUCKETS)
-            ).alias(f"domain_{i}")
-            for i, total in enumerate(totals)
-        ]
+        def log_likelihood(domain: str, n_words: int) -> Column:
+            own = F.sum(F.when(F.col("domain") == domain, F.col("n")).otherwise(0)) / max(n_words, 1)
+            overall = F.sum("n") / max(sum(total.n for total in totals), 1)
+            return F.log((1 - BACKGROUND_SHARE) * own + BACKGROUND_SHARE * overall)
+
+        columns = [log_likelihood(total.domain, total.n).alias(f"domain_{i}") for i, total in enumerate(totals)]
         model = counts.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count("*").alias("n"), *columns).drop("n")
         return cls(tuple(t.domain for t in totals), tuple(math.log(t.texts) for t in totals), store(model).rows)
 

@@ -20,7 +20,7 @@ from ripplecast.session import checkpoint
 
 ROWS_PER_TASK = 25_000
 SPLIT_CANDIDATES = 256
-_BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+_BRANCH = re.compile(r"^ {4}( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
 @dataclass(frozen=True)
