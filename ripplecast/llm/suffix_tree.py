@@ -110,7 +110,7 @@ class SuffixTree:
         # Only tokens below the frequency threshold are looked up by a join, so it has no hot training word.
         rare = (
             walks.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary.sized, "key")
+            .join(self.vocabulary.rows.hint("merge"), "key")
             .groupBy("row")
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
         )
