@@ -5,17 +5,19 @@ pair of ids is unique in neither table, so both sides are reduced to one row per
 a pair that fills a third of the log then costs the join no more than any other.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.operators.rates import engagement_counts
+from ripplecast.operators.small_tables import collect_bounded
 from ripplecast.schema import TARGETS
-from ripplecast.session import checkpoint, shuffle_partitions
+from ripplecast.session import scratch_folder
 
 PAIR = ["tweet_id", "reader_id"]
+ROWS_PER_BUCKET, MAX_BUCKETS = 5_000, 2**17
 
 
 def best_scores(predictions: DataFrame) -> DataFrame:
@@ -26,16 +28,30 @@ def best_scores(predictions: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def resident_scores(predictions: DataFrame) -> Iterator[DataFrame]:
-    """``best_scores``, cached for the block in join order, so that repeated matching shuffles only the log."""
-    scores = checkpoint(best_scores(predictions))
-    scores = scores.repartition(shuffle_partitions(scores.sparkSession), *PAIR).sortWithinPartitions(PAIR).persist()
-    try:
-        scores.count()
-        yield scores
-    finally:
-        scores.unpersist()
+@dataclass(frozen=True)
+class BucketedScores:
+    """``best_scores``, stored in the order of a hash bucket of the tweet, so that Parquet can skip the others."""
+
+    rows: DataFrame
+    n_buckets: int
+
+    @classmethod
+    def write(cls, predictions: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> "BucketedScores":
+        """Into the shared folder. The bucket of a very popular tweet simply spans several files."""
+        spark, n_buckets = predictions.sparkSession, min(predictions.count() // rows_per_bucket + 1, MAX_BUCKETS)
+        scores, path = best_scores(predictions).select("*", _bucket(n_buckets)), scratch_folder(spark, "scores")
+        ordered = scores.repartitionByRange("bucket", *PAIR).sortWithinPartitions("bucket", *PAIR)
+        ordered.write.option("parquet.page.row.count.limit", rows_per_bucket).parquet(path)
+        return cls(spark.read.schema(scores.schema).parquet(path), n_buckets)
+
+    def around(self, log: DataFrame) -> DataFrame:
+        """The scores in the buckets of the tweets of ``log``, which include all that match it."""
+        buckets = collect_bounded(log.select(_bucket(self.n_buckets)).distinct(), self.n_buckets, "buckets")["bucket"]
+        return self.rows.where(f"bucket IN ({', '.join(map(str, buckets.to_pylist())) or 'NULL'})")
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.hash("tweet_id"), F.lit(n_buckets)).alias("bucket")
 
 
 def match_outcomes(log: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

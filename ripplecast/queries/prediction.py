@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ripplecast.operators.stored_predictions import best_scores
 from ripplecast.plans.prediction import PREDICTION_KEY, Predictor
 from ripplecast.queries.tables import Tables
-from ripplecast.session import concurrently, scratch_folder
+from ripplecast.session import concurrently, scratch_folder, shuffle_partitions
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.log_files import delivered_lines
 from ripplecast.sources.versions import VersionedFolder
@@ -47,7 +47,8 @@ def predict_from_log_files(spark: SparkSession, folder: str, output: str | None
 def upsert_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rescore the training log for likes and upsert the scores into the table of past predictions."""
     tables = Tables(spark, folder)
-    stored = KeyedTable(VersionedFolder(spark, output or scratch_folder(spark, "predictions")), PREDICTION_KEY)
+    place = VersionedFolder(spark, output or scratch_folder(spark, "predictions"))
+    stored = KeyedTable(place, PREDICTION_KEY, part_by=["model_name"], n_buckets=shuffle_partitions(spark))
     past = best_scores(tables.read("past_predictions")).select(*PREDICTION_KEY, "prediction_fav")
     predictor, _ = concurrently(
         spark, lambda: stored_predictor(tables, ["like"]), lambda: stored.upsert(past, delivery="past_predictions")

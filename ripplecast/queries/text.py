@@ -11,6 +11,7 @@ from ripplecast.operators.small_tables import small_frame
 from ripplecast.operators.text_models import EncodedText, SifMeans, SifText, TfIdfText
 from ripplecast.operators.vocabulary import TermStatistics, build_vocabulary, measure_coverage
 from ripplecast.queries.tables import Tables
+from ripplecast.session import shuffle_partitions
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 
@@ -61,7 +62,8 @@ def approx_cooccurrence_size(spark: SparkSession, folder: str) -> DataFrame:
 def merge_cooccurrence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the training log's matrix, then add the following week's pairs without reading the old log again."""
     tables = Tables(spark, folder)
-    matrix = KeyedTable(VersionedFolder.scratch(spark, "cooccurrence"), ["token_a", "token_b"])
+    place = VersionedFolder.scratch(spark, "cooccurrence")
+    matrix = KeyedTable(place, ["token_a", "token_b"], n_buckets=shuffle_partitions(spark))
     for delivery in ("train_log", "test_log"):
         matrix.add(count_cooccurrences(tables.read(delivery)), delivery)
     return matrix.read()

@@ -1,31 +1,48 @@
 """A stored table with one row per key, into which changes are upserted or added."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.sources.versions import VersionedFolder
+from ripplecast.operators.small_tables import collect_bounded
+from ripplecast.session import checkpoint
+from ripplecast.sources.versions import Version, VersionedFolder
+
+PART = "part"
+MAX_PARTS = 100_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Every merge writes the whole table as a new version, so readers never see half of one.
+    """Rows lie in parts, by their values in the keys ``part_by`` and by one of ``n_buckets`` hashes of all keys.
+
+    A merge reads and rewrites only the parts that its changes fall in. The manifest of its version says in which
+    version each part lies, so readers never see half of a merge. The first merge fixes the layout.
 
-    The column ``merge_result`` tells what the last merge did to a row: kept, updated or inserted. A
-    merge may name its ``delivery``; one whose name was merged before changes nothing, which makes it
-    safe to run a job again without knowing how far it came.
+    The column ``merge_result`` tells what the last merge did to a row: kept, updated or inserted. A merge may name
+    its ``delivery``; one whose name was merged before changes nothing, which makes it safe to run a job again
+    without knowing how far it came. If deliveries come ``in_order``, as a stream's do, only the last can come again.
     """
 
     folder: VersionedFolder
     keys: Sequence[str]
+    part_by: Sequence[str] = ()
+    n_buckets: int = 1
+    in_order: bool = False
 
     def read(self) -> DataFrame:
-        return self.folder.require().read("rows")
+        latest = self.folder.require()
+        untouched = [part for part, version in latest.details["parts"].items() if version != latest.name]
+        rows = latest.read("rows").drop(PART)
+        if not untouched:
+            return rows
+        return rows.union(self._read_parts(latest, untouched).withColumn("merge_result", F.lit("kept")))
 
     def has_merged(self, delivery: str) -> bool:
-        return any(version.details["delivery"] == delivery for version in self.folder.history())
+        merge = self.folder.latest() if self.in_order else self.folder.latest(delivery=delivery)
+        return merge is not None and merge.details["delivery"] == delivery
 
     def upsert(self, changes: DataFrame, delivery: str | None = None) -> None:
         """Replace the values of the keys in ``changes``, which has each key once."""
@@ -38,14 +55,34 @@ class KeyedTable:
     def _merge(self, changes: DataFrame, combine: str, delivery: str | None) -> None:
         if delivery is not None and self.has_merged(delivery):
             return
+        stored = self.folder.latest()
+        layout = stored.details["layout"] if stored else {"part_by": list(self.part_by), "n_buckets": self.n_buckets}
+        parts = stored.details["parts"] if stored else {}
+        part, touched = self._part(**layout).alias(PART), parts.keys()
+        if parts and (layout["part_by"] or layout["n_buckets"] > 1):
+            changes = checkpoint(changes)
+            touched &= collect_bounded(changes.select(part).distinct(), MAX_PARTS, "table parts")[PART].to_pylist()
+
         rows = changes.withColumn("_is_change", F.lit(True))
-        if stored := self.folder.latest():
-            rows = rows.unionByName(stored.read("rows").select(*changes.columns, F.lit(False).alias("_is_change")))
+        if touched:
+            rows = rows.union(self._read_parts(stored, touched).select(*changes.columns, F.lit(False)))
         merged = rows.groupBy(*self.keys).agg(
             *(F.expr(combine.format(name)).alias(name) for name in changes.columns if name not in self.keys),
             F.expr(
                 "CASE WHEN every(_is_change) THEN 'inserted' WHEN any(_is_change) THEN 'updated' ELSE 'kept' END"
             ).alias("merge_result"),
         )
-        with self.folder.new_version(delivery=delivery) as version:
-            version.write("rows", merged)
+        with self.folder.new_version(delivery=delivery, layout=layout) as version:
+            written = version.write_parts("rows", merged.select("*", part), PART)
+            version.details["parts"] = parts | dict.fromkeys(written, version.name)
+
+    def _part(self, part_by: Sequence[str], n_buckets: int) -> Column:
+        # This is the hash of Spark's shuffles, so with as many buckets as partitions a task writes whole parts.
+        bucket = F.pmod(F.hash(*self.keys), F.lit(n_buckets)) if n_buckets > 1 else F.lit(0)
+        return F.concat_ws("_", *(F.hex(F.xxhash64(name)) for name in part_by), bucket)
+
+    def _read_parts(self, latest: Version, parts: Collection[str]) -> DataFrame:
+        homes = latest.details["parts"]
+        tables = {name: self.folder.require(name).table_path("rows") for name in {homes[part] for part in parts}}
+        paths = [f"{tables[homes[part]]}/{PART}={part}" for part in parts]
+        return self.folder.spark.read.schema(latest.schema("rows")).parquet(*paths)

@@ -42,12 +42,22 @@ class Version:
         return self.path.rsplit("/", 1)[-1]
 
     def write(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.path}/{name}.parquet")
+        self._record(name, rows.schema)
+
+    def write_parts(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        """Write a subfolder ``column=value`` for each value, and return the values."""
         path = f"{self.path}/{name}.parquet"
-        rows.write.parquet(path)
-        self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "files": filesystem.count_entries(self.spark, path),
-        }
+        rows.write.partitionBy(column).parquet(path)
+        self._record(name, rows.drop(column).schema)
+        return [entry.split("=")[1] for entry in filesystem.list_names(self.spark, path) if "=" in entry]
+
+    def _record(self, name: str, schema: StructType) -> None:
+        n_files = filesystem.count_entries(self.spark, f"{self.path}/{name}.parquet")
+        self.tables[name] = {"schema": schema.jsonValue(), "files": n_files}
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
 
     def read(self, name: str) -> DataFrame:
         return read_together([self], name)
@@ -74,8 +84,7 @@ class Version:
 def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """One scan over table ``name`` of several versions, for folders where each version appends."""
     paths = [version.table_path(name) for version in versions]
-    schema = StructType.fromJson(versions[-1].tables[name]["schema"])
-    return versions[-1].spark.read.schema(schema).parquet(*paths)
+    return versions[-1].spark.read.schema(versions[-1].schema(name)).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -106,10 +115,13 @@ class VersionedFolder:
         """All finished versions, oldest first."""
         return [version for version in map(self.version, self._names()) if version]
 
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. A manifest is read only when its turn comes."""
+        return filter(None, map(self.version, reversed(self._names())))
+
     def latest(self, **details: Any) -> Version | None:
         """The newest version that has these details."""
-        versions = filter(None, map(self.version, reversed(self._names())))
-        return next((version for version in versions if details.items() <= version.details.items()), None)
+        return next((version for version in self.newest_first() if details.items() <= version.details.items()), None)
 
     def require(self, name: str | None = None) -> Version:
         """The named version, or else the latest; an error if there is none."""

@@ -18,7 +18,7 @@ from ripplecast.functions.tabular import DAY, HOUR, period_start
 from ripplecast.operators.clustering import ClusterModel
 from ripplecast.operators.metrics import sum_losses, with_loss_metrics
 from ripplecast.operators.rates import engagement_counts, engagement_shares
-from ripplecast.operators.stored_predictions import match_outcomes
+from ripplecast.operators.stored_predictions import BucketedScores, match_outcomes
 from ripplecast.operators.vocabulary import TermStatistics, count_terms
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.sources.keyed_table import KeyedTable
@@ -33,7 +33,7 @@ class _Monitor:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.folder, self.keys)
+        return KeyedTable(self.folder, self.keys, in_order=True)
 
     def _accumulate(self, log: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         """Add each batch's summary to the table. As batch code, a summary may aggregate before it joins."""
@@ -79,12 +79,12 @@ class DailyPredictionQuality(_Monitor):
 
     keys = ("model_name", "target", "day_start")
 
-    def follow(self, log: DataFrame, scores: DataFrame) -> DataStreamWriter:
-        """Every batch is matched to ``scores``, so run the stream inside ``resident_scores``."""
+    def follow(self, log: DataFrame, scores: BucketedScores) -> DataStreamWriter:
+        """A batch reads only the buckets of ``scores`` that its tweets fall in."""
         dated = log.where("tweet_ts IS NOT NULL").withColumn("day_start", period_start("tweet_ts", DAY))
 
         def summarise(batch: DataFrame) -> DataFrame:
-            return sum_losses(match_outcomes(batch, scores, ["day_start"]), self.keys)
+            return sum_losses(match_outcomes(batch, scores.around(batch), ["day_start"]), self.keys)
 
         return self._accumulate(dated, summarise)
 

@@ -8,11 +8,11 @@ from ripplecast.operators import order_statistics
 from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.operators.small_tables import collect_bounded
-from ripplecast.operators.stored_predictions import match_outcomes, resident_scores
+from ripplecast.operators.stored_predictions import BucketedScores, best_scores, match_outcomes
 from ripplecast.queries import clusters, evaluation, features, sampling, text
 from ripplecast.queries.prediction import stored_predictor
 from ripplecast.queries.tables import Tables
-from tests.support import configured, executed_plan
+from tests.support import assert_same_rows, configured, executed_plan
 
 
 @pytest.mark.parametrize(
@@ -77,13 +77,16 @@ def test_selecting_a_split_point_joins_and_sorts_nothing(spark, monkeypatch):
     assert 2 <= len(plans) <= 3 and not re.search("Join|Sort", "".join(plans))
 
 
-def test_resident_scores_are_joined_where_they_lie(spark, tiny):
-    tables = Tables(spark, tiny)
-    with resident_scores(tables.read("past_predictions")) as scores:
-        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            plan = executed_plan(match_outcomes(tables.read("train_log"), scores, ["author_id"]))
-    scores_side = plan[plan.index("FileScan") : plan.index("InMemoryTableScan")]
-    assert "SortMergeJoin" in plan and not re.search("Exchange|Sort ", scores_side)
+def test_a_small_batch_reads_a_small_part_of_the_stored_scores(spark, small):
+    tables = Tables(spark, small)
+    predictions = tables.read("past_predictions")
+    tweets = [row.tweet_id for row in predictions.select("tweet_id").distinct().orderBy("tweet_id").take(3)]
+    batch = tables.read("train_log").where(f"tweet_id IN {tuple(tweets)}")
+    scores = BucketedScores.write(predictions, rows_per_bucket=20).around(batch)
+    assert scores.collect()
+    scan = scores._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < predictions.count() / 5
+    assert_same_rows(match_outcomes(batch, scores).toArrow(), match_outcomes(batch, best_scores(predictions)).toArrow())
 
 
 def test_top_tokens_are_cut_before_the_shuffle(spark, tiny):

@@ -60,6 +60,20 @@ def test_upsert_replaces_inserts_and_keeps(spark, folder):
     assert set(table.read().collect()) == expected
 
 
+def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, folder):
+    rows = spark.range(600).selectExpr("nullif(id % 3, 0) AS model", "id AS pair", "1D AS value")
+    KeyedTable(folder, ["model", "pair"], part_by=["model"], n_buckets=4).upsert(rows)
+    table = KeyedTable(folder, ["model", "pair"])
+    table.upsert(rows.where("model = 1").selectExpr("model", "pair", "2D AS value"))
+    assert {row.model for row in folder.require().read("rows").collect()} == {1}
+    table.upsert(rows.where("pair = 0").selectExpr("model", "pair", "3D AS value"))
+    assert folder.require().read("rows").count() < 100
+    counts = table.read().groupBy("value", "merge_result").count().collect()
+    assert sorted(counts) == [(1, "kept", 399), (2, "kept", 200), (3, "updated", 1)]
+    table.upsert(rows.where("false"))
+    assert table.read().where("merge_result = 'kept'").count() == 600
+
+
 def test_a_delivery_is_added_only_once(spark, folder):
     for delivery in ("monday", "tuesday", "monday", "tuesday"):
         KeyedTable(VersionedFolder(spark, folder.path), ["key"]).add(pairs(spark, ("a", 1.5)), delivery)

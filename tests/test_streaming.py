@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ripplecast.functions.labels import engagement_class
 from ripplecast.functions.tabular import DAY, period_start
 from ripplecast.operators.metrics import evaluate
-from ripplecast.operators.stored_predictions import best_scores, match_outcomes, resident_scores
+from ripplecast.operators.stored_predictions import BucketedScores, best_scores, match_outcomes
 from ripplecast.operators.vocabulary import TermStatistics
 from ripplecast.queries import evaluation_sql
 from ripplecast.queries.clusters import stored_cluster_model
@@ -102,8 +102,8 @@ def test_token_counts_equal_one_pass(tables, run_with_stops):
 
 def test_daily_quality_equals_one_pass(tables, run_with_stops):
     predictions = tables.read("past_predictions")
-    with resident_scores(predictions) as scores:
-        folder = run_with_stops("train_log", lambda log, output: DailyPredictionQuality(output).follow(log, scores))
+    scores = BucketedScores.write(predictions, rows_per_bucket=2)
+    folder = run_with_stops("train_log", lambda log, output: DailyPredictionQuality(output).follow(log, scores))
     dated = tables.read("train_log").withColumn("day_start", period_start("tweet_ts", DAY)).dropna(subset="day_start")
     expected = evaluate(match_outcomes(dated, best_scores(predictions), ["day_start"]), DailyPredictionQuality.keys)
     assert_matches(DailyPredictionQuality(folder).result(), expected)
