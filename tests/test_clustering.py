@@ -16,7 +16,7 @@ from ripplecast.operators.shards import Shards
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.queries import clusters, clusters_sql
 from ripplecast.queries.tables import Tables
-from tests.support import column, run_sql
+from tests.support import column, run_sql, text_log
 
 
 def codes_frame(spark, *codes):
@@ -117,6 +117,22 @@ def test_initial_centres_have_settled_and_rival_the_refined_ones(spark, request,
     assert costs.sum() <= 1.1 * clusters.refine_cluster_centres(spark, folder).toPandas()["cost"].sum()
 
 
+def test_many_texts_that_share_a_few_codes_still_give_all_centres(spark, tiny, tmp_path):
+    for name in ("word_vectors", "network_weights", "cluster_centres"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tiny}/{name}.parquet")
+    texts = list(dict.fromkeys(filter(None, column(Tables(spark, tiny).read("train_log"), "text_tokens"))))[:40]
+    log = text_log(spark, *(f"{texts[i % 40]}\tzz{i}" for i in range(12_000)))
+    log.write.parquet(str(tmp_path / "train_log.parquet"))
+    found = clusters.initial_cluster_centres(spark, str(tmp_path)).toPandas()
+    assert (len(found), found["n_rows"].sum()) == (16, 12_000)
+    assert found["cost"].sum() <= 1.1 * clusters.refine_cluster_centres(spark, str(tmp_path)).toPandas()["cost"].sum()
+
+
+def test_codes_that_only_noise_tells_apart_do_not_crowd_out_the_others(spark):
+    codes = [(10.0**power, noise * 1e-15) for power in range(6) for noise in range(400)]
+    assert sorted(fit_centres(code_shards(spark, *codes, (2, 0)), k=7).sizes) == [1] + [400] * 6
+
+
 def test_fewer_distinct_codes_than_clusters_give_that_many_centres(spark):
     fitted = fit_centres(code_shards(spark, (0, 0), (0, 0), (1, 1), (5, 5), (5, 5), (5, 5)), k=16)
     assert sorted(zip(fitted.sizes, fitted.centres.points.tolist())) == [(1, [1, 1]), (2, [0, 0]), (3, [5, 5])]
