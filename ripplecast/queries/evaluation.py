@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.operators.bands import fit_bands
+from ripplecast.operators.importance import feature_groups, withhold_each_group
 from ripplecast.operators.metrics import (
     as_outcomes,
     calibration,
@@ -114,6 +115,17 @@ def evaluate_stored_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.select("target", *COUNTS, "smooth_l1", "log_loss", "rce", "ap")
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How the stored classifiers do on the test log when the text, or one other feature, is withheld as if missing."""
+    tables = Tables(spark, folder)
+    features, classifiers = concurrently(
+        spark, lambda: fit_features(tables), lambda: tables.networks(*(f"classifier_{t.plain_name}" for t in TARGETS))
+    )
+    rows, by_target = features.transform(tables.spread("test_log")), {t.name: c for t, c in zip(TARGETS, classifiers)}
+    metrics = withhold_each_group(rows, by_target, feature_groups(features.names), TIE_DECIMALS)
+    return metrics.select("target", "feature_group", "n_rows", "mean_score_change", "log_loss", "rce", "ap")
+
+
 def evaluate_text_encoders(spark: SparkSession, folder: str) -> DataFrame:
     """How well each stored text encoder predicts its engagement on the test log from text alone."""
     tables = Tables(spark, folder)

@@ -6,7 +6,9 @@ import pytest
 from ripplecast.operators.metrics import as_outcomes, evaluate, precision_and_recall
 from ripplecast.operators.precision_estimate import estimate_average_precision
 from ripplecast.operators.small_tables import small_frame
-from ripplecast.queries import evaluation, evaluation_sql
+from ripplecast.queries import evaluation, evaluation_sql, features_sql
+from ripplecast.queries.tables import Tables
+from ripplecast.schema import TARGETS, target_named
 from tests.support import configured, plain_average_precision, plain_rce, run_sql
 
 WORKED_EXAMPLE = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 0), (0.2, 0), (0.1, 1)]
@@ -93,3 +95,19 @@ def test_estimates_for_stored_predictions(spark, request, tables):
     for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:4] == truth[:4]
         assert estimate.approx_ap == pytest.approx(truth[4], abs=max(0.005, 0.5 / max(estimate.n_positives, 1)))
+
+
+def test_feature_importance_equals_scoring_again_with_each_group_at_zero(spark, awkward):
+    features = run_sql(awkward, features_sql.FEATURE_MATRIX_TFIDF).to_pandas().set_index("row_id").iloc[:, -44:]
+    log = run_sql(awkward, "FROM test_log").to_pandas().set_index("row_id").loc[features.index]
+    networks = dict(zip(TARGETS, Tables(spark, awkward).networks(*(f"classifier_{t.plain_name}" for t in TARGETS))))
+    rows = evaluation.feature_importance(spark, awkward).collect()
+    assert len({row[:2] for row in rows}) == len(rows) == 4 * 23
+    for row in rows:
+        target, group = target_named(row.target), features.filter(regex=rf"^{row.feature_group}(_\d+)?$").columns
+        labels = log[target.timestamp].notna().to_numpy(int)
+        before = networks[target](features.to_numpy(float))[:, 0]
+        after = networks[target](features.assign(**dict.fromkeys(group, 0)).to_numpy(float))[:, 0]
+        expected = np.abs(after - before).mean(), plain_rce(labels, after), plain_average_precision(labels, after.round(9))
+        assert len(group) and row.n_rows == len(log)
+        assert (row.mean_score_change, row.rce, row.ap) == pytest.approx(expected)
