@@ -7,11 +7,14 @@ that a split favours are not the rows that resampling favours.
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 _FRACTION_BITS = 53
+# The five primes of the XXH64 specification.
+_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
 
 
 def random_bits(purpose: str, seed: int, *keys: Column | str) -> Column:
@@ -41,5 +44,21 @@ def random_positions(items: Column, share: float, seed: int, *keys: Column | str
     return F.filter(positions, lambda position: uniform("positions", seed, *keys, position) < share)
 
 
+def position_seed(seed: int, *keys: Column | str) -> Column:
+    return random_bits("positions", seed, *keys)
+
+
+def position_draws(seeds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The numbers behind ``random_positions``, for whole arrays in a task, from each row's ``position_seed``.
+
+    ``xxhash64`` hashes each column with the hash so far as its seed, so one XXH64 of a 32-bit position remains.
+    """
+    state = (seeds.view(np.uint64) + _PRIMES[4] + 4) ^ (positions.astype(np.uint64) * _PRIMES[0])
+    state = (state << 23 | state >> 41) * _PRIMES[1] + _PRIMES[2]
+    state = (state ^ state >> 33) * _PRIMES[1]
+    state = (state ^ state >> 29) * _PRIMES[2]
+    return ((state ^ state >> 32) >> (64 - _FRACTION_BITS)) * 2.0**-_FRACTION_BITS
+
+
 def items_at(items: Column, positions: Column) -> Column:
     return F.transform(positions, lambda position: items[position])

@@ -4,27 +4,24 @@ Every shard starts from the same state and takes its own mini-batch steps; the r
 row count (McMahan et al., 2017). That costs one Spark job per epoch rather than one per batch.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from ripplecast.functions.draws import DEFAULT_SEED
 from ripplecast.learning.gradients import State
-from ripplecast.operators.shards import Batch, Shards, Totals, shard_count
+from ripplecast.operators.shards import Batch, Shards, Totals
 
-# Shards drift apart most in the first epoch, and it takes another to make up for averaging them.
-MIN_EPOCHS = 2
+EPOCHS_TO_HALVE_RATE = 5
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. ``epochs`` is an upper limit, and a ``patience`` of 0 turns early stopping off.
+    """How to train, whatever the size of the log.
 
-    What a model learns depends on its updates, of which a large log gives many in every pass. So with
-    ``enough_updates``, only as many epochs are run as it takes a shard to make that many.
+    Only ``patience`` epochs without a gain end a run before its limit of ``epochs``. A patience of 0 turns that off.
     """
 
     epochs: int
@@ -32,22 +29,14 @@ class Schedule:
     learning_rate: float
     patience: int = 0
     seed: int = DEFAULT_SEED
-    enough_updates: int | None = None
 
     def __post_init__(self) -> None:
         if self.epochs < 1 or self.batch_size < 2 or self.learning_rate <= 0 or min(self.patience, self.seed) < 0:
             raise ValueError(f"Cannot train with {self}")
 
-    def for_rows(self, n_rows: int) -> "Schedule":
-        """This schedule with the number of epochs that ``n_rows`` training rows call for."""
-        if not self.enough_updates or not n_rows:
-            return self
-        needed = math.ceil(self.enough_updates * self.batch_size * shard_count(n_rows) / n_rows)
-        return replace(self, epochs=min(self.epochs, max(needed, MIN_EPOCHS)))
-
     def declining_rate(self, epoch: int) -> float:
-        """The learning rate of an epoch, counted from 1, if it falls linearly toward zero."""
-        return self.learning_rate * (1 - (epoch - 1) / self.epochs)
+        """The learning rate of an epoch, counted from 1. A longer run begins exactly as a shorter one does."""
+        return self.learning_rate / (1 + ((epoch - 1) / EPOCHS_TO_HALVE_RATE) ** 2)
 
 
 class Epoch(NamedTuple):

@@ -1,9 +1,9 @@
 """GloVe word vectors (Pennington et al., 2014), for a vocabulary of any size.
 
-The co-occurrence pairs are dealt into equal shards once and then stay where they are. Each shard has
-a replica of the parameters of just the tokens in its pairs. In an epoch every shard runs AdaGrad over
-its pairs, the replicas of each token meet and are averaged, and the result returns to the shards.
-Nothing is broadcast or collected, and even the most common token has only one replica per shard.
+The co-occurrence pairs are dealt into equal shards once and then stay where they are. In an epoch every shard
+runs AdaGrad over its pairs, on a replica of the parameters of their tokens, and the replicas of each token are
+averaged. Parameters of a small measured size are broadcast for that and summed in a tree. Larger ones meet by
+shuffle, where even the most common token has only one replica per shard. Both ways agree up to rounding.
 """
 
 from dataclasses import dataclass
@@ -11,14 +11,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED, random_bits, uniform
 from ripplecast.functions.vectors import to_matrix, to_vectors
 from ripplecast.operators.cooccurrence import DEFAULT_WINDOW, count_cooccurrences, pair_importance
-from ripplecast.operators.shards import shard_count
+from ripplecast.operators.lookup import broadcast_if_small, fits_broadcast, lookup_join
+from ripplecast.operators.shards import Shards, Totals, shard_count
 from ripplecast.operators.vocabulary import build_vocabulary
 from ripplecast.operators.word_vectors import DEFAULT_WIDTH, WordVectors
 from ripplecast.session import checkpoint, concurrently
@@ -27,19 +27,22 @@ MIN_SHARD_PAIRS, FULL_SHARD_PAIRS = 20_000, 2_000_000
 PAIRS_PER_STEP = 8_192
 INITIAL_SQUARED_GRADIENT = 0.01
 EPOCHS_PER_CHECKPOINT = 5
+# Each shard returns all parameters, so few results meet at a time, and together they must fit a broadcast.
+FAN_IN = 8
+_BYTES_PER_ID = 32
 
-# `slot` is a token's position in its shard's `tokens`, and `mass` the importance of its pairs there.
-_PACKED_SCHEMA = "shard int, tokens array<string>, masses array<float>, pairs binary"
+# `masses` are the importances of each token's pairs in the shard, and `slots` are positions in `token_ids`.
+_PACKED_SCHEMA = "shard int, token_ids array<bigint>, masses array<float>, pairs binary"
 _PACKED_PAIR = np.dtype([("slots", "<i4", 2), ("importance", "<f4"), ("goal", "<f4")])
 # `parameters` holds the vector, the bias, and the summed squared gradients of those two.
-_REPLICA_SCHEMA = "shard int, slot int, token string, mass float, parameters array<float>"
+_REPLICA_SCHEMA = "shard int, token_id bigint, mass float, parameters array<float>"
 
 
 @dataclass(frozen=True)
 class GloveSettings:
     window: int = DEFAULT_WINDOW
     dimensions: int = DEFAULT_WIDTH
-    epochs: int = 10
+    epochs: int = 25
     learning_rate: float = 0.2
     seed: int = DEFAULT_SEED
 
@@ -49,93 +52,114 @@ class GloveSettings:
 
 
 def fit_word_vectors(log: DataFrame, settings: GloveSettings = GloveSettings()) -> WordVectors:
-    """A vector and bias for every token of ``log``; the table also has each token's ``n_occurrences``."""
-    vocabulary, learned = concurrently(
-        log.sparkSession,
-        lambda: build_vocabulary(log),
-        lambda: factorise(count_cooccurrences(log, settings.window), settings),
+    """A vector and bias for every token, such that dot(vectors) + biases approaches ln(weight) for each pair.
+
+    A token that is in no pair keeps its small starting vector. The table also has each token's ``n_occurrences``.
+    """
+    spark, width = log.sparkSession, settings.dimensions
+    vocabulary, pairs = concurrently(
+        spark,
+        lambda: checkpoint(build_vocabulary(log).withColumn("start", _starting_parameters(settings))),
+        lambda: checkpoint(count_cooccurrences(log, settings.window)),
     )
-    # A token that is in no pair keeps its small starting vector.
-    table = vocabulary.join(learned, "token", "left").select(
+    n_tokens, text_bytes = vocabulary.selectExpr("count(*)", "coalesce(sum(octet_length(token)), 0)").first()
+    parameter_bytes = n_tokens * 4 * (width + 3)
+    shards = _deal_pairs(pairs, vocabulary, text_bytes + n_tokens * _BYTES_PER_ID, settings.seed)
+
+    train = _train_by_broadcast if fits_broadcast(spark, parameter_bytes * FAN_IN) else _train_by_shuffle
+    learned = train(shards, vocabulary.select("token_id", F.col("start").alias("parameters")), settings)
+    table = vocabulary.join(broadcast_if_small(learned, parameter_bytes), "token_id", "left").selectExpr(
         "token",
         "token_id",
         "n_occurrences",
-        F.coalesce("vector", _starting_vector(settings)).alias("vector"),
-        F.coalesce("bias", F.lit(0.0)).alias("bias"),
+        f"CAST(slice(coalesce(parameters, start), 1, {width}) AS ARRAY<DOUBLE>) AS vector",
+        f"double(coalesce(parameters, start)[{width}]) AS bias",
     )
-    return WordVectors.of(checkpoint(table), settings.dimensions)
-
-
-def factorise(pairs: DataFrame, settings: GloveSettings = GloveSettings()) -> DataFrame:
-    """``(token, vector, bias)`` such that dot(vectors) + biases approaches ln(weight) for each pair."""
-    pairs = checkpoint(pairs)
-    n_shards = shard_count(pairs.count(), MIN_SHARD_PAIRS, FULL_SHARD_PAIRS)
-
-    def dealt_by(rows: DataFrame, column: str) -> GroupedData:
-        return rows.repartitionById(n_shards, column).groupBy(column)
+    return WordVectors.of(checkpoint(table), width)
 
-    def hashed(*keys: str) -> Column:
-        return F.pmod(random_bits("glove shard", settings.seed, *keys), n_shards).cast("int")
 
-    pairs = pairs.withColumns({"shard": hashed("token_a", "token_b"), "importance": pair_importance(F.col("weight"))})
-    packed = checkpoint(dealt_by(pairs, "shard").applyInArrow(_pack, _PACKED_SCHEMA))
-    replicas = _starting_replicas(packed, settings)
-    resident = packed.select("shard", "pairs").repartitionById(n_shards, "shard").sortWithinPartitions("shard")
-    try:
-        resident.persist().count()
-        for epoch in range(1, settings.epochs + 1):
-            shards = resident.groupBy("shard").cogroup(dealt_by(replicas, "shard"))
-            trained = shards.applyInArrow(partial(_train_shard, settings, epoch), _REPLICA_SCHEMA)
-            homes = dealt_by(trained.withColumn("home", hashed("token")), "home")
-            replicas = homes.applyInArrow(_average, _REPLICA_SCHEMA)
-            if epoch % EPOCHS_PER_CHECKPOINT == 0 or epoch == settings.epochs:
-                replicas = checkpoint(replicas)
-    finally:
-        resident.unpersist()
-    return replicas.dropDuplicates(["token"]).selectExpr(
-        "token",
-        f"CAST(slice(parameters, 1, {settings.dimensions}) AS ARRAY<DOUBLE>) AS vector",
-        f"double(parameters[{settings.dimensions}]) AS bias",
+def _starting_parameters(settings: GloveSettings) -> Column:
+    vector = F.transform(
+        F.sequence(F.lit(1), F.lit(settings.dimensions)),
+        lambda position: (uniform("word vector", settings.seed, "token", position) - 0.5) / settings.dimensions,
     )
+    return F.concat(vector, F.lit([0.0, INITIAL_SQUARED_GRADIENT, INITIAL_SQUARED_GRADIENT])).cast("array<float>")
 
 
-def _starting_replicas(packed: DataFrame, settings: GloveSettings) -> DataFrame:
-    rest = F.lit([0.0, INITIAL_SQUARED_GRADIENT, INITIAL_SQUARED_GRADIENT])
-    return (
-        packed.selectExpr("shard", "posexplode(arrays_zip(tokens, masses)) AS (slot, entry)")
-        .selectExpr("shard", "slot", "entry.tokens AS token", "entry.masses AS mass")
-        .withColumn("parameters", F.concat(_starting_vector(settings), rest).cast("array<float>"))
-    )
+def _dealt_by(rows: DataFrame, column: str, count: int) -> GroupedData:
+    return rows.repartitionById(count, column).groupBy(column)
 
 
-def _starting_vector(settings: GloveSettings) -> Column:
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(settings.dimensions)),
-        lambda position: (uniform("word vector", settings.seed, "token", position) - 0.5) / settings.dimensions,
-    )
+def _deal_pairs(pairs: DataFrame, vocabulary: DataFrame, id_bytes: int, seed: int) -> Shards:
+    """Shards with one row of ``_PACKED_SCHEMA`` each."""
+    n_shards = shard_count(pairs.count(), MIN_SHARD_PAIRS, FULL_SHARD_PAIRS)
+    for end in "ab":
+        ids = vocabulary.selectExpr(f"token AS token_{end}", f"token_id AS id_{end}")
+        pairs = lookup_join(pairs, ids, f"token_{end}", id_bytes)
+    shard = F.pmod(random_bits("glove shard", seed, "token_a", "token_b"), n_shards).cast("int").alias("shard")
+    pairs = pairs.select(shard, "id_a", "id_b", "weight", pair_importance(F.col("weight")).alias("importance"))
+    return Shards(checkpoint(_dealt_by(pairs, "shard", n_shards).applyInArrow(_pack, _PACKED_SCHEMA)), n_shards, FAN_IN)
 
 
 def _pack(pairs: pa.Table) -> pa.Table:
-    """A shard's pairs as one row, in a fixed order and with slots standing for the tokens."""
-    ends = pa.chunked_array(pairs["token_a"].chunks + pairs["token_b"].chunks)
-    tokens = pc.unique(ends).sort()
+    """A shard's pairs as one row, in a fixed order."""
+    token_ids, slots = np.unique([pairs["id_a"].to_numpy(), pairs["id_b"].to_numpy()], return_inverse=True)
     packed = np.empty(len(pairs), _PACKED_PAIR)
-    packed["slots"] = pc.index_in(ends, value_set=tokens).to_numpy().reshape(2, -1).T
+    packed["slots"] = slots.T
     packed["importance"], packed["goal"] = pairs["importance"].to_numpy(), np.log(pairs["weight"].to_numpy())
-    packed = packed[np.lexsort(packed["slots"].T)]
+    packed = packed[np.lexsort(slots)]
     masses = np.bincount(packed["slots"].ravel(), packed["importance"].repeat(2)).astype(np.float32)
-    lists = (pa.ListArray.from_arrays([0, len(tokens)], values) for values in (tokens, masses))
-    return pa.table([pairs["shard"][:1], *lists, [packed.tobytes()]], ["shard", "tokens", "masses", "pairs"])
+    lists = (to_vectors(values[None]) for values in (token_ids, masses))
+    return pa.table([pairs["shard"][:1], *lists, [packed.tobytes()]], ["shard", "token_ids", "masses", "pairs"])
+
+
+def _train_by_broadcast(shards: Shards, start: DataFrame, settings: GloveSettings) -> DataFrame:
+    table = start.toArrow().sort_by("token_id")
+    parameters = to_matrix(table["parameters"]).copy()
+    with shards.cached() as resident:
+        for epoch in range(1, settings.epochs + 1):
+            if totals := resident.sum_batches(partial(_weighted_replica, settings, epoch, parameters)):
+                np.divide(totals["sums"], totals["masses"], out=parameters, where=totals["masses"] > 0)
+    return start.sparkSession.createDataFrame(table.set_column(1, "parameters", to_vectors(parameters)), start.schema)
+
+
+def _weighted_replica(settings: GloveSettings, epoch: int, parameters: np.ndarray, *packed: np.ndarray) -> Totals:
+    """One shard's trained parameters times its masses, laid out like all ``parameters``."""
+    (shard,), (token_ids,), (masses,), (pairs,) = packed
+    totals = {"sums": np.zeros_like(parameters), "masses": np.zeros_like(parameters[:, :1])}
+    totals["masses"][token_ids] = masses[:, None]
+    totals["sums"][token_ids] = masses[:, None] * _train_shard(settings, epoch, shard, pairs, parameters[token_ids])
+    return totals
+
+
+def _train_by_shuffle(shards: Shards, start: DataFrame, settings: GloveSettings) -> DataFrame:
+    def train(epoch: int, packed: pa.Table, replicas: pa.Table) -> pa.Table:
+        replicas, (own,) = replicas.sort_by("token_id"), packed.to_pylist()
+        trained = _train_shard(settings, epoch, own["shard"], own["pairs"], to_matrix(replicas["parameters"]).copy())
+        return replicas.select(["shard", "token_id", "mass"]).append_column("parameters", to_vectors(trained))
+
+    replicas = shards.rows.selectExpr("shard", "inline(arrays_zip(token_ids, masses))")
+    replicas = replicas.toDF("shard", "token_id", "mass").join(start.hint("merge"), "token_id")
+    resident = shards.rows.select("shard", "pairs").repartitionById(shards.count, "shard").sortWithinPartitions("shard")
+    try:
+        resident.persist().count()
+        for epoch in range(1, settings.epochs + 1):
+            together = resident.groupBy("shard").cogroup(_dealt_by(replicas, "shard", shards.count))
+            trained = together.applyInArrow(partial(train, epoch), _REPLICA_SCHEMA)
+            homed = trained.withColumn("home", F.pmod("token_id", F.lit(shards.count)).cast("int"))
+            replicas = _dealt_by(homed, "home", shards.count).applyInArrow(_average, _REPLICA_SCHEMA)
+            if epoch % EPOCHS_PER_CHECKPOINT == 0 or epoch == settings.epochs:
+                replicas = checkpoint(replicas)
+    finally:
+        resident.unpersist()
+    return replicas.select("token_id", "parameters").dropDuplicates(["token_id"])
 
 
-def _train_shard(settings: GloveSettings, epoch: int, packed: pa.Table, replicas: pa.Table) -> pa.Table:
-    pairs = np.frombuffer(packed["pairs"][0].as_buffer(), _PACKED_PAIR)
-    replicas = replicas.sort_by("slot")
-    parameters = to_matrix(replicas["parameters"]).copy()
-    rng = np.random.default_rng([settings.seed, epoch, packed["shard"][0].as_py()])
+def _train_shard(settings: GloveSettings, epoch: int, shard: int, packed: bytes, parameters: np.ndarray) -> np.ndarray:
+    pairs, rng = np.frombuffer(packed, _PACKED_PAIR), np.random.default_rng([settings.seed, epoch, shard])
     for picked in np.array_split(rng.permutation(len(pairs)), max(1, len(pairs) // PAIRS_PER_STEP)):
         _adagrad_step(parameters, pairs.take(picked), settings.learning_rate)
-    return replicas.drop_columns("parameters").append_column("parameters", to_vectors(parameters))
+    return parameters
 
 
 def _adagrad_step(parameters: np.ndarray, pairs: np.ndarray, learning_rate: float) -> None:
@@ -161,7 +185,7 @@ def _adagrad_step(parameters: np.ndarray, pairs: np.ndarray, learning_rate: floa
 def _average(replicas: pa.Table) -> pa.Table:
     """Give all replicas of a token their mean, weighted by how much of its loss each shard saw."""
     replicas = replicas.sort_by("shard")
-    owners = replicas["token"].combine_chunks().dictionary_encode().indices.to_numpy()
+    owners = replicas["token_id"].combine_chunks().dictionary_encode().indices.to_numpy()
     mass = replicas["mass"].to_numpy()
     sums = np.stack([np.bincount(owners, mass * column) for column in to_matrix(replicas["parameters"]).T], axis=1)
     means = (sums / np.bincount(owners, mass)[:, None]).astype(np.float32)

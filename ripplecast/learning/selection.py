@@ -20,16 +20,18 @@ MAX_EPOCHS_PER_VALIDATION = 12
 
 @dataclass
 class EarlyStopping:
-    """Keeps the first epoch, and then any whose metrics all strictly beat the kept one's."""
+    """Keeps the first epoch, and then any whose metrics all beat the kept one's by more than the share ``min_gain``."""
 
     patience: int
+    min_gain: float = 0.0
     kept_metrics: tuple[float | None, ...] | None = None
     n_misses: int = 0
 
     def keeps(self, *metrics: float | None) -> bool:
         """Decide on the next epoch. A metric that is None, then or now, is no gain."""
         is_kept = self.kept_metrics is None or all(
-            None not in (new, old) and new > old for new, old in zip(metrics, self.kept_metrics, strict=True)
+            None not in (new, old) and new > old + self.min_gain * abs(old)
+            for new, old in zip(metrics, self.kept_metrics, strict=True)
         )
         self.kept_metrics, self.n_misses = (metrics, 0) if is_kept else (self.kept_metrics, self.n_misses + 1)
         return is_kept
@@ -41,6 +43,15 @@ class EarlyStopping:
             return float("inf")
         return self.patience - self.n_misses + (self.kept_metrics is None)
 
+    def batches[Trained](self, epochs: Iterator[Trained]) -> Iterator[list[Trained]]:
+        """Pull the epochs that are certain to run, so that one job can validate them, until patience runs out.
+
+        Each must be put to ``keeps`` before the next batch is asked for. That decides exactly as validating
+        them one by one would.
+        """
+        while trained := list(islice(epochs, min(self.epochs_certain_to_run, MAX_EPOCHS_PER_VALIDATION))):
+            yield trained
+
 
 class EpochReport(NamedTuple):
     epoch: int
@@ -75,18 +86,20 @@ def select_epoch(
     loss: str,
     patience: int,
     on_kept: Callable[[Selected], None] | None = None,
+    measure_train_losses: Callable[[Sequence[Network]], Sequence[float]] | None = None,
 ) -> Selected:
     """Pull trained networks and their losses from ``epochs`` until it ends or patience runs out.
 
     Each network is compared by ``metrics`` on all rows ``(inputs, label)`` of ``validation``, where its
     ``loss`` is reported too; both name columns of ``evaluate``. Without validation every epoch is kept,
-    so the last one is selected. Epochs that are certain to run are trained first and then validated in
-    one job, which decides exactly as validating them one by one would.
+    so the last one is selected. With ``measure_train_losses``, the finished networks are scored on the
+    training rows in place of the losses that were added up while they were still moving.
     """
     stopping, history, kept = EarlyStopping(patience), [], None
-    while trained := list(islice(epochs, min(stopping.epochs_certain_to_run, MAX_EPOCHS_PER_VALIDATION))):
-        results = _validate([network for network, _ in trained], validation)
-        for (network, train_loss), result in zip(trained, results):
+    for trained in stopping.batches(epochs):
+        networks, running_losses = zip(*trained)
+        train_losses = measure_train_losses(networks) if measure_train_losses else running_losses
+        for network, train_loss, result in zip(networks, train_losses, _validate(networks, validation)):
             is_kept = validation is None or stopping.keeps(*map(result.get, metrics))
             measured = map(result.get, (loss, "rce", "ap"))
             history.append(EpochReport(len(history) + 1, train_loss, *measured, is_kept, stopping.n_misses))
@@ -98,7 +111,7 @@ def select_epoch(
     return Selected(kept, history)
 
 
-def _validate(networks: list[Network], validation: DataFrame | None) -> list[dict]:
+def _validate(networks: Sequence[Network], validation: DataFrame | None) -> list[dict]:
     results = {}
     if validation is not None:
         scores = F.posexplode(probabilities(networks, "inputs")).alias("candidate", "score")

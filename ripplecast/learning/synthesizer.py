@@ -14,32 +14,57 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED, normal_vector
 from ripplecast.functions.losses import LOWEST_LOGARITHM, surprise
+from ripplecast.functions.vectors import single_precision
 from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.learning.gradients import Adam, Dense, State, backward, forward, initial_state, stack, to_network
 from ripplecast.learning.moments import Moments
 from ripplecast.operators.networks import Network
-from ripplecast.operators.shards import add_totals, cached_shards, shard_count
+from ripplecast.operators.shards import Shards, add_totals, shard_count
 
 logger = logging.getLogger(__name__)
 
 NOISE_WIDTH = 100
 SYNTHESIZER_WIDTHS, DISCRIMINATOR_WIDTHS = (256, 256, 256), (256, 128, 64)
-# A batch is this share of the positives, within MIN_BATCH_SIZE and the schedule's batch size.
-BATCH_SHARE, MIN_BATCH_SIZE = 0.0125, 32
-SYNTHESIZER_SCHEDULE = Schedule(epochs=10, batch_size=512, learning_rate=4e-4)
-# The discriminator learns in one epoch out of this many, with steps as many times longer. In the others it
-# stands still, so that the synthesizer can catch up.
-DISCRIMINATOR_PERIOD = 5
+SYNTHESIZER_SCHEDULE = Schedule(epochs=100, batch_size=32, learning_rate=4e-4)
+# Batch statistics need this many synthetic rows, however few real ones there are.
+MIN_SYNTHETIC_ROWS = 32
 ADAM_MOMENTUM = 0.5
-MOMENT_WEIGHT, CORRELATION_WEIGHT = 3.0, 0.2
+CORRELATION_WEIGHT = 0.2
 MIN_DEVIATION = 1e-3
-# The standard deviation of max(0, z) for a standard normal z.
-RECTIFIED_DEVIATION = math.sqrt((1 - 1 / math.pi) / 2)
+RANDOM_WEIGHT_SHARE, CALIBRATION_ROWS = 0.1, 4_096
 DEFAULT_SYNTHETIC_RATIO = 0.5
 
 
+@dataclass(frozen=True)
+class GameRules:
+    """How the two networks play.
+
+    The discriminator learns in one epoch out of ``discriminator_period``, at ``discriminator_pace`` times the
+    learning rate, and rests in the others so that the synthesizer can catch up. A pace of 0 freezes it. Meanwhile
+    the synthesizer would drift toward whatever fools it; with a ``moment_weight`` above 0, it must also match the
+    means, spreads and correlations of the real rows (Salimans et al., 2016).
+
+    The synthesizer ends in tanh. With ``clip_real_rows`` the discriminator learns from real rows within that range,
+    as it would otherwise win on values that cannot be imitated and teach nothing about the rest.
+
+    All shards together take ``batch_share`` of the positives in a step, each at least the schedule's batch size,
+    and at most ``max_batch_size`` if that is given.
+    """
+
+    discriminator_period: int = 5
+    discriminator_pace: float = 5.0
+    moment_weight: float = 1.0
+    clip_real_rows: bool = True
+    batch_share: float = 0.0125
+    max_batch_size: int | None = None
+
+    def batch_size(self, n_positives: int, least: int) -> int:
+        size = max(int(self.batch_share * n_positives / shard_count(n_positives)), least)
+        return min(size, self.max_batch_size or size)
+
+
 class AdversarialLosses(NamedTuple):
-    """Means per row. A score is the discriminator's belief that a row is real."""
+    """Means per row, with real rows never clipped. A score is the discriminator's belief that a row is real."""
 
     real_score: float
     real_loss: float
@@ -56,26 +81,20 @@ class AdversarialEpoch(NamedTuple):
 
 
 def fit_synthesizer(
-    positives: DataFrame, n_positives: int, schedule: Schedule = SYNTHESIZER_SCHEDULE
+    positives: DataFrame, n_positives: int, schedule: Schedule = SYNTHESIZER_SCHEDULE, rules: GameRules = GameRules()
 ) -> Iterator[AdversarialEpoch]:
-    """Train on rows ``(row_id, features)``, yielding both networks after every epoch.
-
-    The synthesizer ends in tanh. Real rows are clipped to its range, as the discriminator would
-    otherwise win on values that cannot be imitated and teach nothing about the rest. While the
-    discriminator rests, the synthesizer would drift toward whatever fools it; matching the means,
-    spreads and correlations of the real rows as well (Salimans et al., 2016) holds it in place.
-    """
+    """Train on rows ``(row_id, features)``, yielding both networks after every epoch."""
     if not n_positives:
         logger.warning("There are no positive rows to imitate")
         return
-    batch_size = max(int(n_positives * BATCH_SHARE), MIN_BATCH_SIZE)
-    schedule = replace(schedule, batch_size=min(batch_size, schedule.batch_size)).for_rows(n_positives)
-    clipped = F.expr("transform(features, value -> float(least(greatest(value, -1), 1))) AS features")
-    with cached_shards(positives, [clipped], n_positives, schedule.seed) as shards:
-        game = _Game.imitating(Moments.of(shards), schedule.learning_rate)
+    schedule = replace(schedule, batch_size=rules.batch_size(n_positives, schedule.batch_size))
+    clipped = F.expr("transform(features, value -> least(greatest(value, -1F), 1F))")
+    with Shards.of(positives, [single_precision("features")], n_positives, schedule.seed).cached() as shards:
+        moments = Moments.of(shards.select(clipped.alias("features")) if rules.clip_real_rows else shards)
+        game = _Game.imitating(moments, schedule.learning_rate, rules)
         state = game.starting_state(schedule.seed)
         for number in range(1, schedule.epochs + 1):
-            step = partial(game.step, critic_learns=(number - 1) % DISCRIMINATOR_PERIOD == 0)
+            step = partial(game.step, critic_learns=(number - 1) % rules.discriminator_period == 0)
             epoch = run_epoch(shards, state, step, schedule, number)
             state, losses = epoch.state, AdversarialLosses(*epoch.mean_losses.tolist())
             logger.info("Epoch %d: %s", number, losses)
@@ -93,39 +112,60 @@ class _Game:
     deviation: np.ndarray
     correlation: np.ndarray
     learning_rate: float
+    rules: GameRules
 
     @classmethod
-    def imitating(cls, real: Moments, learning_rate: float) -> "_Game":
+    def imitating(cls, real: Moments, learning_rate: float, rules: GameRules) -> "_Game":
         width, deviation = len(real.mean), real.deviation + MIN_DEVIATION
         maker = stack("maker", [NOISE_WIDTH, *SYNTHESIZER_WIDTHS, width], "relu", "tanh")
         critic = stack("critic", [width, *DISCRIMINATOR_WIDTHS, 1], "leaky_0.2", "sigmoid", normalised=False)
         moments = (real.mean, deviation, real.covariance / np.outer(deviation, deviation))
-        return cls(maker, critic, *(values.astype(np.float32) for values in moments), learning_rate)
+        return cls(maker, critic, *(values.astype(np.float32) for values in moments), learning_rate, rules)
 
     def starting_state(self, seed: int) -> State:
-        """Random networks, with the synthesizer's output layer scaled to the real means and spreads."""
-        state = initial_state(self.maker + self.critic, np.random.default_rng(seed))
-        weights, bias = (state[f"{self.maker[-1].name}.{part}"] for part in ("weights", "bias"))
-        centre = self.mean.clip(-0.9, 0.9)
-        bias[:] = np.arctanh(centre)
-        weights -= weights.mean(axis=1, keepdims=True)
-        spread = np.linalg.norm(weights, axis=1) * RECTIFIED_DEVIATION * (1 - centre**2)
-        weights *= (self.deviation / spread)[:, None]
+        """A random discriminator, and a synthesizer whose every feature rises with one noise value of its own.
+
+        The units between the two bend at different points, so the discriminator's verdicts can reshape a feature,
+        say into the two modes of a flag, within a few hundred steps. From dense random weights that takes far
+        longer. The output begins with about the real means and spreads.
+        """
+        rng = np.random.default_rng(seed)
+        state, (first, *hidden, output) = initial_state(self.maker + self.critic, rng), self.maker
+        units = np.arange(first.outputs)
+        turn, feature = np.divmod(units, output.outputs)
+        sign = (-1) ** turn
+        for layer in self.maker:
+            layer.weights(state)[:] *= RANDOM_WEIGHT_SHARE
+        first.weights(state)[units, feature % NOISE_WIDTH] += sign
+        state[f"{first.name}.norm_shift"][:] = sign * np.linspace(-1, 1, turn[-1] + 1)[turn]
+        for layer in hidden:
+            layer.weights(state)[units, units] += 1
+            state[f"{layer.name}.norm_shift"][:] = 1
+        output.weights(state)[feature, units] += sign
+
+        noise, centre = rng.standard_normal((CALIBRATION_ROWS, NOISE_WIDTH), np.float32), self.mean.clip(-0.9, 0.9)
+        sums = forward(self.maker[:-1], state, noise, rng)[0] @ output.weights(state).T
+        gain = np.minimum(self.deviation / (1 - centre**2), 1) / sums.std(axis=0)
+        output.weights(state)[:] *= gain[:, None]
+        state[f"{output.name}.bias"][:] = np.arctanh(centre) - gain * sums.mean(axis=0)
         return state
 
     def step(self, state: State, rng: np.random.Generator, real: np.ndarray, critic_learns: bool) -> list[float]:
-        noise = rng.standard_normal((max(len(real), MIN_BATCH_SIZE), NOISE_WIDTH), np.float32)
+        noise = rng.standard_normal((max(len(real), MIN_SYNTHETIC_ROWS), NOISE_WIDTH), np.float32)
         made, maker_traces = forward(self.maker, state, noise, rng)
-        real_scores, real_traces = forward(self.critic, state, real, rng)
+        real_scores, _ = forward(self.critic, state, real, rng)
         made_scores, made_traces = forward(self.critic, state, made, rng)
 
         _, fooling_slope = backward(made_traces, state, made_scores - 1, from_logits=True)
-        slope = fooling_slope + MOMENT_WEIGHT * self._moment_slope(made)
+        slope = fooling_slope + self.rules.moment_weight * self._moment_slope(made)
         Adam(self.learning_rate, ADAM_MOMENTUM, name="maker").update(state, backward(maker_traces, state, slope)[0])
         if critic_learns:
-            verdicts = ((real_traces, (real_scores - 1) / len(real)), (made_traces, made_scores / len(made)))
+            shown = real.clip(-1, 1) if self.rules.clip_real_rows else real
+            shown_scores, shown_traces = forward(self.critic, state, shown, rng)
+            verdicts = ((shown_traces, (shown_scores - 1) / len(real)), (made_traces, made_scores / len(made)))
             gradients = add_totals(backward(traces, state, errors, from_logits=True)[0] for traces, errors in verdicts)
-            Adam(self.learning_rate * DISCRIMINATOR_PERIOD, ADAM_MOMENTUM, name="critic").update(state, gradients)
+            rate = self.learning_rate * self.rules.discriminator_pace
+            Adam(rate, ADAM_MOMENTUM, name="critic").update(state, gradients)
 
         losses = (real_scores, _surprise(real_scores), made_scores, _surprise(1 - made_scores), _surprise(made_scores))
         return [values.mean() * len(real) for values in losses]

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripplecast.functions.draws import position_seed
 from ripplecast.functions.labels import label
 from ripplecast.functions.tokens import token_array
 from ripplecast.functions.vectors import single_precision
@@ -13,12 +14,18 @@ from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.learning.gradients import Adam, State, backward, forward, initial_state, stack, to_network
 from ripplecast.learning.selection import Selected, select_epoch
 from ripplecast.operators.networks import Network
-from ripplecast.operators.sampling import DEFAULT_TRAIN_RATIO, ClassBalancer, split_by_class, with_dropout_mean
-from ripplecast.operators.shards import Shards, cached_shards, deal
+from ripplecast.operators.sampling import (
+    DEFAULT_KEPT_WORDS,
+    DEFAULT_TRAIN_RATIO,
+    ClassBalancer,
+    split_by_class,
+    with_dropout_mean,
+)
+from ripplecast.operators.shards import Shards, deal
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.session import checkpoint
 
-TEXT_ENCODER_SCHEDULE = Schedule(epochs=10, batch_size=256, learning_rate=0.01, patience=5, enough_updates=1_000)
+TEXT_ENCODER_SCHEDULE = Schedule(epochs=10, batch_size=256, learning_rate=0.01, patience=5)
 UNIT_DROPOUT = 0.2
 # Likes are common enough to learn from as they are.
 TARGETS_LEFT_UNBALANCED = ("like",)
@@ -39,7 +46,8 @@ def fit_text_encoder(
     """
     split = split_by_class(log, label(target), train_ratio, schedule.seed)
     labelled = log.withColumn("label", label(target))
-    train = labelled.where(split.is_train).select("row_id", "label", token_array(log).alias("tokens"))
+    tokens = vectors.slots(token_array(log)) if vectors.is_small else token_array(log)
+    train = labelled.where(split.is_train).select("row_id", "label", tokens.alias("tokens"))
     if target in TARGETS_LEFT_UNBALANCED:
         train, log_odds_added = train.withColumn("copy", F.lit(0)), 0.0
     else:
@@ -50,8 +58,8 @@ def fit_text_encoder(
     if split.n_validation:
         means = vectors.with_mean(labelled.where(~split.is_train))
         validation = checkpoint(means.selectExpr("text_vector AS inputs", "label"))
-    with cached_shards(train, train.columns, split.n_train, schedule.seed, _DRAW_KEY) as texts:
-        epochs = _epochs(texts, vectors, schedule.for_rows(split.n_train), log_odds_added)
+    with Shards.of(train, train.columns, split.n_train, schedule.seed, _DRAW_KEY).cached() as texts:
+        epochs = _epochs(texts, vectors, schedule, log_odds_added)
         return select_epoch(epochs, validation, ("ap",), "log_loss", schedule.patience)
 
 
@@ -75,8 +83,12 @@ def _epochs(
 
 
 def _noisy_means(texts: Shards, vectors: WordVectors, seed: int, epoch: int) -> Shards:
-    """Every copy of a row loses other words in every epoch."""
-    rows = with_dropout_mean(texts.rows, "tokens", vectors, seed=seed << 16 | epoch, keys=_DRAW_KEY)
-    if not vectors.is_small:
+    """Every copy of a row loses other words in every epoch, the same ones whichever way they are looked up."""
+    epoch_seed = seed << 16 | epoch
+    if vectors.is_small:
+        means = vectors.mean_of_random_slots("tokens", position_seed(epoch_seed, *_DRAW_KEY), DEFAULT_KEPT_WORDS)
+        rows = texts.rows.withColumn("text_vector", means)
+    else:
+        rows = with_dropout_mean(texts.rows, "tokens", vectors, seed=epoch_seed, keys=_DRAW_KEY)
         rows = deal(rows, _DRAW_KEY, texts.count, seed)
     return Shards(rows.select(single_precision("text_vector"), "label"), texts.count)

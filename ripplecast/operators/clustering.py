@@ -51,11 +51,11 @@ class ScaledMeans:
 
     @classmethod
     def fit_transform(
-        cls, log: DataFrame, vectors: WordVectors, keep: Sequence[Column | str]
+        cls, log: DataFrame, vectors: WordVectors, keep: Sequence[Column | str], ranges: MinMaxScaler | None = None
     ) -> tuple["ScaledMeans", DataFrame]:
-        """The fitted scaler, and ``keep`` with the scaled ``text_vector``. The texts are read only once."""
+        """The scaler, fitted unless ``ranges`` are given, and ``keep`` with the scaled ``text_vector``."""
         means = checkpoint(vectors.with_mean(log).select(*keep, "text_vector"))
-        ranges = MinMaxScaler.fit(means, "text_vector", vectors.width)
+        ranges = ranges or MinMaxScaler.fit(means, "text_vector", vectors.width)
         return cls(vectors, ranges), means.withColumn("text_vector", ranges.scaled("text_vector"))
 
     def transform(self, log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ A network table has one row per unit: ``network``, ``layer`` (from 1), ``unit``
 null among those four is not normalised.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,6 +73,11 @@ class Network:
     def widths(self) -> list[int]:
         return [self.layers[0].weights.shape[1], *(len(layer.bias) for layer in self.layers)]
 
+    @property
+    def fingerprint(self) -> str:
+        values = [part.ravel() for layer in self.layers for part in layer.as_affine()]
+        return hashlib.sha256(np.concatenate(values)).hexdigest()
+
     def without_output_layer(self) -> "Network":
         return Network(self.layers[:-1])
 

@@ -4,7 +4,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +46,26 @@ class Shards:
 
     rows: DataFrame
     count: int
+    fan_in: int | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, columns: Sequence[Column | str], n_rows: int, seed: int, keys: Sequence[str] = ("row_id",)
+    ) -> "Shards":
+        """Deal ``columns`` of about ``n_rows`` rows into a checkpoint, so that losing an executor costs only a read."""
+        count = min(shard_count(n_rows), MAX_CACHED_SHARDS)
+        return cls(checkpoint(deal(rows, keys, count, seed).select(*columns)), count)
 
     def select(self, *columns: Column | str) -> "Shards":
-        return Shards(self.rows.select(*columns), self.count)
+        return replace(self, rows=self.rows.select(*columns))
+
+    @contextmanager
+    def cached(self) -> Iterator["Shards"]:
+        cached = self.rows.persist()
+        try:
+            yield replace(self, rows=cached)
+        finally:
+            cached.unpersist()
 
     def sum_batches(self, summarise: Callable[..., Totals]) -> Totals:
         """The sum of ``summarise(*columns)`` over all batches; empty if there are no rows."""
@@ -57,8 +74,8 @@ class Shards:
     def sum_shards(self, summarise: Callable[[Iterator[Batch], int], Totals]) -> Totals:
         """The sum of ``summarise(batches, shard_number)`` over all shards.
 
-        Results are added up in a tree and in shard order, so no process receives more than ``FAN_IN``
-        of them and the sum is the same in every run.
+        Results are added up in a tree and in shard order, so no process receives more than ``fan_in``
+        of them, by default ``FAN_IN``, and the sum is the same in every run.
         """
 
         def summarise_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,28 +87,13 @@ class Shards:
             return pa.table({"shard": [key[0].as_py()], "totals": [pickle.dumps(_add_partials(partials))]})
 
         partials, remaining = self.rows.mapInArrow(summarise_shard, _PARTIAL_SCHEMA), self.count
-        while remaining > FAN_IN:
-            partials = partials.groupBy(F.expr(f"shard div {FAN_IN}")).applyInArrow(combine, _PARTIAL_SCHEMA)
-            remaining = math.ceil(remaining / FAN_IN)
+        fan_in = self.fan_in or FAN_IN
+        while remaining > fan_in:
+            partials = partials.groupBy(F.expr(f"shard div {fan_in}")).applyInArrow(combine, _PARTIAL_SCHEMA)
+            remaining = math.ceil(remaining / fan_in)
         return _add_partials(partials.toArrow())
 
 
-@contextmanager
-def cached_shards(
-    rows: DataFrame, columns: Sequence[Column | str], n_rows: int, seed: int, keys: Sequence[str] = ("row_id",)
-) -> Iterator[Shards]:
-    """Deal ``columns`` of about ``n_rows`` rows into shards and keep them cached for the block.
-
-    The cache sits on a checkpoint, so losing an executor costs a read and not the pipeline upstream.
-    """
-    count = min(shard_count(n_rows), MAX_CACHED_SHARDS)
-    cached = checkpoint(deal(rows, keys, count, seed).select(*columns)).persist()
-    try:
-        yield Shards(cached, count)
-    finally:
-        cached.unpersist()
-
-
 def add_totals(parts: Iterable[Totals]) -> Totals:
     result: Totals = {}
     for part in parts:

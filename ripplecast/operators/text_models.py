@@ -135,6 +135,7 @@ class EncodedText:
     def save(self, version: Version) -> None:
         self.vectors.save(version)
         self.encoder.save(version, "text_encoder")
+        version.details["encoder_fingerprint"] = self.encoder.fingerprint
 
     @classmethod
     def load(cls, version: Version) -> "EncodedText":

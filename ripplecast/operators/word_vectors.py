@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ripplecast.functions.draws import position_draws
 from ripplecast.functions.tokens import TEXT_COLUMN, list_text, token_array
 from ripplecast.functions.vectors import to_matrix, to_vectors, vector_of
 from ripplecast.operators.lookup import broadcast_if_small, fits_broadcast, lookup_join
@@ -79,6 +80,30 @@ class WordVectors:
         """Add ``n_known`` and ``text_vector``, the plain mean over the known occurrences."""
         return self._unweighted.pool(log, keys)
 
+    def slots(self, tokens: Column) -> Column:
+        """For a small table: each token's place in it, or -1. Cached, these spare later passes every lookup."""
+        shared = self._unweighted._shared
+
+        def find_slots(lists: pa.Array) -> pa.Array:
+            found = pc.index_in(lists.values, value_set=shared.value[0])
+            return pa.ListArray.from_arrays(lists.offsets, found.fill_null(-1))
+
+        return F.arrow_udf(find_slots, "array<int>")(tokens)
+
+    def mean_of_random_slots(self, slots: Column | str, seed: Column, share: float) -> Column:
+        """The mean vector at the positions of ``slots`` that ``random_positions`` picks for this ``position_seed``."""
+        shared = self._unweighted._shared
+
+        def random_means(lists: pa.Array, seeds: pa.Array) -> pa.Array:
+            rows, found = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+            positions = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(lists)))[rows]
+            kept = (found >= 0) & (position_draws(seeds.to_numpy()[rows], positions) < share)
+            _, token_weights, dimensions = shared.value
+            terms = _weigh_terms(rows[kept], found[kept], token_weights, as_tfidf=False)
+            return to_vectors(_weighted_means(terms, len(lists), dimensions))
+
+        return F.arrow_udf(random_means, "array<double>")(slots, seed)
+
     def weighted(self, weights: DataFrame, default: float, as_tfidf: bool = False) -> "WeightedVectors":
         """Attach ``weights``, a table ``(token, weight)`` of known tokens; those it lacks get ``default``."""
         table = self.table.join(broadcast_if_small(weights, self.n_bytes), "token", "left").select(
@@ -133,7 +158,8 @@ class WeightedVectors:
         def weighted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, token_weights, _ = shared.value
             for batch in batches:
-                rows, found, tf, weight = _weigh_terms(batch[TEXT_COLUMN], vocabulary, token_weights, as_tfidf)
+                occurrences = _find_tokens(batch[TEXT_COLUMN], vocabulary)
+                rows, found, tf, weight = _weigh_terms(*occurrences, token_weights, as_tfidf)
                 terms = {"token": vocabulary.take(found), "tf": tf, "token_weight": token_weights[found]}
                 yield pa.record_batch({key: batch[key].take(rows) for key in keys} | terms | {"weight": weight})
 
@@ -160,7 +186,9 @@ class WeightedVectors:
 
         def pooled_vector(batch: pa.Array) -> pa.Array:
             texts = batch.fill_null("").dictionary_encode()
-            return to_vectors(_weighted_means(texts.dictionary, *shared.value, as_tfidf)[texts.indices.to_numpy()])
+            vocabulary, token_weights, dimensions = shared.value
+            terms = _weigh_terms(*_find_tokens(texts.dictionary, vocabulary), token_weights, as_tfidf)
+            return to_vectors(_weighted_means(terms, len(texts.dictionary), dimensions)[texts.indices.to_numpy()])
 
         return {"n_known": F.arrow_udf(known_count, "int"), "text_vector": F.arrow_udf(pooled_vector, "array<double>")}
 
@@ -225,9 +253,8 @@ def _find_tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     return pc.list_parent_indices(pieces).to_numpy()[known], found[known]
 
 
-def _weigh_terms(texts: pa.Array, vocabulary: pa.Array, token_weights: np.ndarray, as_tfidf: bool) -> _Terms:
+def _weigh_terms(rows: np.ndarray, found: np.ndarray, token_weights: np.ndarray, as_tfidf: bool) -> _Terms:
     """Terms come in vocabulary order, so the order of a text does not even change the last bit of a sum."""
-    rows, found = _find_tokens(texts, vocabulary)
     cells, tf = np.unique(rows << 32 | found, return_counts=True)
     rows, found = cells >> 32, cells & 0xFFFFFFFF
     weight = token_weights[found]
@@ -237,12 +264,10 @@ def _weigh_terms(texts: pa.Array, vocabulary: pa.Array, token_weights: np.ndarra
     return _Terms(rows, found, tf.astype(np.int32), weight)
 
 
-def _weighted_means(
-    texts: pa.Array, vocabulary: pa.Array, token_weights: np.ndarray, dimensions: np.ndarray, as_tfidf: bool
-) -> np.ndarray:
-    rows, found, tf, weight = _weigh_terms(texts, vocabulary, token_weights, as_tfidf)
+def _weighted_means(terms: _Terms, n_texts: int, dimensions: np.ndarray) -> np.ndarray:
+    rows, found, tf, weight = terms
     share = weight * (tf / np.bincount(rows, tf)[rows])
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    means = np.zeros((len(texts), len(dimensions)))
+    means = np.zeros((n_texts, len(dimensions)))
     means[rows[starts]] = np.column_stack([np.add.reduceat(share * values[found], starts) for values in dimensions])
     return means

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.labels import engagement_class
-from ripplecast.learning.autoencoder import WHOLE_STAGE, AutoencoderSettings, fit_autoencoder
+from ripplecast.functions.vectors import mean_squared_error, single_precision
+from ripplecast.learning.autoencoder import (
+    WHOLE_STAGE,
+    AutoencoderInputs,
+    AutoencoderSettings,
+    fit_autoencoder,
+    saved_stages,
+)
 from ripplecast.learning.deep_clusters import CLUSTER_SCHEDULE, fit_deep_clusters
 from ripplecast.learning.epochs import Schedule
 from ripplecast.learning.glove import GloveSettings, fit_word_vectors
@@ -15,7 +22,9 @@ from ripplecast.learning.kmeans import DEFAULT_CLUSTERS
 from ripplecast.learning.text_encoder import TEXT_ENCODER_SCHEDULE, fit_text_encoder
 from ripplecast.operators.clustering import ClusterModel, ScaledMeans
 from ripplecast.operators.networks import Network
-from ripplecast.operators.sampling import DEFAULT_TRAIN_RATIO, Split, split_by_class
+from ripplecast.operators.sampling import DEFAULT_TRAIN_RATIO, log_fingerprint, split_by_class
+from ripplecast.operators.scaling import MinMaxScaler
+from ripplecast.operators.shards import Shards
 from ripplecast.operators.text_models import EncodedText
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.plans.model_folder import ModelFolder
@@ -23,6 +32,11 @@ from ripplecast.session import concurrently
 from ripplecast.sources.versions import Version
 
 
+def describe_split(log: DataFrame, train_ratio: float, seed: int) -> dict:
+    """Saved with whatever learns from labels, so that it is never validated on rows that it was trained on."""
+    return {"log": log_fingerprint(log), "train_ratio": train_ratio, "seed": seed}
+
+
 def train_word_vectors(log: DataFrame, models: ModelFolder, settings: GloveSettings = GloveSettings()) -> WordVectors:
     vectors = fit_word_vectors(log, settings)
     with models.word_vectors().new_version(settings=asdict(settings)) as version:
@@ -47,7 +61,8 @@ def train_text_encoder(
     folder = models.text_encoder(target)
     selected = fit_text_encoder(log, vectors, target, train_ratio, schedule)
     history = [report._asdict() for report in selected.history]
-    with folder.new_version(train_ratio=train_ratio, schedule=asdict(schedule), history=history) as version:
+    split = describe_split(log, train_ratio, schedule.seed)
+    with folder.new_version(split=split, schedule=asdict(schedule), history=history) as version:
         EncodedText(vectors, selected.network).save(version)
     return EncodedText.load(folder.require())
 
@@ -55,9 +70,10 @@ def train_text_encoder(
 def saved_or_trained_encoder(
     log: DataFrame, vectors: WordVectors, models: ModelFolder, target: str, train_ratio: float, seed: int
 ) -> EncodedText:
-    """The target's saved encoder if it was trained on ``vectors``, or else a new one."""
+    """The target's saved encoder if it was trained on ``vectors`` and this split of ``log``, or else a new one."""
     saved = models.text_encoder(target).latest()
-    if saved and WordVectors.fingerprint_in(saved) == vectors.fingerprint:
+    has_vectors = saved and WordVectors.fingerprint_in(saved) == vectors.fingerprint
+    if has_vectors and saved.details.get("split") == describe_split(log, train_ratio, seed):
         return EncodedText.load(saved)
     return train_text_encoder(log, vectors, models, target, train_ratio, replace(TEXT_ENCODER_SCHEDULE, seed=seed))
 
@@ -77,31 +93,49 @@ class ClusterPretraining:
     @property
     def rows(self) -> DataFrame:
         """``row_id``, ``engagement_class``, ``is_train`` and the scaled mean vector ``inputs``."""
-        return self._prepared[1]
+        return self._inputs.rows
 
     def train_autoencoder(self, stop_after: str = WHOLE_STAGE) -> dict[str, Version]:
         """Train the stages that have no checkpoint yet, and return the checkpoints by stage."""
         folder = self.models.autoencoder(self.settings.tied)
-        return fit_autoencoder(lambda: self._prepared[1:], self.vectors, folder, self.settings, stop_after)
+        return fit_autoencoder(lambda: self._inputs, self.vectors, folder, self.settings, stop_after)
+
+    def reconstructions(self) -> DataFrame:
+        """Each row's ``split_name``, ``code``, ``reconstruction`` and errors under the saved autoencoder."""
+        saved = self.train_autoencoder()[WHOLE_STAGE]
+        encoder, decoder = Network.load(saved, "encoder"), Network.load(saved, "decoder")
+        coded = self.rows.withColumn("code", encoder.apply("inputs"))
+        return coded.withColumn("reconstruction", decoder.apply("code")).select(
+            "row_id",
+            F.expr("if(is_train, 'train', 'validation') AS split_name"),
+            "code",
+            "reconstruction",
+            mean_squared_error("inputs", "reconstruction", self.vectors.width).alias("reconstruction_mse"),
+            F.lit(saved.details["validation_mse"]).cast("double").alias("validation_mse"),
+        )
 
     def train_clusters(self, k: int = DEFAULT_CLUSTERS, schedule: Schedule = CLUSTER_SCHEDULE) -> ClusterModel:
         encoder = Network.load(self.train_autoencoder()[WHOLE_STAGE], "encoder")
-        inputs, rows, split = self._prepared
         layers = self.settings.encoder_layers(self.vectors.width)
-        fitted = fit_deep_clusters(rows.where("is_train"), split.n_train, layers, encoder, k, schedule)
+        fitted = fit_deep_clusters(self._inputs.train, layers, encoder, k, schedule)
         folder = self.models.clusters(self.settings.tied)
         history = [epoch._asdict() for epoch in fitted.history]
         with folder.new_version(schedule=asdict(schedule), history=history) as version:
-            ClusterModel(inputs, fitted.encoder, fitted.centres).save(version)
+            ClusterModel(self._inputs.scaler, fitted.encoder, fitted.centres).save(version)
         return ClusterModel.load(folder.require(), self.vectors)
 
     @cached_property
-    def _prepared(self) -> tuple[ScaledMeans, DataFrame, Split]:
+    def _inputs(self) -> AutoencoderInputs:
+        """Saved stages bring their own input ranges, as their weights suit no others."""
         log = self.log.withColumn("engagement_class", engagement_class())
         ratio, seed = self.settings.train_ratio, self.settings.schedule.seed
-        (inputs, scaled), split = concurrently(
+        saved = saved_stages(self.models.autoencoder(self.settings.tied), self.vectors, self.settings)
+        ranges = next((MinMaxScaler(**version.details["input_ranges"]) for version in saved.values()), None)
+        (scaler, scaled), split = concurrently(
             log.sparkSession,
-            lambda: ScaledMeans.fit_transform(log, self.vectors, ["row_id", "engagement_class"]),
+            lambda: ScaledMeans.fit_transform(log, self.vectors, ["row_id", "engagement_class"], ranges),
             lambda: split_by_class(log, F.col("engagement_class"), ratio, seed),
         )
-        return inputs, scaled.withColumn("is_train", split.is_train).withColumnRenamed("text_vector", "inputs"), split
+        rows = scaled.withColumn("is_train", split.is_train).withColumnRenamed("text_vector", "inputs")
+        train = Shards.of(rows.where("is_train"), [single_precision("inputs"), "engagement_class"], split.n_train, seed)
+        return AutoencoderInputs(scaler, rows, split, train)

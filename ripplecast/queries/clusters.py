@@ -14,7 +14,7 @@ from ripplecast.learning.kmeans import fit_centres, refine_centres
 from ripplecast.operators.clustering import ClusterModel, ScaledMeans
 from ripplecast.operators.matching import contingency, match_clusters
 from ripplecast.operators.networks import Network
-from ripplecast.operators.shards import Shards, cached_shards
+from ripplecast.operators.shards import Shards
 from ripplecast.operators.text_models import TfIdfText
 from ripplecast.operators.vocabulary import distinct_texts
 from ripplecast.queries.tables import Tables
@@ -59,7 +59,7 @@ def _assigned(tables: Tables, keep: Sequence[Column | str], log: DataFrame | Non
 def _weighted_codes(tables: Tables) -> AbstractContextManager[Shards]:
     """Each distinct text is encoded once and weighted by its rows, which shortens every k-means pass."""
     encoded = _encoded(tables, ["row_id", "copies"], distinct_texts(tables.read("train_log")))
-    return cached_shards(encoded, ["code", F.col("copies").alias("weight")], encoded.count(), DEFAULT_SEED)
+    return Shards.of(encoded, ["code", F.col("copies").alias("weight")], encoded.count(), DEFAULT_SEED).cached()
 
 
 def scaled_mean_vectors(spark: SparkSession, folder: str) -> DataFrame:

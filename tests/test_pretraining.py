@@ -8,18 +8,25 @@ import pytest
 
 from ripplecast.learning import autoencoder
 from ripplecast.learning.autoencoder import WHOLE_STAGE, AutoencoderSettings
+from ripplecast.learning.deep_clusters import CLUSTER_SCHEDULE, fit_deep_clusters
 from ripplecast.learning.epochs import Schedule
 from ripplecast.learning.glove import GloveSettings, fit_word_vectors
-from ripplecast.operators.clustering import ClusterModel
+from ripplecast.learning.gradients import forward, initial_state, to_network
+from ripplecast.learning.synthesizer import SYNTHESIZER_SCHEDULE, GameRules, fit_synthesizer
+from ripplecast.learning.text_encoder import fit_text_encoder
+from ripplecast.operators.clustering import ClusterModel, closeness, divergence, shares, sharpen
+from ripplecast.operators.lookup import BROADCAST_SETTING
 from ripplecast.operators.networks import Network
+from ripplecast.operators.shards import Shards
+from ripplecast.operators.small_tables import small_frame
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.plans.model_folder import ModelFolder
-from ripplecast.plans.pretraining import ClusterPretraining, train_text_encoder
+from ripplecast.plans.pretraining import ClusterPretraining, saved_or_trained_encoder, train_text_encoder
 from ripplecast.plans.training import Oversampling, TrainingSet, train_synthesizer
 from ripplecast.queries import clusters_sql, pretraining, sampling, text_sql
 from ripplecast.queries.tables import Tables
 from ripplecast.sources.versions import MANIFEST
-from tests.support import column, lift, make_log, make_vectors, run_sql, text_log
+from tests.support import column, configured, lift, make_log, make_vectors, run_sql, text_log
 
 BRIEF = AutoencoderSettings(code_widths=(8, 4), epochs_per_layer=1, schedule=Schedule(1, 64, 0.01))
 
@@ -60,6 +67,20 @@ def test_tokens_without_pairs_get_vectors_too_and_a_seed_repeats(spark, texts):
     assert not np.allclose(vectors(seed=2, partitions=1), first)
 
 
+def test_word_vectors_and_text_encoder_are_the_same_when_nothing_can_be_broadcast(spark, tiny):
+    tables = Tables(spark, tiny)
+
+    def parameters():
+        vectors = fit_word_vectors(tables.read("train_log"), GloveSettings(epochs=2))
+        encoder = fit_text_encoder(tables.read("train_log"), tables.word_vectors, "like", 1, BRIEF.schedule).network
+        return np.array(column(vectors.table, "vector", "token")), encoder.layers[0].weights
+
+    with configured(spark, {BROADCAST_SETTING: 0}):
+        by_shuffle = parameters()
+    for expected, found in zip(by_shuffle, parameters()):
+        np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
 def test_the_text_encoder_beats_guessing_on_the_test_log(spark, small, tmp_path):
     rows = pretraining.pretrain_text_encoder(spark, small, str(tmp_path)).toPandas()
     sentences = np.stack(rows["sentence_vector"])
@@ -103,6 +124,51 @@ def test_the_autoencoder_reconstructs_and_its_clusters_are_compact(spark, small,
     assert assigned["cluster_id"].nunique() >= 8 and assigned["confidence"].between(1 / 16, 1).all()
 
 
+def test_deep_clustering_moves_encoder_and_centres_toward_its_targets(spark):
+    rng, layers = np.random.default_rng(0), BRIEF.encoder_layers(5)
+    inputs = (rng.normal(size=(3, 5)).repeat(400, axis=0) + rng.normal(0, 0.3, (1_200, 5))).astype(np.float32)
+    state = initial_state(layers, rng)
+    forward([layer._replace(dropout=0.0) for layer in layers], state, inputs, rng)
+    start = to_network(layers, state)
+    rows = small_frame(spark, zip(inputs.tolist(), np.arange(1_200) // 400), "inputs array<float>, class int")
+    # Targets sharpen as training goes on, so only the first steps aim at those of the start.
+    first_steps = replace(CLUSTER_SCHEDULE, epochs=1, batch_size=32)
+    fitted = fit_deep_clusters(Shards(rows.repartition(2), 2), layers, start, 3, first_steps)
+
+    def memberships(encoder, centres):
+        return shares(closeness(((encoder(inputs)[:, None] - centres.points) ** 2).sum(axis=2)))
+
+    before, after = memberships(start, fitted.starting_centres), memberships(fitted.encoder, fitted.centres)
+    targets = sharpen(before, before.sum(axis=0))
+    assert divergence(targets, after).mean() < 0.8 * divergence(targets, before).mean()
+    assert np.abs(fitted.centres.points - fitted.starting_centres.points).max() > CLUSTER_SCHEDULE.learning_rate
+    assert np.abs(fitted.encoder.layers[-1].weights - start.layers[-1].weights).max() > CLUSTER_SCHEDULE.learning_rate
+
+
+def test_a_reused_autoencoder_brings_its_own_input_ranges(spark):
+    vectors, models = make_vectors(spark, a=(0, 1), b=(1, 0), far=(9, 9)), ModelFolder.at(spark)
+    settings = replace(BRIEF, code_widths=(4,))
+    ClusterPretraining(text_log(spark, *["a", "b"] * 5), vectors, models, settings).train_autoencoder("layer_1")
+    later = ClusterPretraining(text_log(spark, *["a", "b", "far"] * 5), vectors, models, settings)
+    assert later.train_clusters(2, BRIEF.schedule).inputs.ranges == ([0, 0], [1, 1])
+
+
+def test_an_untied_decoder_has_its_own_weights_and_reconstructs_too(spark, small, tmp_path):
+    rows = pretraining.pretrain_autoencoder_untied(spark, small, str(tmp_path)).toPandas()
+    tied, untied = (model.set_index("row_id").sort_index() for _, model in rows.groupby("tying"))
+    inputs, held_out = scaled_inputs(small).sort_index(), tied["split_name"] == "validation"
+    assert tied["split_name"].equals(untied["split_name"])
+    for model in (tied, untied):
+        errors = ((np.stack(model["reconstruction"]) - inputs) ** 2).mean(axis=1)
+        np.testing.assert_allclose(model["reconstruction_mse"], errors)
+        np.testing.assert_allclose(model["validation_mse"], errors[held_out].mean(), rtol=1e-10)
+        assert errors[held_out].mean() <= 0.9 * inputs[held_out].var(ddof=0).mean()
+
+    whole = ModelFolder.at(spark, str(tmp_path)).autoencoder(tied=False).child(WHOLE_STAGE).require()
+    for inward, outward in zip(Network.load(whole, "encoder").layers[1:], Network.load(whole, "decoder").layers[::-1]):
+        assert not np.allclose(inward.weights, outward.weights.T)
+
+
 def test_pretraining_goes_on_where_it_stopped(spark, awkward):
     stages = pretraining.resume_cluster_pretraining(spark, awkward).collect()
     assert [stage[:4] for stage in stages] == [
@@ -158,6 +224,72 @@ def test_synthetic_rows_resemble_the_real_positives(spark, small, tmp_path):
     assert np.abs(np.log(made.std(axis=0) / spread)).mean() < 0.25
 
 
+@pytest.mark.parametrize(
+    ("learning_rate", "rules", "learns"),
+    [
+        (SYNTHESIZER_SCHEDULE.learning_rate, GameRules(), True),
+        (SYNTHESIZER_SCHEDULE.learning_rate, GameRules(discriminator_pace=0), False),
+        (1e-12, GameRules(), False),
+    ],
+)
+def test_only_the_adversarial_game_empties_the_gap_between_two_modes(spark, learning_rate, rules, learns):
+    rng = np.random.default_rng(0)
+    modes = rng.choice([-0.6, 0.6], 1_600) + rng.normal(0, 0.08, 1_600)
+    real = np.column_stack([modes, rng.normal(0, 0.3, (1_600, 3))])
+    positives = small_frame(spark, enumerate(real.tolist()), "row_id bigint, features array<double>")
+    schedule = replace(SYNTHESIZER_SCHEDULE, epochs=30, learning_rate=learning_rate)
+    *_, last = fit_synthesizer(positives, len(real), schedule, rules)
+    made = last.synthesizer(rng.standard_normal((5_000, 100)))[:, 0]
+    in_gap = (np.abs(made) < 0.3).mean()
+    assert 0.35 < (made > 0).mean() < 0.65 and (in_gap < 0.08 if learns else in_gap > 0.2)
+
+
+def test_a_synthesizer_of_sif_features_reports_its_losses_on_unclipped_rows(spark, tiny, tmp_path):
+    standing_still = Schedule(epochs=1, batch_size=32, learning_rate=1e-12)
+    history = pretraining.pretrain_synthesizer(spark, tiny, str(tmp_path), "like", "SIF", 0.5, standing_still)
+    models = ModelFolder.at(spark, str(tmp_path))
+    saved = models.synthesizer("like", "SIF").require()
+    features = models.follow(saved.details["features"])
+    prepared = TrainingSet.reopen(Tables(spark, tiny).read("train_log"), models, features)
+    real = np.array(column(prepared.features.transform(prepared.positives("like")), "features"))
+    assert (prepared.features.text.name, prepared.split.n_train) == ("SIF", 250) and np.abs(real).max() > 10
+    assert history.first().real_score == pytest.approx(Network.load(saved, "discriminator")(real).mean(), rel=1e-5)
+
+
+@pytest.fixture(scope="module")
+def imitated(spark):
+    """Options of a training set whose synthesizer is saved."""
+    rows = [{"text_tokens": "a b", "reply_ts": i % 2 or None, "author_followers": i} for i in range(24)]
+    options = {"log": make_log(spark, *rows), "language_ranks": {"en": 1}, "vectors": make_vectors(spark, a=(1, 0))}
+    options |= {"models": ModelFolder.at(spark), "targets": ["reply"]}
+    train_synthesizer(TrainingSet.prepare(**options), "reply", BRIEF.schedule)
+    assert Oversampling.plan(TrainingSet.prepare(**options), "reply").n_synthetic
+    return options
+
+
+@pytest.mark.parametrize(
+    ("change", "difference"),
+    [
+        (lambda _: {"seed": 7}, "training rows"),
+        (lambda _: {"language_ranks": {}}, "language ranks"),
+        (lambda _: {"zone": "Asia/Seoul"}, "time zone"),
+        (lambda log: {"log": log.withColumn("author_followers", log.author_followers * 2)}, "scaler statistics"),
+    ],
+)
+def test_a_synthesizer_from_another_training_set_is_refused(imitated, change, difference):
+    with pytest.raises(ValueError, match=difference):
+        Oversampling.plan(TrainingSet.prepare(**imitated | change(imitated["log"])), "reply")
+
+
+def test_a_text_encoder_from_another_split_is_trained_again(imitated, monkeypatch):
+    log, vectors, models = imitated["log"], imitated["vectors"], imitated["models"]
+    saved = train_text_encoder(log, vectors, models, "reply", schedule=BRIEF.schedule).encoder
+    monkeypatch.setattr("ripplecast.plans.pretraining.train_text_encoder", lambda *_: "trained again")
+    assert saved_or_trained_encoder(log, vectors, models, "reply", 0.8, 42).encoder.fingerprint == saved.fingerprint
+    for rows, ratio, seed in ((log, 0.5, 42), (log, 0.8, 7), (log.where("row_id > 0"), 0.8, 42)):
+        assert saved_or_trained_encoder(rows, vectors, models, "reply", ratio, seed) == "trained again"
+
+
 def test_models_are_not_combined_with_word_vectors_they_were_not_built_on(spark, tmp_path):
     log = make_log(spark, *[{"text_tokens": "a b", "reply_ts": 1}, {"text_tokens": "b"}, {"text_tokens": "a"}] * 8)
     old, new = make_vectors(spark, a=(1, 0), b=(0, 1)), make_vectors(spark, a=(0, 1), b=(1, 0))

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from ripplecast.learning import selection
-from ripplecast.learning.epochs import Schedule, run_epoch
+from ripplecast.learning import classifier, selection
+from ripplecast.learning.epochs import Epoch, Schedule, run_epoch
+from ripplecast.learning.moments import Moments
 from ripplecast.learning.selection import EarlyStopping, select_epoch
 from ripplecast.operators.shards import Shards
 from tests.support import configured
@@ -55,10 +56,22 @@ def test_impossible_schedules_are_rejected(settings):
         Schedule(*settings)
 
 
-def test_larger_logs_get_fewer_epochs_only_if_updates_are_budgeted():
-    budgeted = Schedule(12, 256, 0.1, enough_updates=2_000)
-    assert [budgeted.for_rows(n_rows).epochs for n_rows in (0, 40_000, 800_000, 10**11)] == [12, 12, 6, 3]
-    assert Schedule(12, 256, 0.1).for_rows(10**11).epochs == 12
+def test_a_gain_below_the_minimum_is_a_miss():
+    stopping = EarlyStopping(patience=2, min_gain=0.01)
+    assert [stopping.keeps(-error) for error in (1, 0.995, 0.98)] == [True, False, True]
+
+
+def test_the_learning_rate_falls_alike_under_any_limit():
+    short, long = ([Schedule(limit, 8, 0.1).declining_rate(epoch) for epoch in (1, 6, 250)] for limit in (6, 250))
+    assert short == long and short[:2] == [0.1, 0.05] and short[2] > 0
+
+
+def test_a_huge_log_gets_all_the_epochs_asked_for(monkeypatch):
+    """Made-up moments stand for a log of a hundred billion rows, and its passes are only counted."""
+    monkeypatch.setattr(classifier.Moments, "of", lambda _: Moments(10**11, np.full(3, 0.5), np.eye(3)))
+    monkeypatch.setattr(classifier, "run_epoch", lambda shards, state, *_: Epoch(state, 10**11, 0.0))
+    monkeypatch.setattr(classifier, "_summed_losses", lambda _, networks: [0.0] * len(networks))
+    assert len(classifier.fit_classifier(train=None, validation=None).history) == 250
 
 
 def test_an_epoch_sees_every_row_once_and_averages_shards_by_size(spark):
