@@ -13,10 +13,11 @@ from ripplecast.learning.autoencoder import AutoencoderSettings
 from ripplecast.learning.classifier import CLASSIFIER_SCHEDULE
 from ripplecast.learning.deep_clusters import CLUSTER_SCHEDULE
 from ripplecast.learning.glove import GloveSettings
-from ripplecast.learning.synthesizer import SYNTHESIZER_SCHEDULE
+from ripplecast.learning.synthesizer import DEFAULT_SYNTHETIC_RATIO, SYNTHESIZER_SCHEDULE, GameRules
 from ripplecast.learning.text_encoder import TEXT_ENCODER_SCHEDULE
 from ripplecast.operators.sampling import DEFAULT_TRAIN_RATIO
 from ripplecast.operators.text_models import TEXT_MODELS
+from ripplecast.plans.delivery import Recipe, load_delivery
 from ripplecast.plans.model_folder import ModelFolder
 from ripplecast.plans.prediction import Predictor
 from ripplecast.plans.pretraining import (
@@ -28,29 +29,34 @@ from ripplecast.plans.pretraining import (
 from ripplecast.plans.training import Oversampling, TrainingSet, train_classifiers, train_synthesizer
 from ripplecast.schema import TARGETS
 from ripplecast.session import build_session
-from ripplecast.sources.log_files import find_files, read_lines
 from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.prediction_files import VARIANTS
+from ripplecast.sources.versions import VersionedFolder
 
 OPTIONS = {
     "source": dict(required=True, help="folder of log files named part-NNNNN"),
     "files": dict(type=int, nargs="+", help="numbers of the log files to use (default: all)"),
+    "train-files": dict(type=int, nargs="+", required=True, help="numbers of the log files to learn from"),
+    "score-files": dict(type=int, nargs="+", required=True, help="numbers of the log files to score"),
     "strict": dict(action="store_true", help="fail on bad lines instead of setting them aside"),
     "log": dict(required=True, help="folder of the stored log table"),
     "models": dict(required=True, help="model folder"),
     "output": dict(required=True, help="folder for the prediction file"),
     "target": dict(required=True, choices=[target.name for target in TARGETS]),
-    "text-model": dict(type=str.upper, choices=list(TEXT_MODELS), default="TFIDF"),
-    "variant": dict(choices=VARIANTS, default="not_gan", help="gan if trained with synthetic positives"),
-    "languages": dict(nargs="+", default=[], help="language ids to rank, most important first"),
+    "text-model": dict(type=str.upper, choices=list(TEXT_MODELS), default=Recipe.text_model),
+    "variant": dict(choices=VARIANTS, default="gan", help="gan if trained with synthetic positives"),
+    "languages": dict(nargs="*", required=True, help="language ids to rank, most important first"),
     "zone": dict(default="UTC", help="time zone of the hour feature"),
     "train-ratio": dict(type=float, default=DEFAULT_TRAIN_RATIO, help="1 trains on all rows without validation"),
-    "synthetic-ratio": dict(type=float, default=0.0, help="synthetic positives per real one; needs a synthesizer"),
+    "synthetic-ratio": dict(type=float, default=DEFAULT_SYNTHETIC_RATIO, help="synthetic positives per real one"),
+    "moment-weight": dict(type=float, help="how strongly synthetic rows must match the real moments; 0 not at all"),
+    "clip-real-rows": dict(action=argparse.BooleanOptionalAction, help="show the discriminator real rows in [-1, 1]"),
+    "max-batch-size": dict(type=int, help="most positives per update within a shard (default: no limit)"),
     "window": dict(type=int, help="largest distance between co-occurring tokens"),
     "dimensions": dict(type=int, help="values per word vector"),
     "code-widths": dict(type=int, nargs="+", default=AutoencoderSettings.code_widths, help="encoder layer widths"),
     "untied": dict(action="store_true", help="give the decoder weights of its own"),
-    "epochs": dict(type=int, help="most passes over the training rows (default: fewer for larger logs)"),
+    "epochs": dict(type=int, help="most passes over the training rows"),
     "batch-size": dict(type=int, help="rows per update within a shard"),
     "learning-rate": dict(type=float),
     "patience": dict(type=int, help="epochs without gain before stopping; 0 never stops early"),
@@ -86,11 +92,12 @@ def clusters(spark: SparkSession, args: Namespace) -> None:
 
 def synthesizer(spark: SparkSession, args: Namespace) -> None:
     """Train the synthesizer of positive rows for one target and text model."""
-    train_synthesizer(_training_set(spark, args), args.target, _overridden(SYNTHESIZER_SCHEDULE, args))
+    schedule, rules = _overridden(SYNTHESIZER_SCHEDULE, args), _overridden(GameRules(), args)
+    train_synthesizer(_training_set(spark, args), args.target, schedule, rules)
 
 
 def classifier(spark: SparkSession, args: Namespace) -> None:
-    """Train the classifier of one target."""
+    """Train the classifier of one target, by default with the rows of its saved synthesizer."""
     training_set = _training_set(spark, args)
     oversampling = Oversampling.plan(training_set, args.target, args.synthetic_ratio)
     train_classifiers(training_set, [args.target], _overridden(CLASSIFIER_SCHEDULE, args), oversampling)
@@ -99,21 +106,31 @@ def classifier(spark: SparkSession, args: Namespace) -> None:
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score log files, with or without labels, and write the prediction file."""
     predictor = Predictor.load(ModelFolder.at(spark, args.models), [args.target], args.text_model, args.variant)
-    lines = read_lines(spark, args.source, find_files(spark, args.source, args.files))
-    predictor.score_lines(lines, args.output)
+    with VersionedFolder(spark, f"{args.output}/lines").new_version() as version:
+        log = load_delivery(args.source, args.files, LogTable.at(spark, f"{version.path}/scoring", labelled=False))
+    predictor.write_files(log, args.output)
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Do everything with default settings: load files, train what is not saved yet, and score other files."""
+    models = ModelFolder.at(spark, args.models)
+    recipe = Recipe(models, _language_ranks(args), args.target, args.text_model, args.synthetic_ratio)
+    recipe.run(args.source, args.train_files, args.score_files, args.output)
 
 
 _LEARNING = ("log", "files", "models", "epochs", "learning-rate", "seed")
 _NETWORK = (*_LEARNING, "batch-size", "train-ratio")
-_FEATURES = ("target", "text-model", "languages", "zone")
+_MODEL = ("target", "text-model", "languages")
+_FEATURES = (*_MODEL, "zone")
 COMMANDS = {
     load: ("source", "files", "log", "strict"),
     word_vectors: (*_LEARNING, "window", "dimensions"),
     text_encoder: (*_NETWORK, "target", "patience"),
     clusters: (*_NETWORK, "code-widths", "untied", "patience"),
-    synthesizer: (*_NETWORK, *_FEATURES),
+    synthesizer: (*_NETWORK, *_FEATURES, "moment-weight", "clip-real-rows", "max-batch-size"),
     classifier: (*_NETWORK, *_FEATURES, "patience", "synthetic-ratio"),
     predict: ("source", "files", "models", "target", "text-model", "variant", "output"),
+    run: ("source", "train-files", "score-files", "models", *_MODEL, "synthetic-ratio", "output"),
 }
 
 
@@ -136,9 +153,12 @@ def _log_and_models(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Mo
     return LogTable.at(spark, args.log).rows(args.files), ModelFolder.at(spark, args.models)
 
 
+def _language_ranks(args: Namespace) -> dict[str, int]:
+    return {language: rank for rank, language in enumerate(reversed(args.languages), 1)}
+
+
 def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
-    log, models = _log_and_models(spark, args)
-    ranks = {language: rank for rank, language in enumerate(reversed(args.languages), 1)}
+    (log, models), ranks = _log_and_models(spark, args), _language_ranks(args)
     return TrainingSet.prepare(
         log, ranks, models, [args.target], args.text_model, train_ratio=args.train_ratio, seed=args.seed, zone=args.zone
     )
@@ -147,6 +167,4 @@ def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
 def _overridden[Settings](defaults: Settings, args: Namespace) -> Settings:
     """``defaults`` with the fields that were given on the command line."""
     given = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
-    if args.epochs and "enough_updates" in given:
-        defaults = replace(defaults, enough_updates=None)
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})

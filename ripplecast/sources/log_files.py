@@ -8,13 +8,13 @@ import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import TEXT_COLUMN, split_list, tokenize
-from ripplecast.operators.lookup import broadcast_if_small
-from ripplecast.operators.small_tables import small_frame
+from ripplecast.operators.small_tables import collect_bounded
 from ripplecast.schema import FLAG, LIST, LOG_FIELDS, NUMBER, TARGETS
 from ripplecast.session import checkpoint
 from ripplecast.sources import filesystem
@@ -31,7 +31,6 @@ FIELD_RULES = {
     "bad_number": {name: "(?:-?[0-9]{1,18})?" for name, kind in LOG_FIELDS.items() if kind == NUMBER},
     "bad_flag": {name: "(?:true|false)?" for name, kind in LOG_FIELDS.items() if kind == FLAG},
 }
-_BYTES_PER_SPLIT = 64
 
 
 class BadLinesError(ValueError):
@@ -63,33 +62,34 @@ def find_files(spark: SparkSession, folder: str, file_numbers: Sequence[int] | N
     return requested_files(filesystem.list_names(spark, folder), file_numbers, folder)
 
 
-def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def log_file_names(lines: DataFrame) -> set[str]:
+    names = collect_bounded(lines.where(is_log_file()).select("file_name").distinct(), MAX_FILES, "log files")
+    return set(names["file_name"].to_pylist())
+
+
+def scan_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The lines of the named files. A file named twice is read twice; ``reading`` tells the two apart.
 
-    Files are read in parallel splits, so a line's number is its place in its split plus the lines of the
-    splits before.
+    Files are read in parallel splits, so ``line_no`` only rises by one within its ``split``. It also depends on how
+    the scan was planned. Store what is made of the lines, and then add the ``split_shifts`` of the stored rows.
     """
     wanted = Counter(names)
-    # Spark's ids rise by one within a split, but depend on how a scan was planned, hence the checkpoint.
-    scanned = checkpoint(
-        spark.read.text([f"{folder}/{name}" for name in wanted], lineSep="\n").selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            "value AS line",
-        )
-    )
-    through_split = Window.partitionBy("file_name").orderBy("split")
-    splits = checkpoint(
-        scanned.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
-        .select("file_name", "split", (F.sum("n_lines").over(through_split) - F.col("last_id")).alias("shift"))
-        .join(small_frame(spark, wanted.items(), "file_name string, readings int"), "file_name")
-    )
-    splits = broadcast_if_small(splits, splits.count() * _BYTES_PER_SPLIT)
-    return scanned.join(splits, ["file_name", "split"]).selectExpr(
-        "file_name", "id + shift AS line_no", "line", "explode(sequence(0, readings - 1)) AS reading"
+    repeats = [entry for entry in wanted.items() if entry[1] > 1]
+    readings = F.create_map(*map(F.lit, chain(*repeats))).cast("map<string, int>")[F.col("file_name")]
+    lines = spark.read.text([f"{folder}/{name}" for name in wanted], lineSep="\n").selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
     )
+    return lines.withColumn("reading", F.explode(F.sequence(F.lit(0), F.coalesce(readings, F.lit(1)) - 1)))
+
+
+def split_shifts(scanned: DataFrame) -> DataFrame:
+    """For each ``file_name`` and ``split``, the ``shift`` that turns its ``line_no`` into the place in the file."""
+    n_lines = F.sum(F.expr("last - first + 1")).over(Window.partitionBy("file_name").orderBy("split"))
+    splits = scanned.groupBy("file_name", "split").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    return splits.select("file_name", "split", (n_lines - F.col("last")).alias("shift"))
 
 
 def delivered_lines(lines: DataFrame) -> DataFrame:
@@ -110,26 +110,38 @@ class ParsedLines:
     @property
     def good(self) -> DataFrame:
         """Typed log rows. ``row_id`` follows from file and line number, so loading again gives the same."""
-        reading = F.col("reading") if "reading" in self.lines.columns else F.lit(0)
-        row_id = (reading.cast("bigint") * MAX_LINES_PER_FILE + F.col("line_no")) * MAX_FILES + file_number()
-        typed = [_typed(F.get("fields", i), name).alias(name) for i, name in enumerate(self._names)]
-        return self._split(is_good=True).select(row_id.alias("row_id"), "file_name", "line_no", *typed)
+        typed = (value.alias(name) for name, value in self._typed_fields.items())
+        return self._checked.where("is_good").select(_row_id(), "file_name", "line_no", *typed)
 
     @property
     def bad(self) -> DataFrame:
         """The other lines, unchanged, with ``n_fields`` and the first ``reason`` that applies."""
+        faults = (value.alias(name) for name, value in self._faults.items())
+        return self._checked.where("NOT is_good").select("file_name", "line_no", *faults)
+
+    @property
+    def all(self) -> DataFrame:
+        """Both kinds from one pass, to be stored together and told apart by ``good_rows`` and ``bad_lines``."""
+        is_good = F.col("is_good")
+        return self._checked.select(
+            *("file_name", "split", "line_no", "reading"),
+            *(F.when(is_good, value).alias(name) for name, value in self._typed_fields.items()),
+            *(F.when(~is_good, value).alias(name) for name, value in self._faults.items()),
+        )
+
+    @property
+    def _typed_fields(self) -> dict[str, Column]:
+        return {name: _typed(F.get("fields", i), name) for i, name in enumerate(self._names)}
+
+    @property
+    def _faults(self) -> dict[str, Column]:
         n_fields = F.size("fields")
         reason = F.coalesce(
             F.when(_stripped_line() == "", "blank"),
             F.when(n_fields < len(self._names), F.when(n_fields == UNLABELLED_FIELDS, "unlabelled").otherwise("short")),
             *(F.when(~self._matches(patterns), fault) for fault, patterns in FIELD_RULES.items()),
         )
-        lines = self._split(is_good=False)
-        return lines.select("file_name", "line_no", "line", n_fields.alias("n_fields"), reason.alias("reason"))
-
-    def require_all_good(self) -> None:
-        if examples := self.bad.selectExpr("concat(file_name, ' line ', line_no, ': ', reason)").take(5):
-            raise BadLinesError(f"Some lines cannot be loaded, such as {'; '.join(row[0] for row in examples)}")
+        return {"line": F.col("line"), "n_fields": n_fields, "reason": reason}
 
     @property
     def _names(self) -> list[str]:
@@ -140,10 +152,32 @@ class ParsedLines:
         fields = FIELD_SEPARATOR.join(patterns.get(name, f"[^{FIELD_SEPARATOR}]*+") for name in self._names)
         return _stripped_line().rlike(rf"\A{fields}(?:{FIELD_SEPARATOR}|\z)")
 
-    def _split(self, is_good: bool) -> DataFrame:
+    @property
+    def _checked(self) -> DataFrame:
         all_rules = {name: pattern for patterns in FIELD_RULES.values() for name, pattern in patterns.items()}
-        lines = self.lines.where(self._matches(all_rules) == is_good)
-        return lines.withColumn("fields", F.split(_stripped_line(), FIELD_SEPARATOR))
+        added = {"is_good": self._matches(all_rules), "fields": F.split(_stripped_line(), FIELD_SEPARATOR)}
+        if "split" not in self.lines.columns:
+            added |= {"split": F.lit(None).cast("bigint"), "reading": F.lit(0)}
+        return self.lines.withColumns(added)
+
+
+def good_rows(parsed: DataFrame) -> DataFrame:
+    fields = (name for name in LOG_FIELDS if name in parsed.columns)
+    return parsed.where("reason IS NULL").select(_row_id(), "file_name", "line_no", *fields)
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line", "n_fields", "reason")
+
+
+def require_no_bad_lines(parsed: DataFrame) -> None:
+    if examples := bad_lines(parsed).selectExpr("concat(file_name, ' line ', line_no, ': ', reason)").take(5):
+        raise BadLinesError(f"Some lines cannot be loaded, such as {'; '.join(row[0] for row in examples)}")
+
+
+def _row_id() -> Column:
+    position = F.col("reading").cast("bigint") * MAX_LINES_PER_FILE + F.col("line_no")
+    return (position * MAX_FILES + file_number()).alias("row_id")
 
 
 def _stripped_line() -> Column:

@@ -1,102 +1,149 @@
 """The stored engagement log. Each load appends one version, so it is there entirely or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplecast.operators.small_tables import collect_bounded, small_frame
-from ripplecast.session import concurrently
+from ripplecast.operators.lookup import broadcast_if_small
+from ripplecast.operators.small_tables import small_frame
 from ripplecast.sources.log_files import (
-    MAX_FILES,
     ParsedLines,
+    bad_lines,
     delivered_lines,
     find_files,
-    is_log_file,
-    read_lines,
+    good_rows,
+    log_file_names,
     requested_files,
+    require_no_bad_lines,
+    scan_lines,
+    split_shifts,
 )
-from ripplecast.sources.versions import VersionedFolder, read_together
+from ripplecast.sources.versions import Version, VersionedFolder, read_together
 
-POSITION = ["file_name", "line_no"]
+LINES_PER_BLOCK = 64
+_BYTES_PER_SPLIT = 64
 
 
 @dataclass(frozen=True)
 class LogTable:
-    """Versions hold the tables ``rows`` and ``quarantine``, and list the files that they have lines of."""
+    """Each version lists the files that it has lines of, and holds the table ``lines``: good and bad ones, parsed once.
+
+    A load of text files adds ``shifts``, by which their lines are numbered when they are read. A merge of single lines
+    adds ``seen``, a bitmap of the lines that its files then have. A table that is not ``labelled`` is for scoring: it
+    neither needs nor checks the four label fields.
+    """
 
     folder: VersionedFolder
+    labelled: bool = True
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "LogTable":
-        return cls(VersionedFolder(spark, path))
+    def at(cls, spark: SparkSession, path: str, labelled: bool = True) -> "LogTable":
+        return cls(VersionedFolder(spark, path), labelled)
 
     def rows(self, file_numbers: Sequence[int] | None = None) -> DataFrame:
         """The typed log, or the part of it that came from the numbered files."""
-        rows = self.folder.read_appended("rows")
+        rows = good_rows(self._all_lines())
         if file_numbers is None:
             return rows
-        return rows.where(F.col("file_name").isin(requested_files(self._first_loads(), file_numbers, self.folder.path)))
+        return rows.where(_is_one_of(requested_files(self._first_loads(), file_numbers, self.folder.path)))
 
     def quarantine(self) -> DataFrame:
-        return self.folder.read_appended("quarantine")
+        return bad_lines(self._all_lines())
 
     def load_files(self, source: str, file_numbers: Sequence[int] | None = None, strict: bool = False) -> None:
         """Add the numbered log files in folder ``source``, or all of them, unless they are loaded already.
 
-        Bad lines are set aside, or with ``strict`` stop the load before anything is stored.
+        Bad lines are set aside, or with ``strict`` stop the load before it becomes part of the table.
         """
         spark, loaded = self.folder.spark, self._first_loads()
         names = [name for name in find_files(spark, source, file_numbers) if name not in loaded]
-        self._append(read_lines(spark, source, names), set(names), strict)
-
-    def merge_files(self, lines: DataFrame, strict: bool = False) -> None:
-        """Add the files in a table of lines that are not loaded yet. Lines that were sent again count once."""
-        files = _file_names(lines) - set(self._first_loads())
-        self._append(delivered_lines(self._only(lines, files)), files, strict)
+        with self.folder.new_version(files=sorted(set(names))) as version:
+            version.write("lines", ParsedLines(scan_lines(spark, source, names), self.labelled).all)
+            version.write("shifts", split_shifts(version.read("lines")))
+            version.details["n_splits"] = version.read("shifts").count()
+            if strict:
+                require_no_bad_lines(_numbered_lines([version]))
+
+    def merge_files(self, lines: DataFrame, file_numbers: Sequence[int] | None = None, strict: bool = False) -> None:
+        """As ``load_files``, for the files in a table of lines. Lines that were sent again count once."""
+        files = set(requested_files(log_file_names(lines), file_numbers, "the lines")) - set(self._first_loads())
+        with self.folder.new_version(files=sorted(files)) as version:
+            version.write("lines", ParsedLines(delivered_lines(lines.where(_is_one_of(files))), self.labelled).all)
+            if strict:
+                require_no_bad_lines(version.read("lines"))
 
     def merge_lines(self, lines: DataFrame, **details: Any) -> None:
         """Add the lines that are not stored yet, for files that arrive in pieces.
 
-        The table is its own record of what it has seen, so there is no state to outgrow and no limit on
-        lateness. Only the positions in versions that share a file with ``lines`` are read.
+        The table is its own record of what it has seen, so there is no state to outgrow and no limit on lateness.
+        A merge reads one bitmap for each of its files, however many merges came before.
         """
-        files, lines = _file_names(lines), delivered_lines(lines)
-        if related := [version for version in self.folder.history() if files & set(version.details["files"])]:
-            good, bad = (read_together(related, name).select(POSITION) for name in ("rows", "quarantine"))
-            lines = lines.join(self._only(good.union(bad), files), POSITION, "left_anti")
-        self._append(lines, files, **details)
+        files, lines = log_file_names(lines), delivered_lines(lines)
+        if earlier := self._seen(files):
+            marked = lines.withColumns(_block_and_bit()).join(_united(earlier), ["file_name", "block"], "left")
+            lines = marked.where("bits IS NULL OR bits & bit = 0").select(lines.columns)
+        with self.folder.new_version(files=sorted(files), **details) as version:
+            version.write("lines", ParsedLines(lines, self.labelled).all)
+            version.write("seen", _united([*earlier, _as_bitmap(version.read("lines"))]))
 
     def loaded_files(self) -> DataFrame:
         """For each file, the load that first brought it, counted from 1, and its stored and bad lines."""
-        stored = self.rows().groupBy("file_name").agg(F.count("*").alias("n_rows"), F.count("like_ts").alias("n_liked"))
-        bad = self.quarantine().groupBy("file_name").agg(F.count("*").alias("n_bad"))
+        counts = self.folder.read_appended("lines").groupBy("file_name").agg(
+            F.expr("count_if(reason IS NULL) AS n_rows"),
+            F.expr("count(like_ts) AS n_liked"),
+            F.expr("count(reason) AS n_bad"),
+        )
         files = small_frame(self.folder.spark, self._first_loads().items(), "file_name string, loaded_in int")
-        return files.join(stored, "file_name", "left").join(bad, "file_name", "left").fillna(0)
+        return files.join(counts, "file_name", "left").fillna(0)
+
+    def _all_lines(self) -> DataFrame:
+        return _numbered_lines(self.folder.history() or [self.folder.require()])
 
     def _first_loads(self) -> dict[str, int]:
         newest_first = reversed(list(enumerate(self.folder.history(), 1)))
         return {name: number for number, version in newest_first for name in version.details["files"]}
 
-    def _only(self, lines: DataFrame, files: set[str]) -> DataFrame:
-        """There are at most ``MAX_FILES`` names, so they can be broadcast."""
-        names = small_frame(self.folder.spark, zip(files), "file_name string")
-        return lines.join(F.broadcast(names), "file_name", "left_semi")
+    def _seen(self, files: set[str]) -> list[DataFrame]:
+        """Bitmaps of the stored lines of ``files``. The newest version with lines of a file knows all of them."""
+        missing, merges, loads = set(files), [], []
+        for version in self.folder.newest_first():
+            if not missing:
+                break
+            if not missing.isdisjoint(version.details["files"]):
+                missing.difference_update(version.details["files"])
+                (merges if "seen" in version.tables else loads).append(version)
+        bitmaps = [read_together(merges, "seen")] if merges else []
+        bitmaps += [_as_bitmap(_numbered_lines(loads))] if loads else []
+        return [bitmap.where(_is_one_of(files)) for bitmap in bitmaps]
 
-    def _append(self, lines: DataFrame, files: set[str], strict: bool = False, **details: Any) -> None:
-        parsed = ParsedLines(lines)
-        if strict:
-            parsed.require_all_good()
-        with self.folder.new_version(files=sorted(files), **details) as version:
-            concurrently(
-                self.folder.spark,
-                lambda: version.write("rows", parsed.good),
-                lambda: version.write("quarantine", parsed.bad),
-            )
+
+def _numbered_lines(versions: Sequence[Version]) -> DataFrame:
+    lines = read_together(versions, "lines")
+    if not (loads := [version for version in versions if "shifts" in version.tables]):
+        return lines
+    n_splits = sum(version.details["n_splits"] for version in loads)
+    shifts = broadcast_if_small(read_together(loads, "shifts"), n_splits * _BYTES_PER_SPLIT)
+    shifted = lines.join(shifts, ["file_name", "split"], "left")
+    return shifted.withColumn("line_no", F.expr("line_no + coalesce(shift, 0)")).drop("shift")
+
+
+def _is_one_of(files: Collection[str]) -> Column:
+    """A filter that reaches the scan. Names of log files need no escaping, and there is a limited number of them."""
+    return F.expr("file_name IN ('{}')".format("', '".join(sorted(files)))) if files else F.lit(False)
+
+
+def _block_and_bit() -> dict[str, Column]:
+    place = f"pmod(line_no, {LINES_PER_BLOCK})"
+    return {"block": F.expr(f"line_no - {place}"), "bit": F.expr(f"shiftleft(1L, int({place}))")}
+
+
+def _as_bitmap(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(_block_and_bit()).selectExpr("file_name", "block", "bit AS bits")
 
 
-def _file_names(lines: DataFrame) -> set[str]:
-    names = collect_bounded(lines.where(is_log_file()).select("file_name").distinct(), MAX_FILES, "log files")
-    return set(names["file_name"].to_pylist())
+def _united(bitmaps: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, bitmaps).groupBy("file_name", "block").agg(F.bit_or("bits").alias("bits"))

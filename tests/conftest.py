@@ -31,6 +31,12 @@ def small() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    """Tables with 50,000 training rows, enough for well calibrated probabilities."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tiny: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The tiny tables with nulls, extreme values, unusual text and one key that holds a third of the rows."""

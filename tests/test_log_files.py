@@ -7,10 +7,11 @@ import pytest
 from ripplecast.functions.tabular import tabular_features
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.queries.tables import SCHEMAS
-from ripplecast.sources.log_files import BadLinesError, ParsedLines, check_delivery, find_files, read_lines
+from ripplecast.sources import log_table
+from ripplecast.sources.log_files import BadLinesError, ParsedLines, check_delivery
 from ripplecast.sources.log_table import LogTable
-from ripplecast.sources.versions import MissingStateError, Version
-from tests.support import column, configured, make_line, make_log, make_vectors
+from ripplecast.sources.versions import MissingStateError, Version, read_together
+from tests.support import column, configured, executed_plan, make_line, make_log, make_vectors
 
 
 def lines_of(spark, *lines, file_name="part-00000"):
@@ -77,13 +78,44 @@ def test_loaded_rows_give_the_same_features_as_rows_with_lists_in_text(spark):
 
 
 @pytest.mark.usefixtures("either_lookup")
-def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
+def test_line_numbers_do_not_depend_on_how_files_are_split(spark, table, tmp_path):
     for name in ("part-00000", "part-00001"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
-        lines = read_lines(spark, str(tmp_path), find_files(spark, str(tmp_path)))
-        assert lines.where("line_no = bigint(line)").count() == lines.count() == 4000
+        table.load_files(str(tmp_path))
+    lines = table.quarantine()
+    assert lines.where("line_no = bigint(line)").count() == lines.count() == 4000
+
+
+def test_a_load_scans_the_text_once_and_stores_no_copy_of_good_lines(table, delivery, monkeypatch):
+    plans, write = [], Version.write
+
+    def recorded(version, name, rows):
+        plans.append(executed_plan(rows))
+        write(version, name, rows)
+
+    monkeypatch.setattr(Version, "write", recorded)
+    table.load_files(str(delivery))
+    assert "".join(plans).count("FileScan text") == 1 and "ExistingRDD" not in "".join(plans)
+    assert table.folder.read_appended("lines").where("line IS NOT NULL").count() == 1
+
+
+def test_merging_lines_reads_one_bitmap_however_many_merges_came_before(spark, table, delivery, monkeypatch):
+    def merge(*numbers):
+        table.merge_lines(small_frame(spark, [("part-00000", n, make_line()) for n in numbers], SCHEMAS["log_lines"]))
+
+    def recorded(versions, name):
+        reads.append((name, len(versions)))
+        return read_together(versions, name)
+
+    table.load_files(str(delivery), [0])
+    merge(2, 3, 63)
+    merge(1, 64, 200)
+    reads = []
+    monkeypatch.setattr(log_table, "read_together", recorded)
+    merge(2, 63, 64, 127)
+    assert reads == [("seen", 1)] and column(table.rows(), "line_no") == [1, 3, 63, 64, 127, 200]
 
 
 def test_only_log_files_are_loaded_and_bad_lines_are_set_aside(table, delivery):
@@ -134,13 +166,12 @@ def test_no_file_is_loaded_twice_and_row_ids_stay(table, delivery):
 def test_a_load_that_stops_halfway_loses_and_doubles_nothing(spark, table, monkeypatch):
     lines, write = lines_of(spark, make_line(), "cut short", make_line()), Version.write
 
-    def fail_on_quarantine(version, name, rows):
-        if name == "quarantine":
-            raise OSError("stopped")
+    def fail_after_writing(version, name, rows):
         write(version, name, rows)
+        raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Version, "write", fail_on_quarantine)
+        patch.setattr(Version, "write", fail_after_writing)
         table.merge_files(lines)
     table.merge_files(lines.union(lines))
     assert table.loaded_files().collect() == [("part-00000", 1, 2, 0, 1)]

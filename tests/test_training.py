@@ -1,5 +1,6 @@
 """Training and prediction from end to end, judged on the held-out week."""
 
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -12,13 +13,17 @@ from ripplecast.functions.tabular import NUMERIC_FEATURES
 from ripplecast.learning import classifier
 from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.operators.sampling import split_at_random
+from ripplecast.operators.small_tables import small_frame
 from ripplecast.plans import training as jobs
+from ripplecast.plans.delivery import hold_out_last_files
 from ripplecast.plans.model_folder import ModelFolder, best_available
 from ripplecast.plans.prediction import Predictor
 from ripplecast.plans.training import TrainingSet, train_classifiers
 from ripplecast.queries import features_sql, prediction, text_sql, training
-from ripplecast.queries.tables import Tables
+from ripplecast.queries.tables import SCHEMAS, Tables
 from ripplecast.schema import LOG_FIELDS, TARGETS
+from ripplecast.sources.log_files import ParsedLines, delivered_lines
+from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.versions import MANIFEST, MissingStateError
 from tests.support import (
     assert_same_rows,
@@ -61,9 +66,11 @@ def test_bad_options_are_rejected_before_anything_is_saved(spark, tiny, tmp_path
     assert not list(tmp_path.iterdir())
 
 
-def test_the_like_classifier_beats_guessing(spark, small):
-    rows = training.train_classifier(spark, small).toPandas()
+def test_the_like_classifier_beats_guessing_and_stops_on_its_thirtieth_miss(spark, small, tmp_path):
+    rows = training.train_classifier(spark, small, str(tmp_path)).toPandas()
     assert lift(rows["label"], rows["probability"]) >= 1.4 and plain_rce(rows["label"], rows["probability"]) > 0
+    saved = ModelFolder.at(spark, str(tmp_path)).classifier("like", "TFIDF", "not_gan").require().details
+    assert saved["history"][-1]["n_misses"] == 30 and len(saved["history"]) < saved["schedule"]["epochs"] == 250
 
 
 def test_training_on_all_rows_saves_the_last_model(spark, small):
@@ -91,6 +98,8 @@ def test_the_saved_model_reproduces_the_selected_epoch(spark, small, tmp_path):
     assert selected.rce == pytest.approx(plain_rce(labels, scores))
     assert selected.ap == pytest.approx(plain_average_precision(labels, scores))
     assert lift(labels, scores) >= 1.25
+    fitted = predictor.transform(log.where(split_at_random(log).is_train)).select(label("retweet"), *predictor.columns)
+    assert selected.train_loss == pytest.approx(sum((truth - score) ** 2 / 2 for truth, score in fitted.collect()))
 
 
 def test_text_models_are_compared_by_the_metrics_of_their_own_scores(spark, small):
@@ -194,17 +203,77 @@ def test_the_command_line_goes_from_log_files_to_a_prediction_file(spark, tiny,
     for number, part in enumerate((rows[:400], rows[400:])):
         (tmp_path / f"part-{number:05d}").write_text("".join(f"{make_line(**row)}\n" for row in part))
     places = f"--log {tmp_path}/log --models {tmp_path}/models --epochs 1"
-    model = "--target retweet --text-model dan"
+    model, options = "--target retweet --text-model dan", "--languages en fr --zone Asia/Seoul"
     for command in (
         f"load --source {tmp_path} --files 0 --log {tmp_path}/log --strict",
         f"word-vectors {places} --dimensions 6 --window 3",
         f"text-encoder {places} --target retweet",
         f"clusters {places} --code-widths 4 --untied",
-        f"synthesizer {places} {model}",
-        f"classifier {places} {model} --synthetic-ratio 0.5 --languages en fr --zone Asia/Seoul",
-        f"predict --source {tmp_path} --files 1 --models {tmp_path}/models {model} --variant gan --output {tmp_path}",
+        f"synthesizer {places} {model} {options} --no-clip-real-rows --moment-weight 0",
+        f"classifier {places} {model} {options}",
+        f"predict --source {tmp_path} --files 1 --models {tmp_path}/models {model} --output {tmp_path}",
     ):
         cli.main(command.split())
     assert len(read_csv(tmp_path / "prediction_retweet_dan_gan.csv")) == 100
     features = Predictor.load(ModelFolder.at(spark, f"{tmp_path}/models"), ["retweet"], "DAN", "gan").features
     assert (features.language_ranks, features.zone) == ({"en": 2, "fr": 1}, "Asia/Seoul")
+
+
+@pytest.mark.parametrize("command", ["synthesizer", "classifier"])
+def test_the_command_line_insists_on_the_ranked_languages(command, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--log", "log", "--models", "models", "--target", "reply"])
+    assert "required: --languages" in capsys.readouterr().err
+
+
+def test_the_highest_fifth_of_the_files_is_held_out():
+    assert hold_out_last_files([f"part-{n:05d}" for n in (30, 2, 4, 5, 9, 7)]) == ([2, 4, 5, 7], [9, 30])
+    assert hold_out_last_files([]) == ([], [])
+
+
+@pytest.fixture
+def brief_recipe(monkeypatch):
+    for job in ("train_synthesizer", "train_classifiers"):
+        monkeypatch.setattr(jobs, job, partial(getattr(jobs, job), schedule=BRIEF))
+
+
+@pytest.mark.usefixtures("brief_recipe")
+def test_the_recipe_learns_from_the_earlier_files_and_scores_the_last(spark, awkward, tmp_path):
+    rows = training.train_from_log_files(spark, awkward, output=str(tmp_path)).toPandas()
+    lines = delivered_lines(Tables(spark, awkward).read("log_lines"))
+    is_held_out = lines.file_name >= rows["file_name"].min()
+    scored = ParsedLines(lines.where(is_held_out), labelled=False).good.select(*rows.columns[:4]).collect()
+    assert sorted(scored) == sorted(rows.iloc[:, :4].itertuples(index=False, name=None))
+    assert set(rows["n_lines"]) == {ParsedLines(lines.where(~is_held_out)).good.count()}
+    assert (rows["n_synthetic"] == rows["n_train_positives"] // 2).all() and rows["language_rank"].max() > 0
+    assert rows["prediction_reply"].between(0, 1).all()
+    assert len(read_csv(tmp_path / "prediction_reply_sif_gan.csv")) == len(rows)
+
+
+def test_a_delivery_without_training_rows_scores_nothing(spark, tiny, tmp_path):
+    for name in ("word_vectors", "language_ranks"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tiny}/{name}.parquet")
+    lines = small_frame(spark, [("part-00003", 1, make_line())], SCHEMAS["log_lines"])
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"))
+    rows = training.train_from_log_files(spark, str(tmp_path))
+    assert rows.isEmpty() and ("prediction_reply", "double") in rows.dtypes
+
+
+@pytest.mark.usefixtures("brief_recipe")
+def test_the_recipe_trains_again_only_what_no_longer_fits(spark, tmp_path):
+    lines = [make_line(text_tokens="a b", reply_ts=i % 2 or None, author_followers=i) for i in range(20)]
+    (tmp_path / "part-00000").write_text("\n".join([*lines, "a made-up broken line"]))
+    (tmp_path / "part-00001").write_text(lines[0])
+    models = ModelFolder.at(spark, f"{tmp_path}/models")
+    with models.word_vectors().new_version() as version:
+        make_vectors(spark, a=(1, 0), b=(0, 1)).save(version)
+
+    def newest_models(languages):
+        places = f"--source {tmp_path} --models {tmp_path}/models --output {tmp_path}"
+        cli.main(f"run {places} --train-files 0 --score-files 1 --target reply --languages {languages}".split())
+        folders = models.synthesizer("reply", "SIF"), models.classifier("reply", "SIF", "gan")
+        return {folder.require().path for folder in folders}
+
+    first = newest_models("en")
+    assert newest_models("en") == first and not newest_models("fr") & first
+    assert LogTable.at(spark, f"{tmp_path}/lines/v000001/training").quarantine().first().line_no == 21
