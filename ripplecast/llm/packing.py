@@ -2,6 +2,7 @@
 
 With N(g) open sequences that have room for exactly g more tokens, a piece goes wherever the sum of N(g) squared
 becomes smallest. That keeps a varied stock of gaps, so that later pieces find one that they fill exactly.
+When the pieces run out the stock is waste, so the sequences that still have a gap are packed again by the same rule.
 """
 
 import math
@@ -38,7 +39,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GR
     def pack_group(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "number")]
         group = group.sort_by([("length", "descending"), *ties])
-        sequences, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
+        sequences, offsets = pack_and_repack(group["length"].to_numpy(), capacity)
         sequence_ids = sequences * n_groups + group["group"][0].as_py()
         return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
 
@@ -57,6 +58,18 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_and_repack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """``sum_of_squares``, applied again to the pieces of unfilled sequences for as long as that saves a sequence."""
+    sequences, offsets = sum_of_squares(lengths, capacity)
+    while True:
+        is_loose = np.bincount(sequences, lengths)[sequences] < capacity
+        unfilled = np.unique(sequences[is_loose])
+        new_sequences, new_offsets = sum_of_squares(lengths[is_loose], capacity)
+        if len(np.unique(new_sequences)) >= len(unfilled):
+            return sequences, offsets
+        sequences[is_loose], offsets[is_loose] = unfilled[new_sequences], new_offsets
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each piece, placed in the given order. A tie goes to the tightest fit."""
     if not ((lengths >= 1) & (lengths <= capacity)).all():

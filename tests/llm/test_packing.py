@@ -108,4 +108,4 @@ def test_the_query_holds_every_token_and_wastes_little(spark, small, tokenizer):
     placed = queries.packed_pieces(spark, small).collect()
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(tokenizer, stored_rows(small), 2_048)]
     assert bag(row[:5] for row in placed) == bag(expected)
-    assert len(gapless_sequences(placed, 2_048)) <= 1.02 * sum(row.length for row in placed) / 2_048
+    assert len(gapless_sequences(placed, 2_048)) <= 1.01 * sum(row.length for row in placed) / 2_048
