@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as has-sidebar or tag-social describe a page, not the element that carries them.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_][\w-]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -152,7 +154,7 @@ class Page:
         return tag
 
     def _excuse_wrappers(self) -> None:
-        """A form, or a class such as ``with-sidebar``, around the headline and most of the text is no furniture."""
+        """A form, or a class such as ``sidebar-left``, around the headline and most of the text is no furniture."""
         chars, holds_title = [0] * len(self.nodes), [node.tag in ("h1", "main") for node in self.nodes]
         for block in self.blocks:
             chars[block.node] += len(block.text) - block.link_chars
@@ -173,7 +175,7 @@ def _describe(attributes: str) -> tuple[str, bool]:
     """An element's names, without the digits that vary from page to page, and whether they declare furniture."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     if "hidden" in values or "true" in values.get("aria-hidden", "") or _INVISIBLE.search(values.get("style", "")):
         return "hidden", True
     return ".".join(sorted(words)), not words.isdisjoint(_FURNITURE_WORDS)

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def document_key() -> Column:

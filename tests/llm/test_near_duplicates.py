@@ -77,10 +77,12 @@ def test_the_corrected_estimate_is_unbiased_and_the_same_in_sql(spark, n_bits):
     texts = [edited(prose(300, "base"), n_edits, rng) for n_edits in range(0, 120, 3)]
     sketches = minhash.sketch(documents_of(spark, enumerate(texts))).orderBy("doc_id").collect()
     signatures = np.array([row.signature for row in sketches])
-    errors = minhash.estimates(signatures, signatures) - [[jaccard(shingles(a), shingles(b)) for a in texts] for b in texts]
+    truth = [[jaccard(shingles(one), shingles(other)) for one in texts] for other in texts]
+    errors = minhash.estimates(signatures, signatures) - truth
     assert signatures.shape[1] * 64 == 256 * n_bits and abs(errors.mean()) < 0.02 and errors.std() < 0.07
 
-    pairs = small_frame(spark, [(sketches[0].signature, row.signature) for row in sketches], "a array<long>, b array<long>")
+    with_first = [(sketches[0].signature, row.signature) for row in sketches]
+    pairs = small_frame(spark, with_first, "a array<long>, b array<long>")
     in_sql = [row[0] for row in pairs.select(minhash.estimate("a", "b")).collect()]
     assert in_sql == pytest.approx(minhash.estimates(signatures[:1], signatures)[0])
 
@@ -96,7 +98,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_query_matches_its_sql(spark, small):
-    assert_same_rows(queries.near_duplicates(spark, small).toArrow(), run_corpus_sql(small, queries_sql.NEAR_DUPLICATES))
+    expected = run_corpus_sql(small, queries_sql.NEAR_DUPLICATES)
+    assert_same_rows(queries.near_duplicates(spark, small).toArrow(), expected)
 
 
 @pytest.mark.parametrize("links_per_block", [8, 1_000])

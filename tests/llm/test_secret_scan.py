@@ -39,15 +39,17 @@ def model(spark, tiny):
 
 
 def scan(documents, model):
-    return [(text, list(map(tuple, spans))) for text, spans in documents.select("text", find_secrets("text", model)).collect()]
+    found = documents.select("text", find_secrets("text", model)).collect()
+    return [(text, list(map(tuple, spans))) for text, spans in found]
 
 
 def test_known_shapes_equal_plain_matching_in_code_points(spark, model):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "PassWd", "ſecret", "secret", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "A1B2C3", "x"]
-    parts += ["0123456789abcdef", "short", "long-enough"]
+    parts = ["token", "API_KEY", "PassWd", "ſecret", "secret", "=", ": ", '"', " ", "\n", "😀", "é"]
+    parts += ["AKIA", "A1B2C3", "x", "0123456789abcdef", "short", "long-enough"]
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(300)]
-    texts += ["token:secret: abcdefghij", "AKIA" + "B" * 11, "AKIA" + "B" * 12, "😀" + "a" * 32, ("f" * 32 + " ") * 3_000]
+    texts += ["token:secret: abcdefghij", "AKIA" + "B" * 11, "AKIA" + "B" * 12, "😀" + "a" * 32]
+    texts.append(("f" * 32 + " ") * 3_000)
     found = scan(documents_of(spark, enumerate(texts)), model)
     assert {span[0] for _, spans in found for span in spans} >= set(SHAPES)
     for text, spans in found:

@@ -17,9 +17,9 @@ SITES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>
         {body}<aside>{varying}</aside><footer>Filed {n}</footer></article>
         <section id="comments"><article><p>{comment}</p></article></section></main><form>Search<input></form>""",
-    "named": """<form><div class="page with-sidebar"><div class="cookieBanner">We use cookies</div>
-        <div class="post post-{n}"><h1>{title}</h1><div class="entry">{body}<div class="ad-slot">{varying}</div></div>
-        </div><div class="sidebar"><p>{comment}</p></div></div></form>""",
+    "named": """<form><div class="page sidebar-left"><div class="cookieBanner">We use cookies</div>
+        <div class="post post-{n}"><h1>{title}</h1><div class="entry has-ads">{body}
+        <div class="ad-slot">{varying}</div></div></div><div class="sidebar"><p>{comment}</p></div></div></form>""",
     "opaque": """<div class="k">{menu}</div><div class="q"><div class="w"><h1>{title}</h1>{body}
         <div class="z">Tell your friends about page {n}</div><ul><li><a href="/{n}">{varying}</a></ul></div>
         <div class="v"><div><p>{comment}</p></div></div></div><div class="f">All rights reserved</div>""",

@@ -75,7 +75,8 @@ def test_only_contexts_that_diverge_become_states_and_the_longest_is_used(spark)
     tree = SuffixTree.fit(documents_of(spark, rows), settings)
     plain = PlainTree([text for _, text in rows], settings)
     assert ("a", "b") in plain.states and ("c", "d") not in plain.states
-    assert [level.is_state.sum() for level in tree.levels] == [sum(len(s) == n for s in plain.states) for n in (1, 2, 3)]
+    by_length = Counter(map(len, plain.states))
+    assert [level.is_state.sum() for level in tree.levels] == [by_length[length] for length in (1, 2, 3)]
     assert not tree.levels[2].is_state.any() and all(len(level.keys) <= 1_000 for level in tree.levels)
     for history in plain.states:
         assert sum(plain.probability(history, token) for token in [*plain.counts, "unseen"]) == pytest.approx(1)
