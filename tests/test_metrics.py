@@ -108,6 +108,6 @@ def test_feature_importance_equals_scoring_again_with_each_group_at_zero(spark,
         labels = log[target.timestamp].notna().to_numpy(int)
         before = networks[target](features.to_numpy(float))[:, 0]
         after = networks[target](features.assign(**dict.fromkeys(group, 0)).to_numpy(float))[:, 0]
-        expected = np.abs(after - before).mean(), plain_rce(labels, after), plain_average_precision(labels, after.round(9))
+        metrics = plain_rce(labels, after), plain_average_precision(labels, after.round(9))
         assert len(group) and row.n_rows == len(log)
-        assert (row.mean_score_change, row.rce, row.ap) == pytest.approx(expected)
+        assert (row.mean_score_change, row.rce, row.ap) == pytest.approx((np.abs(after - before).mean(), *metrics))
