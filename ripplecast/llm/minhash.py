@@ -32,7 +32,7 @@ class BitMinHash:
     min_percent: int = 80
     n_hashes: int = 256
     n_bits: int = 2
-    miss_chance: float = 1e-4
+    miss_chance: float = 1e-5
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:

@@ -4,8 +4,8 @@ Documents that share a MinHash band are candidates. A candidate pair is screened
 signatures and then confirmed on the full sets, so no link is false. The pairs of a bucket are never listed:
 
 1. Documents with equal sets are folded into one.
-2. Each document is tried against one leader, the likeliest of the smallest ids in its buckets. That takes linear
-   work and joins up the mass of a group of copies, however large.
+2. A bucket's leader is the member whose buckets are fullest, as the original of a group of copies is. Each document
+   is tried against two of its leaders. That takes linear work and joins up the mass of a group, however large.
 3. Only buckets that still span several components are searched in full, and there the largest component is not
    compared with itself.
 
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplecast.llm.arrays import lists_to_matrix, offsets_of
@@ -33,10 +33,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
-    A document without words (null, empty or blank text) or without an id is linked with nothing and kept.
-    Rows that repeat both id and text are one document and give one row; different texts under one id share its
-    component. Other columns are ignored, and an empty table gives an empty one. ``block_documents`` sizes the
-    tiles and has no effect on the result.
+    Texts of any length are compared whole, and a pair exactly at the threshold is linked. A document without words
+    (null, empty or blank text) or without an id is linked with nothing and kept. Rows that repeat both id and text
+    are one document and give one row; different texts under one id share its component. Other columns are ignored,
+    and an empty table gives an empty one. ``block_documents`` sizes the tiles and has no effect on the result.
     """
     return _groups(_without_repeats(documents.select("doc_id", "text")), minhash, block_documents)
 
@@ -72,13 +72,14 @@ def _groups(documents: DataFrame, minhash: BitMinHash, block_documents: int) ->
 
 
 def _shared_buckets(sketches: DataFrame, block_documents: int) -> Stored:
-    """The members of the buckets that have more than one. ``load`` is the share of a block that a document fills."""
+    """The members of the buckets that have more than one.
+
+    ``load`` is the share of a block that a document fills, and ``popularity`` the summed size of its buckets.
+    """
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_documents))
     members = sketches.select("doc_id", load.alias("load"), F.posexplode("bands").alias("band", "bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.ceil(F.sum("load")).alias("n_blocks"), F.count("*").alias("n")
-    )
-    return store(store(buckets.where("n > 1").drop("n")).attach_to(members, "bucket"))
+    shared = store(members.groupBy("bucket").count().where("count > 1")).attach_to(members, "bucket")
+    return store(shared.withColumn("popularity", F.sum("count").over(Window.partitionBy("doc_id"))).drop("count"))
 
 
 def _candidates(documents: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
@@ -109,24 +110,30 @@ class _Search:
     def seat_with_leaders(self) -> DataFrame:
         """Tiles with a leader as their row and a block of its followers as columns."""
         signatures = self.candidates.select("doc_id", "signature").hint("merge")
+        leaders = self.members.groupBy("bucket").agg(
+            F.max(F.struct("popularity", "doc_id")).alias("leader"), F.ceil(F.sum("load")).alias("n_blocks")
+        )
         followers = (
-            self.members.where("doc_id != leader")
+            store(leaders)
+            .attach_to(self.members.select("doc_id", "bucket"), "bucket")
+            .where("doc_id != leader.doc_id")
             .groupBy("doc_id", "leader")
             .agg(F.max("n_blocks").alias("n_blocks"))
             .select("doc_id", F.struct("leader", _block("n_blocks").alias("block")).alias("tile"))
         )
         # The leader's signature goes to each of its tiles first, so that no join meets all of its followers at once.
-        leading = followers.select("tile", F.col("tile.leader").alias("doc_id")).distinct().join(signatures, "doc_id")
+        leading = followers.select("tile", "tile.leader.doc_id").distinct().join(signatures, "doc_id")
         chosen = (
             followers.join(signatures, "doc_id")
             .join(leading.select("tile", F.col("signature").alias("leading")).hint("merge"), "tile")
             .withColumn("estimate", self.minhash.estimate("signature", "`leading`"))
             .where(F.col("estimate") >= self.minhash.min_estimate)
             .groupBy(F.col("doc_id").alias("follower"))
-            .agg(F.max(F.struct("estimate", "tile"))["tile"].alias("tile"))
+            .agg(F.max(F.struct("estimate", "tile"))["tile"].alias("likeliest"), F.max("tile").alias("most_popular"))
+            .selectExpr("follower", "explode(array(likeliest, most_popular)) AS tile")
         )
-        seats = chosen.selectExpr("tile", "stack(2, tile.leader, true, follower, false) AS (doc_id, is_row)").distinct()
-        return seats.selectExpr("*", "0 AS band", "doc_id AS component_id", "NOT is_row AS is_column")
+        seats = chosen.selectExpr("tile", "stack(2, tile.leader.doc_id, true, follower, false) AS (doc_id, is_row)")
+        return seats.distinct().selectExpr("*", "0 AS band", "doc_id AS component_id", "NOT is_row AS is_column")
 
     def seat_open_buckets(self, components: Stored) -> DataFrame:
         """Tiles that cover every pair of a bucket whose documents lie in different components.
@@ -172,7 +179,8 @@ class _Search:
         minhash = self.minhash
 
         def links(tile: pa.Table) -> pa.Table:
-            return pa.table(dict(zip(("one", "other"), _spanning_links(minhash, tile).T)))
+            # A task that is run again must give the same forest, as parts of two forests may not connect.
+            return pa.table(dict(zip(("one", "other"), _spanning_links(minhash, tile.sort_by("doc_id")).T)))
 
         seated = seats.join(self.candidates.hint("merge"), "doc_id")
         return seated.groupBy("tile").applyInArrow(links, "one bigint, other bigint")

@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ripplecast.llm import near_duplicates, queries, queries_sql
 from ripplecast.llm.components import connected_components
@@ -58,7 +57,7 @@ def test_groups_equal_brute_force_where_many_pairs_lie_near_the_threshold(spark)
     assert bag(near_duplicate_groups(documents_of(spark, rows), block_documents=16)) == bag(brute_force(rows))
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch):
+def test_many_copies_that_only_their_original_links_take_linear_work_in_small_tiles(spark, monkeypatch):
     confirm, tile_sizes = near_duplicates._Search.confirm, []
 
     def counted(search, seats):
@@ -66,9 +65,11 @@ def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, mo
         return confirm(search, seats)
 
     monkeypatch.setattr(near_duplicates._Search, "confirm", counted)
-    copies = spark.range(2_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(80, 0)), "id").alias("text"))
-    assert bag(near_duplicate_groups(copies, block_documents=50).select("component_id")) == {(0,): 2_000}
-    assert max(tile_sizes) < 100 and sum(tile_sizes) < 3_000
+    rng, original = random.Random(4), prose(100, "original")
+    rows = shuffled_rows([original, *(edited(original, 2, rng) for _ in range(2_000))])
+    groups = near_duplicate_groups(documents_of(spark, rows), block_documents=50)
+    assert bag(groups.select("component_id")) == {min(rows)[:1]: len(rows)}
+    assert max(tile_sizes) < len(rows) / 4 and sum(tile_sizes) < 3 * len(rows)
 
 
 @pytest.mark.parametrize("n_bits", [1, 4])
