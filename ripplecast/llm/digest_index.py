@@ -74,8 +74,9 @@ class DigestIndex:
         A text stays with the first delivery that brought it, and there with the largest ``doc_id``. Adding a
         delivery again under its name, also after a failure halfway, gives the same index and the same answer.
 
-        A null text is empty, and a null id ranks below all others. Repeated rows all count and get the same answer.
-        Other columns are ignored, and an empty delivery changes nothing.
+        A null text is empty, a long one is digested whole, and a null id ranks below all others. Rows that tie in
+        both id and digest all count and get the same answer. Other columns are ignored, and an empty delivery changes
+        nothing.
         """
         return self._judge(documents, delivery).drop("key")
 

@@ -45,9 +45,10 @@ class Mixture:
 class Mixer:
     """The soft memberships of a corpus, and the tokens that are ``available`` in each domain.
 
-    Null and empty texts have no tokens; they are used at the rate that the priors give them. Repeated rows all
-    count and share one rate and one draw. A null id is an id like any other, and other columns are ignored.
-    With no domains or no tokens, as in an empty table, every rate is 1.
+    Null and empty texts have no tokens; they are used at the rate that the priors give them. Long texts count
+    whole, and texts that tie in their posteriors get the same rate. Repeated rows all count and share one draw.
+    A null id is an id like any other, and other columns are ignored. With no domains or no tokens, as in an empty
+    table, every rate is 1.
     """
 
     memberships: DataFrame

@@ -19,7 +19,11 @@ def measure(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Scores a text from 0 to 1. Nothing but the text enters a score, and a null text scores as an empty one."""
+    """Scores a text from 0 to 1.
+
+    Nothing but the whole text, however long, enters a score. So equal texts tie, a null text scores as an empty one,
+    and other columns, whatever their names, make no difference. An empty table gives an empty one.
+    """
 
     rules: RuleEnsemble
 

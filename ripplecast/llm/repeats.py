@@ -37,8 +37,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int, shard_bytes: int = SHAR
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else in the input, in the same text
     or another, so all occurrences go. Spans are maximal runs of such bytes, each with a ``start`` and an exclusive
-    ``end``; they may cut a character. Null and short texts lose nothing. Repeated rows are copies of each other,
-    null ids are carried along, and other columns are ignored. ``shard_bytes`` has no effect on the result.
+    ``end``; they may cut a character. Null, empty and short texts lose nothing, and long ones are searched whole.
+    Repeated rows are copies of each other, null ids are carried along, other columns are ignored, and an empty table
+    gives an empty one. ``shard_bytes`` has no effect on the result.
     """
     if min_bytes < 2:
         raise ValueError("A repeat must have at least two bytes")

@@ -27,7 +27,8 @@ class ScaledSketch:
     def of(self, text: Column | str) -> Column:
         """The sorted hashes, as ``array<bigint>``, that the whole text keeps. Equal texts have equal sketches.
 
-        A text that is shorter than a shingle is one shingle, and a null or empty text has none.
+        A text that is shorter than a shingle is one shingle, and a null or empty text has none. A text of any
+        length is read whole, and no other row or column plays a part, so repeats and empty tables need no care.
         """
 
         @F.arrow_udf("array<bigint>")

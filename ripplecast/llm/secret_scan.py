@@ -49,7 +49,8 @@ def find_secrets(
     Besides the matches of ``shapes``, every token of ``MIN_TOKEN_LENGTH`` characters or more for which the model has
     ``min_evidence`` is a secret of ``RANDOM_KIND``. Kinds may overlap. A span covers the whole match, in code points
     from 0 with an exclusive end. The order is by start, and ties go by kind as listed, with random tokens last.
-    A null or empty text has none, and nothing but the text matters.
+    A null or empty text has none, and one of any length is read whole. No other row or column plays a part, so
+    repeated rows get equal results and an empty table an empty one.
     """
     text, tokens = whole_text(text), f"{SYMBOL}{{{MIN_TOKEN_LENGTH},}}"
     finders = [(shape.kind, shape.pattern, shape.accepts) for shape in shapes]

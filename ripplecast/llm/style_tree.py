@@ -48,7 +48,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """From ``page_id``, ``url`` and ``html``, the first two and ``text``: the article's blocks between blank lines.
 
     A null or empty page, or one without an article, gives the empty text. Pages without a host count as one site.
-    Every row counts and gives one row, with null or repeated ids too. Other columns are ignored.
+    Pages of any length or depth are read whole. Every row counts and gives one row, with null or repeated ids too,
+    and of branches that tie for the article the first wins. Other columns are ignored, and no pages give no rows.
     """
 
     @F.arrow_udf("array<boolean>")

@@ -7,7 +7,7 @@ follows its suffix. Each token is predicted by the longest state that its histor
 
 The root is a table, which grows with the vocabulary. The levels below it are counted exactly over all training
 texts, one pass each. They keep only grams with at least ``min_share`` of the tokens, so a level has at most
-1 / ``min_share`` entries and can be broadcast. The texts themselves are never shuffled.
+1 / ``min_share`` entries, 50 MB by default, and can be broadcast. The texts themselves are never shuffled.
 """
 
 import math
@@ -98,8 +98,8 @@ class SuffixTree:
 
         ``score`` is the log10 probability of the text, and ``base_score`` is what the root alone gives. Tokens that
         training never saw share the probability of one more token. ``mean_depth`` is the mean length of the states
-        used. A null or empty text is the end mark alone. Null and repeated ids are scored like any other row, and
-        other columns are ignored.
+        used. A null or empty text is the end mark alone, and a long one is scored whole. Null and repeated ids are
+        scored like any other row, other columns are ignored, and an empty table gives an empty one.
         """
         texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         arrays = self.words, self.word_counts, [vars(level) for level in self.levels]

@@ -31,7 +31,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Nulls inside a struct are equal in a join."""
-    return F.struct("doc_id", F.hash(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def ids_repeat(documents: DataFrame) -> bool:
