@@ -75,7 +75,7 @@ def test_divergence_gradients_match_finite_differences():
     def loss():
         return (targets * np.log(targets / memberships())).sum()
 
-    divergence, by_code, by_centre = divergence_gradients(codes, centres, masses)
+    divergence, by_code, by_centre = divergence_gradients(codes, centres, targets)
     assert divergence == pytest.approx(loss())
     np.testing.assert_allclose(by_code, numeric_gradient(loss, codes), atol=1e-7)
     np.testing.assert_allclose(by_centre, numeric_gradient(loss, centres), atol=1e-7)

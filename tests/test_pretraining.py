@@ -8,7 +8,7 @@ import pytest
 
 from ripplecast.learning import autoencoder
 from ripplecast.learning.autoencoder import WHOLE_STAGE, AutoencoderSettings
-from ripplecast.learning.deep_clusters import CLUSTER_SCHEDULE, fit_deep_clusters
+from ripplecast.learning.deep_clusters import fit_deep_clusters
 from ripplecast.learning.epochs import Schedule
 from ripplecast.learning.glove import GloveSettings, fit_word_vectors
 from ripplecast.learning.gradients import forward, initial_state, to_network
@@ -131,9 +131,7 @@ def test_deep_clustering_moves_encoder_and_centres_toward_its_targets(spark):
     forward([layer._replace(dropout=0.0) for layer in layers], state, inputs, rng)
     start = to_network(layers, state)
     rows = small_frame(spark, zip(inputs.tolist(), np.arange(1_200) // 400), "inputs array<float>, class int")
-    # Targets sharpen as training goes on, so only the first steps aim at those of the start.
-    first_steps = replace(CLUSTER_SCHEDULE, epochs=1, batch_size=32)
-    fitted = fit_deep_clusters(Shards(rows.repartition(2), 2), layers, start, 3, first_steps)
+    fitted = fit_deep_clusters(Shards(rows.repartition(2), 2), layers, start, 3, Schedule(1, 32, 0.01))
 
     def memberships(encoder, centres):
         return shares(closeness(((encoder(inputs)[:, None] - centres.points) ** 2).sum(axis=2)))
@@ -141,8 +139,8 @@ def test_deep_clustering_moves_encoder_and_centres_toward_its_targets(spark):
     before, after = memberships(start, fitted.starting_centres), memberships(fitted.encoder, fitted.centres)
     targets = sharpen(before, before.sum(axis=0))
     assert divergence(targets, after).mean() < 0.8 * divergence(targets, before).mean()
-    assert np.abs(fitted.centres.points - fitted.starting_centres.points).max() > CLUSTER_SCHEDULE.learning_rate
-    assert np.abs(fitted.encoder.layers[-1].weights - start.layers[-1].weights).max() > CLUSTER_SCHEDULE.learning_rate
+    assert np.abs(fitted.centres.points - fitted.starting_centres.points).max() > 0.01
+    assert np.abs(fitted.encoder.layers[-1].weights - start.layers[-1].weights).max() > 0.01
 
 
 def test_a_reused_autoencoder_brings_its_own_input_ranges(spark):
