@@ -92,6 +92,8 @@ class DigestIndex:
     def _judge(self, documents: DataFrame, delivery: str) -> DataFrame:
         rows = store(documents.select(document_key().alias("key"), text_digest().alias("digest"))).rows
         groups = rows.groupBy("digest").agg(F.max("key.doc_id").alias("last_id"), F.count("*").alias("group_size"))
+        # Left in one plan, the anti-join would be moved below the aggregate and shuffle every copy of a hot text.
+        groups = store(groups).rows
         self.unseen(groups).select("digest", "last_id", F.lit(delivery)).write.insertInto(self.table)
 
         # A text that is new and occurs once, as most do, is its own answer and needs no way back to its row.
