@@ -59,7 +59,7 @@ def run_epoch(shards: Shards, state: State, step: Callable, schedule: Schedule,
     """
 
     def train_shard(batches: Iterator[Batch], shard: int) -> Totals:
-        local = {name: values.copy() for name, values in state.items()}
+        local = {name: values.copy() for name, values in shared.value.items()}
         rng = np.random.default_rng([schedule.seed, number, shard])
         n_rows, losses = 0, np.float64(0)
         for columns in _without_short_tail(batches, schedule.batch_size):
@@ -69,7 +69,8 @@ def run_epoch(shards: Shards, state: State, step: Callable, schedule: Schedule,
             n_rows += size
         return {"n_rows": n_rows, "losses": losses, **{name: values * n_rows for name, values in local.items()}}
 
-    totals = shards.sum_shards(train_shard)
+    with shards.sharing(state) as shared:
+        totals = shards.sum_shards(train_shard)
     n_rows, losses = totals.pop("n_rows", 0), totals.pop("losses", np.float64(0))
     return Epoch({name: values / n_rows for name, values in totals.items()} if n_rows else state, n_rows, losses)
 

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -118,14 +119,16 @@ def _train_by_broadcast(shards: Shards, start: DataFrame, settings: GloveSetting
     parameters = to_matrix(table["parameters"]).copy()
     with shards.cached() as resident:
         for epoch in range(1, settings.epochs + 1):
-            if totals := resident.sum_batches(partial(_weighted_replica, settings, epoch, parameters)):
+            with resident.sharing(parameters) as shared:
+                totals = resident.sum_batches(partial(_weighted_replica, settings, epoch, shared))
+            if totals:
                 np.divide(totals["sums"], totals["masses"], out=parameters, where=totals["masses"] > 0)
     return start.sparkSession.createDataFrame(table.set_column(1, "parameters", to_vectors(parameters)), start.schema)
 
 
-def _weighted_replica(settings: GloveSettings, epoch: int, parameters: np.ndarray, *packed: np.ndarray) -> Totals:
-    """One shard's trained parameters times its masses, laid out like all ``parameters``."""
-    (shard,), (token_ids,), (masses,), (pairs,) = packed
+def _weighted_replica(settings: GloveSettings, epoch: int, shared: Broadcast, *packed: np.ndarray) -> Totals:
+    """One shard's trained parameters times its masses, laid out like those of all tokens."""
+    parameters, ((shard,), (token_ids,), (masses,), (pairs,)) = shared.value, packed
     totals = {"sums": np.zeros_like(parameters), "masses": np.zeros_like(parameters[:, :1])}
     totals["masses"][token_ids] = masses[:, None]
     totals["sums"][token_ids] = masses[:, None] * _train_shard(settings, epoch, shard, pairs, parameters[token_ids])

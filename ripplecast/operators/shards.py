@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +67,15 @@ class Shards:
         finally:
             cached.unpersist()
 
+    @contextmanager
+    def sharing(self, parameters: object) -> Iterator[Broadcast]:
+        """A broadcast for one pass. Sent inside the task's function, every pass's copy would stay on disk."""
+        shared = self.rows.sparkSession.sparkContext.broadcast(parameters)
+        try:
+            yield shared
+        finally:
+            shared.destroy()
+
     def sum_batches(self, summarise: Callable[..., Totals]) -> Totals:
         """The sum of ``summarise(*columns)`` over all batches; empty if there are no rows."""
         return self.sum_shards(lambda batches, _: add_totals(summarise(*batch) for batch in batches))
