@@ -23,12 +23,19 @@ def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int, how: str = "inner") -> DataFrame:
     """Inner or left join on ``key``, which is unique in ``table`` but may be very frequent in ``rows``.
 
-    ``table`` is broadcast if its measured size allows. Otherwise only its entries for the ``HOT_KEYS``
-    most frequent keys are, and the remaining rows take a shuffle join in which no key, whether null,
-    missing from ``table`` or matched, can hold more than 1/``HOT_KEYS`` of all rows.
+    ``table`` is broadcast if its measured size allows; otherwise the join is a ``skewed_join``.
     """
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), key, how)
+    return skewed_join(rows, table, key, how)
+
+
+def skewed_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The same join for a ``table`` of any size.
+
+    Only its entries for the ``HOT_KEYS`` most frequent keys are broadcast. The remaining rows take a shuffle join
+    in which no key, whether null, missing from ``table`` or matched, can hold more than 1/``HOT_KEYS`` of all rows.
+    """
     most_frequent = first_rows(rows.groupBy(key).count(), HOT_KEYS, F.desc("count"), key)
     hot_keys = F.broadcast(checkpoint(most_frequent.select(F.col(key).alias("_hot"))))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
