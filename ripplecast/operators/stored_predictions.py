@@ -18,14 +18,37 @@ from ripplecast.session import scratch_folder
 
 PAIR = ["tweet_id", "reader_id"]
 ROWS_PER_BUCKET, MAX_BUCKETS = 5_000, 2**17
+MAX_MODELS_PER_ROW = 8
 
 
 def best_scores(predictions: DataFrame) -> DataFrame:
     """For each model and pair, each target's largest valid probability, or null if it has none."""
+    return predictions.groupBy("model_name", *PAIR).agg(*_largest_valid(F.lit(True)))
+
+
+def best_scores_by_pair(predictions: DataFrame) -> DataFrame:
+    """``best_scores``, left partitioned by the pair alone, so that joining them to a log shuffles them no second time.
+
+    Each model is aggregated in columns of its own, which keeps the combining before the shuffle that a hot pair
+    needs. Beyond ``MAX_MODELS_PER_ROW`` models, the wide rows would cost more than that second shuffle.
+    """
+    models = [name for (name,) in predictions.select("model_name").distinct().take(MAX_MODELS_PER_ROW + 1)]
+    if not 0 < len(models) <= MAX_MODELS_PER_ROW:
+        return best_scores(predictions)
+
+    def scores_of(model: str | None) -> Column:
+        name = F.lit(model).cast("string")
+        is_own = F.col("model_name").eqNullSafe(name)
+        return F.struct(name.alias("model_name"), F.bool_or(is_own).alias("is_present"), *_largest_valid(is_own))
+
+    pairs = predictions.groupBy(*PAIR).agg(F.array(*map(scores_of, models)).alias("models"))
+    scores = pairs.select(*PAIR, F.inline_outer("models")).where("is_present")
+    return scores.select("model_name", *PAIR, *(target.prediction for target in TARGETS))
+
+
+def _largest_valid(among: Column) -> list[Column]:
     names = [target.prediction for target in TARGETS]
-    return predictions.groupBy("model_name", *PAIR).agg(
-        *(F.expr(f"max(if({name} BETWEEN 0 AND 1, {name}, NULL)) AS {name}") for name in names)
-    )
+    return [F.max(F.when(among & F.col(name).between(0, 1), F.col(name))).alias(name) for name in names]
 
 
 @dataclass(frozen=True)

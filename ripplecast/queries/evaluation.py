@@ -17,7 +17,7 @@ from ripplecast.operators.metrics import (
 from ripplecast.operators.networks import Network, probabilities
 from ripplecast.operators.precision_estimate import estimate_average_precision
 from ripplecast.operators.rates import rates_by_each
-from ripplecast.operators.stored_predictions import best_scores, check_coverage, match_outcomes
+from ripplecast.operators.stored_predictions import best_scores_by_pair, check_coverage, match_outcomes
 from ripplecast.queries.features import fit_features
 from ripplecast.queries.tables import Tables
 from ripplecast.schema import TARGETS
@@ -32,7 +32,7 @@ TIE_DECIMALS = 9
 
 def _past_outcomes(tables: Tables, *by: str, log: DataFrame | None = None) -> DataFrame:
     log = tables.read("train_log") if log is None else log
-    return match_outcomes(log, best_scores(tables.read("past_predictions")), by)
+    return match_outcomes(log, best_scores_by_pair(tables.read("past_predictions")), by)
 
 
 def _metrics_by(tables: Tables, column: str, *metrics: str, log: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,13 @@ from ripplecast.operators import order_statistics
 from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.operators.small_tables import collect_bounded
-from ripplecast.operators.stored_predictions import BucketedScores, best_scores, match_outcomes
+from ripplecast.operators.stored_predictions import (
+    MAX_MODELS_PER_ROW,
+    BucketedScores,
+    best_scores,
+    best_scores_by_pair,
+    match_outcomes,
+)
 from ripplecast.queries import clusters, evaluation, features, sampling, text
 from ripplecast.queries.prediction import stored_predictor
 from ripplecast.queries.tables import Tables
@@ -59,6 +65,20 @@ def test_predictions_and_log_are_both_aggregated_before_they_are_joined(spark, t
     assert "partial_count" in below_join and "partial_max" in below_join
 
 
+def test_predictions_and_log_are_each_shuffled_once_before_they_are_joined(spark, tiny):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        below_join = executed_plan(evaluation.relative_cross_entropy(spark, tiny)).split("Join", 1)[1]
+    assert below_join.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("n_models", [0, 1, MAX_MODELS_PER_ROW, MAX_MODELS_PER_ROW + 1])
+def test_scores_by_pair_are_the_same_for_any_number_of_models(spark, awkward, n_models):
+    predictions = Tables(spark, awkward).read("past_predictions").drop("model_name")
+    numbered = predictions.selectExpr("*", f"pmod(hash(*), {MAX_MODELS_PER_ROW + 1}) AS number")
+    named = numbered.where(f"number < {n_models}").selectExpr("*", "string(nullif(number, 0)) AS model_name")
+    assert_same_rows(best_scores_by_pair(named).toArrow(), best_scores(named).toArrow())
+
+
 def test_a_table_measured_as_large_is_not_broadcast_on_sparks_own_estimate(spark):
     rows, table = spark.range(100).toDF("key"), spark.range(10).selectExpr("id AS key", "id AS value")
     assert "SortMergeJoin" in executed_plan(lookup_join(rows, table, "key", table_bytes=10**12))
