@@ -2,41 +2,79 @@
 
 A row for each key would make the shuffle several times the size of the corpus. Instead, a task counts what it has
 read, and sends each shard its part of the counts as one compressed parcel. A hot key is one entry of a parcel.
+
+With millions of shards, a parcel would shrink to a single key. So nobody sends to more than ``FAN_OUT`` receivers:
+beyond that, parcels go through relays, each of which adds up what it gets and deals it out more finely.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplecast.llm.arrays import chunks, run_starts, scramble
 
-KEYS_PER_FLUSH = 2**21
+KEYS_PER_FLUSH, FAN_OUT = 2**21, 2**13
 
 
 def count_keys(
-    texts: DataFrame, keys_of: Callable[[Iterator[pa.Array]], Iterator[np.ndarray]], n_shards: int, min_count: int = 1
+    texts: DataFrame,
+    keys_of: Callable[[Iterator[pa.Array]], Iterator[np.ndarray]],
+    n_shards: int,
+    min_count: int = 1,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """``key`` and ``n`` for the keys that occur ``min_count`` times or more.
 
-    ``keys_of`` turns a task's chunks of the column ``text`` into arrays of int64 keys.
+    ``keys_of`` turns a task's chunks of the column ``text`` into arrays of int64 keys. A shard is added up in memory,
+    so ``n_shards`` must grow with the texts. Neither it nor ``fan_out`` has an effect on the result.
     """
+    widths = _shards_by_hop(n_shards, fan_out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in _gathered(keys_of(chunk["text"] for chunk in chunks(batches))):
-            yield _parcels(*np.unique(keys, return_counts=True), n_shards)
+            yield _parcels(*np.unique(keys, return_counts=True), widths[0])
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys, counts = np.hstack([_unpack(parcel) for parcel in shard["parcel"].to_pylist()])
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        totals = np.add.reduceat(counts[order], firsts)
-        return pa.table({"key": keys[order[firsts]], "n": totals}).filter(totals >= min_count)
+    def receive(shard: pa.Table) -> pa.Table:
+        keys, totals = _add_up(shard)
+        return pa.table({"key": keys, "n": totals}).filter(totals >= min_count)
 
     parcels = texts.select("text").mapInArrow(send, "shard bigint, parcel binary")
-    return parcels.groupBy("shard").applyInArrow(add_up, "key bigint, n bigint")
+    parcels = parcels.withColumn("sender", F.spark_partition_id().cast("bigint"))
+    for width, next_width in pairwise(widths):
+        parcels = _relay(parcels, widths[-1] // width, next_width)
+    return parcels.drop("sender").groupBy("shard").applyInArrow(receive, "key bigint, n bigint")
+
+
+def _shards_by_hop(n_shards: int, fan_out: int) -> list[int]:
+    """Powers of one base, so that each hop only subdivides the shards of the one before."""
+    n_hops = next(hops for hops in count(1) if fan_out**hops >= n_shards)
+    base = math.ceil(n_shards ** (1 / n_hops))
+    return [base**hop for hop in range(1, n_hops + 1)]
+
+
+def _relay(parcels: DataFrame, relays_per_shard: int, n_shards: int) -> DataFrame:
+    """A sender keeps to one relay of each shard, so a task that is run again gives every relay the same counts."""
+
+    def forward(key: tuple, received: pa.Table) -> pa.Table:
+        dealt = pa.table(_parcels(*_add_up(received), n_shards))
+        return dealt.append_column("sender", pa.repeat(key[1], len(dealt)))
+
+    relays = parcels.withColumn("sender", F.col("sender") % relays_per_shard).groupBy("shard", "sender")
+    return relays.applyInArrow(forward, "shard bigint, parcel binary, sender bigint")
+
+
+def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and their totals."""
+    keys, counts = np.hstack([_unpack(parcel) for parcel in parcels["parcel"].to_pylist()])
+    order = np.argsort(keys)
+    firsts = run_starts(keys[order])
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from ripplecast.llm.arrays import Words, chunks, list_array, offsets_of, ranges, reduce_runs
 from ripplecast.llm.counting import count_keys
 from ripplecast.llm.tables import Stored, store, whole_text
+from ripplecast.operators.lookup import skewed_join
 from ripplecast.session import shuffle_partitions
 
 # The end mark has the key of the empty word, which no text contains.
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64)
-SHARDS_PER_PARTITION, TOKENS_PER_SHARD = 4, 2**20
+SHARDS_PER_PARTITION, TEXT_BYTES_PER_SHARD = 4, 2**23
 _WALK_SCHEMA = "doc_id bigint, n_tokens bigint, log_counts double, lift double, depths bigint, rare array<bigint>"
 
 
@@ -72,10 +73,10 @@ class SuffixTree:
     def fit(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTree":
         """Learn from the ``text`` of every row, repeated or not. Null is empty, and no rows give a bare root."""
         texts = documents.select(whole_text().alias("text"))
-        n_shards = SHARDS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
+        n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        n_shards = max(SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_SHARD)
         vocabulary = store(count_keys(texts, _token_keys, n_shards))
         n_tokens = vocabulary.rows.agg(F.sum("n")).first()[0] or 0
-        n_shards = max(n_shards, n_tokens // TOKENS_PER_SHARD)
         min_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
         words, word_counts = _sorted_counts(vocabulary.rows.where(F.col("n") >= min_count))
 
@@ -107,10 +108,9 @@ class SuffixTree:
         walks = texts.mapInArrow(lambda batches: _walk_batches(batches, *tree.value), _WALK_SCHEMA)
         walks = store(walks.withColumn("row", F.monotonically_increasing_id())).rows
 
-        # Only tokens below the frequency threshold are looked up by a join, so it has no hot training word.
+        # A word that was rare or absent in training may well be the most frequent one of the texts that are scored.
         rare = (
-            walks.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary.rows.hint("merge"), "key")
+            skewed_join(walks.select("row", F.explode("rare").alias("key")), self.vocabulary.rows, "key")
             .groupBy("row")
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
         )
