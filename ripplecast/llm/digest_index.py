@@ -2,7 +2,8 @@
 
 The index is a Parquet table with one row per distinct text, bucketed and sorted by digest. A delivery is reduced
 to its distinct digests, those that the index has are taken out by a sort-merge anti-join, and the rest are
-appended. The bucketing spares the index a shuffle, so a delivery moves only its own digests.
+appended. The bucketing spares the index a shuffle, so a delivery moves only its own digests. Every delivery adds
+a file to each bucket, and ``DigestIndex.compact`` merges these again.
 """
 
 import hashlib
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from ripplecast.llm.tables import document_key, ids_repeat, store, whole_text
 from ripplecast.session import shuffle_partitions
 from ripplecast.sources import filesystem
-from ripplecast.sources.versions import VersionedFolder
+from ripplecast.sources.versions import Version, VersionedFolder
 
 DIGEST_BYTES = 32
+_ENTRY_SCHEMA = "digest binary, keep_id bigint, delivery string"
 
 
 def text_digest(text: Column | str = "text") -> Column:
@@ -35,9 +37,7 @@ def text_digest(text: Column | str = "text") -> Column:
 class DigestIndex:
     """The texts seen so far, each with the document and delivery that brought it. One writer at a time."""
 
-    spark: SparkSession
-    table: str
-    n_buckets: int
+    folder: VersionedFolder
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, n_buckets: int | None = None) -> "DigestIndex":
@@ -48,20 +48,32 @@ class DigestIndex:
         folder = VersionedFolder(spark, filesystem.qualified(spark, path))
         if folder.latest() is None:
             with folder.new_version(n_buckets=n_buckets or shuffle_partitions(spark)) as draft:
-                filesystem.make_folder(spark, f"{draft.path}/digests")
-        layout = folder.require()
-        location, n_buckets = f"{layout.path}/digests", layout.details["n_buckets"]
-        table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} (digest binary, keep_id bigint, delivery string) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {n_buckets} BUCKETS LOCATION '{quoted}'"
-        )
-        spark.catalog.refreshTable(table)
-        return cls(spark, table, n_buckets)
+                filesystem.make_folder(spark, _location(draft))
+        _register(folder.require())
+        return cls(folder)
+
+    @property
+    def table(self) -> str:
+        return _table_name(self.folder.require())
+
+    @property
+    def n_buckets(self) -> int:
+        return self.folder.require().details["n_buckets"]
 
     def entries(self) -> DataFrame:
-        return self.spark.table(self.table)
+        return self.folder.spark.table(self.table)
+
+    def compact(self, n_buckets: int | None = None) -> None:
+        """Rewrite the index as one sorted file per bucket; into ``n_buckets`` if it has outgrown those that it has.
+
+        The rewrite is a new version, which takes over only once it is complete. The earlier files stay in place.
+        """
+        spark, n_buckets = self.folder.spark, n_buckets or self.n_buckets
+        # Read as a table, the entries would seem partitioned already, and each old file could become a new one.
+        entries = spark.read.schema(_ENTRY_SCHEMA).parquet(_location(self.folder.require()))
+        with self.folder.new_version(n_buckets=n_buckets) as draft:
+            filesystem.make_folder(spark, _location(draft))
+            entries.repartition(n_buckets, "digest").write.insertInto(_register(draft))
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
@@ -108,3 +120,22 @@ class DigestIndex:
             "digest",
             "key",
         )
+
+
+def _location(layout: Version) -> str:
+    return f"{layout.path}/digests"
+
+
+def _table_name(layout: Version) -> str:
+    return f"digest_index_{hashlib.sha256(_location(layout).encode()).hexdigest()[:24]}"
+
+
+def _register(layout: Version) -> str:
+    """Tell the session's catalog about the buckets of one version, and return the name of its table."""
+    table, quoted = _table_name(layout), _location(layout).replace("\\", "\\\\").replace("'", "\\'")
+    layout.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_ENTRY_SCHEMA}) USING parquet"
+        f" CLUSTERED BY (digest) SORTED BY (digest) INTO {layout.details['n_buckets']} BUCKETS LOCATION '{quoted}'"
+    )
+    layout.spark.catalog.refreshTable(table)
+    return table

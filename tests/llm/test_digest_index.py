@@ -7,6 +7,7 @@ import pytest
 
 from ripplecast.llm import queries, queries_sql
 from ripplecast.llm.digest_index import DigestIndex, text_digest
+from ripplecast.sources import filesystem
 from tests.llm.corpus import ODD_ROWS, bag, documents_of, lowered, odd_documents, run_corpus_sql
 from tests.support import assert_same_rows, executed_plan
 
@@ -44,6 +45,36 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled_and_a_torn_append_is_
     assert index.entries().count() == 150
 
 
+@pytest.mark.parametrize("n_buckets", [None, 6])
+def test_compaction_leaves_one_sorted_file_per_bucket_and_the_same_answers(spark, index, folder, n_buckets):
+    opened_before = DigestIndex.at(spark, str(folder))
+    for day in range(2):
+        index.add(documents_of(spark, [(100 * day + i, f"text {40 * day + i}") for i in range(60)]), f"day {day}")
+    before = bag(index.entries())
+    index.compact(n_buckets)
+    buckets = [pq.read_table(path)["digest"].to_pylist() for path in max(folder.iterdir()).rglob("part-*.parquet")]
+    assert len(buckets) == index.n_buckets == (n_buckets or 4) and all(bucket == sorted(bucket) for bucket in buckets)
+    assert bag(index.entries()) == before
+
+    verdicts = opened_before.add(documents_of(spark, [(500, "TEXT 45"), (501, "new")]), "day 2")
+    assert bag(verdicts.drop("digest")) == bag([(500, 45, 1, False), (501, 501, 1, True)])
+    assert DigestIndex.at(spark, str(folder)).entries().count() == 101
+
+
+def test_a_compaction_that_stops_before_its_commit_changes_nothing(spark, index, folder, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    index.add(documents_of(spark, [(1, "old")]), "monday")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(filesystem, "move", stop)
+        index.compact(6)
+    reopened = DigestIndex.at(spark, str(folder))
+    assert (reopened.n_buckets, reopened.entries().count()) == (4, 1)
+    reopened.compact(6)
+    assert (reopened.n_buckets, reopened.entries().count()) == (6, 1)
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_odd_rows(spark, index):
     def verdict(doc_id, text):
