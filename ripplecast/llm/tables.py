@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import random_bits
 from ripplecast.operators.lookup import broadcast_if_small, lookup_join
-from ripplecast.operators.small_tables import first_rows
+from ripplecast.operators.order_statistics import order_statistics
 from ripplecast.session import scratch_folder
 from ripplecast.sources import filesystem
 
@@ -40,9 +40,11 @@ def ids_repeat(documents: DataFrame) -> bool:
 
 
 def training_sample(documents: DataFrame, max_documents: int, seed: int) -> DataFrame:
-    """The rows of at most ``max_documents`` random ids, whatever the partitioning. Only ids are ranked."""
+    """The rows of at most ``max_documents`` random ids, whatever the partitioning. Only histograms are shuffled."""
     draw = random_bits("training sample", seed, "doc_id")
-    last = first_rows(documents.select(draw.alias("draw")), max_documents, "draw").agg(F.max("draw")).first()[0]
+    draws = documents.select(F.lit(0).alias("series"), draw.alias("value"))
+    found = order_statistics(draws, lambda n: [min(n, max_documents) - 1] if max_documents else [])
+    last = next((cut for series in found.values() for cut in series.at_rank.values()), None)
     return documents.where(draw <= F.lit(last))
 
 
