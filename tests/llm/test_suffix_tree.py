@@ -9,6 +9,7 @@ import pytest
 
 from ripplecast.llm import queries
 from ripplecast.llm.suffix_tree import SuffixTree, TreeSettings
+from ripplecast.operators import lookup
 from tests.llm.corpus import ODD_ROWS, documents_of, odd_documents, stored_rows, words_of
 
 END = ""
@@ -93,6 +94,13 @@ def test_odd_rows(spark):
     assert_scores(SuffixTree.fit(documents).score(documents).collect(), PlainTree(t for _, t in ODD_ROWS), ODD_ROWS)
 
 
+def test_words_that_training_hardly_saw_may_fill_the_scored_texts(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    texts, rows = ["the the seldom scarce"], [(1, "seldom unseen " * 500), (2, "the scarce novel seldom")]
+    tree = SuffixTree.fit(documents_of(spark, enumerate(texts)))
+    assert_scores(tree.score(documents_of(spark, rows)).collect(), PlainTree(texts), rows)
+
+
 @pytest.mark.parametrize("texts", [[], ["once only"]])
 def test_a_tree_without_contexts_scores_by_its_root(spark, texts):
     tree, rows = SuffixTree.fit(documents_of(spark, enumerate(texts))), [(1, "only this"), (2, None)]
