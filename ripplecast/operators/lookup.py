@@ -8,7 +8,7 @@ from ripplecast.session import checkpoint
 
 BROADCAST_SETTING = "spark.ripplecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-HOT_KEYS = 5_000
+HOT_KEYS, MAX_RANKED_KEYS = 5_000, 100_000
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -33,10 +33,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, table_bytes: int, h
 def skewed_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The same join for a ``table`` of any size.
 
-    Only its entries for the ``HOT_KEYS`` most frequent keys are broadcast. The remaining rows take a shuffle join
+    Only its entries for at most ``HOT_KEYS`` frequent keys are broadcast. The remaining rows take a shuffle join
     in which no key, whether null, missing from ``table`` or matched, can hold more than 1/``HOT_KEYS`` of all rows.
     """
-    most_frequent = first_rows(rows.groupBy(key).count(), HOT_KEYS, F.desc("count"), key)
+    # Fewer than n keys can each hold more than 1/n of the rows, which bounds what the one ranking task receives.
+    frequent = rows.groupBy(key).count().where(F.col("count") > rows.count() // MAX_RANKED_KEYS)
+    most_frequent = first_rows(frequent, HOT_KEYS, F.desc("count"), key)
     hot_keys = F.broadcast(checkpoint(most_frequent.select(F.col(key).alias("_hot"))))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(table.join(hot_keys, is_hot, "semi")), key, how)
