@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.llm.rule_ensemble import RuleEnsemble
-from ripplecast.llm.tables import store
+from ripplecast.llm.tables import Stored, store
 from ripplecast.llm.text_statistics import STATISTICS, text_statistics
+from ripplecast.operators.lookup import fits_broadcast
 
 MIN_SCORE = 0.3
 
@@ -17,6 +18,10 @@ def measure(documents: DataFrame) -> DataFrame:
     return store(documents.select("doc_id", text_statistics().alias("statistics"))).rows
 
 
+def _distinct_labels(labels: DataFrame) -> Stored:
+    return store(labels.select("doc_id", "quality").dropna().distinct())
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Scores a text from 0 to 1.
@@ -34,9 +39,24 @@ class QualityModel:
         Labels with a null, or without a document, are ignored. A repeated label counts once, and two that
         disagree both count. With no label at all, every score is one half.
         """
-        distinct = store(labels.select("doc_id", "quality").dropna().distinct()).sized
+        return cls._fit(measured, _distinct_labels(labels))
+
+    @classmethod
+    def fit_texts(cls, documents: DataFrame, labels: DataFrame) -> "QualityModel":
+        """The model that ``fit`` gives, from documents that have not been measured.
+
+        Labels that are small enough to broadcast pick their texts inside the scan, and no others are measured.
+        With more labels all texts are, so that only their statistics are shuffled.
+        """
+        distinct, texts = _distinct_labels(labels), documents.select("doc_id", "text")
+        if fits_broadcast(documents.sparkSession, distinct.n_bytes):
+            texts = texts.join(distinct.sized, "doc_id", "semi")
+        return cls._fit(measure(texts), distinct)
+
+    @classmethod
+    def _fit(cls, measured: DataFrame, labels: Stored) -> "QualityModel":
         features = [f"statistics.{name}" for name in STATISTICS]
-        return cls(RuleEnsemble.fit(measured.join(distinct, "doc_id"), features, "quality"))
+        return cls(RuleEnsemble.fit(measured.join(labels.sized, "doc_id"), features, "quality"))
 
     def score(self, measured: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` for each row of ``measure``, null and repeated ids included."""
