@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.llm.digest_index import DigestIndex
 from ripplecast.llm.near_duplicates import drop_near_duplicates
-from ripplecast.llm.quality import QualityModel, measure
+from ripplecast.llm.quality import QualityModel
 from ripplecast.llm.queries import LANGUAGE_POWER, language_mixer, sequence_layout
 from ripplecast.llm.tables import read_table, store
 from ripplecast.session import scratch_folder
@@ -18,7 +18,7 @@ from ripplecast.session import scratch_folder
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules learned from the folder's ``labels`` reject. Without any label, everything stays."""
-    return QualityModel.fit(measure(docs), read_table(spark, sf_dir, "labels")).accept(docs)
+    return QualityModel.fit_texts(docs, read_table(spark, sf_dir, "labels")).accept(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
