@@ -28,27 +28,58 @@ def count_keys(
     n_shards: int,
     min_count: int = 1,
     fan_out: int = FAN_OUT,
+    columns: dict[str, Callable[[np.ndarray], np.ndarray]] | None = None,
 ) -> DataFrame:
     """``key`` and ``n`` for the keys that occur ``min_count`` times or more.
 
     ``keys_of`` turns a task's chunks of the column ``text`` into arrays of int64 keys. A shard is added up in memory,
     so ``n_shards`` must grow with the texts. Neither it nor ``fan_out`` has an effect on the result.
+
+    A key may also be several numbers, as a column of a matrix; such keys are told apart by a 64-bit hash. Then
+    ``columns`` names the int64 columns to return in place of ``key``, and makes each from a matrix of keys.
     """
-    widths = _shards_by_hop(n_shards, fan_out)
+    widths, columns = _shards_by_hop(n_shards, fan_out), columns or {"key": _identities}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys in _gathered(keys_of(chunk["text"] for chunk in chunks(batches))):
-            yield _parcels(*np.unique(keys, return_counts=True), widths[0])
+        for keys in gathered(map(np.atleast_2d, keys_of(chunk["text"] for chunk in chunks(batches)))):
+            yield _parcels(*_count(keys), widths[0])
 
     def receive(shard: pa.Table) -> pa.Table:
         keys, totals = _add_up(shard)
-        return pa.table({"key": keys, "n": totals}).filter(totals >= min_count)
+        keys, totals = keys.compress(totals >= min_count, axis=1), totals[totals >= min_count]
+        return pa.table({name: make(keys) for name, make in columns.items()} | {"n": totals})
 
     parcels = texts.select("text").mapInArrow(send, "shard bigint, parcel binary")
     parcels = parcels.withColumn("sender", F.spark_partition_id().cast("bigint"))
     for width, next_width in pairwise(widths):
         parcels = _relay(parcels, widths[-1] // width, next_width)
-    return parcels.drop("sender").groupBy("shard").applyInArrow(receive, "key bigint, n bigint")
+    schema = ", ".join(f"{name} bigint" for name in (*columns, "n"))
+    return parcels.drop("sender").groupBy("shard").applyInArrow(receive, schema)
+
+
+def gathered(matrices: Iterable[np.ndarray], n_columns: int = KEYS_PER_FLUSH) -> Iterator[np.ndarray]:
+    """The matrices side by side, cut whenever ``n_columns`` are reached."""
+    held, size = [], 0
+    for matrix in matrices:
+        held.append(matrix)
+        size += matrix.shape[1]
+        if size >= n_columns:
+            full, held, size = np.hstack(held), [], 0
+            yield full
+    if size:
+        yield np.hstack(held)
+
+
+def pack_matrix(numbers: np.ndarray) -> bytes:
+    """Compress rows of 64-bit numbers by byte planes, most of which come to nothing where the numbers are small."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)
+    return len(numbers).to_bytes(2) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def unpack_matrix(parcel: bytes) -> np.ndarray:
+    """What ``pack_matrix`` was given, with its bits read as int64."""
+    planes = np.frombuffer(zstandard.decompress(parcel[2:]), np.uint8).reshape(int.from_bytes(parcel[:2]), 8, -1)
+    return np.stack(list(planes.transpose(1, 0, 2)), axis=-1).ravel().view(np.int64).reshape(len(planes), -1)
 
 
 def _shards_by_hop(n_shards: int, fan_out: int) -> list[int]:
@@ -69,41 +100,47 @@ def _relay(parcels: DataFrame, relays_per_shard: int, n_shards: int) -> DataFram
     return relays.applyInArrow(forward, "shard bigint, parcel binary, sender bigint")
 
 
+def _identities(keys: np.ndarray) -> np.ndarray:
+    """A key of one number stands for itself, and a longer one has a hash."""
+    first, *others = keys.view(np.uint64)
+    for numbers in others:
+        first = scramble(first) + numbers
+    return first.view(np.int64)
+
+
+def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if len(keys) > 1:
+        return _totals(keys, np.ones(keys.shape[1], np.int64))
+    distinct, counts = np.unique(keys, return_counts=True)
+    return distinct[None], counts
+
+
 def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and their totals."""
-    keys, counts = np.hstack([_unpack(parcel) for parcel in parcels["parcel"].to_pylist()])
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    numbers = np.hstack([_unpack(parcel) for parcel in parcels["parcel"].to_pylist()])
+    return _totals(numbers[:-1], numbers[-1])
 
 
-def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for array in arrays:
-        held.append(array)
-        size += len(array)
-        if size >= KEYS_PER_FLUSH:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys by ascending identity, and their totals."""
+    identities = _identities(keys)
+    order = np.argsort(identities)
+    firsts = run_starts(identities[order])
+    return keys.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
 
 
 def _parcels(keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    shards = (scramble(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+    shards = (scramble(_identities(keys).view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     firsts = run_starts(shards[order])
-    parcels = [_pack(keys[part], counts[part]) for part in np.split(order, firsts[1:])]
+    parcels = [_pack(keys.take(part, axis=1), counts[part]) for part in np.split(order, firsts[1:])]
     return pa.record_batch({"shard": shards[order[firsts]].astype(np.int64), "parcel": parcels})
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Gaps between sorted keys are small, as are counts, so most of their byte planes compress to nothing."""
-    numbers = np.concatenate([np.diff(keys, prepend=0), counts])
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Keys of one number are sorted, so they travel as their gaps, which are smaller."""
+    return pack_matrix(np.vstack([np.diff(keys, prepend=0) if len(keys) == 1 else keys, counts]))
 
 
 def _unpack(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(8, -1)
-    gaps, counts = planes.T.ravel().view(np.int64).reshape(2, -1)
-    return np.stack([np.cumsum(gaps), counts])
+    numbers = unpack_matrix(parcel)
+    return np.stack([np.cumsum(numbers[0]), numbers[1]]) if len(numbers) == 2 else numbers

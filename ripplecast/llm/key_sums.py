@@ -1,0 +1,142 @@
+"""Exact sums of a table's values over the keys of each text, where neither keys nor table need fit one machine.
+
+Only the table's hot entries are broadcast. For the other keys, a block of texts sends each shard of the table one
+compressed parcel, and gets one back with the values. A block asks once for a key, so no key can crowd a shard.
+Keys must be hashes, which spread evenly over all 64-bit numbers.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ripplecast.llm.arrays import chunks, list_array, run_starts
+from ripplecast.llm.counting import gathered, pack_matrix, unpack_matrix
+from ripplecast.llm.tables import store
+
+KEYS_PER_SLOT, MAX_SLOTS = 6, 2**22
+_BLOCK_SCHEMA = "block bigint, shard bigint, parcel binary, doc_ids array<bigint>, sums binary"
+
+
+def key_filter(table: DataFrame, n_keys: int) -> np.ndarray:
+    """A Bloom filter of the column ``key``, of at most 32 MiB. A crowded one only lets more absent keys through."""
+    slots = np.zeros(min(n_keys // KEYS_PER_SLOT + 1, MAX_SLOTS), np.int64)
+    slot = F.expr(f"int(pmod(shiftright(key, 12), {len(slots)})) AS slot")
+    bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))) AS bits")
+    filled = table.select(slot, "key").groupBy("slot").agg(bits).toArrow()
+    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return slots
+
+
+def may_hold(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key that went into a ``key_filter``, and for some others."""
+    bits = (1 << (keys & 63)) | (1 << ((keys >> 6) & 63))
+    return (slots[(keys >> 12) % len(slots)] & bits) == bits
+
+
+def sum_over_keys(
+    texts: DataFrame,
+    keys_of: Callable[[pa.Array], tuple[np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]]],
+    hot: DataFrame,
+    cold: DataFrame,
+    n_keys: int,
+    n_shards: int,
+) -> DataFrame:
+    """For each row of ``texts``: ``doc_id``, ``length``, and the sum of each value over the keys of its ``text``.
+
+    ``keys_of`` turns a chunk of texts into their lengths, and pairs of arrays: keys, and the text that has each.
+    ``hot`` and ``cold`` have a ``key`` and the same columns of doubles, and no key is in both. Rows with one key add
+    up, and an absent key adds nothing. ``n_keys`` is about how many ``cold`` has. A shard is held in memory, so
+    ``n_shards`` must grow with ``cold``. Neither number has an effect on the result.
+    """
+    names = [name for name in hot.columns if name != "key"]
+    shared = texts.sparkSession.sparkContext.broadcast((_entries(hot.toArrow(), names), key_filter(cold, n_keys)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (index, values), slots = _indexed(shared.value[0]), shared.value[1]
+        for block, chunk in enumerate(chunks(batches), TaskContext.get().partitionId() << 32):
+            lengths, parts = keys_of(chunk["text"])
+            sums, wanted = np.zeros((len(names), len(chunk))), []
+            for keys, owners in parts:
+                places = index.get_indexer(keys)
+                found, missed = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+                sums += _sums(owners[found], values.take(places[found], axis=1), len(chunk))
+                missed = missed[may_hold(slots, keys[missed])]
+                wanted.append(np.stack([keys[missed], owners[missed]]))
+            yield from _block_rows(block, chunk["doc_id"], np.vstack([lengths, sums]), np.hstack(wanted), n_shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in gathered((_entries(batch, names) for batch in batches), 2**19):
+            yield pa.record_batch(_parcels(entries.take(np.argsort(entries[0]), axis=1), n_shards))
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        nothing = np.empty((len(names) + 1, 0), np.int64)
+        index, values = _indexed(np.hstack([nothing, *_opened(held)]))
+        parcels = [pack_matrix(values.take(index.get_indexer(keys[0]), axis=1)) for keys in _opened(asked)]
+        return asked.select(["block", "shard"]).append_column("parcel", pa.array(parcels, pa.binary()))
+
+    def finish(home: pa.Table, answers: pa.Table) -> pa.Table:
+        sums = unpack_matrix(home["sums"][0].as_py()).view(np.float64).copy()
+        if len(answers):
+            owners, is_new = next(_opened(home))
+            values = np.hstack(list(_opened(answers.sort_by("shard")))).view(np.float64)
+            sums[1:] += _sums(owners, values.take(np.cumsum(is_new) - 1, axis=1), sums.shape[1])
+        return pa.table([home["doc_ids"][0].values, sums[0].astype(np.int64), *sums[1:]], ["doc_id", "length", *names])
+
+    # Stored, so that a task that is run again finds the blocks that the answers were made for.
+    blocks = store(texts.select("doc_id", "text").mapInArrow(ask, _BLOCK_SCHEMA)).rows
+    requests = blocks.where("shard IS NOT NULL").select("block", "shard", "parcel")
+    homes = blocks.where("shard IS NULL").selectExpr("block AS home", "parcel", "doc_ids", "sums")
+    shards = cold.mapInArrow(deal, "shard bigint, parcel binary").groupBy("shard")
+    answers = requests.groupBy("shard").cogroup(shards).applyInArrow(answer, requests.schema)
+    schema = ", ".join(["doc_id bigint, length bigint", *(f"{name} double" for name in names)])
+    return homes.groupBy("home").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+
+def _entries(rows: pa.Table | pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """A row of keys, and below it the bits of each column of values."""
+    return np.stack([rows[name].to_numpy().view(np.int64) for name in ("key", *names)])
+
+
+def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The distinct keys and their totals. A last column of zeros serves absent keys, whose place is -1."""
+    places, keys = pd.factorize(entries[0])
+    return pd.Index(keys), _sums(places, entries[1:].view(np.float64), len(keys) + 1)
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.stack([np.bincount(groups, row, n_groups) for row in values], dtype=np.float64)
+
+
+def _parcels(entries: np.ndarray, n_shards: int) -> dict[str, pa.Array]:
+    """Cut entries that are sorted by key. Shards are ranges of keys, so their answers line up in the same order."""
+    shards = (((entries[0] >> 32) + 2**31) * n_shards) >> 32
+    cuts = [*run_starts(shards).tolist(), len(shards)]
+    parcels = [pack_matrix(entries[:, part]) for part in map(slice, cuts, cuts[1:])]
+    return {"shard": pa.array(shards[cuts[:-1]]), "parcel": pa.array(parcels, pa.binary())}
+
+
+def _opened(rows: pa.Table) -> Iterator[np.ndarray]:
+    return (unpack_matrix(parcel.as_py()) for parcel in rows["parcel"])
+
+
+def _block_rows(
+    block: int, doc_ids: pa.Array, sums: np.ndarray, wanted: np.ndarray, n_shards: int
+) -> list[pa.RecordBatch]:
+    """A row without a shard, which keeps the sums so far and which text waits for which key, and then the requests."""
+    keys, owners = wanted.take(np.argsort(wanted[0]), axis=1)
+    is_new = np.zeros(len(keys), bool)
+    is_new[run_starts(keys)] = True
+    home = {
+        "shard": pa.nulls(1, pa.int64()),
+        "parcel": [pack_matrix(np.stack([owners, is_new]))],
+        "doc_ids": list_array(doc_ids, np.array([0, len(doc_ids)])),
+        "sums": [pack_matrix(sums)],
+    }
+    requests = _parcels(keys[None, is_new], n_shards)
+    rows = pa.concat_tables([pa.table(home), pa.table(requests)], promote_options="default")
+    return rows.add_column(0, "block", pa.repeat(block, len(rows))).combine_chunks().to_batches()

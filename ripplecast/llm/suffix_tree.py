@@ -5,32 +5,35 @@ as its context. The root of the tree is the add-one smoothed frequency of every
 growing length. A context becomes a state if it is frequent, and if what follows it diverges enough from what
 follows its suffix. Each token is predicted by the longest state that its history ends with.
 
-The root is a table, which grows with the vocabulary. The levels below it are counted exactly over all training
-texts, one pass each. They keep only grams with at least ``min_share`` of the tokens, so a level has at most
-1 / ``min_share`` entries, 50 MB by default, and can be broadcast. The texts themselves are never shuffled.
+The root and every level below it are tables, which grow with the corpus. They are counted exactly over all training
+texts, one pass each, and frequent means ``min_count`` occurrences in a corpus of any size. Scoring broadcasts the
+commonest entries and looks all others up in shards. The texts themselves are never shuffled.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import Words, chunks, list_array, offsets_of, ranges, reduce_runs
+from ripplecast.llm.arrays import Words, offsets_of, ranges, scramble
 from ripplecast.llm.counting import count_keys
+from ripplecast.llm.key_sums import key_filter, may_hold, sum_over_keys
 from ripplecast.llm.tables import Stored, store, whole_text
-from ripplecast.operators.lookup import skewed_join
 from ripplecast.session import shuffle_partitions
 
 # The end mark has the key of the empty word, which no text contains.
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64)
-SHARDS_PER_PARTITION, TEXT_BYTES_PER_SHARD = 4, 2**23
-_WALK_SCHEMA = "doc_id bigint, n_tokens bigint, log_counts double, lift double, depths bigint, rare array<bigint>"
+SHARDS_PER_PARTITION, TEXT_BYTES_PER_SHARD, GRAMS_PER_SHARD = 4, 2**23, 2**19
+# Grams with more than this share of the tokens, under 2M of each length, are broadcast. Scores do not depend on it.
+HOT_SHARE = 5e-7
 
 
 @dataclass(frozen=True)
@@ -38,61 +41,46 @@ class TreeSettings:
     """``min_divergence`` is in nats over all occurrences of a context, for each next token that it lists."""
 
     max_depth: int = 3
-    min_share: float = 5e-7
     min_count: int = 2
     min_divergence: float = 1.0
     discount: float = 0.9
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one length, which are the grams of the level above, and the frequent grams that extend them.
+class SuffixTree:
+    """``vocabulary`` has the ``key`` and count ``n`` of all ``n_tokens`` training tokens.
 
-    ``keys`` and ``lifts`` run over the grams: their context and last token, and the log10 of how much likelier the
-    token is there than at the root. ``is_state`` and ``backoffs`` run over the contexts. A token that a context does
-    not list has the probability that its suffix gives it, times 10 ** backoff.
+    Each of the ``levels`` has a row for every frequent gram of one length, a context and then a token: its ``key``
+    and count ``n``, the token's ``probability`` there, and the ``depth`` of the state that gives it. Where the context
+    is a state, one of its rows also has its key ``context``, its count ``total``, its ``backoff``, and its ``gain`` in
+    length over the next shorter state. After a state, a token has the log10 probability that the suffix gives it,
+    plus the backoff, plus the ``lift`` of the gram if that is listed.
     """
 
-    keys: np.ndarray
-    lifts: np.ndarray
-    is_state: np.ndarray
-    backoffs: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``vocabulary`` has the ``key`` and count ``n`` of all ``n_tokens`` training tokens; ``words`` are frequent."""
-
     vocabulary: Stored
     n_tokens: int
-    words: np.ndarray
-    word_counts: np.ndarray
-    levels: tuple[Level, ...]
+    levels: tuple[Stored, ...]
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTree":
         """Learn from the ``text`` of every row, repeated or not. Null is empty, and no rows give a bare root."""
         texts = documents.select(whole_text().alias("text"))
-        n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        n_shards = max(SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_SHARD)
+        n_shards = _n_shards(texts)
         vocabulary = store(count_keys(texts, _token_keys, n_shards))
         n_tokens = vocabulary.rows.agg(F.sum("n")).first()[0] or 0
-        min_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-        words, word_counts = _sorted_counts(vocabulary.rows.where(F.col("n") >= min_count))
-
-        root = (word_counts + 1) / (n_tokens + vocabulary.n_rows + 1)
-        levels, context_counts, probabilities, suffixes = [], word_counts, root, None
-        while len(levels) < settings.max_depth and len(context_counts):
-            keys, counts = _count_extensions(texts, [words, *(level.keys for level in levels)], n_shards, min_count)
-            contexts, tokens = np.divmod(keys, len(words))
-            # A frequent gram without its first token is frequent too, so the level above has it.
-            suffixes = np.searchsorted(levels[-1].keys, suffixes[contexts] * len(words) + tokens) if levels else tokens
-            probabilities, is_state, backoffs = _test_contexts(
-                contexts, counts, context_counts, probabilities[suffixes], settings
-            )
-            levels.append(Level(keys, np.log10(probabilities / root[tokens]), is_state, np.log10(backoffs)))
-            context_counts = counts
-        return cls(vocabulary, n_tokens, words, word_counts, tuple(levels))
+        hot = vocabulary.rows.where(F.col("n") > HOT_SHARE * n_tokens).toArrow()
+        hot_words = hot.sort_by([("n", "descending")])["key"].to_numpy()
+
+        root = (F.col("n") + 1) / (n_tokens + vocabulary.n_rows + 1)
+        above = vocabulary.rows.where(F.col("n") >= settings.min_count)
+        above = above.withColumns({"probability": root, "depth": F.lit(0)})
+        levels, n_above = [], vocabulary.n_rows
+        while len(levels) < settings.max_depth and n_above:
+            depth = len(levels) + 1
+            grams = _count_grams(texts, depth, hot_words, key_filter(above, n_above), n_shards, settings.min_count)
+            levels.append(store(_test_contexts(grams, above, depth, settings)))
+            above, n_above = levels[-1].rows, levels[-1].n_rows
+        return cls(vocabulary, n_tokens, tuple(levels))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``mean_depth``.
@@ -103,33 +91,40 @@ class SuffixTree:
         scored like any other row, other columns are ignored, and an empty table gives an empty one.
         """
         texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        arrays = self.words, self.word_counts, [vars(level) for level in self.levels]
-        tree = documents.sparkSession.sparkContext.broadcast(arrays)
-        walks = texts.mapInArrow(lambda batches: _walk_batches(batches, *tree.value), _WALK_SCHEMA)
-        walks = store(walks.withColumn("row", F.monotonically_increasing_id())).rows
-
-        # A word that was rare or absent in training may well be the most frequent one of the texts that are scored.
-        rare = (
-            skewed_join(walks.select("row", F.explode("rare").alias("key")), self.vocabulary.rows, "key")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
-        )
-        log_total = math.log10(self.n_tokens + self.vocabulary.n_rows + 1)
-        base_score = F.expr("log_counts + coalesce(log_found, 0)") - F.col("n_tokens") * log_total
-        return walks.withColumn("n_rare", F.size("rare")).join(rare.hint("merge"), "row", "left").select(
+        n_keys = sum(table.n_rows for table in (self.vocabulary, *self.levels))
+        terms, is_hot = self._terms(), F.col("n") > HOT_SHARE * self.n_tokens
+        hot, cold = terms.where(is_hot).drop("n"), terms.where(~is_hot).drop("n")
+        n_shards = max(_n_shards(texts), n_keys // GRAMS_PER_SHARD)
+        sums = sum_over_keys(texts, partial(_scored_grams, max_depth=len(self.levels)), hot, cold, n_keys, n_shards)
+        base_score = F.col("log_counts") - F.col("length") * math.log10(self.n_tokens + self.vocabulary.n_rows + 1)
+        return sums.select(
             "doc_id",
-            "n_tokens",
-            F.expr("n_tokens - n_rare + coalesce(n_found, 0) AS n_known"),
+            F.col("length").alias("n_tokens"),
+            F.col("n_known").cast("bigint"),
             base_score.alias("base_score"),
             (base_score + F.col("lift")).alias("score"),
-            F.expr("depths / n_tokens AS mean_depth"),
+            F.expr("depths / length AS mean_depth"),
         )
 
+    def _terms(self) -> DataFrame:
+        """What each occurrence of a gram adds to the sums of its text: as a word, as a listed gram and as a state."""
 
-def _sorted_counts(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of one level, which the frequency threshold bounds, and their counts."""
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["n"].to_numpy()
+        def terms(rows: DataFrame, key: str, n: str, **given: Column) -> DataFrame:
+            values = dict.fromkeys(("n_known", "log_counts", "lift", "depths"), F.lit(0)) | given
+            doubles = (value.cast("double").alias(name) for name, value in values.items())
+            return rows.select(F.col(key).alias("key"), F.col(n).alias("n"), *doubles)
+
+        parts = [terms(self.vocabulary.rows, "key", "n", n_known=F.lit(1), log_counts=F.log10(F.col("n") + 1))]
+        for level in self.levels:
+            listed, states = level.rows.where("lift IS NOT NULL"), level.rows.where("context IS NOT NULL")
+            parts.append(terms(listed, "key", "n", lift=F.col("lift")))
+            parts.append(terms(states, "context", "total", lift=F.col("backoff"), depths=F.col("gain")))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _n_shards(texts: DataFrame) -> int:
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    return max(SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_SHARD)
 
 
 def _token_keys(texts: Iterator[pa.Array]) -> Iterator[np.ndarray]:
@@ -139,107 +134,125 @@ def _token_keys(texts: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         yield np.full(len(chunk), END_KEY)
 
 
-def _count_extensions(
-    texts: DataFrame, known: list[np.ndarray], n_shards: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent grams that are one token longer than the last of the ``known`` levels."""
-    levels = texts.sparkSession.sparkContext.broadcast(known)
+def _count_grams(
+    texts: DataFrame, depth: int, hot_words: np.ndarray, frequent: np.ndarray, n_shards: int, min_count: int
+) -> DataFrame:
+    """``key``, ``context``, ``suffix`` and ``n`` of the frequent grams whose context has ``depth`` tokens.
+
+    A gram can only be frequent if both its ends are, so they must pass ``frequent``, the filter of the level above.
+    Grams travel as their tokens, with the ``hot_words`` replaced by their ranks, which compress better than keys.
+    """
+    context = texts.sparkSession.sparkContext
+    words, slots = context.broadcast(hot_words), context.broadcast(frequent)
 
     def candidates(chunks_of_text: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-        indexes = [pd.Index(keys) for keys in levels.value]
+        index = pd.Index(words.value)
         for chunk in chunks_of_text:
-            stream = _Stream.of(chunk, indexes[0])
-            grams = stream.tokens
-            for index in indexes[1:]:
-                grams = stream.extend(grams, index)
-            yield stream.extensions(grams)[1]
+            stream = _Stream.of(chunk)
+            *_, shorter = stream.grams(depth - 1)
+            passes = may_hold(slots.value, shorter)
+            ends = np.flatnonzero(passes & np.roll(passes, 1) & (stream.places >= depth))
+            ranks = index.get_indexer(stream.keys)
+            tokens = np.where(ranks >= 0, ranks, stream.keys)[stream.codes]
+            yield np.stack([tokens[ends - back] for back in range(depth, -1, -1)])
 
-    return _sorted_counts(count_keys(texts, candidates, n_shards, min_count))
+    def keys(grams: np.ndarray) -> np.ndarray:
+        tokens, is_rank = grams.copy(), (grams >= 0) & (grams < len(words.value))
+        tokens[is_rank] = words.value[grams[is_rank]]
+        return reduce(_extended, tokens)
 
+    columns = {"key": keys, "context": lambda grams: keys(grams[:-1]), "suffix": lambda grams: keys(grams[1:])}
+    return count_keys(texts, candidates, n_shards, min_count, columns=columns)
 
-def _test_contexts(
-    contexts: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, inherited: np.ndarray, settings: TreeSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The probabilities of a level's grams, which contexts are states, and the contexts' backoff factors.
 
-    Counts are smoothed by absolute discounting toward the ``inherited`` probabilities, those of the context's
-    suffix. A context that fails the Kullback-Leibler test just passes these on.
-    """
+def _test_contexts(grams: DataFrame, above: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
+    """A level of the tree, from the counts of its grams and the level ``above``, which has both ends of each.
 
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_counts))
+    Counts are smoothed by absolute discounting toward the inherited probabilities, those of the context's suffix.
+    A context that fails the Kullback-Leibler test just passes these on. However often it occurs, a context or
+    suffix has at most one row for each word.
+    """
 
-    n_listed = by_context(None)
-    smoothed = (counts + settings.discount * (n_listed[contexts] * inherited - 1)) / context_counts[contexts]
-    unlisted = 1 - by_context(smoothed)
-    backoffs = unlisted / (1 - by_context(inherited))
-    divergences = by_context(smoothed * np.log(smoothed / inherited)) + unlisted * np.log(backoffs)
-    is_state = context_counts * divergences > settings.min_divergence * n_listed
-    return np.where(is_state[contexts], smoothed, inherited), is_state, np.where(is_state, backoffs, 1.0)
+    def by_context(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("context"))
+
+    suffixes = above.selectExpr("key AS suffix", "probability AS inherited", "depth AS inherited_depth")
+    contexts = above.selectExpr("key AS context", "n AS total")
+    rows = grams.join(suffixes.hint("merge"), "suffix").join(contexts.hint("merge"), "context")
+
+    n, total, inherited, smoothed, backoff = map(F.col, ("n", "total", "inherited", "smoothed", "backoff"))
+    rows = rows.withColumns(
+        {
+            "n_listed": by_context(F.lit(1)),
+            "n_unlisted": total - by_context(n),
+            # Rounding can leave nothing to the other tokens where one is all but certain.
+            "rest": F.greatest(1 - by_context(inherited), F.lit(sys.float_info.epsilon)),
+            "is_first": F.col("key") == F.min("key").over(Window.partitionBy("context")),
+        }
+    )
+    freed, rest = settings.discount * F.col("n_listed"), F.col("rest")
+    rows = rows.withColumns(
+        {
+            "smoothed": (n - settings.discount + freed * inherited) / total,
+            "backoff": (F.col("n_unlisted") / rest + freed) / total,
+        }
+    )
+    divergence = by_context(smoothed * F.log(smoothed / inherited)) + rest * backoff * F.log(backoff)
+    rows = rows.withColumn("is_state", total * divergence > settings.min_divergence * F.col("n_listed"))
+
+    is_state = F.col("is_state")
+    has_state = is_state & F.col("is_first")
+    return rows.select(
+        "key",
+        "n",
+        F.when(is_state, smoothed).otherwise(inherited).alias("probability"),
+        F.when(is_state, depth).otherwise(F.col("inherited_depth")).alias("depth"),
+        F.when(is_state, F.log10(smoothed / inherited) - F.log10(backoff)).alias("lift"),
+        F.when(has_state, F.col("context")).alias("context"),
+        F.when(has_state, total).alias("total"),
+        F.when(has_state, F.log10(backoff)).alias("backoff"),
+        F.when(has_state, depth - F.col("inherited_depth")).alias("gain"),
+    )
+
+
+def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of the grams that are each a context and then a token. Like those of words, they are 64-bit hashes."""
+    return scramble((3 * contexts + tokens).view(np.uint64)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class _Stream:
-    """Some texts end to end, each between two end marks. Tokens and grams are numbered, and -1 if not frequent."""
+    """Some texts end to end, each between two end marks. ``places`` number the tokens of each text from 0."""
 
     keys: np.ndarray
-    tokens: np.ndarray
-    offsets: np.ndarray
-    n_words: int
+    codes: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, frequent: pd.Index) -> "_Stream":
+    def of(cls, texts: pa.Array) -> "_Stream":
         words = Words.of(texts)
-        keys, offsets = np.append(words.vocabulary_hashes().view(np.int64), END_KEY), offsets_of(words.counts + 2)
+        keys, lengths = np.append(words.vocabulary_hashes().view(np.int64), END_KEY), words.counts + 2
+        offsets = offsets_of(lengths)
         codes = np.full(offsets[-1], len(keys) - 1)
         codes[ranges(offsets[:-1] + 1, words.counts)] = words.codes
-        return cls(keys[codes], frequent.get_indexer(keys)[codes], offsets, len(frequent))
-
-    def before(self, grams: np.ndarray) -> np.ndarray:
-        """From the gram that ends at each position, the one that ends just before it in the same text."""
-        contexts = np.roll(grams, 1)
-        contexts[self.offsets[:-1]] = -1
-        return contexts
-
-    def extensions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and keys of the longer grams that can be frequent, because both their ends are."""
-        contexts = self.before(grams)
-        positions = np.flatnonzero((contexts >= 0) & (grams >= 0))
-        return positions, contexts[positions] * self.n_words + self.tokens[positions]
-
-    def extend(self, grams: np.ndarray, frequent: pd.Index) -> np.ndarray:
-        positions, keys = self.extensions(grams)
-        longer = np.full(len(grams), -1)
-        longer[positions] = frequent.get_indexer(keys)
-        return longer
-
-
-def _walk_batches(
-    batches: Iterator[pa.RecordBatch], words: np.ndarray, word_counts: np.ndarray, level_fields: list[dict]
-) -> Iterator[pa.RecordBatch]:
-    """Take every token down the tree as far as its history leads."""
-    frequent, log_counts = pd.Index(words), np.append(np.log10(word_counts + 1), 0)
-    levels = [(Level(**fields), pd.Index(fields["keys"])) for fields in level_fields]
-    for chunk in chunks(batches):
-        stream = _Stream.of(chunk["text"], frequent)
-        grams, lifts, depths = stream.tokens, np.zeros(len(stream.tokens)), np.zeros(len(stream.tokens), np.int16)
-        for depth, (level, index) in enumerate(levels, 1):
-            contexts, grams = stream.before(grams), stream.extend(grams, index)
-            reached, listed = np.flatnonzero(contexts >= 0), np.flatnonzero(grams >= 0)
-            lifts[reached] += level.backoffs[contexts[reached]]
-            lifts[listed] = level.lifts[grams[listed]]
-            depths[reached[level.is_state[contexts[reached]]]] = depth
-
-        # The mark in front of a text is only a context, and is not predicted.
-        logs, is_rare = log_counts[stream.tokens], stream.tokens < 0
-        logs[stream.offsets[:-1]] = is_rare[stream.offsets[:-1]] = 0
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": np.diff(stream.offsets) - 1,
-                "log_counts": reduce_runs(np.add, logs, stream.offsets, np.float64),
-                "lift": reduce_runs(np.add, lifts, stream.offsets, np.float64),
-                "depths": reduce_runs(np.add, depths, stream.offsets),
-                "rare": list_array(stream.keys[is_rare], offsets_of(reduce_runs(np.add, is_rare, stream.offsets))),
-            }
-        )
+        return cls(keys, codes, ranges(np.zeros_like(lengths), lengths), lengths)
+
+    def grams(self, max_depth: int) -> Iterator[np.ndarray]:
+        """For each depth from 0, the key of every token with that many before it. It holds from that place on."""
+        grams = tokens = self.keys[self.codes]
+        yield grams
+        for _ in range(max_depth):
+            grams = _extended(np.roll(grams, 1), tokens)
+            yield grams
+
+
+def _scored_grams(texts: pa.Array, max_depth: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The numbers of tokens, and for each depth the keys of all grams beside the texts that have them."""
+    stream, parts = _Stream.of(texts), []
+    owners = np.repeat(np.arange(len(texts)), stream.lengths)
+    for depth, grams in enumerate(stream.grams(max_depth)):
+        # The mark in front of a text is only a context and the one behind is only predicted, so they count as one.
+        is_scored = stream.places >= max(depth, 1)
+        parts.append((grams[is_scored], owners[is_scored]))
+    return stream.lengths - 1, parts

@@ -7,9 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ripplecast.llm import queries
+from ripplecast.llm import key_sums, queries, suffix_tree
 from ripplecast.llm.suffix_tree import SuffixTree, TreeSettings
-from ripplecast.operators import lookup
 from tests.llm.corpus import ODD_ROWS, documents_of, odd_documents, stored_rows, words_of
 
 END = ""
@@ -18,15 +17,14 @@ END = ""
 class PlainTree:
     def __init__(self, texts, settings=TreeSettings()):
         self.depth, self.states, followers = settings.max_depth, {}, defaultdict(Counter)
-        for text in texts:
+        for text, copies in Counter(texts).items():
             for history, token in self.steps(text):
                 for start in range(len(history) + 1):
-                    followers[history[start:]][token] += 1
+                    followers[history[start:]][token] += copies
         self.counts = followers.pop((), Counter())
         self.total = self.counts.total() + len(self.counts) + 1
-        min_count = max(settings.min_count, settings.min_share * self.counts.total())
         for context in sorted(followers, key=len):
-            listed = {token: count for token, count in followers[context].items() if count >= min_count}
+            listed = {token: count for token, count in followers[context].items() if count >= settings.min_count}
             if listed:
                 self.test(context, listed, followers[context].total(), settings)
 
@@ -54,11 +52,17 @@ class PlainTree:
         steps = self.steps(text)
         base = sum(math.log10(self.probability((), token)) for _, token in steps)
         score = sum(math.log10(self.probability(*step)) for step in steps)
-        return len(steps), sum(token in self.counts for _, token in steps), base, score
+        mean_depth = sum(self.state_length(history) for history, _ in steps) / len(steps)
+        return len(steps), sum(token in self.counts for _, token in steps), base, score, mean_depth
+
+    def state_length(self, history):
+        return len(history) if not history or history in self.states else self.state_length(history[1:])
 
 
 def assert_scores(scored, plain, rows):
-    found = sorted((str(row.doc_id), row.n_tokens, row.n_known, row.base_score, row.score) for row in scored)
+    found = sorted(
+        (str(row.doc_id), row.n_tokens, row.n_known, row.base_score, row.score, row.mean_depth) for row in scored
+    )
     expected = sorted((str(doc_id), *plain.scores(text)) for doc_id, text in rows)
     assert found == [pytest.approx(row) for row in expected]
 
@@ -72,13 +76,14 @@ def second_order_text(seed):
 
 
 def test_only_contexts_that_diverge_become_states_and_the_longest_is_used(spark):
-    rows, settings = [(i, second_order_text(i)) for i in range(40)], TreeSettings(min_share=1e-3, min_divergence=4)
+    rows, settings = [(i, second_order_text(i)) for i in range(40)], TreeSettings(min_count=17, min_divergence=4)
     tree = SuffixTree.fit(documents_of(spark, rows), settings)
     plain = PlainTree([text for _, text in rows], settings)
     assert ("a", "b") in plain.states and ("c", "d") not in plain.states
     by_length = Counter(map(len, plain.states))
-    assert [level.is_state.sum() for level in tree.levels] == [by_length[length] for length in (1, 2, 3)]
-    assert not tree.levels[2].is_state.any() and all(len(level.keys) <= 1_000 for level in tree.levels)
+    n_states = [level.rows.where("context IS NOT NULL").count() for level in tree.levels]
+    assert n_states == [by_length[length] for length in (1, 2, 3)]
+    assert not n_states[2] and all(level.n_rows <= 1_000 for level in tree.levels)
     for history in plain.states:
         assert sum(plain.probability(history, token) for token in [*plain.counts, "unseen"]) == pytest.approx(1)
 
@@ -88,6 +93,26 @@ def test_only_contexts_that_diverge_become_states_and_the_longest_is_used(spark)
     assert scored[0].score > scored[1].score + 2 and scored[0].mean_depth > scored[2].mean_depth
 
 
+def test_a_phrase_seen_twice_is_learned_among_millions_of_tokens(spark):
+    texts, probes = ["a b " * 5_000] * 420 + ["seldom seen little phrase"] * 2, [(1, "seldom seen little phrase")]
+    tree = SuffixTree.fit(documents_of(spark, enumerate(texts)))
+    scored = tree.score(documents_of(spark, probes)).collect()
+    assert tree.n_tokens > 4_000_000 and scored[0].mean_depth >= 1
+    assert_scores(scored, PlainTree(texts), probes)
+
+
+@pytest.mark.parametrize(("hot_share", "max_slots"), [(1e-4, key_sums.MAX_SLOTS), (1, 1)])
+def test_scores_do_not_depend_on_how_much_can_be_broadcast(spark, monkeypatch, hot_share, max_slots):
+    monkeypatch.setattr(suffix_tree, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(key_sums, "MAX_SLOTS", max_slots)
+    third_order = enumerate(["p q r s", "t q r u"] * 20, 100)
+    training = [*ODD_ROWS, *third_order, *((i, second_order_text(i)) for i in range(200, 210))]
+    rows = [*training, (300, "t q r s unseen " * 200), (301, second_order_text("new"))]
+    plain = PlainTree(text for _, text in training)
+    assert ("p", "q", "r") in plain.states
+    assert_scores(SuffixTree.fit(documents_of(spark, training)).score(documents_of(spark, rows)).collect(), plain, rows)
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_odd_rows(spark):
     documents = odd_documents(spark)
@@ -95,7 +120,7 @@ def test_odd_rows(spark):
 
 
 def test_words_that_training_hardly_saw_may_fill_the_scored_texts(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    monkeypatch.setattr(suffix_tree, "HOT_SHARE", 0.3)
     texts, rows = ["the the seldom scarce"], [(1, "seldom unseen " * 500), (2, "the scarce novel seldom")]
     tree = SuffixTree.fit(documents_of(spark, enumerate(texts)))
     assert_scores(tree.score(documents_of(spark, rows)).collect(), PlainTree(texts), rows)
