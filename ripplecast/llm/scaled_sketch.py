@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.arrays import chunk_slices, flat_bytes, gram_hashes, list_array
+from ripplecast.llm.arrays import chunk_slices, flat_bytes, gram_hashes, list_array, offsets_of, ranges, reduce_runs
 from ripplecast.llm.tables import store, whole_text
 
 
@@ -30,12 +30,15 @@ class ScaledSketch:
         A text that is shorter than a shingle is one shingle, and a null or empty text has none. A text of any
         length is read whole, and no other row or column plays a part, so repeats and empty tables need no care.
         """
+        return self._column(text, or_least=False)
 
-        @F.arrow_udf("array<bigint>")
-        def sketch(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._sketch(texts[rows]) for rows in chunk_slices(texts)])
+    def fingerprint(self, text: Column | str) -> Column:
+        """The sketch or, if the text keeps no hash, its least one. So only a null or empty text has no fingerprint.
 
-        return sketch(whole_text(text))
+        Use fingerprints for ``resemblance``, and sketches to merge and for ``containment``. The least hash lies above
+        all that a sketch keeps, so it matches none of them, and ``rescale`` turns a fingerprint into the sketch.
+        """
+        return self._column(text, or_least=True)
 
     def rescale(self, sketch: Column | str) -> Column:
         """From a sketch of the same shingles at a smaller scale, the one that this scale would have made."""
@@ -45,13 +48,25 @@ class ScaledSketch:
     def _max_hash(self) -> int:
         return (2**63 - 1) // self.scale
 
-    def _sketch(self, texts: pa.Array) -> pa.ListArray:
+    def _column(self, text: Column | str, or_least: bool) -> Column:
+        @F.arrow_udf("array<bigint>")
+        def sketch(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._sketch(texts[rows], or_least) for rows in chunk_slices(texts)])
+
+        return sketch(whole_text(text))
+
+    def _sketch(self, texts: pa.Array, or_least: bool) -> pa.ListArray:
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.ascii_rpad(texts, self.shingle_bytes)))
         hashes = (gram_hashes(data, self.shingle_bytes) >> 1).view(np.int64)
         positions = np.flatnonzero(hashes <= self._max_hash)
         owners = np.searchsorted(offsets, positions, side="right") - 1
         is_inside = positions + self.shingle_bytes <= offsets[owners + 1]
         kept = np.stack([hashes[positions], owners])[:, is_inside]
+        if or_least:
+            bare = np.setdiff1d(np.flatnonzero(np.diff(offsets)), kept[1])
+            n_shingles = np.diff(offsets)[bare] - self.shingle_bytes + 1
+            least = reduce_runs(np.minimum, hashes[ranges(offsets[bare], n_shingles)], offsets_of(n_shingles))
+            kept = np.hstack([kept, np.stack([least, bare])])
         kept = kept[:, np.lexsort(kept)]
         values, owners = kept[:, np.diff(kept, prepend=-1).any(axis=0)]
         return list_array(values, np.searchsorted(owners, np.arange(len(texts) + 1)))
@@ -63,7 +78,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def resemblance(one: Column | str, other: Column | str) -> Column:
-    """The estimated Jaccard similarity, from 0 to 1. Equal sketches give 1, even empty ones."""
+    """The estimated Jaccard similarity of two fingerprints, from 0 to 1. Equal ones give 1, as do two empty texts."""
     shared = F.size(F.array_intersect(one, other))
     return F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0))
 
