@@ -66,6 +66,18 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
         yield from (batch[rows] for rows in chunk_slices(batch["text"], max_bytes))
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew so that no run of equal ``key`` is split. Runs must have a bounded length."""
+    pending = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*pending, batch])
+        last_start = pc.index(rows[key], rows[key][-1]).as_py()
+        pending = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start]
+    yield from pending
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end and not copied, and the offsets of the texts among them."""
     texts = texts.cast(pa.large_binary())

@@ -7,13 +7,12 @@ a file to each bucket, and ``DigestIndex.compact`` merges these again.
 """
 
 import hashlib
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplecast.llm.tables import document_key, ids_repeat, store, whole_text
+from ripplecast.llm.tables import ascii_lower, document_key, ids_repeat, store, whole_text
 from ripplecast.session import shuffle_partitions
 from ripplecast.sources import filesystem
 from ripplecast.sources.versions import Version, VersionedFolder
@@ -24,13 +23,7 @@ _ENTRY_SCHEMA = "digest binary, keep_id bigint, delivery string"
 
 def text_digest(text: Column | str = "text") -> Column:
     """The SHA-256, as bytes, of the UTF-8 text with A-Z in lower case. Null counts as empty."""
-    text = whole_text(text)
-    # ``lower`` is much faster than ``translate``, but would also change letters outside ASCII.
-    is_ascii = F.length(text) == F.octet_length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return F.unhex(F.sha2(lowered, 256))
+    return F.unhex(F.sha2(ascii_lower(whole_text(text)), 256))
 
 
 @dataclass(frozen=True)

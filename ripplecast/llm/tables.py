@@ -1,6 +1,7 @@
 """Reading a corpus, and keeping intermediate tables in the shared folder with their measured size."""
 
-from dataclasses import dataclass
+import string
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case. ``lower`` is much faster than ``translate``, but would also change letters outside ASCII."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Nulls inside a struct are equal in a join."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
@@ -61,6 +68,10 @@ class Stored:
         """The rows as a side of a join: broadcast if their measured size allows, or else sorted and merged."""
         return broadcast_if_small(self.rows, self.n_bytes)
 
+    def select(self, *columns: Column | str) -> "Stored":
+        """Some of the columns, perhaps renamed. The measured size still bounds them."""
+        return replace(self, rows=self.rows.select(*columns))
+
     def attach_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join on ``key``, which is unique here but may hold any share of ``rows``."""
         return lookup_join(rows, self.rows, key, self.n_bytes, how)

@@ -18,6 +18,7 @@ from ripplecast.operators.small_tables import small_frame
 CLASHING_NAMES = (
     *"key row digest kept score statistics count bucket weight position word n_tokens n_copies rate".split(),
     *"component_id keep_id quality label domain draw layout salt host spans start length offset a.b".split(),
+    *"path rule verdict scope prefix depth node parent top mass n_bytes n form root group size end".split(),
 )
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -79,5 +80,6 @@ def stored_rows(folder: str, name: str = "documents", columns: tuple[str, ...] =
 
 def run_corpus_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "pages", "conversations"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
