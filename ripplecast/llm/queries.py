@@ -1,7 +1,7 @@
 """Ready-made runs of the form ``query(spark, folder)`` over the Parquet tables of a corpus.
 
 ``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``quality``; ``pages`` has
-``page_id``, ``url`` and ``html``.
+``page_id``, ``url`` and ``html``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 import os
@@ -17,19 +17,29 @@ from ripplecast.llm.minhash import BitMinHash
 from ripplecast.llm.mixing import Mixer
 from ripplecast.llm.near_duplicates import near_duplicate_groups
 from ripplecast.llm.packing import pack
+from ripplecast.llm.prefix_trie import PrefixTrie
 from ripplecast.llm.randomness import RandomnessModel, bootstrap_samples
 from ripplecast.llm.repeats import remove_repeats
 from ripplecast.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, find_secrets
+from ripplecast.llm.spelling import letter_runs, spelling_variants
 from ripplecast.llm.style_tree import extract_main_text
 from ripplecast.llm.suffix_tree import SuffixTree
 from ripplecast.llm.tables import read_table, training_sample
 from ripplecast.llm.tokenizing import token_pieces
+from ripplecast.llm.url_rules import ALLOW, BLOCK, UrlRules
+from ripplecast.operators.small_tables import small_frame
 from ripplecast.session import scratch_folder
 
 SEQUENCE_LENGTH, END_ID, TOKENIZER_NAME = 2048, 0, "byte_bpe_50k.json"
 MAX_LANGUAGE_EXAMPLES = 20_000
 LANGUAGE_POWER = 0.5
 MIN_REPEAT_BYTES = 400
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def _in_fold(n_folds: int, fold: int) -> Column:
@@ -133,3 +143,19 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     domains = F.lit(list(mixer.available)).cast("array<string>")
     likeliest = F.get(domains, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
     return mixture.draw().select("key.doc_id", "n_tokens", likeliest.alias("domain"), "posteriors", "rate", "n_copies")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the longest of ``URL_RULES`` that fits its URL. Where none does, it is allowed."""
+    rules = UrlRules.of(small_frame(spark, URL_RULES, "host string, path string, verdict string"))
+    return rules.judge(read_table(spark, folder, "pages"))
+
+
+def shared_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with how many share it and how much text that saves."""
+    return PrefixTrie.of(read_table(spark, folder, "conversations")).report()
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents, with the more usual spelling that it is a variant of."""
+    return spelling_variants(letter_runs(read_table(spark, folder, "documents")))
