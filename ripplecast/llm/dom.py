@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import xxhash
 
@@ -25,11 +26,21 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words by which a class, an id or a role declares that an element is not the article.
+# What the markup says of an element: nothing, perhaps that it is furniture, that it is, or that it is not shown.
+PLAIN, HINTED, DECLARED, HIDDEN = range(4)
+# Words by which a class, an id or a role declares furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement breadcrumb breadcrumbs complementary consent contentinfo footer masthead nav
+    navbar newsletter pagination popup promo sidebar sponsored toolbar widget""".split()
+)
+# Words that articles use too, as in share-price. They declare it only alone, or beside words for parts of a page.
+_HINTING_WORDS = frozenset(
+    """advertising banner comment comments cookie cookies menu modal navigation notice related replies responses share
+    social sponsor subscribe""".split()
+)
+_PART_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form inner item items link
+    links list main page panel post posts reader section site stories thread top user wrap wrapper""".split()
 )
 
 _MARKUP = re.compile(
@@ -54,7 +65,7 @@ class Node:
     parent: int
     tag: str
     is_named: bool = False
-    is_furniture: bool = False
+    suspicion: int = PLAIN
     children: list[str] = field(default_factory=list)
 
 
@@ -65,13 +76,21 @@ class Block:
     link_chars: int
 
 
+class _Open(NamedTuple):
+    """An element that has not ended. Inline furniture has no node of its own, and mutes the text in it."""
+
+    tag: str
+    node: int
+    muted: int = PLAIN
+
+
 class Page:
     """``nodes``, parents first, and ``blocks`` in page order, with references decoded and white space collapsed."""
 
     def __init__(self, markup: str, host: str) -> None:
         self.nodes, self.blocks = [Node(_key(host, 0), 0, "html")], []
         self._positions, self._siblings = {}, Counter()
-        self._open, self._open_tags = [("html", 0)], Counter()
+        self._open, self._open_tags = [_Open("html", 0)], Counter()
         self._parts, self._link_chars, self._in_link, self._after_break = [], 0, False, False
 
         first, *rest = _MARKUP.split(markup)
@@ -84,10 +103,9 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
-        self._excuse_wrappers()
 
     def _add_text(self, text: str) -> None:
-        if self._open[-1][1] is not None:
+        if not self._open[-1].muted:
             text = html.unescape(text)
             self._parts.append(text)
             self._link_chars += self._in_link * len(text)
@@ -96,8 +114,7 @@ class Page:
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                node = next(node for _, node in reversed(self._open) if node is not None)
-                self.blocks.append(Block(node, text, min(self._link_chars, len(text))))
+                self.blocks.append(Block(self._open[-1].node, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -111,18 +128,18 @@ class Page:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _CHILDLESS and not attributes.endswith("/"):
-            # Inline furniture has no node: its text is left out, and the block goes on behind it.
-            if tag in _CONTROLS or self._open_tags[tag] or attributes and _describe(attributes)[1]:
-                self._push(tag, None)
+            named = HIDDEN if tag in _CONTROLS else _describe(tag, attributes)[1] if attributes else PLAIN
+            if (suspicion := max(named, self._open[-1].muted)) >= DECLARED or self._open_tags[tag]:
+                self._push(_Open(tag, self._open[-1].node, suspicion if suspicion >= DECLARED else PLAIN))
 
     def _start_block(self, tag: str, attributes: str) -> None:
+        """A block within inline furniture is furniture too, unless the paragraph around both ends here."""
         self._end_block()
-        closed = _IMPLIED_ENDS.get(tag, ())
-        while self._open[-1][1] is None or self._open[-1][0] in closed or self._open[-1][0] == "p":
+        while self._open_tags["p"] or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self._pop()
-        parent = self._open[-1][1]
-        names, is_declared = _describe(attributes) if attributes else ("", False)
-        label = f"{tag}.{names}"
+        _, parent, inherited = self._open[-1]
+        names, named = _describe(tag, attributes) if attributes else ("", PLAIN)
+        label = f"{tag}.{names}" + "!" * inherited
         self.nodes[parent].children.append(label)
         if tag in _DIVISIONS and not names:
             self._siblings[parent, tag] += 1
@@ -130,9 +147,9 @@ class Page:
         position = self._positions.setdefault((parent, label), len(self.nodes))
         if position == len(self.nodes):
             heads_article = tag == "header" and any(self._open_tags[main] for main in MAIN)
-            is_furniture = is_declared or tag in _FURNITURE and not heads_article
-            self.nodes.append(Node(_key(label, self.nodes[parent].key), parent, tag, bool(names), is_furniture))
-        self._push(tag, position)
+            suspicion = max(named, inherited, DECLARED if tag in _FURNITURE and not heads_article else PLAIN)
+            self.nodes.append(Node(_key(label, self.nodes[parent].key), parent, tag, bool(names), suspicion))
+        self._push(_Open(tag, position))
 
     def _end(self, tag: str) -> None:
         if tag == "a":
@@ -144,38 +161,36 @@ class Page:
             while self._pop() != tag:
                 pass
 
-    def _push(self, tag: str, node: int | None) -> None:
-        self._open.append((tag, node))
-        self._open_tags[tag] += 1
+    def _push(self, element: _Open) -> None:
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
 
     def _pop(self) -> str:
-        tag, _ = self._open.pop()
+        tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         return tag
 
-    def _excuse_wrappers(self) -> None:
-        """A form, or a class such as ``sidebar-left``, around the headline and most of the text is no furniture."""
-        chars, holds_title = [0] * len(self.nodes), [node.tag in ("h1", "main") for node in self.nodes]
-        for block in self.blocks:
-            chars[block.node] += len(block.text) - block.link_chars
-        total = sum(chars)
-        for position in range(len(self.nodes) - 1, 0, -1):
-            node = self.nodes[position]
-            chars[node.parent] += chars[position]
-            holds_title[node.parent] |= holds_title[position]
-            if holds_title[position] and 2 * chars[position] > total and node.tag != "header":
-                node.is_furniture = False
-
 
 def _key(label: str, parent_key: int) -> int:
     return xxhash.xxh3_64_intdigest(label.encode(), parent_key) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's names, without the digits that vary from page to page, and whether they declare furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, int]:
+    """An element's names, without the digits that vary from page to page, and what they say of it.
+
+    The id of a heading only repeats its text, so that links can lead there, and is no name.
+    """
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     if "hidden" in values or "true" in values.get("aria-hidden", "") or _INVISIBLE.search(values.get("style", "")):
-        return "hidden", True
-    return ".".join(sorted(words)), not words.isdisjoint(_FURNITURE_WORDS)
+        return "hidden", HIDDEN
+    listed = " ".join(values.get(name, "") for name in ("class", "id", "role") if name != "id" or tag not in HEADINGS)
+    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in _STATE_NAME.sub("", listed).split()]
+    return ".".join(sorted(set().union(*names))), max(map(_suspicion, names), default=PLAIN)
+
+
+def _suspicion(words: set[str]) -> int:
+    if words & _FURNITURE_WORDS:
+        return DECLARED
+    if words & _HINTING_WORDS:
+        return HINTED if words - _HINTING_WORDS - _PART_WORDS else DECLARED
+    return PLAIN

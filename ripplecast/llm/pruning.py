@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass, field
 
-from ripplecast.llm.dom import HEADINGS, MAIN, PROSE
+from ripplecast.llm.dom import DECLARED, HEADINGS, HIDDEN, HINTED, MAIN, PLAIN, PROSE
 
 # The weight that is left to a node's children for each further style of the node.
 ATTENUATION = 0.9
 DOMINANT_SHARE = 2 / 3
 MAX_LINK_SHARE = 0.5
+# What is left of a node's importance if its name hints at furniture. Text that varies enough outweighs that.
+HINTED_PRIOR = 0.75
+_TABLE_PARTS = frozenset(["tr", "td", "th"])
 
 
 @dataclass(slots=True)
@@ -17,7 +20,8 @@ class Branch:
     parent: int
     tag: str
     is_named: bool
-    is_furniture: bool
+    suspicion: int
+    n_pages: int
     n_styles: float
     presentation: float
     content: float
@@ -57,23 +61,65 @@ class Branch:
         has_prose = any(child.tag in PROSE and child.peak >= floor for child in self.children)
         return best if best.children and not has_prose and best.mass >= DOMINANT_SHARE * self.mass else None
 
+    def without_threads(self) -> list["Branch"]:
+        """The children, but for lists of records, such as comments, that follow a longer text in paragraphs.
+
+        Whatever its name, such a list shows in the tree: it holds only containers, in a number that varies by page.
+        """
+        kept, prose = [], 0.0
+        for child in self.children:
+            prose += child.mass if child.tag == "p" else 0
+            records = [record for record in child.children if record.tag in ("div", "article") and record.children]
+            is_list = child.tag == "div" and child.presentation > 0 and 0 < len(records) == len(child.children)
+            if not is_list or child.mass >= prose:
+                kept.append(child)
+        return kept
+
+
+def _overrule_names(nodes: list[Branch], min_importance: float) -> None:
+    """Acquit declared furniture where the text that varies across the site says otherwise.
+
+    One case is a wrapper, such as a form or a class ``sidebar-left``, around the headline and most of that text. The
+    other is a header that holds the only headline which changes from page to page.
+    """
+    worst = [PLAIN] * len(nodes)
+    for position, node in enumerate(nodes):
+        worst[position] = max(node.suspicion, worst[node.parent])
+    is_title = [node.tag == "h1" and node.content >= min_importance for node in nodes]
+    has_free_title = any(title and suspicion < DECLARED for title, suspicion in zip(is_title, worst))
+
+    mass = [node.content * node.chars * (suspicion < HIDDEN) for node, suspicion in zip(nodes, worst)]
+    holds_start, total = [node.tag in ("h1", "main") for node in nodes], sum(mass)
+    holds_only_title = [title and node.n_pages > 1 and not has_free_title for title, node in zip(is_title, nodes)]
+    for position, node in reversed(list(enumerate(nodes))[1:]):
+        mass[node.parent] += mass[position]
+        holds_start[node.parent] |= holds_start[position]
+        holds_only_title[node.parent] |= holds_only_title[position]
+        if node.suspicion == DECLARED and holds_start[position] and 2 * mass[position] > total and node.tag != "header":
+            node.suspicion = PLAIN
+        elif node.suspicion == DECLARED and holds_only_title[position]:
+            node.suspicion = HINTED
+
 
 def shown_nodes(nodes: list[Branch], min_importance: float) -> list[bool]:
     """Whether the text directly in each node, parents first, belongs to the article.
 
     A branch is removed when nothing in it has ``min_importance`` times the importance of the best text on the page.
-    Declared furniture has no importance, and neither has link text, except in headings. Branches beside the trunk,
-    such as comments, go as well, unless they hold the headline. Unnamed elements within an important part of the
-    article, such as a subheading that every page has, share the fate of their parent.
+    Link text has none, except in headings. Neither has declared furniture that the tree does not acquit, since
+    rotating adverts vary as much as articles do. Branches beside the trunk, such as comments, go as well, unless they
+    hold the headline. Table cells and unnamed elements within an important part of the article, such as a subheading
+    that every page has, share the fate of their parent.
     """
-    for node in nodes[1:]:
-        node.is_furniture |= nodes[node.parent].is_furniture
-        if not node.is_furniture:
-            nodes[node.parent].children.append(node)
     for node in nodes:
         if node.tag not in HEADINGS and node.chars:
             node.content *= 1 - node.link_chars / node.chars
-    floor = min_importance * max(node.content for node in nodes if not node.is_furniture) or min_importance
+    _overrule_names(nodes, min_importance)
+    for node in nodes[1:]:
+        node.suspicion = max(node.suspicion, nodes[node.parent].suspicion)
+        node.content *= {PLAIN: 1, HINTED: HINTED_PRIOR}.get(node.suspicion, 0)
+        if node.suspicion < DECLARED:
+            nodes[node.parent].children.append(node)
+    floor = min_importance * max(node.content for node in nodes) or min_importance
     for node in reversed(nodes):
         node.holds_title = node.tag == "h1" and node.content >= floor
         node.weigh()
@@ -86,10 +132,10 @@ def shown_nodes(nodes: list[Branch], min_importance: float) -> list[bool]:
     shown, parts = set(), [*parts, article]
     while parts:
         node = parts.pop()
-        is_plain = not node.is_named and node.link_chars <= MAX_LINK_SHARE * node.chars
+        is_plain = (not node.is_named or node.tag in _TABLE_PARTS) and node.link_chars <= MAX_LINK_SHARE * node.chars
         is_excused = is_plain and node.tag != "div" and node is not article and article is not nodes[0]
         if node.peak >= floor or is_excused:
-            parts += node.children
+            parts += node.without_threads()
             if node.content >= floor or is_excused:
                 shown.add(id(node))
     return [id(node) in shown for node in nodes]

@@ -30,7 +30,7 @@ MIN_IMPORTANCE = 0.5
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _OUTLINE_SCHEMA = """
     layout binary,
-    nodes array<struct<node bigint, parent int, tag string, is_named boolean, is_furniture boolean>>,
+    nodes array<struct<node bigint, parent int, tag string, is_named boolean, suspicion tinyint>>,
     styles array<bigint>,
     blocks array<struct<node bigint, block bigint, chars int, link_chars int>>"""
 _TEXT_SCHEMA = "layout binary, blocks array<struct<position int, text string>>"
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     outlines = _outlines(pages)
     nodes = outlines.select("layout", "nodes").distinct().select("layout", F.posexplode("nodes"))
     nodes = store(_importance(outlines)).attach_to(nodes.select("layout", "pos", "col.*"), "node")
-    branch = F.struct(*nodes.drop("layout", "pos", "node", "n_pages").columns).alias("branch")
+    branch = F.struct(*nodes.drop("layout", "pos", "node").columns).alias("branch")
     layouts = nodes.groupBy("layout").agg(F.array_sort(F.collect_list(F.struct("pos", branch))).alias("nodes"))
     verdicts = store(layouts.select("layout", prune("nodes.branch").alias("shown")), F.size("shown"))
 
@@ -129,18 +129,22 @@ def _hash(data: bytes) -> int:
 
 
 def _layout(page: Page) -> bytes:
-    return xxhash.xxh3_128_digest(repr([(node.key, node.is_furniture) for node in page.nodes]).encode())
+    return xxhash.xxh3_128_digest(repr([(node.key, node.suspicion) for node in page.nodes]).encode())
+
+
+def _wording(text: str) -> bytes:
+    """A template fills dates and counters into its phrases, so digits matter only where they are most of the text."""
+    whole = text.encode()
+    without_digits = whole.translate(None, b"0123456789")
+    return without_digits if 2 * len(without_digits) > len(whole) else whole
 
 
 def _outline(page: Page) -> tuple:
-    """A page without its text. Blocks that differ only in digits, such as dates, are equal and count once."""
-    blocks = {
-        (page.nodes[block.node].key, _hash(block.text.encode().translate(None, b"0123456789"))): block
-        for block in page.blocks
-    }
+    """A page without its text. Blocks with the same wording are equal, and count once."""
+    blocks = {(page.nodes[block.node].key, _hash(_wording(block.text))): block for block in page.blocks}
     return (
         _layout(page),
-        [(node.key, node.parent, node.tag, node.is_named, node.is_furniture) for node in page.nodes],
+        [(node.key, node.parent, node.tag, node.is_named, node.suspicion) for node in page.nodes],
         [_hash(" ".join(node.children).encode()) for node in page.nodes],
         [(*keys, len(block.text), block.link_chars) for keys, block in blocks.items()],
     )

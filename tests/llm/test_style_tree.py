@@ -1,7 +1,11 @@
 """Main text by site style trees. All pages here, the broken ones and the reader comments too, are made up."""
 
 import html
+import math
+import random
 import re
+from collections import Counter, defaultdict
+from xml.etree import ElementTree
 
 import pytest
 
@@ -58,6 +62,60 @@ def test_articles_are_found_in_many_templates(spark):
     assert_extracts(pages_of(spark, rows), rows)
 
 
+def test_names_neither_cost_the_article_its_text_nor_hide_adverts_and_comments(spark):
+    comment = '<div><div class="a">{varying}</div><p>{varying}</p></div>'
+    cases = [
+        ('<h1>{title}</h1><article class="post comments-open"><p>{text}</p></article>', "{title}|{text}"),
+        ('<article><p>{text}<section id="related-work"><h2>Also</h2><p>{varying}</section>', "{text}|Also|{varying}"),
+        ('<article><h2 id="market-share">Market share</h2><p>{text}</p></article>', "Market share|{text}"),
+        ('<article><p>{text} <span class="share-price">{title}</span></p></article>', "{text} {title}"),
+        ('<header><h1>We</h1></header><div class="post"><header><h1>{title}</h1></header><p>{text}', "{title}|{text}"),
+        ('<article><p>{text}<table><tr><th class="k">Cost<td class="price">{n}.50</table>', "{text}|Cost|{n}.50"),
+        ('<article><p>{text}</p><div class="price">$1{n}</div><div class="z">Seen {n} times</div>', "{text}|$1{n}"),
+        ('<article><p>{text}</p><div class="share-this">Tell your friends</div></article>', "{text}"),
+        ('<article><p>{text}</p><ins class="ad"><div>{varying}</div></ins><p>{title}</article>', "{text}|{title}"),
+        ('<article><p>{text}<span class="ad">never closed<p>{title}</article>', "{text}|{title}"),
+        ('<article><p>{text}</p><div class="responses"><p>{varying}</p></div></article>', "{text}"),
+        ('<article><p>{text}</p><div class="x">THREAD</div></article>', "{text}"),
+    ]
+    rows = []
+    for host, (markup, expected) in enumerate(cases):
+        for n in range(8):
+            fields = {"title": line(4, n), "text": line(70, host, n), "varying": line(6, "varying", n), "n": n}
+            page = MENU + markup.replace("THREAD", comment * (1 + n % 3)).format(**fields)
+            rows.append((n, f"http://{host}.example/{n}", page, expected.replace("|", "\n\n").format(**fields)))
+    assert_extracts(pages_of(spark, rows), rows)
+
+
+def plain_style_tree(markups):
+    """For the well-formed pages of one host: the text of the nodes whose content has half the best importance."""
+
+    def blocks(element, path=()):
+        path = (*path, element.tag, element.get("class"))
+        return [(path, element.text)] if element.text else [block for child in element for block in blocks(child, path)]
+
+    pages, spread = [blocks(ElementTree.fromstring(markup)) for markup in markups], defaultdict(Counter)
+    for path, text in (block for page in pages for block in set(page)):
+        spread[path][text] += 1
+    importance = {
+        path: 1 - sum(len(text) * math.log(n, len(pages) + 1) for text, n in texts.items()) / sum(map(len, texts))
+        for path, texts in spread.items()
+    }
+    floor = max(importance.values()) / 2
+    return ["\n\n".join(text for path, text in page if importance[path] >= floor) for page in pages]
+
+
+def test_where_names_say_nothing_the_entropies_decide_as_in_a_plain_style_tree(spark):
+    rng, rows = random.Random(0), []
+    for host in range(12):
+        variety = {name: rng.choice([1, 2, 3, 5, 8, 12]) for name in "qrstuvw"}
+        boxes = ("".join(f'<div class="{k}">{line(9, k, n % v)}</div>' for k, v in variety.items()) for n in range(12))
+        markups = [f'<div class="o"><p>{line(30, n)}</p>{inner}</div>' for n, inner in enumerate(boxes)]
+        rows += [(host, f"http://{host}.example/", *page) for page in zip(markups, plain_style_tree(markups))]
+    assert len({text.count("\n\n") for *_, text in rows}) > 2
+    assert_extracts(pages_of(spark, rows), rows)
+
+
 def test_text_is_noise_only_on_the_host_that_repeats_it(spark):
     def page(host, n, box):
         text = line(30, host, n)
