@@ -97,9 +97,8 @@ class PrefixTrie:
             # A node weighs as many as its members, so the mass of a subtree is known before any rollup.
             F.expr("sum(n_later + 1) AS mass"),
         )
-        nodes = store(members).rows
         own = {"n_leaves": F.expr("bigint(n_ends = n_convs)"), "saved_bytes": F.expr("(n_convs - 1) * n_bytes")}
-        forest = nodes.withColumns(own | {"top": _key("0"), "path_id": F.col("conv_id")})
+        forest = store(members.withColumns(own | {"top": _key("0"), "path_id": F.col("conv_id")})).rows
         edges = self.paths.selectExpr("conv_id AS path_id", "parent", "node")
         summed = store(subtree_sums(forest, edges, list(own), max_light_mass)).rows
         return _with_relatives(summed).select(
