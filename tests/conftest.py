@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ripplecast.operators.lookup import BROADCAST_SETTING
-from ripplecast.session import build_session
+from ripplecast.session import build_session, configured
 from tests.awkward_tables import write_awkward_tables
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")

@@ -7,11 +7,12 @@ import pytest
 from ripplecast.functions.tabular import tabular_features
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.queries.tables import SCHEMAS
+from ripplecast.session import configured
 from ripplecast.sources import log_table
 from ripplecast.sources.log_files import BadLinesError, ParsedLines, check_delivery
 from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.versions import MissingStateError, Version, read_together
-from tests.support import column, configured, executed_plan, make_line, make_log, make_vectors
+from tests.support import column, executed_plan, make_line, make_log, make_vectors
 
 
 def lines_of(spark, *lines, file_name="part-00000"):

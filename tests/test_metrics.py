@@ -9,7 +9,8 @@ from ripplecast.operators.small_tables import small_frame
 from ripplecast.queries import evaluation, evaluation_sql, features_sql
 from ripplecast.queries.tables import Tables
 from ripplecast.schema import TARGETS, target_named
-from tests.support import configured, plain_average_precision, plain_rce, run_sql
+from ripplecast.session import configured
+from tests.support import plain_average_precision, plain_rce, run_sql
 
 WORKED_EXAMPLE = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 0), (0.2, 0), (0.1, 1)]
 

@@ -9,7 +9,8 @@ from ripplecast.operators import lookup, order_statistics as selection, shards
 from ripplecast.operators.bands import fit_bands
 from ripplecast.operators.running_totals import with_dense_ids, with_running_totals
 from ripplecast.operators.small_tables import small_frame
-from tests.support import assert_same_rows, column, configured
+from ripplecast.session import configured
+from tests.support import assert_same_rows, column
 
 RNG = np.random.default_rng(1)
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -12,7 +12,8 @@ from ripplecast.operators import sampling as operators
 from ripplecast.operators.sampling import ClassBalancer, split_at_random, split_by_class
 from ripplecast.queries import features_sql, sampling, text_sql
 from ripplecast.queries.tables import Tables
-from tests.support import column, configured, run_sql
+from ripplecast.session import configured
+from tests.support import column, run_sql
 
 
 def ids(spark, n, step=1):

@@ -8,11 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ripplecast.operators.small_tables import collect_bounded, small_frame
-from ripplecast.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from ripplecast.session import CHECKPOINT_SETTING, configured, scratch_folder, shared_folder
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.prediction_files import SUPERSEDED_FOLDER, write_predictions
 from ripplecast.sources.versions import MissingStateError, VersionedFolder
-from tests.support import configured
 
 
 @pytest.fixture
