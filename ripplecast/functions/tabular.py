@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.tokens import list_text
 
-HOUR, DAY, MEGASECOND = 3_600, 86_400, 1_000_000
+HOUR, DAY, WEEK, MEGASECOND = 3_600, 86_400, 604_800, 1_000_000
 
 # Model inputs 0-15, which are robust-scaled.
 NUMERIC_FEATURES = (
@@ -39,6 +39,12 @@ INDICATOR_FEATURES = (
     "has_links",
     "author_is_newer",
 )
+# The fields of the log that these features are made from.
+TABULAR_FIELDS = (
+    *("media", "links", "tweet_type", "language_id", "tweet_ts", "author_follows_reader"),
+    *("author_followers", "author_following", "author_verified", "author_created"),
+    *("reader_followers", "reader_following", "reader_verified", "reader_created"),
+)
 # The tweet types that have a model input. They are fixed so that a stray type cannot shift the layout.
 TWEET_TYPES = ("Quote", "Retweet", "TopLevel")
 
@@ -69,7 +75,7 @@ def hour_of_day(seconds: str, zone: str = "UTC") -> Column:
 
 
 def period_start(seconds: str, length: int) -> Column:
-    """The start of the UTC hour or day, given by ``length``, that holds ``seconds``."""
+    """The start of the UTC hour, day or week, given by ``length``, that holds ``seconds``."""
     return F.expr(f"try_subtract({seconds}, pmod({seconds}, {length}))")
 
 

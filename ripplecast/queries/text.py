@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplecast.functions.tabular import WEEK, period_start
 from ripplecast.functions.tokens import pad_ids
 from ripplecast.functions.vectors import numbered, widen
 from ripplecast.operators.common_component import MODES
 from ripplecast.operators.cooccurrence import count_cooccurrences, estimate_matrix_size, loss_by_token
-from ripplecast.operators.small_tables import small_frame
+from ripplecast.operators.small_tables import first_rows, small_frame
 from ripplecast.operators.text_models import EncodedText, SifMeans, SifText, TfIdfText
 from ripplecast.operators.vocabulary import TermStatistics, build_vocabulary, measure_coverage
 from ripplecast.queries.tables import Tables
-from ripplecast.session import shuffle_partitions
-from ripplecast.sources.keyed_table import KeyedTable
+from ripplecast.session import scratch_folder
+from ripplecast.sources.summed_table import RUNS_PER_TIER, SummedTable
 from ripplecast.sources.versions import VersionedFolder
 
+RECENT_WEEKS = 3
+
 
 def text_columns(width: int) -> list[Column]:
     """``text_vector`` as the columns ``text_0``, ``text_1`` and so on."""
@@ -59,16 +62,34 @@ def approx_cooccurrence_size(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_matrix_size(Tables(spark, folder).spread("train_log"))
 
 
-def merge_cooccurrence_counts(spark: SparkSession, folder: str) -> DataFrame:
+def merge_cooccurrence_counts(spark: SparkSession, folder: str, matrix_path: str | None = None) -> DataFrame:
     """Store the training log's matrix, then add the following week's pairs without reading the old log again."""
-    tables = Tables(spark, folder)
-    place = VersionedFolder.scratch(spark, "cooccurrence")
-    matrix = KeyedTable(place, ["token_a", "token_b"], n_buckets=shuffle_partitions(spark))
+    tables, matrix = Tables(spark, folder), _stored_matrix(spark, matrix_path)
     for delivery in ("train_log", "test_log"):
         matrix.add(count_cooccurrences(tables.read(delivery)), delivery)
     return matrix.read()
 
 
+def merge_weekly_cooccurrences(spark: SparkSession, folder: str, matrix_path: str | None = None) -> DataFrame:
+    """Build the training log's matrix as a weekly job would: a backfill, and then its last weeks one by one.
+
+    Weeks are counted from the epoch, and undated tweets belong to the backfill. Runs are folded in twos.
+    """
+    log, matrix = Tables(spark, folder).read("train_log"), _stored_matrix(spark, matrix_path, runs_per_tier=2)
+    week = period_start("tweet_ts", WEEK)
+    recent = first_rows(log.select(week.alias("start")).dropna().distinct(), RECENT_WEEKS, F.desc("start"))
+    starts = sorted(start for (start,) in recent.collect())
+    matrix.add(count_cooccurrences(log.where(week.isNull() | ~week.isin(starts))), "backfill")
+    for start in starts:
+        matrix.add(count_cooccurrences(log.where(week == start)), f"week from {start}")
+    return matrix.read()
+
+
+def _stored_matrix(spark: SparkSession, path: str | None, runs_per_tier: int = RUNS_PER_TIER) -> SummedTable:
+    place = VersionedFolder(spark, path or scratch_folder(spark, "cooccurrence"))
+    return SummedTable(place, ["token_a", "token_b"], runs_per_tier)
+
+
 def word_vector_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Per token, how badly the stored vectors explain the log's co-occurrences; a high loss calls for retraining."""
     tables = Tables(spark, folder)

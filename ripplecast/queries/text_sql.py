@@ -100,6 +100,14 @@ def cooccurrences(log: str) -> str:
         WHERE a.token <> b.token GROUP BY ALL)"""
 
 
+def merged_cooccurrences(stored: str, added: str) -> str:
+    return f"""
+        SELECT token_a, token_b, coalesce(stored.weight, 0) + coalesce(added.weight, 0) AS weight,
+               CASE WHEN added.weight IS NULL THEN 'kept' WHEN stored.weight IS NULL THEN 'inserted' ELSE 'updated' END
+                   AS merge_result
+        FROM {cooccurrences(stored)} stored FULL JOIN {cooccurrences(added)} added USING (token_a, token_b)"""
+
+
 TOKEN_VOCABULARY = f"""
     SELECT token, row_number() OVER (ORDER BY token) - 1 AS token_id,
            count(*) AS n_occurrences, count(DISTINCT row_id) AS n_rows
@@ -128,11 +136,12 @@ PADDED_TOKEN_IDS = f"""
 
 TOKEN_COOCCURRENCE = f"SELECT * FROM {cooccurrences('train_log')}"
 
-MERGED_COOCCURRENCE_COUNTS = f"""
-    SELECT token_a, token_b, coalesce(stored.weight, 0) + coalesce(added.weight, 0) AS weight,
-           CASE WHEN added.weight IS NULL THEN 'kept' WHEN stored.weight IS NULL THEN 'inserted' ELSE 'updated' END
-               AS merge_result
-    FROM {cooccurrences("train_log")} stored FULL JOIN {cooccurrences("test_log")} added USING (token_a, token_b)"""
+MERGED_COOCCURRENCE_COUNTS = merged_cooccurrences("train_log", "test_log")
+
+_IS_LAST_WEEK = "floor(tweet_ts / 604800) = (SELECT max(floor(tweet_ts / 604800)) FROM train_log)"
+WEEKLY_COOCCURRENCE_COUNTS = merged_cooccurrences(
+    f"(FROM train_log WHERE ({_IS_LAST_WEEK}) IS NOT TRUE)", f"(FROM train_log WHERE {_IS_LAST_WEEK})"
+)
 
 WORD_VECTOR_LOSS = f"""
     SELECT token, count(*) AS n_pairs, sum(f) AS importance, sum(f * miss ^ 2) AS loss

@@ -14,6 +14,12 @@ PART = "part"
 MAX_PARTS = 100_000
 
 
+def merge_result(is_change: str) -> Column:
+    """An aggregate over a key's stored and new rows, which the column ``is_change`` tells apart."""
+    changed = F.when(F.every(is_change), "inserted").when(F.some(is_change), "updated")
+    return changed.otherwise("kept").alias("merge_result")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows lie in parts, by their values in the keys ``part_by`` and by one of ``n_buckets`` hashes of all keys.
@@ -68,9 +74,7 @@ class KeyedTable:
             rows = rows.union(self._read_parts(stored, touched).select(*changes.columns, F.lit(False)))
         merged = rows.groupBy(*self.keys).agg(
             *(F.expr(combine.format(name)).alias(name) for name in changes.columns if name not in self.keys),
-            F.expr(
-                "CASE WHEN every(_is_change) THEN 'inserted' WHEN any(_is_change) THEN 'updated' ELSE 'kept' END"
-            ).alias("merge_result"),
+            merge_result("_is_change"),
         )
         with self.folder.new_version(delivery=delivery, layout=layout) as version:
             written = version.write_parts("rows", merged.select("*", part), PART)
