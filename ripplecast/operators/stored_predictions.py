@@ -6,19 +6,19 @@ a pair that fills a third of the log then costs the join no more than any other.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplecast.functions.labels import label
+from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.rates import engagement_counts
-from ripplecast.operators.small_tables import collect_bounded
 from ripplecast.schema import TARGETS
-from ripplecast.session import scratch_folder
 
 PAIR = ["tweet_id", "reader_id"]
-ROWS_PER_BUCKET, MAX_BUCKETS = 5_000, 2**17
+MODEL_AND_TARGET = ("model_name", "target")
 MAX_MODELS_PER_ROW = 8
+_BYTES_BESIDE_IDS = 96
 
 
 def best_scores(predictions: DataFrame) -> DataFrame:
@@ -51,47 +51,39 @@ def _largest_valid(among: Column) -> list[Column]:
     return [F.max(F.when(among & F.col(name).between(0, 1), F.col(name))).alias(name) for name in names]
 
 
-@dataclass(frozen=True)
-class BucketedScores:
-    """``best_scores``, stored in the order of a hash bucket of the tweet, so that Parquet can skip the others."""
+def match_outcomes(log: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Outcomes by ``model_name``, ``target`` and the log's columns ``by``; unscored rows are left out.
 
-    rows: DataFrame
-    n_buckets: int
+    ``scores`` is a result of ``best_scores``.
+    """
+    return outcomes_by_target(log.groupBy(*PAIR, *by).agg(*engagement_counts()).join(scores, PAIR), by)
 
-    @classmethod
-    def write(cls, predictions: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> "BucketedScores":
-        """Into the shared folder. The bucket of a very popular tweet simply spans several files."""
-        spark, n_buckets = predictions.sparkSession, min(predictions.count() // rows_per_bucket + 1, MAX_BUCKETS)
-        scores, path = best_scores(predictions).select("*", _bucket(n_buckets)), scratch_folder(spark, "scores")
-        ordered = scores.repartitionByRange("bucket", *PAIR).sortWithinPartitions("bucket", *PAIR)
-        ordered.write.option("parquet.page.row.count.limit", rows_per_bucket).parquet(path)
-        return cls(spark.read.schema(scores.schema).parquet(path), n_buckets)
 
-    def around(self, log: DataFrame) -> DataFrame:
-        """The scores in the buckets of the tweets of ``log``, which include all that match it."""
-        buckets = collect_bounded(log.select(_bucket(self.n_buckets)).distinct(), self.n_buckets, "buckets")["bucket"]
-        return self.rows.where(f"bucket IN ({', '.join(map(str, buckets.to_pylist())) or 'NULL'})")
+def match_rows(log: DataFrame, scores: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """As ``match_outcomes``, but for single rows, each with its columns ``keep`` and its ``label``.
 
+    Rows cannot be folded here, so the scores of very frequent pairs are kept out of the shuffle instead.
+    """
+    pair = F.struct(*PAIR).alias("pair")
+    (n_bytes,) = scores.select(F.sum(F.octet_length(F.concat("model_name", *PAIR)) + _BYTES_BESIDE_IDS)).first()
+    rows, entries = log.select(pair, *keep, *single_counts()), scores.select(pair, "*").drop(*PAIR)
+    outcomes = outcomes_by_target(lookup_join(rows, entries, "pair", n_bytes or 0), keep)
+    return outcomes.withColumn("label", F.col("n_positives").cast("int")).drop("n_rows", "n_positives")
 
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.hash("tweet_id"), F.lit(n_buckets)).alias("bucket")
 
+def single_counts() -> list[Column]:
+    """What ``engagement_counts`` gives for one row alone."""
+    counts = {"rows": F.lit(1)} | {target.name: label(target.name) for target in TARGETS}
+    return [count.cast("bigint").alias(f"n_{name}") for name, count in counts.items()]
 
-def match_outcomes(log: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Outcomes by ``model_name``, ``target`` and the log's columns ``by``; unscored rows are left out.
 
-    ``scores`` is a result of ``best_scores``.
-    """
-    observed = log.groupBy(*PAIR, *by).agg(*engagement_counts())
+def outcomes_by_target(matched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From engagement counts that stand beside their ``best_scores``, a row for each target that has a score."""
     per_target = ", ".join(
         f"struct('{target.name}' AS target, {target.prediction} AS score, n_{target.name} AS n_positives)"
         for target in TARGETS
     )
-    return (
-        observed.join(scores, PAIR)
-        .selectExpr("model_name", *by, "n_rows", f"inline(array({per_target}))")
-        .where("score IS NOT NULL")
-    )
+    return matched.selectExpr("model_name", *by, "n_rows", f"inline(array({per_target}))").where("score IS NOT NULL")
 
 
 def check_coverage(log: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -6,13 +6,23 @@ stream's checkpoint lies inside the sink's folder, so the two cannot be paired w
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ripplecast.session import configured
 from ripplecast.sources.versions import VersionedFolder
 
 CHECKPOINT_FOLDER = "_stream"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition for both sides of a join, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def commit_each_batch(
@@ -38,3 +48,8 @@ def commit_each_batch(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, in as many batches as the source asks for, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that start within keep their state in RocksDB instead of the heap, and checkpoint only its changes."""
+    return configured(spark, _STATE_ON_DISK)

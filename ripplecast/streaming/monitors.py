@@ -6,9 +6,11 @@ or day however late it comes; for that reason there is no watermark. ``follow``
 start, and ``result`` can be read at any time after the first batch.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,13 +20,19 @@ from ripplecast.functions.tabular import DAY, HOUR, period_start
 from ripplecast.operators.clustering import ClusterModel
 from ripplecast.operators.metrics import sum_losses, with_loss_metrics
 from ripplecast.operators.rates import engagement_counts, engagement_shares
-from ripplecast.operators.stored_predictions import BucketedScores, match_outcomes
+from ripplecast.operators.stored_predictions import PAIR, best_scores, outcomes_by_target, single_counts
 from ripplecast.operators.vocabulary import TermStatistics, count_terms
 from ripplecast.operators.word_vectors import WordVectors
+from ripplecast.schema import TARGETS
+from ripplecast.sources import filesystem
 from ripplecast.sources.keyed_table import KeyedTable
 from ripplecast.sources.versions import VersionedFolder
 from ripplecast.streaming.batches import commit_each_batch
 
+_SCORE_SCHEMA = ", ".join(
+    [*(f"{name} string" for name in ("model_name", *PAIR)), *(f"{target.prediction} double" for target in TARGETS)]
+)
+
 
 @dataclass(frozen=True)
 class _Monitor:
@@ -75,23 +83,52 @@ class TokenCounts(_Monitor):
 
 
 class DailyPredictionQuality(_Monitor):
-    """Log loss and RCE of stored predictions by the UTC day of the tweet, as their outcomes arrive."""
+    """Log loss and RCE of stored predictions by the UTC day of the tweet, as their outcomes arrive.
+
+    Scores are read once, into the keyed state of a stream join. From then on a batch looks up its own pairs and reads
+    nothing else, however many scores there are. The counts of the outcomes stay in the state too, so scores that are
+    added later, say of a new model, are evaluated on all rows so far without the log being read again. The state is
+    thus as large as both together: start the stream within ``state_on_disk``.
+    """
 
     keys = ("model_name", "target", "day_start")
 
-    def follow(self, log: DataFrame, scores: BucketedScores) -> DataStreamWriter:
-        """A batch reads only the buckets of ``scores`` that its tweets fall in."""
-        dated = log.where("tweet_ts IS NOT NULL").withColumn("day_start", period_start("tweet_ts", DAY))
+    def add_predictions(self, predictions: DataFrame, delivery: str) -> None:
+        """Hand scores to the stream, before or while it runs. A ``delivery`` that was added before is skipped.
 
-        def summarise(batch: DataFrame) -> DataFrame:
-            return sum_losses(match_outcomes(batch, scores.around(batch), ["day_start"]), self.keys)
+        All predictions of one model for one pair must come in the same delivery, whose name becomes that of a folder.
+        """
+        spark, path = self.folder.spark, f"{self._scores_path}/delivery-{delivery}"
+        if not filesystem.exists(spark, path):
+            draft = f"{self.folder.path}/_writing-{uuid.uuid4().hex}"
+            best_scores(predictions).write.parquet(draft)
+            filesystem.move(spark, draft, path)
 
-        return self._accumulate(dated, summarise)
+    def follow(self, log: DataFrame) -> DataStreamWriter:
+        spark = self.folder.spark
+        filesystem.make_folder(spark, self._scores_path)
+        scores = spark.readStream.schema(_SCORE_SCHEMA).option("recursiveFileLookup", True).parquet(self._scores_path)
+        day = period_start("tweet_ts", DAY).alias("day_start")
+        counts = log.where("tweet_ts IS NOT NULL").select(*PAIR, day, *single_counts())
+        outcomes = outcomes_by_target(counts.mapInArrow(_fold_repeats, counts.schema).join(scores, PAIR), ["day_start"])
+        return self._accumulate(outcomes, lambda batch: sum_losses(batch, self.keys))
+
+    @property
+    def _scores_path(self) -> str:
+        return f"{self.folder.path}/scores"
 
     def result(self) -> DataFrame:
         return with_loss_metrics(self._table.read()).select(*self.keys, "n_rows", "n_positives", "log_loss", "rce")
 
 
+def _fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream cannot aggregate before it joins, so each task adds up its own rows of a pair, lest one be hot."""
+    keys = [*PAIR, "day_start"]
+    for batch in batches:
+        sums = [(name, "sum") for name in batch.column_names if name not in keys]
+        yield from pa.table(batch).group_by(keys).aggregate(sums).rename_columns(batch.column_names).to_batches()
+
+
 class ClusterCounts(_Monitor):
     """How the rows of each text cluster spread over the engagement classes."""
 

@@ -8,17 +8,12 @@ from ripplecast.operators import order_statistics
 from ripplecast.operators.lookup import lookup_join
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.operators.small_tables import collect_bounded
-from ripplecast.operators.stored_predictions import (
-    MAX_MODELS_PER_ROW,
-    BucketedScores,
-    best_scores,
-    best_scores_by_pair,
-    match_outcomes,
-)
+from ripplecast.operators.stored_predictions import MAX_MODELS_PER_ROW, best_scores, best_scores_by_pair
 from ripplecast.queries import clusters, evaluation, features, sampling, text
 from ripplecast.queries.prediction import stored_predictor
 from ripplecast.queries.tables import Tables
-from tests.support import assert_same_rows, configured, executed_plan
+from ripplecast.session import configured
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.mark.parametrize(
@@ -97,18 +92,6 @@ def test_selecting_a_split_point_joins_and_sorts_nothing(spark, monkeypatch):
     assert 2 <= len(plans) <= 3 and not re.search("Join|Sort", "".join(plans))
 
 
-def test_a_small_batch_reads_a_small_part_of_the_stored_scores(spark, small):
-    tables = Tables(spark, small)
-    predictions = tables.read("past_predictions")
-    tweets = [row.tweet_id for row in predictions.select("tweet_id").distinct().orderBy("tweet_id").take(3)]
-    batch = tables.read("train_log").where(f"tweet_id IN {tuple(tweets)}")
-    scores = BucketedScores.write(predictions, rows_per_bucket=20).around(batch)
-    assert scores.collect()
-    scan = scores._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < predictions.count() / 5
-    assert_same_rows(match_outcomes(batch, scores).toArrow(), match_outcomes(batch, best_scores(predictions)).toArrow())
-
-
 def test_top_tokens_are_cut_before_the_shuffle(spark, tiny):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(clusters.cluster_top_tokens(spark, tiny)))
 

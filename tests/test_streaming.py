@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from ripplecast.functions.labels import engagement_class
 from ripplecast.functions.tabular import DAY, period_start
 from ripplecast.operators.metrics import evaluate
-from ripplecast.operators.stored_predictions import BucketedScores, best_scores, match_outcomes
+from ripplecast.operators.stored_predictions import best_scores, match_outcomes
 from ripplecast.operators.vocabulary import TermStatistics
 from ripplecast.queries import evaluation_sql
 from ripplecast.queries.clusters import stored_cluster_model
 from ripplecast.queries.prediction import stored_predictor
 from ripplecast.queries.tables import SCHEMAS, Tables
+from ripplecast.schema import TARGETS
 from ripplecast.sources.log_files import ParsedLines, delivered_lines
 from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.versions import VersionedFolder
-from ripplecast.streaming.batches import catch_up
+from ripplecast.streaming.batches import catch_up, state_on_disk
 from ripplecast.streaming.ingest import PREDICTIONS_TABLE, load_lines, score_rows
 from ripplecast.streaming.monitors import ClusterCounts, DailyPredictionQuality, HourlyRates, TokenCounts
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, make_log, run_sql
 
 
 @pytest.fixture
@@ -102,13 +103,47 @@ def test_token_counts_equal_one_pass(tables, run_with_stops):
 
 def test_daily_quality_equals_one_pass(tables, run_with_stops):
     predictions = tables.read("past_predictions")
-    scores = BucketedScores.write(predictions, rows_per_bucket=2)
-    folder = run_with_stops("train_log", lambda log, output: DailyPredictionQuality(output).follow(log, scores))
+
+    def follow(log, output):
+        monitor = DailyPredictionQuality(output)
+        monitor.add_predictions(predictions, "past")
+        return monitor.follow(log)
+
+    with state_on_disk(tables.spark):
+        folder = run_with_stops("train_log", follow)
     dated = tables.read("train_log").withColumn("day_start", period_start("tweet_ts", DAY)).dropna(subset="day_start")
     expected = evaluate(match_outcomes(dated, best_scores(predictions), ["day_start"]), DailyPredictionQuality.keys)
     assert_matches(DailyPredictionQuality(folder).result(), expected)
 
 
+def test_a_batch_looks_up_only_its_own_scores_and_later_scores_meet_earlier_outcomes(spark, tmp_path):
+    def predictions(model, n_tweets):
+        ids = spark.range(n_tweets).selectExpr("string(id) AS tweet_id", "'U2' AS reader_id")
+        return ids.withColumns({"model_name": F.lit(model)} | {target.prediction: F.lit(0.5) for target in TARGETS})
+
+    def process(*rows):
+        make_log(spark, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        log = spark.readStream.schema(SCHEMAS["train_log"]).parquet(f"{tmp_path}/inbox")
+        with state_on_disk(spark):
+            stream = monitor.follow(log).trigger(availableNow=True).start()
+        stream.awaitTermination()
+        return stream.lastProgress
+
+    monitor, n_scores = DailyPredictionQuality(VersionedFolder(spark, f"{tmp_path}/monitor")), 60_000
+    monitor.add_predictions(predictions("old", n_scores), "first")
+    assert process({"tweet_id": "0"}).numInputRows == n_scores + 1
+
+    from_all_over_and_one_hot = [{"tweet_id": str(n)} for n in [*range(0, n_scores, 200), *[0] * 700]]
+    progress = process(*from_all_over_and_one_hot)
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsUpdated) == (1_000, 300)
+    assert sum(state.customMetrics[f"rocksdbTotalBytesRead{way}"] for way in ("", "ThroughIterator")) < 300 * 500
+
+    monitor.add_predictions(predictions("new", 1), "second")
+    assert process().numInputRows == 1
+    assert {(row.model_name, row.n_rows) for row in monitor.result().collect()} == {("old", 1_001), ("new", 702)}
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_cluster_counts_equal_one_pass(tables, run_with_stops):
     model = stored_cluster_model(tables)
