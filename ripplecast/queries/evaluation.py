@@ -17,13 +17,19 @@ from ripplecast.operators.metrics import (
 from ripplecast.operators.networks import Network, probabilities
 from ripplecast.operators.precision_estimate import estimate_average_precision
 from ripplecast.operators.rates import rates_by_each
-from ripplecast.operators.stored_predictions import best_scores_by_pair, check_coverage, match_outcomes
+from ripplecast.operators.stored_predictions import (
+    MODEL_AND_TARGET,
+    best_scores_by_pair,
+    check_coverage,
+    match_outcomes,
+)
+from ripplecast.plans.recalibration import Recalibration
 from ripplecast.queries.features import fit_features
 from ripplecast.queries.tables import Tables
 from ripplecast.schema import TARGETS
-from ripplecast.session import concurrently
+from ripplecast.session import concurrently, scratch_folder
+from ripplecast.sources.versions import VersionedFolder
 
-MODEL_AND_TARGET = ("model_name", "target")
 COUNTS = ("n_rows", "n_positives")
 POPULARITY_BANDS = 5
 # Network scores that agree to this many decimals are a tie, so floating-point noise orders nothing.
@@ -87,6 +93,15 @@ def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return calibration(_past_outcomes(Tables(spark, folder)), MODEL_AND_TARGET)
 
 
+def recalibrate_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn an order-keeping correction of each model's scores from its earlier rows, and try it on the later ones.
+
+    The maps and the corrected predictions go to ``output``, or else to the shared scratch folder.
+    """
+    tables, place = Tables(spark, folder), VersionedFolder(spark, output or scratch_folder(spark, "recalibration"))
+    return Recalibration(place).run(tables.read("train_log"), tables.read("past_predictions"))
+
+
 def metrics_by_author_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """RCE and average precision in five bands of follower count: are small authors served as well?"""
     tables = Tables(spark, folder)

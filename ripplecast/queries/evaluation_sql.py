@@ -112,3 +112,43 @@ TEXT_ENCODER_METRICS = _network_metrics(
     lambda name: f"(SELECT row_id, x[2] AS score FROM {through_network('inputs', f'text_encoder_{name}', 3)})",
     "log_loss, rce, ap",
 )
+
+# The best never-falling value at a score is the largest, over all starts up to it, of the smallest rate of any stretch
+# from that start to the score or beyond.
+RECALIBRATED_PREDICTIONS = f"""
+    WITH split AS (
+        SELECT model_name, target, row_id, label, score,
+               if(tweet_ts <= quantile_disc(tweet_ts, 0.5) OVER (PARTITION BY model_name, target), 'fit', 'holdout')
+                   AS split_name
+        FROM {scored_rows()}),
+    steps AS (
+        SELECT model_name, target, score, count(*) AS n, sum(label) AS k
+        FROM split WHERE split_name = 'fit' GROUP BY ALL),
+    stretches AS (
+        SELECT model_name, target, origin.score AS start, steps.score,
+               sum(steps.k) OVER onward / sum(steps.n) OVER onward AS rate
+        FROM steps AS origin JOIN steps USING (model_name, target) WHERE origin.score <= steps.score
+        WINDOW onward AS (PARTITION BY model_name, target, origin.score ORDER BY steps.score)),
+    knots AS (
+        SELECT model_name, target, score, least(greatest(max(lowest), 0.5 / n), 1 - 0.5 / n) AS value
+        FROM (
+            SELECT *, min(rate) OVER (PARTITION BY model_name, target, start ORDER BY score DESC) AS lowest
+            FROM stretches)
+        JOIN (SELECT model_name, target, sum(n)::DOUBLE AS n FROM steps GROUP BY ALL) USING (model_name, target)
+        GROUP BY model_name, target, score, n),
+    mapped AS (
+        SELECT split.*,
+               coalesce(if(low.score < high.score,
+                           low.value + (high.value - low.value) * (split.score - low.score) / (high.score - low.score),
+                           low.value), high.value, split.score) AS calibrated
+        FROM split
+        ASOF LEFT JOIN knots AS low
+            ON low.model_name = split.model_name AND low.target = split.target AND low.score <= split.score
+        ASOF LEFT JOIN knots AS high
+            ON high.model_name = split.model_name AND high.target = split.target AND high.score >= split.score),
+    before AS (FROM mapped WHERE split_name = 'holdout'),
+    after AS (SELECT * REPLACE (calibrated AS score) FROM before)
+    SELECT model_name, target, row_id, split_name, label, score, calibrated, rce_before, rce_after
+    FROM mapped
+    LEFT JOIN ({metrics("before", "model_name, target", "rce AS rce_before")}) USING (model_name, target)
+    LEFT JOIN ({metrics("after", "model_name, target", "rce AS rce_after")}) USING (model_name, target)"""
