@@ -1,7 +1,8 @@
 """One epoch of data-parallel training.
 
-Every shard starts from the same state and takes its own mini-batch steps; the results are averaged by
-row count (McMahan et al., 2017). That costs one Spark job per epoch rather than one per batch.
+An epoch is one or more rounds, each over its own slice of every shard. In a round, all shards start from the same
+state and take their own mini-batch steps; the results are averaged by row count (McMahan et al., 2017). That costs
+one Spark job per round rather than one per batch, and bounds how far shards drift apart, however large they are.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ class Schedule:
     """How to train, whatever the size of the log.
 
     Only ``patience`` epochs without a gain end a run before its limit of ``epochs``. A patience of 0 turns that off.
+    The shards are averaged whenever each has taken about ``steps_per_round`` steps, and at the end of an epoch.
     """
 
     epochs: int
@@ -29,9 +31,11 @@ class Schedule:
     learning_rate: float
     patience: int = 0
     seed: int = DEFAULT_SEED
+    steps_per_round: int = 128
 
     def __post_init__(self) -> None:
-        if self.epochs < 1 or self.batch_size < 2 or self.learning_rate <= 0 or min(self.patience, self.seed) < 0:
+        has_steps = min(self.epochs, self.steps_per_round) >= 1 and self.batch_size >= 2 and self.learning_rate > 0
+        if not has_steps or min(self.patience, self.seed) < 0:
             raise ValueError(f"Cannot train with {self}")
 
     def declining_rate(self, epoch: int) -> float:
@@ -55,12 +59,19 @@ def run_epoch(shards: Shards, state: State, step: Callable, schedule: Schedule,
     """Call ``step(state, rng, *columns)`` on every mini-batch of every shard.
 
     ``step`` updates the state in place and returns the batch's summed loss, or several such sums. The
-    random numbers depend on seed, epoch and shard only, so a task that is run again repeats itself.
+    random numbers depend on seed, epoch, shard and round only, so a task that is run again repeats itself.
     """
+    n_rows, losses = 0, np.float64(0)
+    for turn, part in enumerate(shards.slices(schedule.steps_per_round * schedule.batch_size)):
+        done = _run_round(part, state, step, schedule, number, turn)
+        state, n_rows, losses = done.state, n_rows + done.n_rows, losses + done.losses
+    return Epoch(state, n_rows, losses)
 
+
+def _run_round(shards: Shards, state: State, step: Callable, schedule: Schedule, number: int, turn: int) -> Epoch:
     def train_shard(batches: Iterator[Batch], shard: int) -> Totals:
         local = {name: values.copy() for name, values in shared.value.items()}
-        rng = np.random.default_rng([schedule.seed, number, shard])
+        rng = np.random.default_rng([schedule.seed, number, shard, turn])
         n_rows, losses = 0, np.float64(0)
         for columns in _without_short_tail(batches, schedule.batch_size):
             size = len(columns[0])

@@ -5,6 +5,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ SHARD_MULTIPLE = 8
 # Tasks stream their shard, so beyond this many it is cheaper to let shards grow than to shuffle into more.
 MAX_CACHED_SHARDS = 2**15
 FAN_IN = 64
+# A column that tasks never see. It rises from 0 along a shard, so a cache can skip all but a slice.
+PLACE, N_PLACES = "_place", 2**10
 _PARTIAL_SCHEMA = "shard bigint, totals binary"
 
 
@@ -35,18 +38,23 @@ def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS, full_rows: int = FU
 
 
 def deal(rows: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
-    """``count`` equally large random partitions, each in a random but repeatable order."""
+    """``count`` equally large random partitions, each in a random but repeatable order, which ``PLACE`` follows."""
     drawn = rows.withColumn("_draw", random_bits("shard", seed, *keys))
-    return drawn.repartition(count, "_draw").sortWithinPartitions("_draw").drop("_draw")
+    place = (F.shiftright("_draw", 65 - N_PLACES.bit_length()) + N_PLACES // 2).cast("smallint")
+    return drawn.repartition(count, "_draw").sortWithinPartitions("_draw").withColumn(PLACE, place).drop("_draw")
 
 
 @dataclass(frozen=True)
 class Shards:
-    """A DataFrame in ``count`` partitions. Tasks see its columns as NumPy arrays, a batch at a time."""
+    """A DataFrame in ``count`` partitions. Tasks see its columns as NumPy arrays, a batch at a time.
+
+    Rows that come from ``deal`` can be read in slices, and then ``n_rows`` says about how many there are.
+    """
 
     rows: DataFrame
     count: int
     fan_in: int | None = None
+    n_rows: int = 0
 
     @classmethod
     def of(
@@ -54,10 +62,19 @@ class Shards:
     ) -> "Shards":
         """Deal ``columns`` of about ``n_rows`` rows into a checkpoint, so that losing an executor costs only a read."""
         count = min(shard_count(n_rows), MAX_CACHED_SHARDS)
-        return cls(checkpoint(deal(rows, keys, count, seed).select(*columns)), count)
+        return cls(checkpoint(deal(rows, keys, count, seed).select(*columns, PLACE)), count, n_rows=n_rows)
 
     def select(self, *columns: Column | str) -> "Shards":
-        return replace(self, rows=self.rows.select(*columns))
+        return replace(self, rows=self.rows.select(*columns, PLACE) if self.n_rows else self.rows.select(*columns))
+
+    def slices(self, max_rows: int) -> list["Shards"]:
+        """Equal parts that together hold every row once, each with at most about ``max_rows`` of every shard."""
+        n_slices = min(math.ceil(self.n_rows / (self.count * max_rows)), N_PLACES)
+        if n_slices <= 1:
+            return [self]
+        cuts = pairwise(N_PLACES * number // n_slices for number in range(n_slices + 1))
+        parts = (self.rows.where(F.col(PLACE).between(first, end - 1)) for first, end in cuts)
+        return [replace(self, rows=part, n_rows=0) for part in parts]
 
     @contextmanager
     def cached(self) -> Iterator["Shards"]:
@@ -95,7 +112,7 @@ class Shards:
         def combine(key: tuple, partials: pa.Table) -> pa.Table:
             return pa.table({"shard": [key[0].as_py()], "totals": [pickle.dumps(_add_partials(partials))]})
 
-        partials, remaining = self.rows.mapInArrow(summarise_shard, _PARTIAL_SCHEMA), self.count
+        partials, remaining = self.rows.drop(PLACE).mapInArrow(summarise_shard, _PARTIAL_SCHEMA), self.count
         fan_in = self.fan_in or FAN_IN
         while remaining > fan_in:
             partials = partials.groupBy(F.expr(f"shard div {fan_in}")).applyInArrow(combine, _PARTIAL_SCHEMA)

@@ -8,7 +8,7 @@ from ripplecast.learning.epochs import Epoch, Schedule, run_epoch
 from ripplecast.learning.moments import Moments
 from ripplecast.learning.selection import EarlyStopping, select_epoch
 from ripplecast.operators.shards import Shards
-from tests.support import configured
+from ripplecast.session import configured
 
 HISTORY = [(1, 0.1), (2, 0.2), (3, 0.2), (1, 0.3), (4, 0.4), (0, 0.0)]
 
@@ -85,3 +85,20 @@ def test_an_epoch_sees_every_row_once_and_averages_shards_by_size(spark):
         epoch = run_epoch(shards, {"seen": np.zeros(1)}, step, Schedule(1, 10, 0.1), number=1)
     assert (epoch.n_rows, epoch.losses) == (141, sum(range(141)))
     assert epoch.state["seen"] == pytest.approx((100 * 100 + 41 * 41) / 141)
+
+
+def test_rounds_share_out_an_epoch_and_each_skips_the_rest_of_the_cache(spark):
+    def step(state, _, values):
+        state["steps"] += 1
+        return [values.sum(), (values**2).sum()]
+
+    rows, schedule = spark.range(40_000).toDF("row_id"), Schedule(1, 100, 0.1, steps_per_round=10)
+    with configured(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": 100}):
+        with Shards.of(rows, ["row_id"], 40_000, seed=0).cached() as shards:
+            epoch = run_epoch(shards, {"steps": np.zeros(1)}, step, schedule, number=1)
+            first, *others = (part.rows for part in shards.slices(1_000))
+            assert len(others) == 4 and first.toArrow().num_rows == pytest.approx(8_000, rel=0.05)
+            scan = first._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numOutputRows").value() < 9_500
+    assert (epoch.n_rows, *epoch.losses) == (40_000, sum(range(40_000)), sum(n * n for n in range(40_000)))
+    assert epoch.state["steps"] == pytest.approx(50, abs=1)
