@@ -1,11 +1,13 @@
 """GloVe word vectors (Pennington et al., 2014), for a vocabulary of any size.
 
-The co-occurrence pairs are dealt into equal shards once and then stay where they are. In an epoch every shard
-runs AdaGrad over its pairs, on a replica of the parameters of their tokens, and the replicas of each token are
-averaged. Parameters of a small measured size are broadcast for that and summed in a tree. Larger ones meet by
-shuffle, where even the most common token has only one replica per shard. Both ways agree up to rounding.
+The co-occurrence matrix is cut into a grid of shards once, and these then stay where they are. In an epoch every
+shard runs AdaGrad over its pairs, on a replica of the parameters of their tokens, and the replicas of each token are
+averaged. Parameters of a small measured size are broadcast for that and summed in a tree. Larger ones meet by shuffle.
+A token lies in one row and one column of the grid, so even the most common has only about twice the root of the
+number of shards in replicas. Both ways agree up to rounding.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -91,14 +93,30 @@ def _dealt_by(rows: DataFrame, column: str, count: int) -> GroupedData:
     return rows.repartitionById(count, column).groupBy(column)
 
 
+def grid_cell(min_cells: int, seed: int) -> tuple[Column, int]:
+    """Where a pair lies in a nearly square grid, and how many cells that has.
+
+    A draw decides which of the two tokens picks the row, so the pairs of a common one spread over both its lines.
+    """
+    n_rows = math.isqrt(min_cells)
+    n_columns = math.ceil(min_cells / n_rows)
+    is_turned = random_bits("glove turn", seed, "token_a", "token_b") < 0
+
+    def line(name: str, count: int, usual: str, turned: str) -> Column:
+        return F.pmod(random_bits(name, seed, F.when(is_turned, F.col(turned)).otherwise(F.col(usual))), count)
+
+    row, column = line("glove row", n_rows, "token_a", "token_b"), line("glove column", n_columns, "token_b", "token_a")
+    return (row * n_columns + column).cast("int"), n_rows * n_columns
+
+
 def _deal_pairs(pairs: DataFrame, vocabulary: DataFrame, id_bytes: int, seed: int) -> Shards:
     """Shards with one row of ``_PACKED_SCHEMA`` each."""
-    n_shards = shard_count(pairs.count(), MIN_SHARD_PAIRS, FULL_SHARD_PAIRS)
+    cell, n_shards = grid_cell(shard_count(pairs.count(), MIN_SHARD_PAIRS, FULL_SHARD_PAIRS), seed)
     for end in "ab":
         ids = vocabulary.selectExpr(f"token AS token_{end}", f"token_id AS id_{end}")
         pairs = lookup_join(pairs, ids, f"token_{end}", id_bytes)
-    shard = F.pmod(random_bits("glove shard", seed, "token_a", "token_b"), n_shards).cast("int").alias("shard")
-    pairs = pairs.select(shard, "id_a", "id_b", "weight", pair_importance(F.col("weight")).alias("importance"))
+    importance = pair_importance(F.col("weight")).alias("importance")
+    pairs = pairs.select(cell.alias("shard"), "id_a", "id_b", "weight", importance)
     return Shards(checkpoint(_dealt_by(pairs, "shard", n_shards).applyInArrow(_pack, _PACKED_SCHEMA)), n_shards, FAN_IN)
 
 
