@@ -9,6 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplecast.learning.checkpoints import Checkpoints
+from ripplecast.learning.epochs import Epoch
+from ripplecast.learning.gradients import State
 from ripplecast.operators.metrics import as_outcomes, evaluate
 from ripplecast.operators.networks import Network, probabilities
 from ripplecast.operators.small_tables import small_frame
@@ -63,6 +66,29 @@ class EpochReport(NamedTuple):
     n_misses: int
 
 
+class Learner(NamedTuple):
+    """A model's first state, how an epoch of that number moves a state on, and the network that a state stands for."""
+
+    start: State
+    train: Callable[[State, int], Epoch]
+    network: Callable[[State], Network]
+
+    def resume(self, checkpoints: Checkpoints, limit: int) -> tuple[Iterator[tuple[Network, float]], "Progress"]:
+        """The ``epochs`` and ``progress`` for ``select_epoch``, from where an earlier start left off."""
+        epochs, kept = checkpoints.epochs(self.start, self.train, limit), checkpoints.kept_state()
+        history = [EpochReport(**report) for report in checkpoints.reports]
+        progress = Progress(kept and self.network(kept), history, checkpoints.record)
+        return ((self.network(epoch.state), float(epoch.mean_losses)) for epoch in epochs), progress
+
+
+class Progress(NamedTuple):
+    """What was decided before this start, and how to ``record`` new decisions for the next one."""
+
+    kept: Network | None = None
+    history: Sequence[EpochReport] = ()
+    record: Callable[[Sequence[EpochReport]], None] = lambda _: None
+
+
 class Selected(NamedTuple):
     """The last kept network, and the history that led to it."""
 
@@ -87,6 +113,7 @@ def select_epoch(
     patience: int,
     on_kept: Callable[[Selected], None] | None = None,
     measure_train_losses: Callable[[Sequence[Network]], Sequence[float]] | None = None,
+    progress: Progress = Progress(),
 ) -> Selected:
     """Pull trained networks and their losses from ``epochs`` until it ends or patience runs out.
 
@@ -95,7 +122,9 @@ def select_epoch(
     so the last one is selected. With ``measure_train_losses``, the finished networks are scored on the
     training rows in place of the losses that were added up while they were still moving.
     """
-    stopping, history, kept = EarlyStopping(patience), [], None
+    stopping, history, kept = EarlyStopping(patience), list(progress.history), progress.kept
+    for report in history if validation is not None else ():
+        stopping.keeps(*(getattr(report, metric) for metric in metrics))
     for trained in stopping.batches(epochs):
         networks, running_losses = zip(*trained)
         train_losses = measure_train_losses(networks) if measure_train_losses else running_losses
@@ -108,6 +137,7 @@ def select_epoch(
                 kept = network
                 if on_kept:
                     on_kept(Selected(network, history))
+        progress.record(history[-len(trained) :])
     return Selected(kept, history)
 
 

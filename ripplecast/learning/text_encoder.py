@@ -1,6 +1,6 @@
 """The deep averaging network (Iyyer et al., 2015), which predicts one engagement from text alone."""
 
-from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from ripplecast.functions.draws import position_seed
 from ripplecast.functions.labels import label
 from ripplecast.functions.tokens import token_array
 from ripplecast.functions.vectors import single_precision
-from ripplecast.learning.epochs import Schedule, run_epoch
+from ripplecast.learning.checkpoints import Checkpoints
+from ripplecast.learning.epochs import Epoch, Schedule, run_epoch
 from ripplecast.learning.gradients import Adam, State, backward, forward, initial_state, stack, to_network
-from ripplecast.learning.selection import Selected, select_epoch
+from ripplecast.learning.selection import Learner, Selected, select_epoch
 from ripplecast.operators.networks import Network
 from ripplecast.operators.sampling import (
     DEFAULT_KEPT_WORDS,
@@ -38,6 +39,7 @@ def fit_text_encoder(
     target: str,
     train_ratio: float = DEFAULT_TRAIN_RATIO,
     schedule: Schedule = TEXT_ENCODER_SCHEDULE,
+    checkpoints: Checkpoints | None = None,
 ) -> Selected:
     """Train on frozen ``vectors`` and keep the epoch with the best validation average precision.
 
@@ -59,16 +61,14 @@ def fit_text_encoder(
         means = vectors.with_mean(labelled.where(~split.is_train))
         validation = checkpoint(means.selectExpr("text_vector AS inputs", "label"))
     with Shards.of(train, train.columns, split.n_train, schedule.seed, _DRAW_KEY).cached() as texts:
-        epochs = _epochs(texts, vectors, schedule, log_odds_added)
-        return select_epoch(epochs, validation, ("ap",), "log_loss", schedule.patience)
+        learner = _learner(texts, vectors, schedule, log_odds_added)
+        epochs, progress = learner.resume(checkpoints or Checkpoints(), schedule.epochs)
+        return select_epoch(epochs, validation, ("ap",), "log_loss", schedule.patience, progress=progress)
 
 
-def _epochs(
-    texts: Shards, vectors: WordVectors, schedule: Schedule, log_odds_added: float
-) -> Iterator[tuple[Network, float]]:
+def _learner(texts: Shards, vectors: WordVectors, schedule: Schedule, log_odds_added: float) -> Learner:
     layers = stack("layer", [vectors.width] * 3 + [2], "relu", "softmax", dropout=UNIT_DROPOUT)
-    state = initial_state(layers, np.random.default_rng(schedule.seed))
-    optimiser = Adam(schedule.learning_rate)
+    optimiser, bias = Adam(schedule.learning_rate), f"{layers[-1].name}.bias"
 
     def step(local: State, rng: np.random.Generator, means: np.ndarray, labels: np.ndarray) -> float:
         shares, traces = forward(layers, local, means, rng)
@@ -76,10 +76,13 @@ def _epochs(
         optimiser.update(local, backward(traces, local, shares - truth, from_logits=True)[0])
         return -np.log(np.maximum((shares * truth).sum(axis=1), 1e-30)).sum()
 
-    for number in range(1, schedule.epochs + 1):
-        epoch = run_epoch(_noisy_means(texts, vectors, schedule.seed, number), state, step, schedule, number)
-        state, bias = epoch.state, f"{layers[-1].name}.bias"
-        yield to_network(layers, state | {bias: state[bias] - [0, log_odds_added]}), float(epoch.mean_losses)
+    def train_epoch(state: State, number: int) -> Epoch:
+        return run_epoch(_noisy_means(texts, vectors, schedule.seed, number), state, step, schedule, number)
+
+    def corrected_network(state: State) -> Network:
+        return to_network(layers, state | {bias: state[bias] - [0, log_odds_added]})
+
+    return Learner(initial_state(layers, np.random.default_rng(schedule.seed)), train_epoch, corrected_network)
 
 
 def _noisy_means(texts: Shards, vectors: WordVectors, seed: int, epoch: int) -> Shards:
@@ -91,4 +94,4 @@ def _noisy_means(texts: Shards, vectors: WordVectors, seed: int, epoch: int) ->
     else:
         rows = with_dropout_mean(texts.rows, "tokens", vectors, seed=epoch_seed, keys=_DRAW_KEY)
         rows = deal(rows, _DRAW_KEY, texts.count, seed)
-    return Shards(rows.select(single_precision("text_vector"), "label"), texts.count)
+    return replace(texts, rows=rows).select(single_precision("text_vector"), "label")

@@ -66,7 +66,14 @@ class Version:
         """Store model parameters that are already in memory, without starting a Spark job."""
         buffer = pa.BufferOutputStream()
         pq.write_table(table, buffer, compression="zstd", use_dictionary=False)
-        filesystem.write_bytes(self.spark, f"{self.path}/{name}.parquet", buffer.getvalue().to_pybytes())
+        content = buffer.getvalue().to_pybytes()
+        filesystem.write_bytes(self.spark, f"{self.path}/{name}.parquet", content)
+        self.tables[name] = {"bytes": len(content)}
+
+    def has_whole(self, name: str) -> bool:
+        """Whether the file that ``write_small`` made is still there at its full length."""
+        path, size = f"{self.path}/{name}.parquet", self.tables[name]["bytes"]
+        return filesystem.exists(self.spark, path) and filesystem.file_size(self.spark, path) == size
 
     def read_small(self, name: str) -> pa.Table:
         path = f"{self.path}/{name}.parquet"
