@@ -26,6 +26,7 @@ MAX_UNITS = 2**14
 # Rows per matrix product; small enough for the intermediate values to stay in the processor's cache.
 ROWS_PER_PRODUCT = 256
 LEAKY_PREFIX = "leaky_"
+_HYPERBOLIC = {"tanh": np.tanh, "sinh": np.sinh, "asinh": np.arcsinh}
 
 
 def activate(name: str, values: np.ndarray) -> np.ndarray:
@@ -35,8 +36,8 @@ def activate(name: str, values: np.ndarray) -> np.ndarray:
         return np.maximum(values, 0)
     if name.startswith(LEAKY_PREFIX):
         return np.maximum(values, values * float(name.removeprefix(LEAKY_PREFIX)))
-    if name == "tanh":
-        return np.tanh(values)
+    if name in _HYPERBOLIC:
+        return _HYPERBOLIC[name](values)
     if name == "sigmoid":
         decay = np.exp(-np.abs(values))
         return np.where(values < 0, decay, 1) / (1 + decay)
@@ -55,6 +56,12 @@ class Layer:
     norm: np.ndarray
     activation: str
 
+    @classmethod
+    def elementwise(cls, gains: np.ndarray, offsets: np.ndarray | float, activation: str = "none") -> "Layer":
+        """A layer in which every unit reads only the input at its own position."""
+        no_norm = np.full((len(NORM_COLUMNS), len(gains)), np.nan)
+        return cls(np.diag(gains), offsets + np.zeros(len(gains)), no_norm, activation)
+
     def as_affine(self) -> tuple[np.ndarray, np.ndarray]:
         """The matrix and offset that do the linear step and the normalisation at once."""
         mean, variance, scale, shift = self.norm
