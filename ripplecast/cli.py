@@ -27,6 +27,7 @@ from ripplecast.plans.pretraining import (
     train_word_vectors,
 )
 from ripplecast.plans.training import Oversampling, TrainingSet, train_classifiers, train_synthesizer
+from ripplecast.plans.updating import update_models
 from ripplecast.schema import TARGETS
 from ripplecast.session import build_session
 from ripplecast.sources.log_table import LogTable
@@ -50,7 +51,8 @@ OPTIONS = {
     "train-ratio": dict(type=float, default=DEFAULT_TRAIN_RATIO, help="1 trains on all rows without validation"),
     "synthetic-ratio": dict(type=float, default=DEFAULT_SYNTHETIC_RATIO, help="synthetic positives per real one"),
     "moment-weight": dict(type=float, help="how strongly synthetic rows must match the real moments; 0 not at all"),
-    "clip-real-rows": dict(action=argparse.BooleanOptionalAction, help="show the discriminator real rows in [-1, 1]"),
+    "discriminator-period": dict(type=int, help="let the discriminator learn in only one of so many epochs"),
+    "map-features": dict(action=argparse.BooleanOptionalAction, help="map features into the synthesizer's range"),
     "max-batch-size": dict(type=int, help="most positives per update within a shard (default: no limit)"),
     "window": dict(type=int, help="largest distance between co-occurring tokens"),
     "dimensions": dict(type=int, help="values per word vector"),
@@ -58,6 +60,7 @@ OPTIONS = {
     "untied": dict(action="store_true", help="give the decoder weights of its own"),
     "epochs": dict(type=int, help="most passes over the training rows"),
     "batch-size": dict(type=int, help="rows per update within a shard"),
+    "steps-per-round": dict(type=int, help="updates within a shard before the shards are averaged"),
     "learning-rate": dict(type=float),
     "patience": dict(type=int, help="epochs without gain before stopping; 0 never stops early"),
     "seed": dict(type=int, default=DEFAULT_SEED),
@@ -103,6 +106,12 @@ def classifier(spark: SparkSession, args: Namespace) -> None:
     train_classifiers(training_set, [args.target], _overridden(CLASSIFIER_SCHEDULE, args), oversampling)
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Train whichever stages no longer fit the stored log, with default settings."""
+    log, models = _log_and_models(spark, args)
+    update_models(log, _language_ranks(args), models, args.target, args.text_model, args.synthetic_ratio)
+
+
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score log files, with or without labels, and write the prediction file."""
     predictor = Predictor.load(ModelFolder.at(spark, args.models), [args.target], args.text_model, args.variant)
@@ -119,16 +128,18 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 _LEARNING = ("log", "files", "models", "epochs", "learning-rate", "seed")
-_NETWORK = (*_LEARNING, "batch-size", "train-ratio")
+_NETWORK = (*_LEARNING, "batch-size", "steps-per-round", "train-ratio")
 _MODEL = ("target", "text-model", "languages")
 _FEATURES = (*_MODEL, "zone")
+_GAME = ("discriminator-period", "moment-weight", "map-features", "max-batch-size")
 COMMANDS = {
     load: ("source", "files", "log", "strict"),
     word_vectors: (*_LEARNING, "window", "dimensions"),
     text_encoder: (*_NETWORK, "target", "patience"),
     clusters: (*_NETWORK, "code-widths", "untied", "patience"),
-    synthesizer: (*_NETWORK, *_FEATURES, "moment-weight", "clip-real-rows", "max-batch-size"),
+    synthesizer: (*_NETWORK, *_FEATURES, *_GAME, "patience"),
     classifier: (*_NETWORK, *_FEATURES, "patience", "synthetic-ratio"),
+    update: ("log", "files", "models", *_MODEL, "synthetic-ratio"),
     predict: ("source", "files", "models", "target", "text-model", "variant", "output"),
     run: ("source", "train-files", "score-files", "models", *_MODEL, "synthetic-ratio", "output"),
 }

@@ -1,8 +1,13 @@
-"""Synthetic positives for rare engagements, from a generative adversarial pair (Goodfellow et al., 2014)."""
+"""Synthetic positives for rare engagements, from a generative adversarial pair (Goodfellow et al., 2014).
+
+The pair plays on features that are mapped into the range of tanh, and the synthesizer's rows are mapped back, so
+nothing is clipped. The losses of the game say little about how good those rows are. After every epoch they are
+therefore compared with held-out positives by a two-sample statistic, which picks the epoch and ends the run.
+"""
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
@@ -15,17 +20,26 @@ from pyspark.sql import functions as F
 from ripplecast.functions.draws import DEFAULT_SEED, normal_vector
 from ripplecast.functions.losses import LOWEST_LOGARITHM, surprise
 from ripplecast.functions.vectors import single_precision
-from ripplecast.learning.epochs import Schedule, run_epoch
+from ripplecast.learning.checkpoints import Checkpoints
+from ripplecast.learning.discrepancy import Waves, squared_discrepancy
+from ripplecast.learning.epochs import Epoch, Schedule, run_epoch
+from ripplecast.learning.feature_ranges import FeatureRanges
 from ripplecast.learning.gradients import Adam, Dense, State, backward, forward, initial_state, stack, to_network
 from ripplecast.learning.moments import Moments
+from ripplecast.learning.selection import EarlyStopping
 from ripplecast.operators.networks import Network
 from ripplecast.operators.shards import Shards, add_totals, shard_count
+from ripplecast.sources.versions import Version
 
 logger = logging.getLogger(__name__)
 
 NOISE_WIDTH = 100
 SYNTHESIZER_WIDTHS, DISCRIMINATOR_WIDTHS = (256, 256, 256), (256, 128, 64)
-SYNTHESIZER_SCHEDULE = Schedule(epochs=100, batch_size=32, learning_rate=4e-4)
+SYNTHESIZER_SCHEDULE = Schedule(epochs=1_000, batch_size=32, learning_rate=4e-4, patience=20)
+# An epoch counts as a miss unless it lowers the discrepancy by this share.
+MIN_GAIN = 0.01
+# Each epoch is judged by as many synthetic rows as there are held-out ones, within these bounds.
+MIN_JUDGED_ROWS, MAX_JUDGED_ROWS = 2_048, 65_536
 # Batch statistics need this many synthetic rows, however few real ones there are.
 MIN_SYNTHETIC_ROWS = 32
 ADAM_MOMENTUM = 0.5
@@ -40,21 +54,21 @@ class GameRules:
     """How the two networks play.
 
     The discriminator learns in one epoch out of ``discriminator_period``, at ``discriminator_pace`` times the
-    learning rate, and rests in the others so that the synthesizer can catch up. A pace of 0 freezes it. Meanwhile
-    the synthesizer would drift toward whatever fools it; with a ``moment_weight`` above 0, it must also match the
-    means, spreads and correlations of the real rows (Salimans et al., 2016).
+    learning rate. A rest lets the synthesizer catch up, but also lets it drift toward whatever fools a discriminator
+    that no longer answers. With a ``moment_weight`` above 0, the synthesizer must also match the means, spreads and
+    correlations of the real rows (Salimans et al., 2016).
 
-    The synthesizer ends in tanh. With ``clip_real_rows`` the discriminator learns from real rows within that range,
-    as it would otherwise win on values that cannot be imitated and teach nothing about the rest.
+    The synthesizer ends in tanh. Without ``map_features`` the pair plays on the features as they are. The
+    discriminator then wins on the values beyond that range, which cannot be imitated, and teaches little.
 
     All shards together take ``batch_share`` of the positives in a step, each at least the schedule's batch size,
     and at most ``max_batch_size`` if that is given.
     """
 
-    discriminator_period: int = 5
-    discriminator_pace: float = 5.0
+    discriminator_period: int = 1
+    discriminator_pace: float = 2.0
     moment_weight: float = 1.0
-    clip_real_rows: bool = True
+    map_features: bool = True
     batch_share: float = 0.0125
     max_batch_size: int | None = None
 
@@ -63,43 +77,125 @@ class GameRules:
         return min(size, self.max_batch_size or size)
 
 
-class AdversarialLosses(NamedTuple):
-    """Means per row, with real rows never clipped. A score is the discriminator's belief that a row is real."""
+class GameReport(NamedTuple):
+    """An epoch's means per row, and its verdict. A score is the discriminator's belief that a row is real."""
 
+    epoch: int
     real_score: float
     real_loss: float
     synthetic_score: float
     synthetic_loss: float
     synthesizer_loss: float
+    discrepancy: float
+    is_kept: bool
+    n_misses: int
+
 
+class AdversarialPair(NamedTuple):
+    """The two networks as they play, within the ``ranges`` if there are any."""
 
-class AdversarialEpoch(NamedTuple):
     synthesizer: Network
     discriminator: Network
-    losses: AdversarialLosses
-    is_last: bool
+    ranges: FeatureRanges | None
+
+    @property
+    def feature_maker(self) -> Network:
+        """From noise to a row of features."""
+        return self.synthesizer.then(self.ranges.outward) if self.ranges else self.synthesizer
+
+    @property
+    def feature_critic(self) -> Network:
+        """From a row of features to its score."""
+        return self.ranges.inward.then(self.discriminator) if self.ranges else self.discriminator
+
+    def save(self, version: Version) -> None:
+        self.synthesizer.save(version, "synthesizer")
+        self.discriminator.save(version, "discriminator")
+        version.details["ranges"] = self.ranges and self.ranges._asdict()
+
+    @classmethod
+    def load(cls, version: Version) -> "AdversarialPair":
+        ranges = version.details.get("ranges")
+        networks = Network.load(version, "synthesizer"), Network.load(version, "discriminator")
+        return cls(*networks, ranges and FeatureRanges(**ranges))
 
 
 def fit_synthesizer(
-    positives: DataFrame, n_positives: int, schedule: Schedule = SYNTHESIZER_SCHEDULE, rules: GameRules = GameRules()
-) -> Iterator[AdversarialEpoch]:
-    """Train on rows ``(row_id, features)``, yielding both networks after every epoch."""
+    positives: DataFrame,
+    n_positives: int,
+    schedule: Schedule = SYNTHESIZER_SCHEDULE,
+    rules: GameRules = GameRules(),
+    held_out: DataFrame | None = None,
+    on_epoch: Callable[[AdversarialPair, GameReport], None] | None = None,
+    checkpoints: Checkpoints | None = None,
+) -> tuple[AdversarialPair | None, list[GameReport]]:
+    """Train on rows ``(row_id, features)``. Returns the pair whose rows came closest to ``held_out``, and the history.
+
+    Without any held-out rows, the training rows stand in for them. Without training rows there is no pair.
+    """
     if not n_positives:
         logger.warning("There are no positive rows to imitate")
-        return
+        return None, []
     schedule = replace(schedule, batch_size=rules.batch_size(n_positives, schedule.batch_size))
-    clipped = F.expr("transform(features, value -> least(greatest(value, -1F), 1F))")
-    with Shards.of(positives, [single_precision("features")], n_positives, schedule.seed).cached() as shards:
-        moments = Moments.of(shards.select(clipped.alias("features")) if rules.clip_real_rows else shards)
-        game = _Game.imitating(moments, schedule.learning_rate, rules)
-        state = game.starting_state(schedule.seed)
-        for number in range(1, schedule.epochs + 1):
+    dealt, checkpoints = Shards.of(positives, ["features"], n_positives, schedule.seed), checkpoints or Checkpoints()
+    ranges = FeatureRanges.fit(dealt.rows) if rules.map_features else None
+
+    with _within(ranges, dealt).cached() as shards:
+        game = _Game.imitating(Moments.of(shards), schedule.learning_rate, rules)
+        judge = _Judge.of(_judged_rows(held_out, ranges, schedule.seed) or shards, game, schedule.seed)
+
+        def train_epoch(state: State, number: int) -> Epoch:
             step = partial(game.step, critic_learns=(number - 1) % rules.discriminator_period == 0)
-            epoch = run_epoch(shards, state, step, schedule, number)
-            state, losses = epoch.state, AdversarialLosses(*epoch.mean_losses.tolist())
-            logger.info("Epoch %d: %s", number, losses)
-            networks = to_network(game.maker, state), to_network(game.critic, state)
-            yield AdversarialEpoch(*networks, losses, is_last=number == schedule.epochs)
+            return run_epoch(shards, state, step, schedule, number)
+
+        def pair_of(state: State) -> AdversarialPair:
+            return AdversarialPair(to_network(game.maker, state), to_network(game.critic, state), ranges)
+
+        stopping, kept = EarlyStopping(schedule.patience, MIN_GAIN), checkpoints.kept_state()
+        history = [GameReport(**report) for report in checkpoints.reports]
+        for report in history:
+            stopping.keeps(-report.discrepancy)
+        epochs = checkpoints.epochs(game.starting_state(schedule.seed), train_epoch, schedule.epochs)
+        while stopping.epochs_certain_to_run and (epoch := next(epochs, None)):
+            pair = pair_of(epoch.state)
+            discrepancy = judge.discrepancy(pair.synthesizer)
+            if is_kept := stopping.keeps(-discrepancy):
+                kept = epoch.state
+            report = GameReport(len(history) + 1, *epoch.mean_losses.tolist(), discrepancy, is_kept, stopping.n_misses)
+            logger.info("%s", report)
+            history.append(report)
+            if on_epoch:
+                on_epoch(pair, report)
+            checkpoints.record([report])
+    return pair_of(kept), history
+
+
+def _within(ranges: FeatureRanges | None, shards: Shards) -> Shards:
+    mapped = shards.select(ranges.inward.apply("features").alias("features")) if ranges else shards
+    return mapped.select(single_precision("features"))
+
+
+def _judged_rows(held_out: DataFrame | None, ranges: FeatureRanges | None, seed: int) -> Shards | None:
+    n_rows = 0 if held_out is None else held_out.count()
+    return _within(ranges, Shards.of(held_out, ["features"], n_rows, seed)) if n_rows else None
+
+
+class _Judge(NamedTuple):
+    """The real rows are summed up once. Every epoch then gets the same noise, so luck favours none of them."""
+
+    waves: Waves
+    real: np.ndarray
+    noise: np.ndarray
+
+    @classmethod
+    def of(cls, real: Shards, game: "_Game", seed: int) -> "_Judge":
+        waves = Waves.draw(game.mean, game.deviation, seed)
+        n_rows = min(max(real.n_rows, MIN_JUDGED_ROWS), MAX_JUDGED_ROWS)
+        noise = np.random.default_rng([seed, 0, 1]).standard_normal((n_rows, NOISE_WIDTH), np.float32)
+        return cls(waves, waves.over_table(real), noise)
+
+    def discrepancy(self, synthesizer: Network) -> float:
+        return squared_discrepancy(self.real, self.waves.over_rows(synthesizer(self.noise)))
 
 
 @dataclass(frozen=True)
@@ -153,16 +249,14 @@ class _Game:
     def step(self, state: State, rng: np.random.Generator, real: np.ndarray, critic_learns: bool) -> list[float]:
         noise = rng.standard_normal((max(len(real), MIN_SYNTHETIC_ROWS), NOISE_WIDTH), np.float32)
         made, maker_traces = forward(self.maker, state, noise, rng)
-        real_scores, _ = forward(self.critic, state, real, rng)
+        real_scores, real_traces = forward(self.critic, state, real, rng)
         made_scores, made_traces = forward(self.critic, state, made, rng)
 
         _, fooling_slope = backward(made_traces, state, made_scores - 1, from_logits=True)
         slope = fooling_slope + self.rules.moment_weight * self._moment_slope(made)
         Adam(self.learning_rate, ADAM_MOMENTUM, name="maker").update(state, backward(maker_traces, state, slope)[0])
         if critic_learns:
-            shown = real.clip(-1, 1) if self.rules.clip_real_rows else real
-            shown_scores, shown_traces = forward(self.critic, state, shown, rng)
-            verdicts = ((shown_traces, (shown_scores - 1) / len(real)), (made_traces, made_scores / len(made)))
+            verdicts = ((real_traces, (real_scores - 1) / len(real)), (made_traces, made_scores / len(made)))
             gradients = add_totals(backward(traces, state, errors, from_logits=True)[0] for traces, errors in verdicts)
             rate = self.learning_rate * self.rules.discriminator_pace
             Adam(rate, ADAM_MOMENTUM, name="critic").update(state, gradients)
@@ -204,7 +298,7 @@ def synthesize(spark: SparkSession, synthesizer: Network, n_rows: int, seed: int
 
 
 def measure_losses(real: DataFrame, synthetic: DataFrame, discriminator: Network) -> DataFrame:
-    """One row with ``n_real``, the ``AdversarialLosses`` and their ``discriminator_loss``."""
+    """One row with ``n_real``, the scores and losses of a ``GameReport``, and their ``discriminator_loss``."""
     is_real, score = F.col("is_real"), F.col("score")
     return (
         _together(real, synthetic)

@@ -45,11 +45,6 @@ class Split:
         return F.when(self.is_train, "train").otherwise("validation").alias("split_name")
 
 
-def log_fingerprint(log: DataFrame) -> list[int]:
-    """Tells logs apart by their rows. With a ratio and a seed, it says which rows a saved model has learned from."""
-    return list(log.selectExpr("count(*)", "coalesce(bit_xor(xxhash64(row_id, tweet_id)), 0)").first())
-
-
 def check_ratio(ratio: float) -> Fraction:
     """The ratio as the decimal it was written as, so that 0.29 of 100 rows is 29 and not 28."""
     if not 0 < ratio <= 1:

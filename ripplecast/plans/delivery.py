@@ -14,7 +14,7 @@ from ripplecast.operators.stored_predictions import PAIR
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.plans.model_folder import ModelFolder
 from ripplecast.plans.prediction import Predictor
-from ripplecast.plans.training import train_from_scratch
+from ripplecast.plans.updating import StageSettings, update_models
 from ripplecast.schema import target_named
 from ripplecast.sources.log_table import LogTable
 from ripplecast.sources.prediction_files import variant_name
@@ -43,7 +43,7 @@ def load_delivery(source: str | DataFrame, file_numbers: Sequence[int] | None, t
 class Recipe:
     """Features with ranked languages, a synthesizer, and a classifier that learns from its rows too.
 
-    Without ``vectors``, those saved in ``models`` are used, and are learned first if there are none.
+    Stages that ``models`` already holds for the same lines and settings are not trained again; see ``update_models``.
     """
 
     models: ModelFolder
@@ -52,6 +52,7 @@ class Recipe:
     text_model: str = "SIF"
     synthetic_ratio: float = DEFAULT_SYNTHETIC_RATIO
     vectors: WordVectors | None = None
+    settings: StageSettings = StageSettings()
 
     def run(
         self, source: str | DataFrame, training_files: Sequence[int], scoring_files: Sequence[int], output: str
@@ -70,9 +71,9 @@ class Recipe:
         if n_lines * DEFAULT_TRAIN_RATIO < 1:
             scored = rows.where("false").withColumn(prediction, F.lit(None).cast("double"))
         else:
-            n_positives, n_synthetic = train_from_scratch(
-                log, self.language_ranks, self.models, self.target, self.text_model, self.synthetic_ratio, self.vectors
-            )
+            model = self.target, self.text_model, self.synthetic_ratio, self.vectors
+            update = update_models(log, self.language_ranks, self.models, *model, settings=self.settings)
+            n_positives, n_synthetic = update.n_positives, update.n_synthetic
             variant = variant_name(oversampled=self.synthetic_ratio > 0)
             predictor = Predictor.load(self.models, [self.target], self.text_model, variant)
             scored = predictor.write_files(rows, output, ["file_name", "line_no", "language_id"])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from ripplecast.operators.text_models import text_model_named
+from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.schema import target_named
 from ripplecast.sources.prediction_files import check_variant
 from ripplecast.sources.versions import Version, VersionedFolder
@@ -48,14 +49,24 @@ class ModelFolder:
         """How one model names another that it was built on. It stays valid if the folder is moved."""
         return version.path.removeprefix(f"{self.root.path}/")
 
+    def links_to_vectors(self, vectors: WordVectors) -> list[str]:
+        """One link if these are the folder's word vectors, and none if they come from elsewhere."""
+        saved = self.word_vectors().latest()
+        return [self.link_to(saved)] if saved and WordVectors.fingerprint_in(saved) == vectors.fingerprint else []
+
     def follow(self, link: str) -> Version:
         place, name = link.rsplit("/", 1)
         return self.root.child(place).require(name)
 
 
+def last_finished(folder: VersionedFolder) -> Version | None:
+    """The newest version, apart from those that a training saved along its way."""
+    return next((version for version in folder.newest_first() if version.details.get("finished", True)), None)
+
+
 def best_available(folder: VersionedFolder) -> Version:
     """The model of the last training that finished, so one in progress changes nothing; else its last save."""
-    return folder.latest(finished=True) or folder.require()
+    return last_finished(folder) or folder.require()
 
 
 def _lower(text_model: str) -> str:

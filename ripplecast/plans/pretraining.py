@@ -15,40 +15,59 @@ from ripplecast.learning.autoencoder import (
     fit_autoencoder,
     saved_stages,
 )
+from ripplecast.learning.checkpoints import Checkpoints
 from ripplecast.learning.deep_clusters import CLUSTER_SCHEDULE, fit_deep_clusters
 from ripplecast.learning.epochs import Schedule
 from ripplecast.learning.glove import GloveSettings, fit_word_vectors
 from ripplecast.learning.kmeans import DEFAULT_CLUSTERS
 from ripplecast.learning.text_encoder import TEXT_ENCODER_SCHEDULE, fit_text_encoder
 from ripplecast.operators.clustering import ClusterModel, ScaledMeans
+from ripplecast.operators.log_digest import LogDigest
 from ripplecast.operators.networks import Network
-from ripplecast.operators.sampling import DEFAULT_TRAIN_RATIO, log_fingerprint, split_by_class
+from ripplecast.operators.sampling import DEFAULT_TRAIN_RATIO, split_by_class
 from ripplecast.operators.scaling import MinMaxScaler
 from ripplecast.operators.shards import Shards
 from ripplecast.operators.text_models import EncodedText
 from ripplecast.operators.word_vectors import WordVectors
+from ripplecast.plans.lineage import reasons_to_train
 from ripplecast.plans.model_folder import ModelFolder
 from ripplecast.session import concurrently
 from ripplecast.sources.versions import Version
 
 
-def describe_split(log: DataFrame, train_ratio: float, seed: int) -> dict:
-    """Saved with whatever learns from labels, so that it is never validated on rows that it was trained on."""
-    return {"log": log_fingerprint(log), "train_ratio": train_ratio, "seed": seed}
+def vector_inputs(digest: LogDigest, settings: GloveSettings) -> dict:
+    return {"texts": digest.texts, "settings": asdict(settings)}
 
 
-def train_word_vectors(log: DataFrame, models: ModelFolder, settings: GloveSettings = GloveSettings()) -> WordVectors:
-    vectors = fit_word_vectors(log, settings)
-    with models.word_vectors().new_version(settings=asdict(settings)) as version:
+def train_word_vectors(
+    log: DataFrame, models: ModelFolder, settings: GloveSettings = GloveSettings(), digest: LogDigest | None = None
+) -> WordVectors:
+    """Here and in the other jobs, passing the log's ``digest`` spares the scan that computes it."""
+    vectors, digest = concurrently(
+        log.sparkSession, lambda: fit_word_vectors(log, settings), lambda: digest or LogDigest.of(log)
+    )
+    inputs = vector_inputs(digest, settings)
+    with models.word_vectors().new_version(settings=asdict(settings), inputs=inputs) as version:
         vectors.save(version)
     return WordVectors.load(models.word_vectors().require())
 
 
 def saved_or_trained_vectors(log: DataFrame, models: ModelFolder) -> WordVectors:
+    """Saved vectors are used whatever they were learned from, as that may well be a larger log."""
     saved = models.word_vectors().latest()
     return WordVectors.load(saved) if saved else train_word_vectors(log, models)
 
 
+def encoder_inputs(digest: LogDigest, vectors: WordVectors, target: str, ratio: float, schedule: Schedule) -> dict:
+    return {
+        "word vectors": vectors.fingerprint,
+        "training rows": [digest.rows, ratio, schedule.seed],
+        "texts": digest.texts,
+        "labels": digest.labels[target],
+        "schedule": asdict(schedule),
+    }
+
+
 def train_text_encoder(
     log: DataFrame,
     vectors: WordVectors,
@@ -56,26 +75,35 @@ def train_text_encoder(
     target: str,
     train_ratio: float = DEFAULT_TRAIN_RATIO,
     schedule: Schedule = TEXT_ENCODER_SCHEDULE,
+    digest: LogDigest | None = None,
 ) -> EncodedText:
     """The encoder is saved together with the vectors it was trained on, as it fits no others."""
     folder = models.text_encoder(target)
-    selected = fit_text_encoder(log, vectors, target, train_ratio, schedule)
+    inputs = encoder_inputs(digest or LogDigest.of(log), vectors, target, train_ratio, schedule)
+    selected = fit_text_encoder(log, vectors, target, train_ratio, schedule, Checkpoints(folder, inputs))
     history = [report._asdict() for report in selected.history]
-    split = describe_split(log, train_ratio, schedule.seed)
-    with folder.new_version(split=split, schedule=asdict(schedule), history=history) as version:
+    with folder.new_version(inputs=inputs, built_on=models.links_to_vectors(vectors), history=history) as version:
         EncodedText(vectors, selected.network).save(version)
     return EncodedText.load(folder.require())
 
 
 def saved_or_trained_encoder(
-    log: DataFrame, vectors: WordVectors, models: ModelFolder, target: str, train_ratio: float, seed: int
+    log: DataFrame,
+    vectors: WordVectors,
+    models: ModelFolder,
+    target: str,
+    train_ratio: float,
+    seed: int,
+    digest: LogDigest | None = None,
 ) -> EncodedText:
-    """The target's saved encoder if it was trained on ``vectors`` and this split of ``log``, or else a new one."""
-    saved = models.text_encoder(target).latest()
-    has_vectors = saved and WordVectors.fingerprint_in(saved) == vectors.fingerprint
-    if has_vectors and saved.details.get("split") == describe_split(log, train_ratio, seed):
-        return EncodedText.load(saved)
-    return train_text_encoder(log, vectors, models, target, train_ratio, replace(TEXT_ENCODER_SCHEDULE, seed=seed))
+    """The saved encoder, of whatever schedule, if it fits ``vectors`` and this split of ``log``; else a new one."""
+    saved, digest = models.text_encoder(target).latest(), digest or LogDigest.of(log)
+    schedule = replace(TEXT_ENCODER_SCHEDULE, seed=seed)
+    inputs = encoder_inputs(digest, vectors, target, train_ratio, schedule)
+    del inputs["schedule"]
+    if reasons_to_train(models, saved, inputs):
+        return train_text_encoder(log, vectors, models, target, train_ratio, schedule, digest)
+    return EncodedText.load(saved)
 
 
 class ClusterPretraining:

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplecast.operators.stored_predictions import best_scores
+from ripplecast.operators.stored_predictions import PAIR, best_scores
+from ripplecast.plans.ml_stages import as_pipeline_model
 from ripplecast.plans.prediction import PREDICTION_KEY, Predictor
 from ripplecast.queries.tables import Tables
 from ripplecast.session import concurrently, scratch_folder, shuffle_partitions
@@ -36,6 +38,14 @@ def predict_to_csv(
     return predictor.write_files(tables.spread("test_log"), output or scratch_folder(spark, "predictions"))
 
 
+def predict_with_pipeline_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the model of ``predict_to_csv`` as an MLlib pipeline, and score the test log with the reloaded one."""
+    tables, path = Tables(spark, folder), output or scratch_folder(spark, "pipeline")
+    predictor = stored_predictor(tables, ["like"], "test_log")
+    as_pipeline_model(predictor).save(path)
+    return PipelineModel.load(path).transform(tables.spread("test_log")).select("row_id", *PAIR, *predictor.columns)
+
+
 def predict_from_log_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score delivered lines, labelled or not, for replies and write the prediction file."""
     tables = Tables(spark, folder)

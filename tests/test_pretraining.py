@@ -10,9 +10,8 @@ from ripplecast.learning import autoencoder
 from ripplecast.learning.autoencoder import WHOLE_STAGE, AutoencoderSettings
 from ripplecast.learning.deep_clusters import fit_deep_clusters
 from ripplecast.learning.epochs import Schedule
-from ripplecast.learning.glove import GloveSettings, fit_word_vectors
+from ripplecast.learning.glove import GloveSettings, fit_word_vectors, grid_cell
 from ripplecast.learning.gradients import forward, initial_state, to_network
-from ripplecast.learning.synthesizer import SYNTHESIZER_SCHEDULE, GameRules, fit_synthesizer
 from ripplecast.learning.text_encoder import fit_text_encoder
 from ripplecast.operators.clustering import ClusterModel, closeness, divergence, shares, sharpen
 from ripplecast.operators.lookup import BROADCAST_SETTING
@@ -25,8 +24,9 @@ from ripplecast.plans.pretraining import ClusterPretraining, saved_or_trained_en
 from ripplecast.plans.training import Oversampling, TrainingSet, train_synthesizer
 from ripplecast.queries import clusters_sql, pretraining, sampling, text_sql
 from ripplecast.queries.tables import Tables
+from ripplecast.session import configured
 from ripplecast.sources.versions import MANIFEST
-from tests.support import column, configured, lift, make_log, make_vectors, run_sql, text_log
+from tests.support import column, lift, make_log, make_vectors, run_sql, text_log
 
 BRIEF = AutoencoderSettings(code_widths=(8, 4), epochs_per_layer=1, schedule=Schedule(1, 64, 0.01))
 
@@ -81,6 +81,17 @@ def test_word_vectors_and_text_encoder_are_the_same_when_nothing_can_be_broadcas
         np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
+def test_a_token_that_pairs_with_all_others_has_few_replicas_in_even_shards(spark):
+    everywhere = spark.range(20_000).selectExpr("'the' AS token_a", "string(id) AS token_b")
+    others = spark.range(400_000).selectExpr("string(id % 20000)", "string(pmod(hash(id), 20000))")
+    cell, n_cells = grid_cell(1_000, seed=1)
+    pairs = everywhere.union(others).withColumn("cell", cell)
+    replicas = pairs.selectExpr("cell", "explode(array(token_a, token_b)) AS token").distinct().groupBy("token").count()
+    sizes = [size for _, size in pairs.groupBy("cell").count().collect()]
+    assert replicas.selectExpr("max(count)").first()[0] <= 2 * n_cells**0.5
+    assert 1_000 <= len(sizes) == n_cells < 1_050 and max(sizes) < 2.5 * np.mean(sizes)
+
+
 def test_the_text_encoder_beats_guessing_on_the_test_log(spark, small, tmp_path):
     rows = pretraining.pretrain_text_encoder(spark, small, str(tmp_path)).toPandas()
     sentences = np.stack(rows["sentence_vector"])
@@ -204,56 +215,6 @@ def test_only_missing_or_differently_configured_stages_are_trained(spark, tiny,
     assert train(replace(BRIEF, code_widths=(8, 3)))["layer_2"] != second["layer_2"]
 
 
-def test_synthetic_rows_resemble_the_real_positives(spark, small, tmp_path):
-    history = pretraining.pretrain_synthesizer(spark, small, str(tmp_path)).toPandas()
-    models = ModelFolder.at(spark, str(tmp_path))
-    versions = models.synthesizer("reply", "TFIDF").history()
-    assert list(history["epoch"]) == list(range(1, len(versions) + 1)) and np.isfinite(history.to_numpy()).all()
-    assert Network.load(versions[0], "discriminator").widths == [44, 256, 128, 64, 1]
-
-    synthesizer = Network.load(versions[-1], "synthesizer")
-    features = models.follow(versions[-1].details["features"])
-    prepared = TrainingSet.reopen(Tables(spark, small).read("train_log"), models, features)
-    real = np.clip(column(prepared.features.transform(prepared.positives("reply")), "features"), -1, 1)
-    made = synthesizer(np.random.default_rng(0).standard_normal((5_000, 100)))
-    spread = real.std(axis=0) + 1e-3
-    assert synthesizer.widths == [100, 256, 256, 256, 44]
-    assert np.abs((made.mean(axis=0) - real.mean(axis=0)) / spread).mean() < 0.25
-    assert np.abs(np.log(made.std(axis=0) / spread)).mean() < 0.25
-
-
-@pytest.mark.parametrize(
-    ("learning_rate", "rules", "learns"),
-    [
-        (SYNTHESIZER_SCHEDULE.learning_rate, GameRules(), True),
-        (SYNTHESIZER_SCHEDULE.learning_rate, GameRules(discriminator_pace=0), False),
-        (1e-12, GameRules(), False),
-    ],
-)
-def test_only_the_adversarial_game_empties_the_gap_between_two_modes(spark, learning_rate, rules, learns):
-    rng = np.random.default_rng(0)
-    modes = rng.choice([-0.6, 0.6], 1_600) + rng.normal(0, 0.08, 1_600)
-    real = np.column_stack([modes, rng.normal(0, 0.3, (1_600, 3))])
-    positives = small_frame(spark, enumerate(real.tolist()), "row_id bigint, features array<double>")
-    schedule = replace(SYNTHESIZER_SCHEDULE, epochs=30, learning_rate=learning_rate)
-    *_, last = fit_synthesizer(positives, len(real), schedule, rules)
-    made = last.synthesizer(rng.standard_normal((5_000, 100)))[:, 0]
-    in_gap = (np.abs(made) < 0.3).mean()
-    assert 0.35 < (made > 0).mean() < 0.65 and (in_gap < 0.08 if learns else in_gap > 0.2)
-
-
-def test_a_synthesizer_of_sif_features_reports_its_losses_on_unclipped_rows(spark, tiny, tmp_path):
-    standing_still = Schedule(epochs=1, batch_size=32, learning_rate=1e-12)
-    history = pretraining.pretrain_synthesizer(spark, tiny, str(tmp_path), "like", "SIF", 0.5, standing_still)
-    models = ModelFolder.at(spark, str(tmp_path))
-    saved = models.synthesizer("like", "SIF").require()
-    features = models.follow(saved.details["features"])
-    prepared = TrainingSet.reopen(Tables(spark, tiny).read("train_log"), models, features)
-    real = np.array(column(prepared.features.transform(prepared.positives("like")), "features"))
-    assert (prepared.features.text.name, prepared.split.n_train) == ("SIF", 250) and np.abs(real).max() > 10
-    assert history.first().real_score == pytest.approx(Network.load(saved, "discriminator")(real).mean(), rel=1e-5)
-
-
 @pytest.fixture(scope="module")
 def imitated(spark):
     """Options of a training set whose synthesizer is saved."""
@@ -269,6 +230,8 @@ def imitated(spark):
     ("change", "difference"),
     [
         (lambda _: {"seed": 7}, "training rows"),
+        (lambda log: {"log": log.withColumn("reply_ts", log.author_followers)}, "labels"),
+        (lambda log: {"log": log.withColumn("text_tokens", log.tweet_id)}, "texts"),
         (lambda _: {"language_ranks": {}}, "language ranks"),
         (lambda _: {"zone": "Asia/Seoul"}, "time zone"),
         (lambda log: {"log": log.withColumn("author_followers", log.author_followers * 2)}, "scaler statistics"),

@@ -19,7 +19,8 @@ from ripplecast.queries import (
     text,
     text_sql,
 )
-from tests.support import assert_same_rows, configured, run_sql
+from ripplecast.session import configured
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     deliveries.validate_log_lines: deliveries_sql.BAD_LOG_LINES,
@@ -39,6 +40,7 @@ STATEMENTS = {
     text.padded_token_ids: text_sql.PADDED_TOKEN_IDS,
     text.token_cooccurrence: text_sql.TOKEN_COOCCURRENCE,
     text.merge_cooccurrence_counts: text_sql.MERGED_COOCCURRENCE_COUNTS,
+    text.merge_weekly_cooccurrences: text_sql.WEEKLY_COOCCURRENCE_COUNTS,
     text.word_vector_loss: text_sql.WORD_VECTOR_LOSS,
     text.tfidf_term_weights: text_sql.TFIDF_TERM_WEIGHTS,
     text.tfidf_sentence_vectors: text_sql.TFIDF_SENTENCE_VECTORS,
@@ -59,12 +61,14 @@ STATEMENTS = {
     evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_CURVE,
     evaluation.prediction_calibration: evaluation_sql.PREDICTION_CALIBRATION,
+    evaluation.recalibrate_predictions: evaluation_sql.RECALIBRATED_PREDICTIONS,
     evaluation.metrics_by_author_popularity: evaluation_sql.METRICS_BY_AUTHOR_POPULARITY,
     evaluation.metrics_by_language: evaluation_sql.METRICS_BY_LANGUAGE,
     evaluation.metrics_by_author: evaluation_sql.METRICS_BY_AUTHOR,
     evaluation.evaluate_stored_classifiers: evaluation_sql.STORED_CLASSIFIER_METRICS,
     evaluation.evaluate_text_encoders: evaluation_sql.TEXT_ENCODER_METRICS,
     prediction.predict_to_csv: prediction_sql.LIKE_PREDICTIONS,
+    prediction.predict_with_pipeline_model: prediction_sql.LIKE_PREDICTIONS,
     prediction.predict_from_log_files: prediction_sql.LINE_PREDICTIONS,
     prediction.upsert_predictions: prediction_sql.UPSERTED_PREDICTIONS,
 }
@@ -76,6 +80,7 @@ QUERIES_WITH_LOOKUPS = [
     text.word_vector_loss,
     features.feature_matrix_tfidf,
     clusters.cluster_top_tokens,
+    evaluation.recalibrate_predictions,
     prediction.predict_from_log_files,
 ]
 

@@ -15,10 +15,11 @@ from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.plans import training as jobs
-from ripplecast.plans.delivery import hold_out_last_files
+from ripplecast.plans.delivery import Recipe, hold_out_last_files
 from ripplecast.plans.model_folder import ModelFolder, best_available
 from ripplecast.plans.prediction import Predictor
 from ripplecast.plans.training import TrainingSet, train_classifiers
+from ripplecast.plans.updating import StageSettings
 from ripplecast.queries import features_sql, prediction, text_sql, training
 from ripplecast.queries.tables import SCHEMAS, Tables
 from ripplecast.schema import LOG_FIELDS, TARGETS
@@ -209,7 +210,7 @@ def test_the_command_line_goes_from_log_files_to_a_prediction_file(spark, tiny,
         f"word-vectors {places} --dimensions 6 --window 3",
         f"text-encoder {places} --target retweet",
         f"clusters {places} --code-widths 4 --untied",
-        f"synthesizer {places} {model} {options} --no-clip-real-rows --moment-weight 0",
+        f"synthesizer {places} {model} {options} --no-map-features --moment-weight 0",
         f"classifier {places} {model} {options}",
         f"predict --source {tmp_path} --files 1 --models {tmp_path}/models {model} --output {tmp_path}",
     ):
@@ -233,8 +234,9 @@ def test_the_highest_fifth_of_the_files_is_held_out():
 
 @pytest.fixture
 def brief_recipe(monkeypatch):
-    for job in ("train_synthesizer", "train_classifiers"):
-        monkeypatch.setattr(jobs, job, partial(getattr(jobs, job), schedule=BRIEF))
+    recipe = partial(Recipe, settings=StageSettings(synthesizer=BRIEF, classifier=BRIEF))
+    for caller in (cli, training):
+        monkeypatch.setattr(caller, "Recipe", recipe)
 
 
 @pytest.mark.usefixtures("brief_recipe")
