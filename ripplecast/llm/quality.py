@@ -37,7 +37,7 @@ class QualityModel:
         """Learn from the result of ``measure`` and ``labels``, which has ``doc_id`` and a 0 or 1 in ``quality``.
 
         Labels with a null, or without a document, are ignored. A repeated label counts once, and two that
-        disagree both count. With no label at all, every score is one half.
+        disagree both count. Every labelled copy of a text counts. With no label at all, every score is one half.
         """
         return cls._fit(measured, _distinct_labels(labels))
 

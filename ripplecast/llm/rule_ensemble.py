@@ -9,17 +9,21 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED
+from ripplecast.llm.lasso import fit_lasso
 from ripplecast.llm.tables import Stored, store
+from ripplecast.operators.shards import Shards
 from ripplecast.session import checkpoint
 
 ROWS_PER_TASK = 25_000
 SPLIT_CANDIDATES = 256
+# Each task returns a matrix of rules by rules, so few results meet at a time.
+FAN_IN = 8
 _BRANCH = re.compile(r"^ {4}( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -43,8 +47,8 @@ class RuleEnsemble:
     ) -> "RuleEnsemble":
         """Learn from the rows whose ``label`` is 0 or 1. ``features`` are SQL expressions of numbers, never null.
 
-        Without both labels, or where no feature separates them, the model has no rules and gives every row the
-        smoothed share of label 1, which is one half for no rows at all.
+        Repeated rows all count. Without both labels, or where no feature separates them, the model has no rules and
+        gives every row the smoothed share of label 1, which is one half for no rows at all.
         """
         values = F.array(*(F.expr(feature).cast("double") for feature in features))
         usable = rows.select(values.alias("x"), F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
@@ -63,15 +67,12 @@ class RuleEnsemble:
         if not rules:
             return constant
 
-        # Rows that satisfy the same rules are one weighted example, which makes the many passes of the lasso cheap.
-        positions = [f"x[{i}]" for i in range(len(features))]
-        indicators = ", ".join(f"tinyint({rule.format(*positions)})" for rule in rules)
-        patterns = store(examples.rows.groupBy(F.expr(f"array({indicators}) AS x"), "label").count())
-        lasso = LogisticRegression(
-            regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="count", tol=1e-5
-        ).fit(_as_vectors(patterns.rows.coalesce(_n_tasks(patterns))))
-        weights = zip(rules, lasso.coefficients.toArray().tolist())
-        return cls(lasso.intercept, {rule.format(*features): weight for rule, weight in weights if weight})
+        # Rows that satisfy the same rules are one weighted example, which makes the passes of the lasso cheap.
+        patterns = store(examples.rows.groupBy(_indicators(rules).alias("x"), "label").sum("count").toDF("x", "y", "n"))
+        ordered = patterns.rows.coalesce(_n_tasks(patterns)).sortWithinPartitions("x", "y")
+        with Shards(ordered, _n_tasks(patterns), FAN_IN).cached() as shards:
+            intercept, weights = fit_lasso(shards, len(rules), penalty, constant.intercept)
+        return cls(intercept, {rule.format(*features): w for rule, w in zip(rules, weights.tolist()) if w})
 
     def sql(self) -> str:
         """The probability of label 1 as a SQL expression, strongest rule first."""
@@ -94,6 +95,12 @@ def tree_paths(description: str) -> list[str]:
     return sorted(rules)
 
 
+def _indicators(rules: Sequence[str]) -> Column:
+    """Which of ``tree_paths`` hold for the array of features ``x``."""
+    tests = ", ".join(f"tinyint({rule})" for rule in rules)
+    return F.expr(f"array({tests})".replace("{", "x[").replace("}", "]"))
+
+
 def _n_tasks(examples: Stored) -> int:
     return math.ceil(examples.n_rows / ROWS_PER_TASK)
 
