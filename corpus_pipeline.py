@@ -1,23 +1,30 @@
 """From raw documents to the layout of packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus. All but the
-last return rows of their input with every column, whatever its name. Null texts are empty, nulls in other columns
-are carried along, and an empty table stays empty. Each stage's result is written to the shared folder and read
-again, so a lost executor costs no more than a part of one stage.
+last return rows of their input with every column, whatever its name. Null texts are empty, very long ones are
+processed whole, nulls in other columns are carried along, and an empty table stays empty. Each stage's result is
+written to the shared folder and read again, so a lost executor costs no more than a part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplecast.llm.digest_index import DigestIndex
 from ripplecast.llm.near_duplicates import drop_near_duplicates
+from ripplecast.llm.packing import assemble, pack
 from ripplecast.llm.quality import QualityModel
-from ripplecast.llm.queries import LANGUAGE_POWER, language_mixer, sequence_layout
+from ripplecast.llm.queries import LANGUAGE_POWER, SEQUENCE_LENGTH, document_pieces, language_mixer, sequence_layout
 from ripplecast.llm.tables import read_table, store
 from ripplecast.session import scratch_folder
 
+# The size of the mixture, as a share of the words that deduplication leaves.
+MIXTURE_SIZE = 0.75
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules learned from the folder's ``labels`` reject. Without any label, everything stays."""
+    """Drop what the rules learned from the folder's ``labels`` reject. Without any label, everything stays.
+
+    Equal texts tie, so repeated rows stay or go together. A score exactly at the threshold stays.
+    """
     return QualityModel.fit_texts(docs, read_table(spark, sf_dir, "labels")).accept(docs)
 
 
@@ -32,14 +39,16 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages until each weighs as the root of its size.
+    """Thin the corpus out to ``MIXTURE_SIZE``, with each language weighing as the root of its size.
 
-    No document is repeated, which would undo the deduplication. Rows without a ``lang`` are classified like the
-    rest; if no row has one, everything stays.
+    No document is repeated, which would undo the deduplication. So a language that is too small for its weight, down
+    to one stray label, gives all that it has, and the others fill the rest. Rows without a ``lang`` are classified like
+    the others; with fewer than two languages, everything stays. Texts that tie have one rate but are drawn each on its
+    own, and repeated rows stay or go together.
     """
     mixer = language_mixer(docs)
-    weights = mixer.tempered_weights(LANGUAGE_POWER)
-    return mixer.fit(weights, mixer.tokens_without_repeats(weights), max_rate=1.0).resample(docs)
+    size = MIXTURE_SIZE if len(mixer.available) > 1 else 1.0
+    return mixer.tempered(LANGUAGE_POWER, size, max_rate=1.0).resample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +65,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+def run(spark: SparkSession, sf_dir: str, n_stages: int = len(STAGES)) -> DataFrame:
+    """Apply all stages, or the first few, to the folder's ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:n_stages]:
         docs = store(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """As ``run``, but write the sequences themselves as Parquet, with their token ids, in place of their layout."""
+    mixed = run(spark, sf_dir, len(STAGES) - 1)
+    assemble(pack(document_pieces(mixed), SEQUENCE_LENGTH)).write.parquet(output)

@@ -1,4 +1,9 @@
-"""Soft domain membership from a naive Bayes classifier over hashed words, in DataFrame operations alone."""
+"""Soft domain membership from a naive Bayes classifier over hashed words, in DataFrame operations alone.
+
+The model is a sparse table. A word's evidence for a domain is how much likelier it is there than if the domain had
+never shown it, so a domain that has not needs no entry. Domains stand side by side in panels of columns, which lets
+one pass over the words add up many of them at once, and there may be any number of panels.
+"""
 
 import math
 from dataclasses import dataclass
@@ -6,10 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplecast.llm.tables import document_key, store, whole_text
+from ripplecast.functions.draws import DEFAULT_SEED, uniform
+from ripplecast.functions.vectors import double_literal, vector_of
+from ripplecast.llm.tables import Stored, document_key, store, whole_text
+from ripplecast.operators.small_tables import collect_bounded, small_frame
 
-# The model has at most this many rows of this many doubles, 32 MiB, so it can always be broadcast.
-WORD_BUCKETS, MAX_DOMAINS = 2**16, 64
+WORD_BUCKETS, DOMAINS_PER_PANEL = 2**16, 32
+# Every document gets a posterior for every domain, so a label with more values than this is taken for a mistake.
+MAX_DOMAINS = 100_000
 # Each domain's word frequencies are smoothed with this share of those of all domains together.
 BACKGROUND_SHARE = 0.1
 
@@ -22,31 +31,31 @@ def _words(documents: DataFrame, *columns: Column | str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``log_likelihoods`` has a ``bucket`` and, for the i-th of ``domains``, the column ``domain_i``."""
+    """``evidence`` has a ``bucket``, a ``panel`` and a column for each of its domains. Every bucket has panel 0."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
-    log_likelihoods: DataFrame
+    evidence: Stored
 
     @classmethod
-    def fit(cls, labelled: DataFrame, label: str) -> "DomainClassifier":
-        """Learn from every ``text`` with a ``label``, such as its source or language. Null labels are ignored."""
-        examples = labelled.select("text", F.col(label).cast("string").alias("domain")).dropna(subset="domain")
-        counts = _words(examples, "domain").groupBy("domain", "bucket")
-        counts = store(counts.agg(F.count("bucket").alias("n"), F.count_if(F.col("position") == 0).alias("texts"))).rows
-        totals = counts.groupBy("domain").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
-        totals = sorted(totals.limit(MAX_DOMAINS + 1).collect())
-        if len(totals) > MAX_DOMAINS:
-            raise ValueError(f"Expected at most {MAX_DOMAINS} domains")
-
-        def log_likelihood(domain: str, n_words: int) -> Column:
-            own = F.sum(F.when(F.col("domain") == domain, F.col("n")).otherwise(0)) / max(n_words, 1)
-            overall = F.sum("n") / max(sum(total.n for total in totals), 1)
-            return F.log((1 - BACKGROUND_SHARE) * own + BACKGROUND_SHARE * overall)
-
-        columns = [log_likelihood(total.domain, total.n).alias(f"domain_{i}") for i, total in enumerate(totals)]
-        model = counts.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count("*").alias("n"), *columns).drop("n")
-        return cls(tuple(t.domain for t in totals), tuple(math.log(t.texts) for t in totals), store(model).rows)
+    def fit(
+        cls, labelled: DataFrame, label: str, max_examples: int | None = None, seed: int = DEFAULT_SEED
+    ) -> "DomainClassifier":
+        """Learn from each ``text`` with a ``label``, such as its source or language. Null labels are ignored.
+
+        With ``max_examples``, words are counted in about that many rows at most, drawn by ``doc_id``. Every domain has
+        the same quota and gets at least one row, however rare it is. The priors always come from all rows.
+        """
+        draw = (uniform("domain examples", seed, "doc_id") if max_examples else F.lit(0.0)).alias("draw")
+        examples = labelled.select("text", F.col(label).cast("string").alias("domain"), draw).dropna(subset="domain")
+        sizes = examples.groupBy("domain").agg(F.count("*"), F.min("draw"))
+        sizes = sorted(zip(*collect_bounded(sizes, MAX_DOMAINS, "domains").to_pydict().values()))
+        quota = (max_examples or 0) / max(len(sizes), 1)
+        cuts = [(domain, number, max(quota / n, least)) for number, (domain, n, least) in enumerate(sizes)]
+        numbered = F.broadcast(small_frame(labelled.sparkSession, cuts, "domain string, number int, cut double"))
+        words = _words(examples.join(numbered, "domain").where("draw <= cut"), "number").dropna(subset="bucket")
+        evidence = _evidence(store(words.groupBy("number", "bucket").count()).rows, len(sizes))
+        return cls(tuple(domain for domain, *_ in sizes), tuple(math.log(n) for _, n, _ in sizes), evidence)
 
     def memberships(self, documents: DataFrame) -> DataFrame:
         """For each document: its ``key``, ``n_rows``, ``n_tokens`` (words) and ``posteriors`` in order of ``domains``.
@@ -54,28 +63,50 @@ class DomainClassifier:
         Words are far from independent, so their evidence is divided by the root of their number. A text without
         words gets the priors. Rows that repeat both id, null or not, and text are counted in ``n_rows``.
         """
-        names = [f"domain_{i}" for i in range(len(self.domains))]
         keyed = documents.select(document_key().alias("key"), "text").select("key.*", "text")
-        sums = (
-            _words(keyed, "doc_id", "text_hash")
-            .join(F.broadcast(self.log_likelihoods), "bucket", "left")
-            .groupBy("doc_id", "text_hash")
-            .agg(
-                F.count_if(F.col("position") == 0).alias("n_rows"),
-                F.count("bucket").alias("n_words"),
-                *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names),
-            )
-            .withColumn("n_tokens", F.expr("n_words div n_rows"))
+        sums = self._sums(_words(keyed, "doc_id", "text_hash").drop("word")).withColumns(
+            {"n_tokens": F.expr("n_words div n_rows"), "priors": vector_of(map(double_literal, self.log_priors))}
+        )
+        scores = F.expr("zip_with(sums, priors, (sum, prior) -> sum / n_rows / sqrt(greatest(n_tokens, 1)) + prior)")
+        # A fold over a single value computes that value once for all domains.
+        odds = F.expr("aggregate(array(array_max(scores)), scores, (all, top) -> transform(all, x -> exp(x - top)))")
+        shares = "aggregate(odds, 0D, (sum, x) -> sum + x, sum -> transform(odds, x -> x / sum)) AS posteriors"
+        weighed = sums.withColumn("scores", scores).withColumn("odds", odds)
+        return weighed.selectExpr("struct(doc_id, text_hash) AS key", "n_rows", "n_tokens", shares)
+
+    def _sums(self, words: DataFrame) -> DataFrame:
+        """By document: ``n_rows``, ``n_words``, and the ``sums`` of their evidence for all domains."""
+        names, panel = _panel_columns(len(self.domains)), F.coalesce("panel", F.lit(0)).alias("panel")
+        panels = self.evidence.attach_to(words, "bucket", "left").groupBy("doc_id", "text_hash", panel).agg(
+            F.count_if(F.col("position") == 0).alias("n_rows"),
+            F.count("bucket").alias("n_words"),
+            vector_of(f"coalesce(sum({name}), 0)" for name in names).alias("sums"),
         )
-        damping = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
-        scores = F.array(*(F.col(name) / damping + prior for name, prior in zip(names, self.log_priors)))
-        return (
-            sums.withColumn("scores", scores.cast("array<double>"))
-            .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
-            .selectExpr(
-                "struct(doc_id, text_hash) AS key",
-                "n_rows",
-                "n_tokens",
-                "aggregate(odds, 0D, (sum, x) -> sum + x, sum -> transform(odds, x -> x / sum)) AS posteriors",
-            )
+        if len(names) == len(self.domains):
+            return panels
+        entry = f"try_element_at(panels, int(i div {len(names)}))[i % {len(names)}]"
+        gathered = panels.groupBy("doc_id", "text_hash").agg(
+            *(F.max(name).alias(name) for name in ("n_rows", "n_words")),
+            F.expr("map_from_entries(collect_list(struct(panel, sums))) AS panels"),
         )
+        sums = F.expr(f"transform(sequence(0, {len(self.domains) - 1}), i -> coalesce({entry}, 0))")
+        return gathered.withColumn("sums", sums)
+
+
+def _panel_columns(n_domains: int) -> list[str]:
+    return [f"evidence_{place}" for place in range(min(n_domains, DOMAINS_PER_PANEL))]
+
+
+def _evidence(counts: DataFrame, n_domains: int) -> Stored:
+    """From the ``count`` of each ``bucket`` in the domain of each ``number``."""
+    totals = dict(counts.groupBy("number").sum("count").collect())
+    own = F.col("count") / vector_of(f"{totals.get(number, 0)}D" for number in range(n_domains))[F.col("number")]
+    overall = counts.groupBy("bucket").agg((F.sum("count") / max(sum(totals.values()), 1)).alias("overall"))
+    gain = F.log1p((1 - BACKGROUND_SHARE) * own / (BACKGROUND_SHARE * F.col("overall")))
+    entries = counts.join(overall.hint("merge"), "bucket").select("bucket", "number", gain.alias("gain"))
+    panel = F.expr(f"int(number div {DOMAINS_PER_PANEL}) AS panel")
+    columns = [
+        F.expr(f"max(if(number % {DOMAINS_PER_PANEL} = {place}, gain, 0)) AS {name}")
+        for place, name in enumerate(_panel_columns(max(n_domains, 1)))
+    ]
+    return store(entries.union(overall.selectExpr("bucket", "0", "0D")).groupBy("bucket", panel).agg(*columns))

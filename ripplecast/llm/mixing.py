@@ -6,6 +6,7 @@ within 0 <= r <= ``max_rate``, by accelerated projected gradient descent (Beck a
 aggregation over a narrow table; the rates stay on the executors, and only one total per domain comes back.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED, uniform
+from ripplecast.functions.vectors import double_literal, vector_of
 from ripplecast.llm.domains import DomainClassifier
 from ripplecast.llm.tables import document_key, store
 
+logger = logging.getLogger(__name__)
+
 STEPS_PER_CHECKPOINT = 10
+MAX_RATE = 16.0
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,10 @@ class Mixture:
     expected: dict[str, float]
     n_steps: int
 
+    def missed(self, tolerance: float = 0.01) -> list[str]:
+        """The domains whose expected tokens are off by more than one, and by more than that share of their target."""
+        return [d for d, target in self.targets.items() if abs(self.expected[d] - target) > max(tolerance * target, 1)]
+
     def draw(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """``rates`` with ``n_copies``: the rate, rounded up or down at random so that it is met on average."""
         return self.rates.withColumn("n_copies", F.floor(F.col("rate") + uniform("mixing", seed, "key")).cast("int"))
@@ -48,7 +57,7 @@ class Mixer:
     Null and empty texts have no tokens; they are used at the rate that the priors give them. Long texts count
     whole, and texts that tie in their posteriors get the same rate. Repeated rows all count and share one draw.
     A null id is an id like any other, and other columns are ignored. With no domains or no tokens, as in an empty
-    table, every rate is 1.
+    table, every rate is 1. There may be thousands of domains, and one may have a single document.
     """
 
     memberships: DataFrame
@@ -62,24 +71,41 @@ class Mixer:
 
     def tempered_weights(self, power: float) -> dict[str, float]:
         """Weights in proportion to a power of what is available: 1 changes nothing, and 0 makes all equal."""
-        return {domain: tokens**power for domain, tokens in self.available.items() if tokens >= 1}
+        return {domain: tokens**power for domain, tokens in self.available.items() if tokens > 0}
 
-    def tokens_without_repeats(self, weights: Mapping[str, float]) -> float:
-        """The size of the largest mixture that asks no domain for more than it has."""
-        return min((self.available[d] / share for d, share in self._shares(weights).items() if share), default=0.0)
+    def reachable_tokens(
+        self, weights: Mapping[str, float], total_tokens: float, max_rate: float = MAX_RATE
+    ) -> dict[str, float]:
+        """Share out ``total_tokens`` by ``weights``, asking no domain for more than ``max_rate`` times what it has.
+
+        A scarce domain gives all that it can, and the others make up for it in proportion to their weights. So one
+        stray label costs the mixture nothing.
+        """
+        shares = {domain: share for domain, share in self._shares(weights).items() if share}
+        targets, open_share = {}, 1.0
+        for domain in sorted(shares, key=lambda domain: self.available[domain] / shares[domain]):
+            wanted = total_tokens * shares[domain] / max(open_share, shares[domain])
+            targets[domain] = min(wanted, max_rate * self.available[domain])
+            total_tokens, open_share = total_tokens - targets[domain], open_share - shares[domain]
+        return targets
+
+    def tempered(self, power: float, size: float = 1.0, max_rate: float = MAX_RATE) -> Mixture:
+        """The mixture with ``size`` times the corpus's tokens that comes as near to ``tempered_weights`` as it can."""
+        targets = self.reachable_tokens(self.tempered_weights(power), size * sum(self.available.values()), max_rate)
+        return self.fit(targets, sum(targets.values()), max_rate)
 
     def fit(
         self,
         weights: Mapping[str, float],
         total_tokens: float | None = None,
-        max_rate: float = 16.0,
+        max_rate: float = MAX_RATE,
         tolerance: float = 1e-4,
         max_steps: int = 300,
     ) -> Mixture:
         """Rates for a mixture of ``total_tokens``, by default as many as there are, in proportion to ``weights``.
 
         A domain without a weight has the target 0. Descent ends once the projected gradient is below ``tolerance``
-        times the mean rate. Where the targets are out of reach, the result's ``expected`` shows by how much.
+        times the mean rate, or after ``max_steps``. Targets that are then ``missed`` are logged as a warning.
         """
         shares, supply = self._shares(weights), sum(self.available.values())
         total_tokens = supply if total_tokens is None else total_tokens
@@ -100,7 +126,10 @@ class Mixer:
                 state = store(state).rows
             expected, ahead, moves = _domain_totals(state, len(targets), "rate", "ahead", "move * move")
             moved = sum(moves)
-        return Mixture(state.drop("ahead", "move"), targets, dict(zip(self.available, expected)), step)
+        mixture = Mixture(state.drop("ahead", "move"), targets, dict(zip(self.available, expected)), step)
+        if missed := mixture.missed():
+            logger.warning("After %d steps with rates up to %g, these miss their targets: %s", step, max_rate, missed)
+        return mixture
 
     def _shares(self, weights: Mapping[str, float]) -> dict[str, float]:
         total = sum(weights.values())
@@ -111,7 +140,8 @@ class Mixer:
 
 def _descend(state: DataFrame, residuals: list[float], max_rate: float, momentum: float) -> DataFrame:
     """One step from the look-ahead point, projected onto the allowed rates."""
-    gradient = F.expr(" + ".join(f"posteriors[{i}] * {residual!r}D" for i, residual in enumerate(residuals)))
+    terms = F.zip_with("posteriors", vector_of(map(double_literal, residuals)), lambda share, miss: share * miss)
+    gradient = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     stepped = state.withColumn("new", F.least(F.greatest(F.col("ahead") - gradient, F.lit(0.0)), F.lit(max_rate)))
     new = F.col("new")
     updates = {"rate": new, "ahead": new + momentum * (new - F.col("rate")), "move": new - F.col("ahead")}
@@ -120,6 +150,8 @@ def _descend(state: DataFrame, residuals: list[float], max_rate: float, momentum
 
 def _domain_totals(state: DataFrame, n_domains: int, *factors: str) -> list[list[float]]:
     """For each factor, an SQL expression, the tokens of each domain with every document weighted by it."""
-    terms = [f"sum({factor} * n_rows * n_tokens * posteriors[{i}])" for factor in factors for i in range(n_domains)]
-    sums = state.selectExpr(*terms).first() if terms else ()
-    return [[value or 0.0 for value in sums[k * n_domains : (k + 1) * n_domains]] for k in range(len(factors))]
+    shares = state.select("*", F.posexplode("posteriors").alias("domain", "posterior"))
+    sums = (F.expr(f"sum({factor} * n_rows * n_tokens * posterior)") for factor in factors)
+    # Every task sends one row per domain, so one more can add them up.
+    totals = {domain: values for domain, *values in shares.groupBy("domain").agg(*sums).coalesce(1).collect()}
+    return [[totals[domain][k] if totals else 0.0 for domain in range(n_domains)] for k in range(len(factors))]

@@ -9,7 +9,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplecast.functions.draws import DEFAULT_SEED
 from ripplecast.llm import quality
 from ripplecast.llm.digest_index import DigestIndex
 from ripplecast.llm.domains import DomainClassifier
@@ -24,7 +23,7 @@ from ripplecast.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, find_secrets
 from ripplecast.llm.spelling import letter_runs, spelling_variants
 from ripplecast.llm.style_tree import extract_main_text
 from ripplecast.llm.suffix_tree import SuffixTree
-from ripplecast.llm.tables import read_table, training_sample
+from ripplecast.llm.tables import read_table
 from ripplecast.llm.tokenizing import token_pieces
 from ripplecast.llm.url_rules import ALLOW, BLOCK, UrlRules
 from ripplecast.operators.small_tables import small_frame
@@ -48,18 +47,19 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 
 def language_mixer(documents: DataFrame, max_examples: int = MAX_LANGUAGE_EXAMPLES) -> Mixer:
-    """A mixer whose domains are languages, as learned from at most ``max_examples`` documents that have a ``lang``."""
-    labelled = training_sample(documents.where(F.col("lang").isNotNull()), max_examples, DEFAULT_SEED)
-    return Mixer.of(documents, DomainClassifier.fit(labelled, "lang"))
+    """A mixer whose domains are all values of ``lang``, as learned from about ``max_examples`` documents at most."""
+    return Mixer.of(documents, DomainClassifier.fit(documents, "lang", max_examples))
 
 
-def sequence_layout(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids.
-
-    The tokenizer is by default ``TOKENIZER_NAME`` in the folder that the variable ``TOKENIZER_DIR`` names.
-    """
+def document_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The tokenizer is by default ``TOKENIZER_NAME`` in the folder that the variable ``TOKENIZER_DIR`` names."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(documents, tokenizer_file, SEQUENCE_LENGTH, END_ID)
+    return token_pieces(documents, tokenizer_file, SEQUENCE_LENGTH, END_ID)
+
+
+def sequence_layout(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
+    pieces = document_pieces(documents, tokenizer_file)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -137,12 +137,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that languages weigh as the roots of their sizes, at the same total size."""
-    mixer = language_mixer(read_table(spark, folder, "documents"))
-    mixture = mixer.fit(mixer.tempered_weights(LANGUAGE_POWER))
-    domains = F.lit(list(mixer.available)).cast("array<string>")
-    likeliest = F.get(domains, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
-    return mixture.draw().select("key.doc_id", "n_tokens", likeliest.alias("domain"), "posteriors", "rate", "n_copies")
+    """How often to use each document so that languages weigh as the roots of their sizes, at the same total size.
+
+    Beside a document's likeliest ``domain`` stand that domain's target and the tokens that the rates give it.
+    """
+    mixture = language_mixer(read_table(spark, folder, "documents")).tempered(LANGUAGE_POWER)
+    by_domain = [(n, name, mixture.targets[name], mixture.expected[name]) for n, name in enumerate(mixture.targets)]
+    totals = small_frame(spark, by_domain, "likeliest int, domain string, domain_target double, domain_expected double")
+    drawn = mixture.draw().withColumn("likeliest", F.array_position("posteriors", F.array_max("posteriors")) - 1)
+    return drawn.join(F.broadcast(totals), "likeliest", "left").select(
+        "key.doc_id", "n_tokens", "domain", "posteriors", "rate", "n_copies", "domain_target", "domain_expected"
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,30 @@ def test_odd_rows_pass_every_stage(spark, unlabelled, language):
     assert [(row.length, row.ids_crc32) for row in pieces if row.doc_id == 2] == [(1, zlib.crc32(bytes(4)))]
 
 
+def test_odd_rows_are_filtered_and_mixed_where_there_are_labels_and_languages(spark, tmp_path):
+    spark.range(1, 10).selectExpr("id AS doc_id", "int(id > 3) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = odd_documents(spark).withColumn("lang", F.expr("elt(pmod(doc_id, 3) + 1, 'en', 'fr', NULL)"))
+    good = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()
+    mixed = corpus_pipeline.balance_languages(spark, docs, str(tmp_path)).collect()
+    assert bag(good) < bag(docs) and [ids(good)[doc_id] for doc_id in (1, 2, 6, 7)] == [0, 0, 1, 2]
+    assert bag(mixed) <= bag(docs) and ids(mixed)[7] == 2
+
+
+def test_one_stray_language_label_hardly_changes_the_mixture(spark, small):
+    docs = read_table(spark, small, "documents")
+    relabelled = docs.withColumn("lang", F.when(F.col("doc_id") == docs.first().doc_id, "it").otherwise(F.col("lang")))
+    usual, stray = (ids(corpus_pipeline.balance_languages(spark, rows, small).collect()) for rows in (docs, relabelled))
+    assert len(usual.keys() ^ stray.keys()) < 0.05 * len(usual) and 0.65 < len(usual) / docs.count() < 0.85
+
+
+def test_the_written_sequences_hold_the_token_ids(spark, unlabelled):
+    docs = documents_of(spark, [(1, "Some words"), (2, "some words"), (3, None)]).withColumn("lang", F.lit("en"))
+    docs.write.parquet(f"{unlabelled}/documents.parquet")
+    corpus_pipeline.write_sequences(spark, unlabelled, f"{unlabelled}/sequences")
+    (sequence,) = spark.read.parquet(f"{unlabelled}/sequences").collect()
+    assert sequence.doc_ids == [2, 3] and len(sequence.ids) == 4 * sum(sequence.lengths) > 8
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, unlabelled):
     documents_of(spark, []).withColumn("lang", F.lit("en")).write.parquet(f"{unlabelled}/documents.parquet")
     assert corpus_pipeline.run(spark, unlabelled).isEmpty()
