@@ -22,7 +22,7 @@ from ripplecast.llm.repeats import remove_repeats
 from ripplecast.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, find_secrets
 from ripplecast.llm.spelling import letter_runs, spelling_variants
 from ripplecast.llm.style_tree import extract_main_text
-from ripplecast.llm.suffix_tree import SuffixTree
+from ripplecast.llm.suffix_tree import score_texts
 from ripplecast.llm.tables import read_table
 from ripplecast.llm.tokenizing import token_pieces
 from ripplecast.llm.url_rules import ALLOW, BLOCK, UrlRules
@@ -71,11 +71,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every text by a suffix tree that was learned without a held-out seventh, beside its word frequencies."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(7, 2)
-    tree = SuffixTree.fit(documents.where(~held_out))
-    train_tokens = F.lit(tree.n_tokens).cast("bigint").alias("train_tokens")
-    return tree.score(documents).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "mean_depth"
-    )
+    scores = score_texts(documents, is_training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,258 +1,254 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A text's tokens are its words, with A-Z in lower case, and then an end mark, which also stands before the first word
-as its context. The root of the tree is the add-one smoothed frequency of every token. Below it are contexts of
-growing length. A context becomes a state if it is frequent, and if what follows it diverges enough from what
-follows its suffix. Each token is predicted by the longest state that its history ends with.
-
-The root and every level below it are tables, which grow with the corpus. They are counted exactly over all training
-texts, one pass each, and frequent means ``min_count`` occurrences in a corpus of any size. Scoring broadcasts the
-commonest entries and looks all others up in shards. The texts themselves are never shuffled.
+The root of the tree is the add-one smoothed frequency of every token. Below it are contexts of growing length. A
+context lists the tokens that follow it ``min_count`` times, in a corpus of any size, and is a state if these diverge
+enough from what follows its suffix. Each token is predicted by the longest state that its history ends with.
+
+Such a tree is several times as large as its corpus, so it is never stored. Instead the tokens go to the tree. Below the
+``Trunk``, every subtree belongs to one shard, which receives the histories that end in it. The shard grows the subtree
+from those of training texts, scores all of them, and sends each text one sum. So there is one large shuffle, of a few
+bytes per token. The commonest words and trunk grams are broadcast, and a shard asks by a join for the others.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from ripplecast.llm.arrays import Words, offsets_of, ranges, scramble
-from ripplecast.llm.counting import count_keys
-from ripplecast.llm.key_sums import key_filter, may_hold, sum_over_keys
-from ripplecast.llm.tables import Stored, store, whole_text
-from ripplecast.session import shuffle_partitions
-
-# The end mark has the key of the empty word, which no text contains.
-END_KEY = np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64)
-SHARDS_PER_PARTITION, TEXT_BYTES_PER_SHARD, GRAMS_PER_SHARD = 4, 2**23, 2**19
-# Grams with more than this share of the tokens, under 2M of each length, are broadcast. Scores do not depend on it.
-HOT_SHARE = 5e-7
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """``min_divergence`` is in nats over all occurrences of a context, for each next token that it lists."""
-
-    max_depth: int = 3
-    min_count: int = 2
-    min_divergence: float = 1.0
-    discount: float = 0.9
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``vocabulary`` has the ``key`` and count ``n`` of all ``n_tokens`` training tokens.
-
-    Each of the ``levels`` has a row for every frequent gram of one length, a context and then a token: its ``key``
-    and count ``n``, the token's ``probability`` there, and the ``depth`` of the state that gives it. Where the context
-    is a state, one of its rows also has its key ``context``, its count ``total``, its ``backoff``, and its ``gain`` in
-    length over the next shorter state. After a state, a token has the log10 probability that the suffix gives it,
-    plus the backoff, plus the ``lift`` of the gram if that is listed.
-    """
-
-    vocabulary: Stored
-    n_tokens: int
-    levels: tuple[Stored, ...]
-
-    @classmethod
-    def fit(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTree":
-        """Learn from the ``text`` of every row, repeated or not. Null is empty, and no rows give a bare root."""
-        texts = documents.select(whole_text().alias("text"))
-        n_shards = _n_shards(texts)
-        vocabulary = store(count_keys(texts, _token_keys, n_shards))
-        n_tokens = vocabulary.rows.agg(F.sum("n")).first()[0] or 0
-        hot = vocabulary.rows.where(F.col("n") > HOT_SHARE * n_tokens).toArrow()
-        hot_words = hot.sort_by([("n", "descending")])["key"].to_numpy()
-
-        root = (F.col("n") + 1) / (n_tokens + vocabulary.n_rows + 1)
-        above = vocabulary.rows.where(F.col("n") >= settings.min_count)
-        above = above.withColumns({"probability": root, "depth": F.lit(0)})
-        levels, n_above = [], vocabulary.n_rows
-        while len(levels) < settings.max_depth and n_above:
-            depth = len(levels) + 1
-            grams = _count_grams(texts, depth, hot_words, key_filter(above, n_above), n_shards, settings.min_count)
-            levels.append(store(_test_contexts(grams, above, depth, settings)))
-            above, n_above = levels[-1].rows, levels[-1].n_rows
-        return cls(vocabulary, n_tokens, tuple(levels))
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``mean_depth``.
-
-        ``score`` is the log10 probability of the text, and ``base_score`` is what the root alone gives. Tokens that
-        training never saw share the probability of one more token. ``mean_depth`` is the mean length of the states
-        used. A null or empty text is the end mark alone, and a long one is scored whole. Null and repeated ids are
-        scored like any other row, other columns are ignored, and an empty table gives an empty one.
-        """
-        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        n_keys = sum(table.n_rows for table in (self.vocabulary, *self.levels))
-        terms, is_hot = self._terms(), F.col("n") > HOT_SHARE * self.n_tokens
-        hot, cold = terms.where(is_hot).drop("n"), terms.where(~is_hot).drop("n")
-        n_shards = max(_n_shards(texts), n_keys // GRAMS_PER_SHARD)
-        sums = sum_over_keys(texts, partial(_scored_grams, max_depth=len(self.levels)), hot, cold, n_keys, n_shards)
-        base_score = F.col("log_counts") - F.col("length") * math.log10(self.n_tokens + self.vocabulary.n_rows + 1)
-        return sums.select(
-            "doc_id",
-            F.col("length").alias("n_tokens"),
-            F.col("n_known").cast("bigint"),
-            base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
-            F.expr("depths / length AS mean_depth"),
-        )
-
-    def _terms(self) -> DataFrame:
-        """What each occurrence of a gram adds to the sums of its text: as a word, as a listed gram and as a state."""
-
-        def terms(rows: DataFrame, key: str, n: str, **given: Column) -> DataFrame:
-            values = dict.fromkeys(("n_known", "log_counts", "lift", "depths"), F.lit(0)) | given
-            doubles = (value.cast("double").alias(name) for name, value in values.items())
-            return rows.select(F.col(key).alias("key"), F.col(n).alias("n"), *doubles)
-
-        parts = [terms(self.vocabulary.rows, "key", "n", n_known=F.lit(1), log_counts=F.log10(F.col("n") + 1))]
-        for level in self.levels:
-            listed, states = level.rows.where("lift IS NOT NULL"), level.rows.where("context IS NOT NULL")
-            parts.append(terms(listed, "key", "n", lift=F.col("lift")))
-            parts.append(terms(states, "context", "total", lift=F.col("backoff"), depths=F.col("gain")))
-        return reduce(DataFrame.unionByName, parts)
-
-
-def _n_shards(texts: DataFrame) -> int:
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    return max(SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession), n_bytes // TEXT_BYTES_PER_SHARD)
-
-
-def _token_keys(texts: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    for chunk in texts:
-        words = Words.of(chunk)
-        yield words.vocabulary_hashes().view(np.int64)[words.codes]
-        yield np.full(len(chunk), END_KEY)
-
-
-def _count_grams(
-    texts: DataFrame, depth: int, hot_words: np.ndarray, frequent: np.ndarray, n_shards: int, min_count: int
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from ripplecast.llm.arrays import chunks, offsets_of, reduce_runs, run_starts
+from ripplecast.llm.counting import count_keys, pack_matrix, unpack_matrix
+from ripplecast.llm.histories import Histories, KeyedValues, Step, extended
+from ripplecast.llm.tables import store, whole_text
+from ripplecast.llm.tree_trunk import TreeSettings, commonest, crowded_steps, find_crowded, grow_trunk
+from ripplecast.session import concurrently, shuffle_partitions
+
+TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 2**23, 2**22
+# A context is crowded if it occurs once for so many bytes of a shard's share of the text.
+BYTES_PER_CROWDED_CONTEXT = 16
+_SUMS = ("n_known", "log_counts", "lift", "depths")
+# A block of texts sends each shard some ``histories``, and as ``numbers`` the texts that they belong to. One more row
+# has its ``doc_ids`` and its sums so far. What comes back has the same form, with the shard's sums as ``numbers``.
+_PARCEL = pa.schema(
+    {
+        "block": pa.int64(),
+        "shard": pa.int32(),
+        "histories": pa.binary(),
+        "numbers": pa.binary(),
+        "doc_ids": pa.list_(pa.int64()),
+    }
+)
+
+
+def score_texts(
+    documents: DataFrame,
+    is_training: Column,
+    settings: TreeSettings = TreeSettings(),
+    shard_bytes: int = TEXT_BYTES_PER_SHARD,
 ) -> DataFrame:
-    """``key``, ``context``, ``suffix`` and ``n`` of the frequent grams whose context has ``depth`` tokens.
+    """Score every row by the tree of those for which ``is_training`` holds. ``shard_bytes`` has no effect on a score.
 
-    A gram can only be frequent if both its ends are, so they must pass ``frequent``, the filter of the level above.
-    Grams travel as their tokens, with the ``hot_words`` replaced by their ranks, which compress better than keys.
-    """
-    context = texts.sparkSession.sparkContext
-    words, slots = context.broadcast(hot_words), context.broadcast(frequent)
-
-    def candidates(chunks_of_text: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-        index = pd.Index(words.value)
-        for chunk in chunks_of_text:
-            stream = _Stream.of(chunk)
-            *_, shorter = stream.grams(depth - 1)
-            passes = may_hold(slots.value, shorter)
-            ends = np.flatnonzero(passes & np.roll(passes, 1) & (stream.places >= depth))
-            ranks = index.get_indexer(stream.keys)
-            tokens = np.where(ranks >= 0, ranks, stream.keys)[stream.codes]
-            yield np.stack([tokens[ends - back] for back in range(depth, -1, -1)])
-
-    def keys(grams: np.ndarray) -> np.ndarray:
-        tokens, is_rank = grams.copy(), (grams >= 0) & (grams < len(words.value))
-        tokens[is_rank] = words.value[grams[is_rank]]
-        return reduce(_extended, tokens)
-
-    columns = {"key": keys, "context": lambda grams: keys(grams[:-1]), "suffix": lambda grams: keys(grams[1:])}
-    return count_keys(texts, candidates, n_shards, min_count, columns=columns)
-
-
-def _test_contexts(grams: DataFrame, above: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
-    """A level of the tree, from the counts of its grams and the level ``above``, which has both ends of each.
-
-    Counts are smoothed by absolute discounting toward the inherited probabilities, those of the context's suffix.
-    A context that fails the Kullback-Leibler test just passes these on. However often it occurs, a context or
-    suffix has at most one row for each word.
+    ``score`` is the log10 probability of a text's ``n_tokens``, and ``base_score`` is what the root alone gives. Of
+    those tokens, ``n_known`` are among the ``train_tokens``; the others share the probability of one more token.
+    ``mean_depth`` is the mean length of the states used. A null or empty text is the end mark alone, and a long one is
+    scored whole. Repeated rows all count, and null and repeated ids are scored like any other. Other columns are
+    ignored. Without training rows the tree is a bare root, and an empty table gives an empty one.
     """
-
-    def by_context(value: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy("context"))
-
-    suffixes = above.selectExpr("key AS suffix", "probability AS inherited", "depth AS inherited_depth")
-    contexts = above.selectExpr("key AS context", "n AS total")
-    rows = grams.join(suffixes.hint("merge"), "suffix").join(contexts.hint("merge"), "context")
-
-    n, total, inherited, smoothed, backoff = map(F.col, ("n", "total", "inherited", "smoothed", "backoff"))
-    rows = rows.withColumns(
-        {
-            "n_listed": by_context(F.lit(1)),
-            "n_unlisted": total - by_context(n),
-            # Rounding can leave nothing to the other tokens where one is all but certain.
-            "rest": F.greatest(1 - by_context(inherited), F.lit(sys.float_info.epsilon)),
-            "is_first": F.col("key") == F.min("key").over(Window.partitionBy("context")),
-        }
-    )
-    freed, rest = settings.discount * F.col("n_listed"), F.col("rest")
-    rows = rows.withColumns(
-        {
-            "smoothed": (n - settings.discount + freed * inherited) / total,
-            "backoff": (F.col("n_unlisted") / rest + freed) / total,
-        }
+    spark, learns = documents.sparkSession, F.coalesce(is_training, F.lit(False)).alias("learns")
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), learns)
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    n_shards = max(shuffle_partitions(spark), math.ceil(n_bytes / shard_bytes))
+    vocabulary, crowded = concurrently(
+        spark,
+        lambda: store(count_keys(texts.where("learns"), _token_keys, n_shards)),
+        lambda: find_crowded(texts, settings.max_depth, shard_bytes // BYTES_PER_CROWDED_CONTEXT, n_shards),
     )
-    divergence = by_context(smoothed * F.log(smoothed / inherited)) + rest * backoff * F.log(backoff)
-    rows = rows.withColumn("is_state", total * divergence > settings.min_divergence * F.col("n_listed"))
-
-    is_state = F.col("is_state")
-    has_state = is_state & F.col("is_first")
-    return rows.select(
-        "key",
-        "n",
-        F.when(is_state, smoothed).otherwise(inherited).alias("probability"),
-        F.when(is_state, depth).otherwise(F.col("inherited_depth")).alias("depth"),
-        F.when(is_state, F.log10(smoothed / inherited) - F.log10(backoff)).alias("lift"),
-        F.when(has_state, F.col("context")).alias("context"),
-        F.when(has_state, total).alias("total"),
-        F.when(has_state, F.log10(backoff)).alias("backoff"),
-        F.when(has_state, depth - F.col("inherited_depth")).alias("gain"),
+    n_tokens = vocabulary.rows.agg(F.sum("n")).first()[0] or 0
+    root_total = n_tokens + vocabulary.n_rows + 1
+    root = vocabulary.rows.where(F.col("n") >= settings.min_count)
+    root = root.withColumn("probability", (F.col("n") + 1) / root_total)
+    words, other_words = commonest(vocabulary.rows, "n")
+    words = spark.sparkContext.broadcast(words)
+    trunk, other_lifts = grow_trunk(texts.where("learns"), root, words, crowded, settings, n_shards)
+    tree = _Tree(settings, words, spark.sparkContext.broadcast(trunk), root_total, n_shards)
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(shuffle_partitions(spark), "shard").groupBy("shard")
+
+    # In a fixed order, a task that is run again forms the same blocks. Both uses of the parcels read one shuffle.
+    ordered, schema = texts.sortWithinPartitions("doc_id", "learns", "text"), from_arrow_schema(_PARCEL)
+    parcels = by_shard(ordered.mapInArrow(tree.send, schema))
+    entries = other_words.where(F.col("value") >= settings.min_count).union(other_lifts)
+    wanted = parcels.applyInArrow(lambda held: tree.ask(held), "shard int, key bigint")
+    answers = by_shard(wanted.join(entries.hint("merge"), "key"))
+    returned = parcels.cogroup(answers).applyInArrow(lambda held, told: tree.score(held, told), schema)
+    sums = ", ".join(f"{name} double" for name in _SUMS)
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(root_total)
+    return returned.groupBy("block").applyInArrow(_add_up, f"doc_id bigint, n_tokens bigint, {sums}").select(
+        "doc_id",
+        "n_tokens",
+        F.col("n_known").cast("bigint"),
+        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("lift")).alias("score"),
+        F.expr("depths / n_tokens AS mean_depth"),
     )
 
 
-def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of the grams that are each a context and then a token. Like those of words, they are 64-bit hashes."""
-    return scramble((3 * contexts + tokens).view(np.uint64)).view(np.int64)
+def _token_keys(texts: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    for chunk in texts:
+        histories, _ = Histories.of(chunk, max_depth=0)
+        yield histories.keys[histories.codes[0]]
 
 
 @dataclass(frozen=True)
-class _Stream:
-    """Some texts end to end, each between two end marks. ``places`` number the tokens of each text from 0."""
-
-    keys: np.ndarray
-    codes: np.ndarray
-    places: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Stream":
-        words = Words.of(texts)
-        keys, lengths = np.append(words.vocabulary_hashes().view(np.int64), END_KEY), words.counts + 2
-        offsets = offsets_of(lengths)
-        codes = np.full(offsets[-1], len(keys) - 1)
-        codes[ranges(offsets[:-1] + 1, words.counts)] = words.codes
-        return cls(keys, codes, ranges(np.zeros_like(lengths), lengths), lengths)
-
-    def grams(self, max_depth: int) -> Iterator[np.ndarray]:
-        """For each depth from 0, the key of every token with that many before it. It holds from that place on."""
-        grams = tokens = self.keys[self.codes]
-        yield grams
-        for _ in range(max_depth):
-            grams = _extended(np.roll(grams, 1), tokens)
-            yield grams
-
-
-def _scored_grams(texts: pa.Array, max_depth: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The numbers of tokens, and for each depth the keys of all grams beside the texts that have them."""
-    stream, parts = _Stream.of(texts), []
-    owners = np.repeat(np.arange(len(texts)), stream.lengths)
-    for depth, grams in enumerate(stream.grams(max_depth)):
-        # The mark in front of a text is only a context and the one behind is only predicted, so they count as one.
-        is_scored = stream.places >= max(depth, 1)
-        parts.append((grams[is_scored], owners[is_scored]))
-    return stream.lengths - 1, parts
+class _Tree:
+    """What tasks do. ``words`` has the counts of the commonest ones."""
+
+    settings: TreeSettings
+    words: Broadcast
+    trunk: Broadcast
+    root_total: int
+    n_shards: int
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A history goes to the shard of its first context that is not crowded. If it has none, any shard will do."""
+        words, first_block = self.words.value, TaskContext.get().partitionId() << 32
+        for block, texts in enumerate(chunks(batches, TEXT_BYTES_PER_BLOCK), first_block):
+            histories, lengths = Histories.of(texts["text"], self.settings.max_depth)
+            owners = np.repeat(np.arange(len(texts)), lengths)
+            routes = extended(block, np.arange(len(texts)))[owners]
+            for step, _ in crowded_steps(histories, self.trunk.value.crowded):
+                routes[step.rows[~step.goes_on]] = step.contexts[~step.goes_on]
+            shards = (routes % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+            order = np.argsort(shards, kind="stable")
+            parts, learns = np.split(order, run_starts(shards[order])[1:]), texts["learns"].to_numpy(False)
+
+            counts = words[histories.keys]
+            known = [np.bincount(owners, term[histories.codes[0]]) for term in (counts > 0, np.log10(counts + 1))]
+            home = {"numbers": pack_matrix(np.stack([lengths, *known])), "doc_ids": texts["doc_id"].to_pylist()}
+            rows = [home | {"shard": hash((block,)) % self.n_shards}]
+            for part, packed in zip(parts, histories.pack(parts, words)):
+                present, sizes = np.unique_counts(owners[part])
+                numbers = pack_matrix(np.stack([np.diff(present, prepend=0), sizes, learns[present]]))
+                rows.append({"shard": int(shards[part[0]]), "histories": packed, "numbers": numbers})
+            yield pa.RecordBatch.from_pylist([row | {"block": block} for row in rows], _PARCEL)
+
+    def ask(self, parcels: pa.Table) -> pa.Table:
+        """The keys of the trunk grams, and of the words that can be listed here, that were not broadcast."""
+        wanted = [np.empty(0, np.int64)]
+        if histories := self._opened(parcels):
+            rare, counts = np.unique_counts(histories.tokens(histories.codes[0] >= len(self.words.value.keys)))
+            wanted.append(rare[counts >= self.settings.min_count])
+            trunk = self.trunk.value
+            for step, places in crowded_steps(histories, trunk.crowded):
+                in_state = np.isfinite(np.append(trunk.backoffs, np.nan))[places]
+                grams = pd.unique(extended(places[in_state], histories.tokens(step.rows[in_state])))
+                wanted.append(grams[trunk.lifts.places(grams) < 0])
+        keys = np.concatenate(wanted)
+        return pa.table({"shard": pa.repeat(parcels["shard"][0], len(keys)), "key": keys})
+
+    def score(self, parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        """In place of each parcel's histories, the ``_SUMS`` of the texts that they belong to."""
+        is_home = parcels["histories"].is_null()
+        homes, parcels = parcels.filter(is_home), parcels.filter(parcels["histories"].is_valid()).sort_by("block")
+        if not len(parcels):
+            return homes
+        numbers = [unpack_matrix(packed) for packed in parcels["numbers"].to_pylist()]
+        steps, sizes, learns = np.hstack(numbers)
+        shard = _Shard(self, self._opened(parcels), learns.astype(bool).repeat(sizes), answers)
+        sums = np.stack([steps, *(reduce_runs(np.add, term, offsets_of(sizes), float) for term in shard.terms())])
+        cuts = offsets_of([part.shape[1] for part in numbers])[1:-1]
+        rows = parcels.select(["block"]).append_column("numbers", [list(map(pack_matrix, np.hsplit(sums, cuts)))])
+        return pa.concat_tables([homes, rows], promote_options="default")
+
+    def _opened(self, parcels: pa.Table) -> Histories | None:
+        packed = parcels["histories"].drop_null().to_pylist()
+        return Histories.unpack(packed, self.words.value, self.settings.max_depth) if packed else None
+
+
+class _Shard:
+    """The histories of one shard on their way down the tree, with the ``lifts`` that states have given them so far."""
+
+    def __init__(self, tree: _Tree, histories: Histories, learns: np.ndarray, answers: pa.Table) -> None:
+        self.tree, self.histories, self.learns = tree, histories, learns
+        self.answers = KeyedValues(answers.select(["key", "value"]))
+        self.lifts, self.depths = np.zeros(len(histories)), np.zeros(len(histories), np.int16)
+
+    def terms(self) -> tuple[np.ndarray, ...]:
+        """What each history adds to the ``_SUMS``.
+
+        A word occurs as often as it is a context, so the count of a rare one is known here without being asked for.
+        """
+        crowded, counts = pd.Index(self.tree.trunk.value.crowded), np.zeros(len(self.histories))
+        for step in self.histories.walk():
+            places = crowded.get_indexer(step.contexts)
+            in_trunk, below = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+            self._follow_trunk(step.depth, step.rows[in_trunk], places[in_trunk])
+            step.goes_on = places >= 0
+            totals, step.goes_on[below] = self._grow(Step(step.depth, step.rows[below], step.contexts[below]))
+            if step.depth == 1:
+                counts[in_trunk], counts[below] = self.tree.trunk.value.totals[places[in_trunk]], totals
+        counts[self.histories.codes[1] < len(self.tree.words.value.keys)] = 0
+        return counts > 0, np.log10(counts + 1), self.lifts, self.depths
+
+    def _follow_trunk(self, depth: int, rows: np.ndarray, places: np.ndarray) -> None:
+        trunk = self.tree.trunk.value
+        in_state = np.isfinite(trunk.backoffs)[places]
+        rows, places = rows[in_state], places[in_state]
+        repeats, grams = pd.factorize(extended(places, self.histories.tokens(rows)))
+        self.lifts[rows] += trunk.backoffs[places] + (trunk.lifts[grams] + self.answers[grams])[repeats]
+        self.depths[rows] = depth
+
+    def _grow(self, step: Step) -> tuple[np.ndarray, np.ndarray]:
+        """Count, smooth and test these contexts as the trunk does its own, and apply those that are states.
+
+        Returns for each history its context's count, and whether that lists a token, as no longer one can otherwise.
+        """
+        settings, learns = self.tree.settings, self.learns[step.rows]
+        contexts, distinct = pd.factorize(step.contexts)
+        grams, _ = pd.factorize(3 * step.contexts + self.histories.tokens(step.rows))
+        total, n = np.bincount(contexts, learns), np.bincount(grams, learns)
+        examples = np.empty(len(n), np.int64)
+        examples[grams] = np.arange(len(grams))
+        listed = np.flatnonzero(n >= settings.min_count)
+        owners, inherited = contexts[examples[listed]], self._probabilities(step.rows[examples[listed]])
+
+        def by_context(values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(owners, values, len(distinct))
+
+        n_listed, rest = by_context(), np.maximum(1 - by_context(inherited), sys.float_info.epsilon)
+        freed = settings.discount * n_listed
+        smoothed = (n[listed] - settings.discount + freed[owners] * inherited) / total[owners]
+        backoff = np.where(n_listed, ((total - by_context(n[listed])) / rest + freed) / np.maximum(total, 1), 1)
+        divergence = by_context(smoothed * np.log(smoothed / inherited)) + rest * backoff * np.log(backoff)
+        in_state = np.flatnonzero((total * divergence > settings.min_divergence * n_listed)[contexts])
+
+        changes = np.log10(backoff)[contexts[examples]]
+        changes[listed] = np.log10(smoothed / inherited)
+        self.lifts[step.rows[in_state]] += changes[grams[in_state]]
+        self.depths[step.rows[in_state]] = step.depth
+        return total[contexts], (n_listed > 0)[contexts]
+
+    def _probabilities(self, rows: np.ndarray) -> np.ndarray:
+        counts = self.tree.words.value.values.take(self.histories.codes[0, rows], mode="clip").astype(float)
+        counts[counts == 0] = self.answers[self.histories.tokens(rows[counts == 0])]
+        return (counts + 1) / self.tree.root_total * 10 ** self.lifts[rows]
+
+
+def _add_up(block: pa.Table) -> pa.Table:
+    (home,) = block.filter(block["doc_ids"].is_valid()).to_pylist()
+    lengths, *known = unpack_matrix(home["numbers"]).view(np.float64)
+    sums = np.vstack([*known, np.zeros((len(_SUMS) - len(known), len(lengths)))])
+    for packed in sorted(block.filter(block["doc_ids"].is_null())["numbers"].to_pylist()):
+        steps, *terms = unpack_matrix(packed).view(np.float64)
+        sums[:, np.cumsum(steps).astype(int)] += terms
+    doc_ids = pa.array(home["doc_ids"], pa.int64())
+    return pa.table([doc_ids, lengths.astype(np.int64), *sums], ["doc_id", "n_tokens", *_SUMS])

@@ -6,10 +6,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from ripplecast.llm import key_sums, queries, suffix_tree
-from ripplecast.llm.suffix_tree import SuffixTree, TreeSettings
+from ripplecast.llm import queries, tree_trunk
+from ripplecast.llm.suffix_tree import score_texts
+from ripplecast.llm.tree_trunk import TreeSettings
 from tests.llm.corpus import ODD_ROWS, documents_of, odd_documents, stored_rows, words_of
+from tests.support import executed_plan
 
 END = ""
 
@@ -75,66 +78,75 @@ def second_order_text(seed):
     return " ".join(words)
 
 
-def test_only_contexts_that_diverge_become_states_and_the_longest_is_used(spark):
+def checked_scores(spark, training, probes, settings=TreeSettings(), **options):
+    """The plain tree and the scored probes, once all rows are known to get its scores."""
+    parts = (documents_of(spark, rows).withColumn("is_seen", F.lit(rows is training)) for rows in (training, probes))
+    scored = score_texts(next(parts).union(next(parts)), F.col("is_seen"), settings, **options).collect()
+    plain = PlainTree([text for _, text in training], settings)
+    assert_scores(scored, plain, [*training, *probes])
+    return plain, sorted(row for row in scored if row.doc_id in dict(probes))
+
+
+@pytest.fixture
+def unsampled(monkeypatch):
+    """Small corpora then have crowded contexts, if their shards are small."""
+    monkeypatch.setattr(tree_trunk, "SAMPLED_SHARE", 1.0)
+
+
+@pytest.mark.usefixtures("unsampled")
+@pytest.mark.parametrize("shard_bytes", [2**23, 16_000, 1_000])
+def test_only_contexts_that_diverge_become_states_and_the_longest_is_used(spark, shard_bytes):
     rows, settings = [(i, second_order_text(i)) for i in range(40)], TreeSettings(min_count=17, min_divergence=4)
-    tree = SuffixTree.fit(documents_of(spark, rows), settings)
-    plain = PlainTree([text for _, text in rows], settings)
-    assert ("a", "b") in plain.states and ("c", "d") not in plain.states
-    by_length = Counter(map(len, plain.states))
-    n_states = [level.rows.where("context IS NOT NULL").count() for level in tree.levels]
-    assert n_states == [by_length[length] for length in (1, 2, 3)]
-    assert not n_states[2] and all(level.n_rows <= 1_000 for level in tree.levels)
+    probes = [(100, "d a b c d"), (101, "d a b d c"), (102, "unseen words")]
+    plain, scored = checked_scores(spark, rows, probes, settings, shard_bytes=shard_bytes)
+    assert ("a", "b") in plain.states and ("c", "d") not in plain.states and max(map(len, plain.states)) == 2
     for history in plain.states:
         assert sum(plain.probability(history, token) for token in [*plain.counts, "unseen"]) == pytest.approx(1)
-
-    probes = [(0, "d a b c d"), (1, "d a b d c"), (2, "unseen words")]
-    scored = sorted(tree.score(documents_of(spark, probes)).collect())
-    assert_scores(scored, plain, probes)
     assert scored[0].score > scored[1].score + 2 and scored[0].mean_depth > scored[2].mean_depth
 
 
 def test_a_phrase_seen_twice_is_learned_among_millions_of_tokens(spark):
-    texts, probes = ["a b " * 5_000] * 420 + ["seldom seen little phrase"] * 2, [(1, "seldom seen little phrase")]
-    tree = SuffixTree.fit(documents_of(spark, enumerate(texts)))
-    scored = tree.score(documents_of(spark, probes)).collect()
-    assert tree.n_tokens > 4_000_000 and scored[0].mean_depth >= 1
-    assert_scores(scored, PlainTree(texts), probes)
+    texts = ["a b " * 5_000] * 420 + ["seldom seen little phrase"] * 3
+    scored = score_texts(documents_of(spark, enumerate(texts)), F.col("doc_id") < 422).where("doc_id = 422").collect()
+    assert scored[0].train_tokens > 4_000_000 and scored[0].mean_depth >= 1
+    assert_scores(scored, PlainTree(texts[:-1]), [(422, texts[-1])])
 
 
-@pytest.mark.parametrize(("hot_share", "max_slots"), [(1e-4, key_sums.MAX_SLOTS), (1, 1)])
-def test_scores_do_not_depend_on_how_much_can_be_broadcast(spark, monkeypatch, hot_share, max_slots):
-    monkeypatch.setattr(suffix_tree, "HOT_SHARE", hot_share)
-    monkeypatch.setattr(key_sums, "MAX_SLOTS", max_slots)
+@pytest.mark.usefixtures("unsampled")
+@pytest.mark.parametrize("n_entries", [20, 0])
+def test_scores_do_not_depend_on_how_much_can_be_broadcast(spark, monkeypatch, n_entries):
+    monkeypatch.setattr(tree_trunk, "MAX_BROADCAST_ENTRIES", n_entries)
     third_order = enumerate(["p q r s", "t q r u"] * 20, 100)
     training = [*ODD_ROWS, *third_order, *((i, second_order_text(i)) for i in range(200, 210))]
-    rows = [*training, (300, "t q r s unseen " * 200), (301, second_order_text("new"))]
-    plain = PlainTree(text for _, text in training)
+    probes = [(300, "t q r s unseen " * 200), (301, second_order_text("new"))]
+    plain, _ = checked_scores(spark, training, probes, shard_bytes=3_000)
     assert ("p", "q", "r") in plain.states
-    assert_scores(SuffixTree.fit(documents_of(spark, training)).score(documents_of(spark, rows)).collect(), plain, rows)
 
 
-@pytest.mark.usefixtures("either_lookup")
 def test_odd_rows(spark):
-    documents = odd_documents(spark)
-    assert_scores(SuffixTree.fit(documents).score(documents).collect(), PlainTree(t for _, t in ODD_ROWS), ODD_ROWS)
+    scored = score_texts(odd_documents(spark), F.lit(True)).collect()
+    assert_scores(scored, PlainTree(text for _, text in ODD_ROWS), ODD_ROWS)
+
+
+@pytest.mark.usefixtures("unsampled")
+def test_words_that_training_hardly_saw_may_fill_the_scored_texts(spark):
+    probes = [(1, "seldom unseen " * 500), (2, "the scarce novel seldom")]
+    checked_scores(spark, [(0, "the the seldom scarce")], probes, shard_bytes=1_000)
 
 
-def test_words_that_training_hardly_saw_may_fill_the_scored_texts(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "HOT_SHARE", 0.3)
-    texts, rows = ["the the seldom scarce"], [(1, "seldom unseen " * 500), (2, "the scarce novel seldom")]
-    tree = SuffixTree.fit(documents_of(spark, enumerate(texts)))
-    assert_scores(tree.score(documents_of(spark, rows)).collect(), PlainTree(texts), rows)
+@pytest.mark.parametrize("training", [[], [(0, "once only")]])
+def test_a_tree_without_contexts_scores_by_its_root(spark, training):
+    checked_scores(spark, training, [(1, "only this"), (2, None)])
 
 
-@pytest.mark.parametrize("texts", [[], ["once only"]])
-def test_a_tree_without_contexts_scores_by_its_root(spark, texts):
-    tree, rows = SuffixTree.fit(documents_of(spark, enumerate(texts))), [(1, "only this"), (2, None)]
-    assert_scores(tree.score(documents_of(spark, rows)).collect(), PlainTree(texts), rows)
-    assert tree.score(documents_of(spark, [])).isEmpty()
+def test_an_empty_table_has_no_scores(spark):
+    assert score_texts(documents_of(spark, []), F.lit(True)).isEmpty()
 
 
 def test_the_query_learns_without_the_held_out_texts_and_predicts_them_better_than_frequencies(spark, small):
-    rows, scored = stored_rows(small), queries.language_model_scores(spark, small).collect()
+    rows, result = stored_rows(small), queries.language_model_scores(spark, small)
+    scored = result.collect()
+    assert executed_plan(result).split("Initial Plan")[0].count("MapInArrow") == 1
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainTree(text for doc_id, text in rows if doc_id not in held_out)
     assert_scores(scored, plain, rows)
