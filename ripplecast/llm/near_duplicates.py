@@ -8,6 +8,8 @@ signatures and then confirmed on the full sets, so no link is false. The pairs o
    is tried against two of its leaders. That takes linear work and joins up the mass of a group, however large.
 3. Only buckets that still span several components are searched in full, and there the largest component is not
    compared with itself.
+4. Where that leaves too many, as among the pages of one template, those that their rarest shingles can serve are moved
+   out into small buckets first.
 
 Both searches run in tiles of bounded size, which return a spanning forest of the links that they confirm.
 """
@@ -22,9 +24,11 @@ from pyspark.sql import functions as F
 from ripplecast.llm.arrays import lists_to_matrix, offsets_of
 from ripplecast.llm.components import connected_components
 from ripplecast.llm.minhash import BitMinHash
+from ripplecast.llm.rare_shingles import split_by_rare_shingles
 from ripplecast.llm.tables import Stored, ids_repeat, store, whole_text
 
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2**19, 384
+MAX_MINOR_BLOCKS = 4
 SEAT_COLUMNS = ("tile", "band", "doc_id", "component_id", "is_row", "is_column")
 
 
@@ -63,7 +67,7 @@ def _groups(documents: DataFrame, minhash: BitMinHash, block_documents: int) ->
     originals = folded.where("doc_id = coalesce(original, doc_id)")
     members = _shared_buckets(originals, block_documents)
     if members.n_rows:
-        search = _Search(minhash, members.rows, _candidates(documents, sketches, members.rows))
+        search = _Search(minhash, members.rows, _candidates(documents, sketches, members.rows), block_documents)
         led = connected_components(search.confirm(search.seat_with_leaders()))
         links = links.union(led.rows).union(search.confirm(search.screen(search.seat_open_buckets(led))))
 
@@ -99,6 +103,21 @@ def _block(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
 
+def _open_buckets(members: DataFrame) -> Stored:
+    """The buckets that span several components, with their ``largest`` one and their numbers of blocks."""
+    buckets = (
+        members.groupBy("bucket", "component_id")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component_id", "load").alias("largest"),
+            F.ceil(F.max("load")).alias("n_major"),
+            F.ceil(F.sum("load") - F.max("load")).alias("n_minor"),
+        )
+    )
+    return store(buckets.where("n_minor > 0"))
+
+
 @dataclass(frozen=True)
 class _Search:
     """Seats documents in tiles (``SEAT_COLUMNS``), where the rows of a tile are compared with its columns."""
@@ -106,6 +125,7 @@ class _Search:
     minhash: BitMinHash
     members: DataFrame
     candidates: DataFrame
+    block_documents: int
 
     def seat_with_leaders(self) -> DataFrame:
         """Tiles with a leader as their row and a block of its followers as columns."""
@@ -142,21 +162,14 @@ class _Search:
         There is a tile for every two blocks of which at least one is minor.
         """
         members = _with_components(self.members.select("doc_id", "load", "band", "bucket"), components)
-        open_buckets = (
-            members.groupBy("bucket", "component_id")
-            .agg(F.sum("load").alias("load"))
-            .groupBy("bucket")
-            .agg(
-                F.max_by("component_id", "load").alias("largest"),
-                F.ceil(F.max("load")).alias("n_major"),
-                F.ceil(F.sum("load") - F.max("load")).alias("n_minor"),
-            )
-        )
+        open_buckets = _open_buckets(members)
+        if not open_buckets.rows.where(F.col("n_minor") > MAX_MINOR_BLOCKS).isEmpty():
+            members = self._thin_out(open_buckets.attach_to(members, "bucket")).rows
+            open_buckets = _open_buckets(members)
         is_major, n_minor = F.col("component_id") == F.col("largest"), F.col("n_minor")
         n_partners = F.when(is_major, n_minor).otherwise(n_minor + F.col("n_major"))
         return (
-            store(open_buckets.where("n_minor > 0"))
-            .attach_to(members, "bucket")
+            open_buckets.attach_to(members, "bucket")
             .withColumn("own", F.when(is_major, n_minor + _block("n_major")).otherwise(_block("n_minor")))
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .withColumn("tile", F.expr("struct(bucket, least(own, other) AS low, greatest(own, other) AS high)"))
@@ -164,6 +177,16 @@ class _Search:
             .select(*SEAT_COLUMNS)
         )
 
+    def _thin_out(self, members: DataFrame) -> Stored:
+        """Replace crowded buckets by small ones, for the documents that lose no partner by it."""
+        is_crowded = F.col("n_minor") > MAX_MINOR_BLOCKS
+        crowd = store(members.where(is_crowded).groupBy("doc_id", "component_id").agg(F.max("load").alias("load")))
+        texts = self.candidates.select("doc_id", "text").join(crowd.sized, "doc_id", "semi")
+        buckets, served = split_by_rare_shingles(texts, self.minhash, self.block_documents)
+        moved = buckets.join(crowd.sized, "doc_id").withColumn("band", F.lit(0))
+        staying = members.where(is_crowded).join(store(served).sized, "doc_id", "anti")
+        return store(members.where(~is_crowded).unionByName(staying).select(moved.columns).union(moved))
+
     def screen(self, seats: DataFrame) -> DataFrame:
         """The seats that have a likely partner in their tile. No text has moved yet."""
         minhash = self.minhash

@@ -12,7 +12,7 @@ from ripplecast.llm.minhash import BitMinHash
 from ripplecast.llm.near_duplicates import near_duplicate_groups
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.session import configured
-from tests.llm.corpus import ODD_ROWS, bag, documents_of, odd_documents, prose, run_corpus_sql, words_of
+from tests.llm.corpus import ODD_ROWS, bag, documents_of, odd_documents, prose, run_corpus_sql, stored_rows, words_of
 from tests.support import assert_same_rows
 
 
@@ -25,10 +25,11 @@ def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
-def brute_force(rows):
-    sets, labels = {doc_id: shingles(text) for doc_id, text in rows}, {doc_id: doc_id for doc_id, _ in rows}
-    for one, other in combinations(sets, 2):
-        if labels[one] != labels[other] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]):
+def brute_force(rows, width=5, percent=80):
+    sets, labels = {doc_id: shingles(text, width) for doc_id, text in rows}, {doc_id: doc_id for doc_id, _ in rows}
+    for one, other in combinations(filter(sets.get, sets), 2):
+        n_shared = len(sets[one] & sets[other])
+        if labels[one] != labels[other] and 100 * n_shared >= percent * (len(sets[one]) + len(sets[other]) - n_shared):
             low, high = sorted((labels[one], labels[other]))
             labels = {doc_id: low if label == high else label for doc_id, label in labels.items()}
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in labels.items()]
@@ -73,6 +74,21 @@ def test_many_copies_that_only_their_original_links_take_linear_work_in_small_ti
     assert max(tile_sizes) < len(rows) / 4 and sum(tile_sizes) < 3 * len(rows)
 
 
+def test_pages_of_one_template_take_linear_work_and_their_copies_are_still_found(spark, monkeypatch):
+    screen, n_seats = near_duplicates._Search.screen, []
+
+    def counted(search, seats):
+        n_seats.append(seats.count())
+        return screen(search, seats)
+
+    monkeypatch.setattr(near_duplicates._Search, "screen", counted)
+    for n_pages in (500, 2_000):
+        rows = [(n, f"{prose(80, 'template')} {prose(20, n // 2)} {n}") for n in range(n_pages)]
+        groups = near_duplicate_groups(documents_of(spark, rows), BitMinHash(3, 85), block_documents=8)
+        assert bag(groups.select("doc_id", "component_id")) == bag((n, n - n % 2) for n in range(n_pages))
+    assert 0 < n_seats[1] <= 5 * n_seats[0]
+
+
 @pytest.mark.parametrize("n_bits", [1, 4])
 def test_the_corrected_estimate_is_unbiased_and_the_same_in_sql(spark, n_bits):
     minhash, rng = BitMinHash(n_bits=n_bits), random.Random(2)
@@ -104,6 +120,10 @@ def test_the_query_matches_its_sql(spark, small):
     assert_same_rows(queries.near_duplicates(spark, small).toArrow(), expected)
 
 
+def test_the_query_equals_brute_force(spark, tiny):
+    assert bag(queries.near_duplicates(spark, tiny)) == bag(brute_force(stored_rows(tiny), width=3, percent=85))
+
+
 @pytest.mark.parametrize("links_per_block", [8, 1_000])
 def test_components_of_a_long_path_a_hub_and_loops(spark, links_per_block):
     path = random.Random(3).sample(range(100, 160), 60)
