@@ -9,12 +9,15 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.draws import DEFAULT_SEED
+from ripplecast.functions.vectors import to_matrix, to_vectors
 from ripplecast.llm.lasso import fit_lasso
 from ripplecast.llm.tables import Stored, store
 from ripplecast.operators.shards import Shards
@@ -26,6 +29,9 @@ SPLIT_CANDIDATES = 256
 FAN_IN = 8
 _BRANCH = re.compile(r"^ {4}( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
+# Each is a feature with its comparison, and a bound.
+Conditions = list[tuple[tuple[int, str], float]]
+
 
 @dataclass(frozen=True)
 class RuleEnsemble:
@@ -68,7 +74,8 @@ class RuleEnsemble:
             return constant
 
         # Rows that satisfy the same rules are one weighted example, which makes the passes of the lasso cheap.
-        patterns = store(examples.rows.groupBy(_indicators(rules).alias("x"), "label").sum("count").toDF("x", "y", "n"))
+        holding = examples.rows.withColumn("x", _indicators(list(rules.values())))
+        patterns = store(holding.groupBy("x", "label").sum("count").toDF("x", "y", "n"))
         ordered = patterns.rows.coalesce(_n_tasks(patterns)).sortWithinPartitions("x", "y")
         with Shards(ordered, _n_tasks(patterns), FAN_IN).cached() as shards:
             intercept, weights = fit_lasso(shards, len(rules), penalty, constant.intercept)
@@ -84,21 +91,26 @@ class RuleEnsemble:
         return F.expr(self.sql())
 
 
-def tree_paths(description: str) -> list[str]:
-    """The distinct paths of a forest's ``toDebugString`` as SQL, with ``{i}`` in place of feature i."""
-    rules, path = set(), []
+def tree_paths(description: str) -> dict[str, Conditions]:
+    """The distinct paths of a forest's ``toDebugString``, by their SQL with ``{i}`` in place of feature i."""
+    rules, path = {}, []
     for indent, feature, comparison, bound in _BRANCH.findall(description):
         path[len(indent) :] = [((int(feature), comparison), float(bound))]
         # A later test of the same feature in the same direction is the tighter one, and replaces the earlier.
         tests = sorted(dict(path).items())
-        rules.add(" AND ".join(f"{{{index}}} {sign} {value!r}D" for (index, sign), value in tests))
-    return sorted(rules)
+        rules[" AND ".join(f"{{{index}}} {sign} {value!r}D" for (index, sign), value in tests)] = tests
+    return dict(sorted(rules.items()))
+
+
+def _indicators(rules: Sequence[Conditions]) -> Column:
+    """Which rules hold for the array of features ``x``. As SQL, so many candidates are megabytes of code to compile."""
 
+    def holding(features: pa.Array) -> pa.Array:
+        columns = to_matrix(features).T.copy()
+        tests = ([(columns[index] > bound) == (sign == ">") for (index, sign), bound in rule] for rule in rules)
+        return to_vectors(np.stack([np.all(passed, axis=0) for passed in tests]).T.view(np.int8))
 
-def _indicators(rules: Sequence[str]) -> Column:
-    """Which of ``tree_paths`` hold for the array of features ``x``."""
-    tests = ", ".join(f"tinyint({rule})" for rule in rules)
-    return F.expr(f"array({tests})".replace("{", "x[").replace("}", "]"))
+    return F.arrow_udf(holding, "array<tinyint>")("x")
 
 
 def _n_tasks(examples: Stored) -> int:
