@@ -1,6 +1,7 @@
 """Exact deduplication against a persistent index."""
 
 import hashlib
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from ripplecast.llm import queries, queries_sql
 from ripplecast.llm.digest_index import DigestIndex, text_digest
 from ripplecast.sources import filesystem
-from tests.llm.corpus import ODD_ROWS, bag, documents_of, lowered, odd_documents, run_corpus_sql
+from tests.llm.corpus import ODD_ROWS, bag, documents_of, lowered, odd_documents, run_corpus_sql, stored_rows
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -97,3 +98,11 @@ def test_an_empty_delivery_changes_nothing(spark, index):
 def test_the_query_matches_its_sql(spark, small):
     expected = run_corpus_sql(small, queries_sql.EXACT_DUPLICATES)
     assert_same_rows(queries.exact_duplicates(spark, small).toArrow(), expected)
+
+
+def test_the_query_equals_brute_force(spark, tiny):
+    copies = defaultdict(list)
+    for doc_id, text in stored_rows(tiny):
+        copies[hashlib.sha256(lowered(text).encode()).hexdigest()].append(doc_id)
+    expected = [(n, max(ids), len(ids), n == max(ids), digest) for digest, ids in copies.items() for n in ids]
+    assert bag(queries.exact_duplicates(spark, tiny)) == bag(expected)

@@ -1,15 +1,18 @@
 """Secret scans. Every key, token and password here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from ripplecast.llm import queries
-from ripplecast.llm.randomness import RandomnessModel, bootstrap_samples
+from ripplecast.llm.randomness import ALPHABET, RandomnessModel, bootstrap_samples
 from ripplecast.llm.secret_scan import RANDOM_KIND, find_secrets
 from ripplecast.llm.tables import read_table
 from ripplecast.operators.small_tables import small_frame
@@ -66,6 +69,27 @@ def test_the_chains_find_keys_of_no_known_shape_and_leave_names_alone(spark, mod
     assert len(flagged & set(keys)) >= 0.97 * len(keys) and not flagged & set(IDENTIFIERS)
 
 
+def test_random_spans_equal_plain_chains(spark, tiny, model):
+    counts = Counter()
+    for sample, is_random in bootstrap_samples(read_table(spark, tiny, "documents")).collect():
+        counts.update((is_random, *pair) for pair in pairwise(sample) if set(pair) <= set(ALPHABET))
+
+    def chance(is_random, first, second):
+        total = sum(counts[is_random, first, other] for other in ALPHABET)
+        return 0.9 * (counts[is_random, first, second] + 1 / len(ALPHABET)) / (total + 1) + 0.1 / len(ALPHABET)
+
+    def random_spans(text):
+        for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+            if sum(math.log(chance(True, *pair) / chance(False, *pair)) for pair in pairwise(token[0])) >= 10:
+                yield RANDOM_KIND, *token.span(), token[0]
+
+    rng = random.Random(2)
+    texts = ["".join(rng.choices([*ALPHABET, *["the", "tion"] * 4, " ", "é", "😀", "="], k=300)) for _ in range(20)]
+    found = scan(documents_of(spark, enumerate(texts)), model)
+    expected = [list(random_spans(text)) for text, _ in found]
+    assert any(expected) and [[span for span in spans if span[0] == RANDOM_KIND] for _, spans in found] == expected
+
+
 def test_evidence_is_the_log_likelihood_ratio_of_the_labelled_samples(spark):
     samples = [("ababab", True), ("aaaa bbbb", False), ("aa", None), (None, True), ("", False)]
     fitted = RandomnessModel.fit(small_frame(spark, samples, "sample string, is_random boolean"))
