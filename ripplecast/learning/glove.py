@@ -8,6 +8,7 @@ number of shards in replicas. Both ways agree up to rounding.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,11 +60,16 @@ def fit_word_vectors(log: DataFrame, settings: GloveSettings = GloveSettings())
 
     A token that is in no pair keeps its small starting vector. The table also has each token's ``n_occurrences``.
     """
-    spark, width = log.sparkSession, settings.dimensions
+    return fit_to_counts(partial(build_vocabulary, log), count_cooccurrences(log, settings.window), settings)
+
+
+def fit_to_counts(make_vocabulary: Callable[[], DataFrame], weights: DataFrame, settings: GloveSettings) -> WordVectors:
+    """The same from a co-occurrence matrix, which is computed while ``make_vocabulary`` numbers its tokens."""
+    spark, width = weights.sparkSession, settings.dimensions
     vocabulary, pairs = concurrently(
         spark,
-        lambda: checkpoint(build_vocabulary(log).withColumn("start", _starting_parameters(settings))),
-        lambda: checkpoint(count_cooccurrences(log, settings.window)),
+        lambda: checkpoint(make_vocabulary().withColumn("start", _starting_parameters(settings))),
+        lambda: checkpoint(weights.select("token_a", "token_b", "weight")),
     )
     n_tokens, text_bytes = vocabulary.selectExpr("count(*)", "coalesce(sum(octet_length(token)), 0)").first()
     parameter_bytes = n_tokens * 4 * (width + 3)

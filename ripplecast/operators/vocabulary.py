@@ -35,11 +35,18 @@ def _count_tokens(log: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
+def count_tokens(log: DataFrame) -> DataFrame:
+    """``(token, n_occurrences, n_rows)`` of every token, however rare. Counts of two logs add up."""
+    return _count_tokens(log, token_array(log)).withColumnRenamed("df", "n_rows")
+
+
+def number_tokens(counts: DataFrame) -> DataFrame:
+    """Add ids that number the tokens from 0 in sorted order."""
+    return with_dense_ids(counts, "token", "token_id").select("token", "token_id", "n_occurrences", "n_rows")
+
+
 def build_vocabulary(log: DataFrame) -> DataFrame:
-    """Every token, however rare, with ids that number the tokens from 0 in sorted order."""
-    return with_dense_ids(_count_tokens(log, token_array(log)), "token", "token_id").selectExpr(
-        "token", "token_id", "n_occurrences", "df AS n_rows"
-    )
+    return number_tokens(count_tokens(log))
 
 
 def count_terms(log: DataFrame, vectors: WordVectors) -> DataFrame:

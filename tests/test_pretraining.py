@@ -21,6 +21,7 @@ from ripplecast.operators.small_tables import small_frame
 from ripplecast.operators.word_vectors import WordVectors
 from ripplecast.plans.model_folder import ModelFolder
 from ripplecast.plans.pretraining import ClusterPretraining, saved_or_trained_encoder, train_text_encoder
+from ripplecast.plans.stored_counts import StoredCounts
 from ripplecast.plans.training import Oversampling, TrainingSet, train_synthesizer
 from ripplecast.queries import clusters_sql, pretraining, sampling, text_sql
 from ripplecast.queries.tables import Tables
@@ -81,6 +82,17 @@ def test_word_vectors_and_text_encoder_are_the_same_when_nothing_can_be_broadcas
         np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
+def test_stored_counts_give_the_vectors_of_all_their_deliveries_together(spark):
+    first, second, models = ("a b c a", "lonely"), ("c b d", "a b"), ModelFolder.at(spark)
+    counts, settings = StoredCounts(models.root.child("counts")), GloveSettings(dimensions=3, epochs=2)
+    for texts in (first, second, first):
+        counts.add(text_log(spark, *texts), delivery=texts[0])
+    fitted = counts.train_word_vectors(models, settings), fit_word_vectors(text_log(spark, *first, *second), settings)
+    np.testing.assert_allclose(*(column(vectors.table, "vector", "token") for vectors in fitted), atol=1e-6)
+    with pytest.raises(ValueError, match="window 10"):
+        counts.train_word_vectors(models, replace(settings, window=2))
+
+
 def test_a_token_that_pairs_with_all_others_has_few_replicas_in_even_shards(spark):
     everywhere = spark.range(20_000).selectExpr("'the' AS token_a", "string(id) AS token_b")
     others = spark.range(400_000).selectExpr("string(id % 20000)", "string(pmod(hash(id), 20000))")
