@@ -1,8 +1,8 @@
 """Training that can be stopped at any moment, and goes on from its last finished epoch.
 
 After every epoch the whole state is saved: weights, normalisation statistics and optimiser moments. What validation
-has decided is saved beside it. Random numbers depend on seed and epoch alone, so a run that was stopped ends with the
-history and the weights of one that never was.
+has decided by then is saved with it. Random numbers depend on seed and epoch alone, so a run that was stopped ends
+with the history and the weights of one that never was.
 """
 
 import hashlib
@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from ripplecast.learning.epochs import Epoch
 from ripplecast.learning.gradients import State
-from ripplecast.sources.versions import Version, VersionedFolder
+from ripplecast.sources.versions import VersionedFolder
 
 StopSignal = Callable[[int, bool], bool]
 _STATE = "state"
@@ -39,15 +39,11 @@ class Checkpoints:
         should_stop: StopSignal | None = None,
     ) -> None:
         self._run = folder and folder.child("checkpoints", _name_for(inputs))
-        self._should_stop = should_stop
-        self._saved: list[Version] = []
-        self.reports: list[dict] = []
-        if self._run:
-            self._states, self._decisions = self._run.child("epochs"), self._run.child("reports")
-            whole = (version for version in self._states.history() if version.has_whole(_STATE))
-            self._saved = _without_gaps({version.details["epoch"]: version for version in whole})
-            decided = (report for version in self._decisions.history() for report in version.details["reports"])
-            self.reports = _without_gaps({report["epoch"]: report for report in decided})[: len(self._saved)]
+        self._should_stop, self._unsaved_reports = should_stop, []
+        whole = [version for version in self._run.history() if version.has_whole(_STATE)] if self._run else []
+        self._saved = _without_gaps({version.details["epoch"]: version for version in whole})
+        decided = (report for version in self._saved for report in version.details["reports"])
+        self.reports = _without_gaps({report["epoch"]: report for report in decided})
         self._start = max(self.starts, default=0) + 1
 
     @property
@@ -75,10 +71,8 @@ class Checkpoints:
             yield epoch
 
     def record(self, reports: Sequence[NamedTuple]) -> None:
-        """Save what was decided about some epochs, for later starts. Each report has ``epoch`` and ``is_kept``."""
-        if self._run:
-            with self._decisions.new_version(reports=[report._asdict() for report in reports]):
-                pass
+        """Note what was decided, to be saved with the next epoch. Each report has ``epoch`` and ``is_kept``."""
+        self._unsaved_reports += [report._asdict() for report in reports]
 
     def _stop_if_asked(self, number: int, is_saved: bool) -> None:
         if self._should_stop and self._should_stop(number, is_saved):
@@ -92,9 +86,10 @@ class Checkpoints:
             for name, values in epoch.state.items()
         ]
         details = {"epoch": number, "start": self._start, "n_rows": epoch.n_rows, "losses": epoch.losses.tolist()}
-        with self._states.new_version(**details) as version:
+        with self._run.new_version(**details, reports=self._unsaved_reports) as version:
             version.write_small(_STATE, pa.Table.from_pylist(arrays))
         self._saved.append(version)
+        self._unsaved_reports = []
 
     def _read(self, number: int) -> Epoch:
         version = self._saved[number - 1]

@@ -141,6 +141,33 @@ def select_epoch(
     return Selected(kept, history)
 
 
+def select_state[Report](
+    epochs: Iterator[Epoch],
+    judge: Callable[[Epoch, int], Report],
+    merit: Callable[[Report], float],
+    history: list[Report],
+    stopping: EarlyStopping,
+    checkpoints: Checkpoints,
+    on_epoch: Callable[[State, Report], None] | None = None,
+) -> State:
+    """The last kept state of a model that is judged epoch by epoch and by one number, the ``merit`` of its report.
+
+    ``history`` has the reports of earlier starts. New ones are appended, with ``is_kept`` and ``n_misses`` filled in.
+    """
+    kept = checkpoints.kept_state()
+    for report in history:
+        stopping.keeps(merit(report))
+    while stopping.epochs_certain_to_run and (epoch := next(epochs, None)):
+        report = judge(epoch, len(history) + 1)
+        history.append(report._replace(is_kept=stopping.keeps(merit(report)), n_misses=stopping.n_misses))
+        logger.info("%s", history[-1])
+        kept = epoch.state if history[-1].is_kept else kept
+        if on_epoch:
+            on_epoch(epoch.state, history[-1])
+        checkpoints.record(history[-1:])
+    return kept
+
+
 def _validate(networks: Sequence[Network], validation: DataFrame | None) -> list[dict]:
     results = {}
     if validation is not None:

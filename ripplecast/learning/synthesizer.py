@@ -24,9 +24,19 @@ from ripplecast.learning.checkpoints import Checkpoints
 from ripplecast.learning.discrepancy import Waves, squared_discrepancy
 from ripplecast.learning.epochs import Epoch, Schedule, run_epoch
 from ripplecast.learning.feature_ranges import FeatureRanges
-from ripplecast.learning.gradients import Adam, Dense, State, backward, forward, initial_state, stack, to_network
+from ripplecast.learning.gradients import (
+    Adam,
+    Dense,
+    State,
+    backward,
+    forward,
+    from_network,
+    initial_state,
+    stack,
+    to_network,
+)
 from ripplecast.learning.moments import Moments
-from ripplecast.learning.selection import EarlyStopping
+from ripplecast.learning.selection import EarlyStopping, select_state
 from ripplecast.operators.networks import Network
 from ripplecast.operators.shards import Shards, add_totals, shard_count
 from ripplecast.sources.versions import Version
@@ -42,11 +52,12 @@ MIN_GAIN = 0.01
 MIN_JUDGED_ROWS, MAX_JUDGED_ROWS = 2_048, 65_536
 # Batch statistics need this many synthetic rows, however few real ones there are.
 MIN_SYNTHETIC_ROWS = 32
-ADAM_MOMENTUM = 0.5
+ADAM_MOMENTUM, AVERAGING_PACE = 0.5, 0.2
 CORRELATION_WEIGHT = 0.2
 MIN_DEVIATION = 1e-3
 RANDOM_WEIGHT_SHARE, CALIBRATION_ROWS = 0.1, 4_096
 DEFAULT_SYNTHETIC_RATIO = 0.5
+_AVERAGED = "averaged_"
 
 
 @dataclass(frozen=True)
@@ -87,8 +98,8 @@ class GameReport(NamedTuple):
     synthetic_loss: float
     synthesizer_loss: float
     discrepancy: float
-    is_kept: bool
-    n_misses: int
+    is_kept: bool = False
+    n_misses: int = 0
 
 
 class AdversarialPair(NamedTuple):
@@ -146,27 +157,26 @@ def fit_synthesizer(
 
         def train_epoch(state: State, number: int) -> Epoch:
             step = partial(game.step, critic_learns=(number - 1) % rules.discriminator_period == 0)
-            return run_epoch(shards, state, step, schedule, number)
+            playing = {name: values for name, values in state.items() if not name.startswith(_AVERAGED)}
+            epoch = run_epoch(shards, playing, step, schedule, number)
+            return epoch._replace(state=epoch.state | game.averages(state, epoch.state, number))
 
         def pair_of(state: State) -> AdversarialPair:
-            return AdversarialPair(to_network(game.maker, state), to_network(game.critic, state), ranges)
+            return AdversarialPair(game.averaged_maker(state), to_network(game.critic, state), ranges)
+
+        def report_on(epoch: Epoch, number: int) -> GameReport:
+            return GameReport(number, *epoch.mean_losses.tolist(), judge.discrepancy(game.averaged_maker(epoch.state)))
 
-        stopping, kept = EarlyStopping(schedule.patience, MIN_GAIN), checkpoints.kept_state()
         history = [GameReport(**report) for report in checkpoints.reports]
-        for report in history:
-            stopping.keeps(-report.discrepancy)
-        epochs = checkpoints.epochs(game.starting_state(schedule.seed), train_epoch, schedule.epochs)
-        while stopping.epochs_certain_to_run and (epoch := next(epochs, None)):
-            pair = pair_of(epoch.state)
-            discrepancy = judge.discrepancy(pair.synthesizer)
-            if is_kept := stopping.keeps(-discrepancy):
-                kept = epoch.state
-            report = GameReport(len(history) + 1, *epoch.mean_losses.tolist(), discrepancy, is_kept, stopping.n_misses)
-            logger.info("%s", report)
-            history.append(report)
-            if on_epoch:
-                on_epoch(pair, report)
-            checkpoints.record([report])
+        kept = select_state(
+            checkpoints.epochs(game.starting_state(schedule.seed), train_epoch, schedule.epochs),
+            report_on,
+            lambda report: -report.discrepancy,
+            history,
+            EarlyStopping(schedule.patience, MIN_GAIN),
+            checkpoints,
+            on_epoch and (lambda state, report: on_epoch(pair_of(state), report)),
+        )
     return pair_of(kept), history
 
 
@@ -246,6 +256,17 @@ class _Game:
         state[f"{output.name}.bias"][:] = np.arctanh(centre) - gain * sums.mean(axis=0)
         return state
 
+    def averages(self, before: State, after: State, epoch: int) -> State:
+        """The synthesizer's moving average, which is what is judged and saved (Yazıcı et al., 2019).
+
+        The players circle around their equilibrium, so the average lies nearer to it than any one epoch does.
+        """
+        pace, current = max(AVERAGING_PACE, 1 / epoch), from_network(self.maker, to_network(self.maker, after))
+        return {_AVERAGED + key: pace * x + (1 - pace) * before.get(_AVERAGED + key, 0) for key, x in current.items()}
+
+    def averaged_maker(self, state: State) -> Network:
+        return to_network([layer._replace(name=_AVERAGED + layer.name) for layer in self.maker], state)
+
     def step(self, state: State, rng: np.random.Generator, real: np.ndarray, critic_learns: bool) -> list[float]:
         noise = rng.standard_normal((max(len(real), MIN_SYNTHETIC_ROWS), NOISE_WIDTH), np.float32)
         made, maker_traces = forward(self.maker, state, noise, rng)
@@ -328,5 +349,17 @@ def measure_fidelity(real: DataFrame, synthetic: DataFrame, names: Sequence[str]
     return summary.select(F.lit(list(names))[F.col("feature_index")].alias("feature"), "*")
 
 
+def measure_tails(real: DataFrame, synthetic: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per feature and ``band``: ``n_real`` and ``n_synthetic``.
+
+    Band 0 holds the values between -1 and 1, band 1 those from 1 to below 10, band 2 up to 100, and so on either way.
+    """
+    values = _together(real, synthetic).select("is_real", F.posexplode("features").alias("feature_index", "value"))
+    band = F.expr("int(if(abs(value) < 1, 0, signum(value) * (floor(log10(abs(value))) + 1))) AS band")
+    counts = F.expr("count_if(is_real) AS n_real"), F.expr("count_if(NOT is_real) AS n_synthetic")
+    summary = values.groupBy("feature_index", band).agg(*counts)
+    return summary.select(F.lit(list(names))[F.col("feature_index")].alias("feature"), "*")
+
+
 def _together(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     return real.selectExpr("features", "true AS is_real").union(synthetic.selectExpr("features", "false"))

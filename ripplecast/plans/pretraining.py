@@ -145,8 +145,10 @@ class ClusterPretraining:
     def train_clusters(self, k: int = DEFAULT_CLUSTERS, schedule: Schedule = CLUSTER_SCHEDULE) -> ClusterModel:
         encoder = Network.load(self.train_autoencoder()[WHOLE_STAGE], "encoder")
         layers = self.settings.encoder_layers(self.vectors.width)
-        fitted = fit_deep_clusters(self._inputs.train, layers, encoder, k, schedule)
-        folder = self.models.clusters(self.settings.tied)
+        folder, digest = self.models.clusters(self.settings.tied), LogDigest.of(self.log)
+        inputs = {"texts": digest.texts, "labels": digest.labels, "clusters": k, "schedule": asdict(schedule)}
+        inputs |= {"autoencoder": [encoder.fingerprint, self.settings.recipe(self.vectors)]}
+        fitted = fit_deep_clusters(self._inputs.train, layers, encoder, k, schedule, Checkpoints(folder, inputs))
         history = [epoch._asdict() for epoch in fitted.history]
         with folder.new_version(schedule=asdict(schedule), history=history) as version:
             ClusterModel(self._inputs.scaler, fitted.encoder, fitted.centres).save(version)

@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 
 from ripplecast.learning.checkpoints import Checkpoints, TrainingStopped
+from ripplecast.learning.deep_clusters import fit_deep_clusters
 from ripplecast.learning.epochs import Epoch, Schedule
+from ripplecast.learning.gradients import initial_state, stack, to_network
 from ripplecast.learning.synthesizer import fit_synthesizer
 from ripplecast.learning.text_encoder import fit_text_encoder
 from ripplecast.operators.networks import Network
+from ripplecast.operators.shards import Shards
 from ripplecast.plans.model_folder import ModelFolder
 from ripplecast.queries import training
 from ripplecast.sources.versions import MANIFEST, VersionedFolder
@@ -44,7 +47,7 @@ def test_only_a_run_with_the_same_inputs_goes_on(folder):
 @pytest.mark.parametrize(("file", "damage"), [(MANIFEST, Path.unlink), ("state.parquet", lambda at: at.write_text(""))])
 def test_a_half_written_checkpoint_counts_as_missing(folder, file, damage):
     count_to_three(Checkpoints(folder))
-    damage(next(Path(folder.path).rglob(f"epochs/v000002/{file}")))
+    damage(next(Path(folder.path).rglob(f"v000002/{file}")))
     assert count_to_three(Checkpoints(folder)) == [2, 3]
     assert Checkpoints(folder).starts == [1, 2, 2]
 
@@ -59,7 +62,7 @@ def test_the_resumed_classifier_equals_the_unbroken_one(spark, small, tmp_path):
     places = (ModelFolder.at(spark, f"{tmp_path}/{run}") for run in training.STOPS_BY_RUN)
     saved = (models.classifier("retweet", "TFIDF", "not_gan").require() for models in places)
     assert len({Network.load(version, "classifier").fingerprint for version in saved}) == 1
-    assert len(list(tmp_path.glob(f"resumed/**/epochs/*/{MANIFEST}"))) == len(unbroken)
+    assert len(list(tmp_path.glob(f"resumed/**/checkpoints/*/*/{MANIFEST}"))) == len(unbroken)
 
 
 def assert_resumes(fit, folder):
@@ -86,3 +89,15 @@ def test_the_text_encoder_resumes(spark, folder):
     log = make_log(spark, *[{"text_tokens": "a a b", "like_ts": 1}, {"text_tokens": "b b"}] * 20)
     vectors = make_vectors(spark, a=(1, 0), b=(0, 1))
     assert_resumes(lambda checkpoints: fit_text_encoder(log, vectors, "like", 1, BRIEF, checkpoints), folder)
+
+
+def test_deep_clustering_resumes(spark, folder):
+    rows = spark.range(0, 60, numPartitions=2).selectExpr("array(float(id % 3), float(sin(id))) AS inputs", "id % 3")
+    layers = stack("layer", [2, 4, 2], "relu", "none")
+    encoder = to_network(layers, initial_state(layers, np.random.default_rng(0)))
+
+    def fit(checkpoints):
+        fitted = fit_deep_clusters(Shards(rows, 2), layers, encoder, 3, BRIEF, checkpoints)
+        return fitted.encoder, fitted.history
+
+    assert_resumes(fit, folder)
