@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplecast.functions.labels import engagement_class, label
+from ripplecast.learning.feature_ranges import FeatureRanges
 from ripplecast.learning.synthesizer import measure_fidelity, measure_losses, synthesize, synthetic_count
 from ripplecast.learning.text_encoder import TARGETS_LEFT_UNBALANCED
 from ripplecast.operators.sampling import (
@@ -18,7 +19,7 @@ from ripplecast.queries.features import fit_features
 from ripplecast.queries.tables import Tables
 from ripplecast.queries.text import text_columns
 from ripplecast.schema import TARGETS
-from ripplecast.session import concurrently, scratch_folder
+from ripplecast.session import checkpoint, concurrently, scratch_folder
 
 
 def train_validation_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +67,14 @@ def word_dropout_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return noisy.select("row_id", n_known, "kept_positions", *text_columns(vectors.width))
 
 
+def mapped_positive_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of the replies as a synthesizer sees them: drawn into the range of tanh, with no value cut off."""
+    tables = Tables(spark, folder)
+    rows = checkpoint(fit_features(tables).transform(_replies(tables)).select("row_id", "features"))
+    mapped = F.col("features") if rows.isEmpty() else FeatureRanges.fit(rows).inward.apply("features")
+    return rows.select("row_id", mapped.alias("mapped_features"))
+
+
 def synthesize_positives(spark: SparkSession, folder: str) -> DataFrame:
     """Half as many synthetic feature rows as there are replies, from the stored synthesizer."""
     tables = Tables(spark, folder)

@@ -47,6 +47,7 @@ STATEMENTS = {
     text.sif_weighted_means: text_sql.SIF_WEIGHTED_MEANS,
     text.text_encoder_vectors: text_sql.TEXT_ENCODER_VECTORS,
     sampling.class_weights: sampling_sql.CLASS_WEIGHTS,
+    sampling.mapped_positive_rows: sampling_sql.MAPPED_POSITIVE_ROWS,
     clusters.scaled_mean_vectors: clusters_sql.SCALED_MEAN_VECTORS,
     clusters.autoencoder_codes: clusters_sql.AUTOENCODER_CODES,
     clusters.soft_cluster_assignments: clusters_sql.SOFT_CLUSTER_ASSIGNMENTS,

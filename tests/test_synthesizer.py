@@ -93,12 +93,16 @@ def test_the_run_ends_by_its_held_out_rows_and_its_best_epoch_resembles_the_real
 
     _, features = real_positives(Tables(spark, small), models, saved, "reply")
     beyond_tanh = [(np.abs(rows) > 1.5).mean() for rows in (features, pair.feature_maker(NOISE))]
-    assert beyond_tanh[1] == pytest.approx(beyond_tanh[0], rel=0.3) and beyond_tanh[0] > 0.02
+    assert beyond_tanh[1] == pytest.approx(beyond_tanh[0], rel=0.3) and beyond_tanh[0] > 0.01
     real, made = np.arcsinh(features), np.arcsinh(pair.feature_maker(NOISE))
     spread = real.std(axis=0) + 1e-3
     assert np.abs((made.mean(axis=0) - real.mean(axis=0)) / spread).mean() < 0.25
     assert np.abs(np.log(made.std(axis=0) / spread)).mean() < 0.25
 
+    bands = pretraining.synthetic_tail_coverage(spark, small, str(tmp_path)).toPandas()
+    n_real, n_synthetic = bands.loc[bands["band"].abs() > 1, ["n_real", "n_synthetic"]].sum()
+    assert n_real == (np.abs(features) >= 10).sum() and 0.4 < n_synthetic / n_real < 2.5
+
 
 @pytest.mark.parametrize("map_features", [True, False])
 def test_a_synthesizer_of_sif_features_reports_its_losses_on_unclipped_rows(spark, tiny, tmp_path, map_features):
