@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ripplecast.llm.arrays import chunks, offsets_of, reduce_runs, run_starts
+from ripplecast.llm.arrays import chunks, offsets_of, run_starts
 from ripplecast.llm.counting import count_keys, pack_matrix, unpack_matrix
 from ripplecast.llm.histories import Histories, KeyedValues, Step, extended
 from ripplecast.llm.tables import store, whole_text
 from ripplecast.llm.tree_trunk import TreeSettings, commonest, crowded_steps, find_crowded, grow_trunk
 from ripplecast.session import concurrently, shuffle_partitions
 
-TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 2**23, 2**22
+TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK, SLICES_PER_SHARD = 2**23, 2**22, 8
 # A context is crowded if it occurs once for so many bytes of a shard's share of the text.
 BYTES_PER_CROWDED_CONTEXT = 16
 _SUMS = ("n_known", "log_counts", "lift", "depths")
@@ -163,23 +163,29 @@ class _Tree:
             return homes
         numbers = [unpack_matrix(packed) for packed in parcels["numbers"].to_pylist()]
         steps, sizes, learns = np.hstack(numbers)
-        shard = _Shard(self, self._opened(parcels), learns.astype(bool).repeat(sizes), answers)
-        sums = np.stack([steps, *(reduce_runs(np.add, term, offsets_of(sizes), float) for term in shard.terms())])
+        histories, told = self._opened(parcels), KeyedValues(answers.select(["key", "value"]))
+        owners, sums = np.arange(len(sizes), dtype=np.int32).repeat(sizes), np.zeros((1 + len(_SUMS), len(sizes)))
+        sums[0] = steps
+        # Histories that end in different words have no context in common, so a slice of them can be taken at a time.
+        slices = (histories.keys % SLICES_PER_SHARD).astype(np.int8)[histories.codes[1]]
+        for rows in (np.flatnonzero(slices == number) for number in np.flatnonzero(np.bincount(slices))):
+            part = Histories(histories.keys, histories.codes.take(rows, axis=1))
+            terms = _Descent(self, part, learns[owners[rows]], told).terms()
+            sums[1:] += [np.bincount(owners[rows], term, len(sizes)) for term in terms]
         cuts = offsets_of([part.shape[1] for part in numbers])[1:-1]
-        rows = parcels.select(["block"]).append_column("numbers", [list(map(pack_matrix, np.hsplit(sums, cuts)))])
-        return pa.concat_tables([homes, rows], promote_options="default")
+        replies = parcels.select(["block"]).append_column("numbers", [list(map(pack_matrix, np.hsplit(sums, cuts)))])
+        return pa.concat_tables([homes, replies], promote_options="default")
 
     def _opened(self, parcels: pa.Table) -> Histories | None:
         packed = parcels["histories"].drop_null().to_pylist()
         return Histories.unpack(packed, self.words.value, self.settings.max_depth) if packed else None
 
 
-class _Shard:
-    """The histories of one shard on their way down the tree, with the ``lifts`` that states have given them so far."""
+class _Descent:
+    """Some histories on their way down the tree, with the ``lifts`` that states have given them so far."""
 
-    def __init__(self, tree: _Tree, histories: Histories, learns: np.ndarray, answers: pa.Table) -> None:
-        self.tree, self.histories, self.learns = tree, histories, learns
-        self.answers = KeyedValues(answers.select(["key", "value"]))
+    def __init__(self, tree: _Tree, histories: Histories, learns: np.ndarray, answers: KeyedValues) -> None:
+        self.tree, self.histories, self.learns, self.answers = tree, histories, learns, answers
         self.lifts, self.depths = np.zeros(len(histories)), np.zeros(len(histories), np.int16)
 
     def terms(self) -> tuple[np.ndarray, ...]:
