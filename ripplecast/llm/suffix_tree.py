@@ -87,7 +87,9 @@ def score_texts(
     parcels = by_shard(ordered.mapInArrow(tree.send, schema))
     entries = other_words.where(F.col("value") >= settings.min_count).union(other_lifts)
     wanted = parcels.applyInArrow(lambda held: tree.ask(held), "shard int, key bigint")
-    answers = by_shard(wanted.join(entries.hint("merge"), "key"))
+    # A side that turns out empty would lose its partitioning, and Spark would then shuffle the parcels again.
+    placeholder = spark.range(1).selectExpr("0L AS key", "0 AS shard", "0D AS value")
+    answers = by_shard(wanted.join(entries.hint("merge"), "key").unionByName(placeholder))
     returned = parcels.cogroup(answers).applyInArrow(lambda held, told: tree.score(held, told), schema)
     sums = ", ".join(f"{name} double" for name in _SUMS)
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(root_total)
