@@ -45,7 +45,7 @@ logger = logging.getLogger(__name__)
 
 NOISE_WIDTH = 100
 SYNTHESIZER_WIDTHS, DISCRIMINATOR_WIDTHS = (256, 256, 256), (256, 128, 64)
-SYNTHESIZER_SCHEDULE = Schedule(epochs=1_000, batch_size=32, learning_rate=4e-4, patience=20)
+SYNTHESIZER_SCHEDULE = Schedule(epochs=1_000, batch_size=16, learning_rate=4e-4, patience=20)
 # An epoch counts as a miss unless it lowers the discrepancy by this share.
 MIN_GAIN = 0.01
 # Each epoch is judged by as many synthetic rows as there are held-out ones, within these bounds.
