@@ -31,8 +31,8 @@ from ripplecast.llm.tree_trunk import TreeSettings, commonest, crowded_steps, fi
 from ripplecast.session import concurrently, shuffle_partitions
 
 TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK, SLICES_PER_SHARD = 2**23, 2**22, 8
-# A context is crowded if it occurs once for so many bytes of a shard's share of the text.
-BYTES_PER_CROWDED_CONTEXT = 16
+# A context is crowded if it occurs once for so many bytes of one shard's share of the text, or of this share of it.
+BYTES_PER_CROWDED_CONTEXT, MAX_SHARE = 16, 1 / 128
 _SUMS = ("n_known", "log_counts", "lift", "depths")
 # A block of texts sends each shard some ``histories``, and as ``numbers`` the texts that they belong to. One more row
 # has its ``doc_ids`` and its sums so far. What comes back has the same form, with the shard's sums as ``numbers``.
@@ -65,10 +65,11 @@ def score_texts(
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), learns)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_shards = max(shuffle_partitions(spark), math.ceil(n_bytes / shard_bytes))
+    min_crowded = int(n_bytes * min(1 / n_shards, MAX_SHARE) / BYTES_PER_CROWDED_CONTEXT)
     vocabulary, crowded = concurrently(
         spark,
         lambda: store(count_keys(texts.where("learns"), _token_keys, n_shards)),
-        lambda: find_crowded(texts, settings.max_depth, shard_bytes // BYTES_PER_CROWDED_CONTEXT, n_shards),
+        lambda: find_crowded(texts, settings.max_depth, min_crowded, n_shards),
     )
     n_tokens = vocabulary.rows.agg(F.sum("n")).first()[0] or 0
     root_total = n_tokens + vocabulary.n_rows + 1

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ripplecast.llm import queries, tree_trunk
+from ripplecast.llm import queries, suffix_tree, tree_trunk
 from ripplecast.llm.suffix_tree import score_texts
 from ripplecast.llm.tree_trunk import TreeSettings
 from tests.llm.corpus import ODD_ROWS, documents_of, odd_documents, stored_rows, words_of
@@ -89,7 +89,9 @@ def checked_scores(spark, training, probes, settings=TreeSettings(), **options):
 
 @pytest.fixture
 def unsampled(monkeypatch):
-    """Small corpora then have crowded contexts, if their shards are small."""
+    """The size of the shards then decides alone how much of a small tree is trunk."""
+    monkeypatch.setattr(suffix_tree, "MAX_SHARE", 1)
+    monkeypatch.setattr(suffix_tree, "shuffle_partitions", lambda _: 2)
     monkeypatch.setattr(tree_trunk, "SAMPLED_SHARE", 1.0)
 
 
