@@ -50,6 +50,10 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Streams that start within keep their state in RocksDB instead of the heap, and checkpoint only its changes."""
-    return configured(spark, _STATE_ON_DISK)
+def state_on_disk(spark: SparkSession, n_partitions: int | None = None) -> AbstractContextManager[None]:
+    """Streams that start within keep their state in RocksDB instead of the heap, and checkpoint only its changes.
+
+    Every batch commits every partition of the state, so by default there is one per core. The first start fixes that.
+    """
+    partitions = {"spark.sql.shuffle.partitions": n_partitions or spark.sparkContext.defaultParallelism}
+    return configured(spark, _STATE_ON_DISK | partitions)
