@@ -15,7 +15,7 @@ from ripplecast.learning.epochs import Schedule, run_epoch
 from ripplecast.operators.sampling import split_at_random
 from ripplecast.operators.small_tables import small_frame
 from ripplecast.plans import training as jobs
-from ripplecast.plans.delivery import Recipe, hold_out_last_files
+from ripplecast.plans.delivery import hold_out_last_files
 from ripplecast.plans.model_folder import ModelFolder, best_available
 from ripplecast.plans.prediction import Predictor
 from ripplecast.plans.training import TrainingSet, train_classifiers
@@ -234,9 +234,9 @@ def test_the_highest_fifth_of_the_files_is_held_out():
 
 @pytest.fixture
 def brief_recipe(monkeypatch):
-    recipe = partial(Recipe, settings=StageSettings(synthesizer=BRIEF, classifier=BRIEF))
-    for caller in (cli, training):
-        monkeypatch.setattr(caller, "Recipe", recipe)
+    settings = StageSettings(synthesizer=BRIEF, classifier=BRIEF)
+    for caller, job in ((cli, "Recipe"), (cli, "update_models"), (training, "Recipe")):
+        monkeypatch.setattr(caller, job, partial(getattr(caller, job), settings=settings))
 
 
 @pytest.mark.usefixtures("brief_recipe")
@@ -279,3 +279,7 @@ def test_the_recipe_trains_again_only_what_no_longer_fits(spark, tmp_path):
     first = newest_models("en")
     assert newest_models("en") == first and not newest_models("fr") & first
     assert LogTable.at(spark, f"{tmp_path}/lines/v000001/training").quarantine().first().line_no == 21
+
+    stored_log = f"{tmp_path}/lines/v000001/training"
+    cli.main(f"update --log {stored_log} --models {tmp_path}/models --target reply --languages".split())
+    assert Predictor.load(models, ["reply"], "SIF", "gan").features.language_ranks == {}
