@@ -98,13 +98,18 @@ def exact_duplicates(spark: SparkSession, folder: str, index_path: str | None =
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each text lies in passages of 400 bytes that occur twice, with a digest of what is left."""
+    """How much of each text lies in passages of 400 bytes that occur twice, and the ``text`` that is left.
+
+    The digest is that of the remaining bytes. In the text, a character that was cut through becomes U+FFFD.
+    """
     return remove_repeats(read_table(spark, folder, "documents"), MIN_REPEAT_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "(n_bytes - length(kept)) / greatest(n_bytes, 1) AS removed_share",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 
