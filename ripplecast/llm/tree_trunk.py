@@ -102,6 +102,8 @@ def grow_trunk(
 
 def _count_grams(texts: DataFrame, words: Broadcast, crowded: np.ndarray, max_depth: int, n_shards: int) -> DataFrame:
     """For each crowded ``context`` of a ``depth`` and each token after it: ``n``, ``key``, and its ``suffix``'s."""
+    # A context's depth, its place and that of its suffix travel as one number.
+    shape = max_depth + 1, len(crowded) + 1, len(crowded) + 1
 
     def grams(chunks: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         for chunk in chunks:
@@ -110,8 +112,8 @@ def _count_grams(texts: DataFrame, words: Broadcast, crowded: np.ndarray, max_de
             tokens = np.where(ranks >= 0, ranks, histories.keys)
             for step, places in crowded_steps(histories, crowded):
                 rows, places = step.rows[step.goes_on], places[step.goes_on]
-                following = tokens[histories.codes[0, rows]]
-                yield np.stack([np.full_like(rows, step.depth), places, shorter[rows], following])
+                contexts = np.ravel_multi_index((step.depth, places, shorter[rows] + 1), shape)
+                yield np.stack([contexts, tokens[histories.codes[0, rows]]])
                 shorter[rows] = places
 
     def keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -120,10 +122,10 @@ def _count_grams(texts: DataFrame, words: Broadcast, crowded: np.ndarray, max_de
         return np.where(contexts >= 0, extended(contexts, tokens), tokens)
 
     columns = {
-        "depth": lambda gram: gram[0],
-        "context": lambda gram: gram[1],
-        "key": lambda gram: keys(gram[1], gram[3]),
-        "suffix": lambda gram: keys(gram[2], gram[3]),
+        "depth": lambda gram: np.unravel_index(gram[0], shape)[0],
+        "context": lambda gram: np.unravel_index(gram[0], shape)[1],
+        "key": lambda gram: keys(np.unravel_index(gram[0], shape)[1], gram[1]),
+        "suffix": lambda gram: keys(np.unravel_index(gram[0], shape)[2] - 1, gram[1]),
     }
     return count_keys(texts, grams, n_shards, columns=columns)
 
