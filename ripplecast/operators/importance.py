@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplecast.functions.labels import label
-from ripplecast.functions.vectors import map_vectors
-from ripplecast.operators.metrics import as_outcomes, evaluate
+from ripplecast.operators.candidates import Scored, evaluate_candidates
 from ripplecast.operators.networks import Network
 from ripplecast.session import checkpoint
 
-KEYS = ["target", "feature_group"]
-
 
 def feature_groups(names: Sequence[str]) -> dict[str, list[int]]:
     """The positions of each group. Numbered features, such as the values of the text vector, form one."""
@@ -27,29 +24,26 @@ def feature_groups(names: Sequence[str]) -> dict[str, list[int]]:
 def withhold_each_group(
     rows: DataFrame, networks: Mapping[str, Network], groups: Mapping[str, Sequence[int]], tie_decimals: int
 ) -> DataFrame:
-    """By ``KEYS``: the metrics of ``evaluate`` with the group at 0, and the ``mean_score_change`` that this makes.
+    """By ``target`` and ``feature_group``: the metrics of ``evaluate`` with the group at 0, and ``mean_score_change``.
 
     ``rows`` is a labelled log with ``features``, and ``networks`` has one for each target. One pass makes all scores.
     """
 
-    def score_variants(features: np.ndarray) -> np.ndarray:
+    def score_variants(features: np.ndarray, labels: np.ndarray) -> Scored:
         scores = []
         for positions in [[], *groups.values()]:
             variant = features.copy()
             variant[:, positions] = 0
             scores += [network(variant)[:, -1] for network in networks.values()]
-        return np.column_stack(scores)
+        whole, withheld = np.hsplit(np.column_stack(scores), [len(networks)])
+        return Scored(withheld, np.tile(labels, len(groups)), np.abs(withheld - np.tile(whole, len(groups))))
 
-    labels = F.array(*map(label, networks)).alias("labels")
-    scored = checkpoint(rows.select(labels, map_vectors(score_variants, "features").alias("scores")))
-    target, group = F.col("position") % len(networks), F.floor(F.col("position") / len(networks)).cast("int")
-    withheld = F.slice("scores", len(networks) + 1, len(networks) * len(groups))
-    outcomes = scored.select("*", F.posexplode(withheld).alias("position", "score")).select(
+    examples = checkpoint(rows.select("features", F.array(*map(label, networks)).alias("labels")))
+    target, group = F.col("candidate") % len(networks), F.floor(F.col("candidate") / len(networks)).cast("int")
+    named = evaluate_candidates(examples, score_variants, tie_decimals).select(
         F.lit(list(networks))[target].alias("target"),
         F.lit(list(groups))[group].alias("feature_group"),
-        F.col("labels")[target].alias("label"),
-        "score",
-        F.abs(F.col("score") - F.col("scores")[target]).alias("change"),
+        "*",
+        F.expr("change_sum / n_rows AS mean_score_change"),
     )
-    one_row_per_key = F.broadcast(outcomes.groupBy(KEYS).agg(F.avg("change").alias("mean_score_change")))
-    return evaluate(as_outcomes(outcomes), KEYS, tie_decimals).join(one_row_per_key, KEYS)
+    return checkpoint(named.drop("candidate", "change_sum"))
