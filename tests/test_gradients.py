@@ -121,3 +121,12 @@ def test_a_saved_network_is_a_network_table(spark, tmp_path):
 def test_probabilities_stay_finite_for_huge_inputs(name):
     with np.errstate(over="raise", invalid="raise"):
         assert activate(name, np.array([[-1e30, 1e30]])).tolist() == [[0, 1]]
+
+
+def test_leaving_out_the_input_gradient_changes_no_other():
+    layers, rng = stack("layer", [4, 6, 5, 1], "leaky_0.01", "sigmoid"), np.random.default_rng(1)
+    state = initial_state(layers, rng)
+    outputs, traces = forward(layers, state, rng.standard_normal((9, 4), np.float32), rng)
+    gradients, by_input = backward(traces, state, outputs, to_input=False)
+    assert by_input is None
+    np.testing.assert_equal(gradients, backward(traces, state, outputs)[0])
