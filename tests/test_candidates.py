@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ripplecast.functions.vectors import to_vectors
 from ripplecast.learning.gradients import initial_state, stack, to_network
+from ripplecast.learning.selection import select_epoch
 from ripplecast.operators import candidates
 from ripplecast.operators.candidates import Scored, evaluate_candidates
 from ripplecast.operators.importance import withhold_each_group
 from ripplecast.operators.metrics import as_outcomes, evaluate
 from ripplecast.session import configured
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plain_average_precision
 
 
 def random_network(width, seed):
@@ -61,3 +62,13 @@ def test_withholding_features_writes_no_row_per_score(spark, checkpointed_rows):
     metrics = withhold_each_group(rows, {"like": random_network(3, 0)}, {"a": [0], "b": [1], "c": [2]}, 9).collect()
     assert sorted((row.feature_group, row.n_rows) for row in metrics) == [("a", 500), ("b", 500), ("c", 500)]
     assert sum(checkpointed_rows) <= 500 + len(metrics)
+
+
+def test_validating_epochs_writes_no_scores(spark, checkpointed_rows):
+    rows = spark.range(500).selectExpr("array(sin(id), id / 500) AS inputs", "int(id % 3 = 0) AS label")
+    networks, ids = [random_network(2, seed) for seed in range(3)], np.arange(500)
+    history = select_epoch(((network, 0.0) for network in networks), rows, ("ap",), "log_loss", patience=0).history
+    scores = (network(np.column_stack([np.sin(ids), ids / 500]))[:, 0] for network in networks)
+    expected = [plain_average_precision(ids % 3 == 0, own) for own in scores]
+    assert [report.ap for report in history] == pytest.approx(expected)
+    assert not checkpointed_rows
