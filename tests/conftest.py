@@ -49,3 +49,17 @@ def either_lookup(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
     """Runs a test twice: as usual, and as if lookup tables were too large to broadcast."""
     with configured(spark, {BROADCAST_SETTING: 0} if request.param == "join" else {}):
         yield
+
+
+@pytest.fixture
+def collected_bytes(spark, monkeypatch):
+    sizes, frame = [], type(spark.range(1))
+    to_arrow = frame.toArrow
+
+    def recorded(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", recorded)
+    return sizes

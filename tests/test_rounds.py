@@ -19,20 +19,6 @@ def five_shards(spark, condition="true", fan_in=None):
     return Shards(rows, 5, fan_in, n_rows=200)
 
 
-@pytest.fixture
-def collected_bytes(spark, monkeypatch):
-    sizes, frame = [], type(spark.range(1))
-    to_arrow = frame.toArrow
-
-    def recorded(rows):
-        table = to_arrow(rows)
-        sizes.append(table.nbytes)
-        return table
-
-    monkeypatch.setattr(frame, "toArrow", recorded)
-    return sizes
-
-
 def test_the_driver_gets_one_state_per_epoch_however_many_shards_and_rounds(spark, collected_bytes):
     state = {"weights": np.ones(10_000)}
     assert run_epoch(five_shards(spark), state, lambda *_: 0.0, FOUR_ROUNDS, number=1).n_rows == 200
